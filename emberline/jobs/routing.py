@@ -44,16 +44,18 @@ def route_readings(
     """
     tables = tables_in(spark, output, quality.VERDICTS, ROUTINGS)
 
-    def accepted_before(readings: DataFrame) -> DataFrame | None:
-        if not tables["valid"].exists():
+    def accepted_before(readings: DataFrame, token: str) -> DataFrame | None:
+        # A replayed batch may be in the table already, and must not meet itself there.
+        own = tables["valid"].number_of(token)
+        if not own:
             return None
         time = F.col("ts_ms")
-        earliest, latest = map(F.lit, time_span(readings))
-        return tables["valid"].read().where(time.isNull() | time.between(earliest, latest))
+        in_span = time.between(*map(F.lit, time_span(readings)))
+        return tables["valid"].read(until=own).where(time.isNull() | in_span)
 
     def handle(batch: Batch) -> None:
         with cached(batch.rows) as readings:
-            judged = quality.with_verdict(readings, accepted_before(readings))
+            judged = quality.with_verdict(readings, accepted_before(readings, batch.token))
             append_split(with_routes(judged), "verdict", tables, batch.token)
 
     stream = SENSOR_READINGS.stream(spark, source, options.max_files)

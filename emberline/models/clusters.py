@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from emberline.functions.values import comparable, named
-from emberline.plans.scratch import cached, staged
+from emberline.plans.scratch import staged
 
 Centre = tuple[float, float]
+PROFILE = ("sensor_id", "mean_temp", "stddev_temp")
 
 
 def cluster_profiles(profiles: DataFrame, k: int = 4, tolerance: float = 0.005) -> DataFrame:
@@ -24,33 +25,31 @@ def cluster_profiles(profiles: DataFrame, k: int = 4, tolerance: float = 0.005)
     There are `k` groups, or one per distinct profile if those are fewer, numbered from the
     coldest. The search ends when at most a share `tolerance` of the sensors would change group.
     """
-    points = staged(
-        profiles.select(
-            "sensor_id",
-            "mean_temp",
-            "stddev_temp",
-            *named(x=comparable("mean_temp"), y=comparable("stddev_temp")),
-        ),
-        "profiles",
-    )
-    with cached(points.select("x", "y")) as plane:
-        group, groups = _settle(plane, k, tolerance)
+    plane = named(x=comparable("mean_temp"), y=comparable("stddev_temp"))
+    points = staged(profiles.select(*PROFILE, *plane), "profiles")
+    group, groups = _settle(points, k, tolerance)
+
+    def per_group(values: list, kind: str) -> Column:
+        numbers = F.lit([row.group for row in groups]).cast("array<int>")
+        return F.map_from_arrays(numbers, F.lit(values).cast(f"array<{kind}>"))[F.col("group")]
 
-    centres = points.sparkSession.createDataFrame(
-        [(row.group, number, row.x, row.y) for number, row in enumerate(groups, 1)],
-        "group int, cluster_no int, centre_mean double, centre_stddev double",
+    return points.withColumn("group", group).select(
+        *PROFILE,
+        *named(
+            cluster_no=per_group(list(range(1, len(groups) + 1)), "int"),
+            centre_mean=per_group([row.mean_temp for row in groups], "double"),
+            centre_stddev=per_group([row.stddev_temp for row in groups], "double"),
+        ),
     )
-    grouped = points.withColumn("group", group).join(F.broadcast(centres), "group")
-    return grouped.drop("group", "x", "y")
 
 
-def _settle(plane: DataFrame, k: int, tolerance: float) -> tuple[Column, list[Row]]:
-    """The expression for a point's final group, and the groups' centres from the coldest."""
-    cuts = plane.approxQuantile("x", [step / k for step in range(1, k)], 1e-5) if k > 1 else []
-    previous, group = F.lit(-1), sum(((F.col("x") > cut).cast("int") for cut in cuts), F.lit(0))
-    previous_groups: list[Row] = []
+def _settle(points: DataFrame, k: int, tolerance: float) -> tuple[Column, list[Row]]:
+    """The expression for a point's final group, and the groups' summaries from the coldest."""
+    cuts = points.approxQuantile("x", [step / k for step in range(1, k)], 1e-5) if k > 1 else []
+    group = sum(((F.col("x") > cut).cast("int") for cut in cuts), F.lit(0))
+    previous, previous_groups = F.lit(-1), []
     while True:
-        groups = _summarise(plane, group, previous)
+        groups = _summarise(points.withColumns({"group": group, "previous": previous}))
         moved, size = sum(row.moved for row in groups), sum(row.size for row in groups)
         if moved <= tolerance * size and len(groups) == len(previous_groups) == k:
             return previous, previous_groups
@@ -58,13 +57,15 @@ def _settle(plane: DataFrame, k: int, tolerance: float) -> tuple[Column, list[Ro
         if len(groups) < k:
             if not any(row.is_mixed for row in groups):
                 return group, groups
-            centres.append(_farthest(plane, centres))
+            centres.append(_farthest(points, centres))
         previous, previous_groups, group = group, groups, _nearest(centres)
 
 
-def _summarise(plane: DataFrame, group: Column, previous: Column) -> list[Row]:
-    groups = plane.withColumns({"group": group, "previous": previous}).groupBy("group").agg(
+def _summarise(grouped: DataFrame) -> list[Row]:
+    groups = grouped.groupBy("group").agg(
         *named(
+            mean_temp=F.avg("mean_temp"),
+            stddev_temp=F.avg("stddev_temp"),
             x=comparable(F.avg("x")),
             y=comparable(F.avg("y")),
             size=F.count("*"),
@@ -85,6 +86,7 @@ def _nearest(centres: Sequence[Centre]) -> Column:
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
-def _farthest(plane: DataFrame, centres: Sequence[Centre]) -> Centre:
+def _farthest(points: DataFrame, centres: Sequence[Centre]) -> Centre:
     """The point that the centres serve worst, which seeds a group that has run empty."""
-    return tuple(plane.orderBy(F.array_min(_distances(centres)).desc(), "x", "y").first())
+    worst_first = points.orderBy(F.array_min(_distances(centres)).desc(), "x", "y")
+    return tuple(worst_first.select("x", "y").first())

@@ -19,6 +19,8 @@ from emberline.plans.timeline import Timeline, after, before, count_of, highest,
 
 # Stretches are listed cell by cell. Longer cells repeat fewer rows, shorter ones spread better.
 LIMITS_PER_CELL = 8
+# Past this, a running sum is too coarse for the difference of two such sums to be trusted.
+MAX_EXACT_SUM = 1e7
 
 
 def adjacent(line: Timeline, length: int, fields: Sequence[str]) -> tuple[Timeline, list[Column]]:
@@ -189,6 +191,7 @@ def hot_stretches(
         )
         .withColumn("_ends", F.collect_list(end).over(in_reach))
         .where(F.col("_cell") == own_cell)
+        .transform(_restart_swamped_sums)
         .withColumn("_end", F.explode("_ends"))
         .where(F.col("_end._count") >= F.col("_count"))
     )
@@ -208,6 +211,23 @@ def hot_stretches(
     )
 
 
+def _restart_swamped_sums(starts: DataFrame) -> DataFrame:
+    """After an absurdly high value, sum each stretch from its own start instead of the run's."""
+
+    def resummed(end: Column) -> Column:
+        inside = F.filter("_ends", lambda row: row["_count"].between(F.col("_count"), end["_count"]))
+        total = F.aggregate(inside, F.lit(0.0), lambda so_far, row: so_far + row["temperature"])
+        return end.withField("_sum", total)
+
+    is_exact = F.col("_sum") <= MAX_EXACT_SUM
+    return starts.withColumns(
+        {
+            "_ends": F.when(is_exact, F.col("_ends")).otherwise(F.transform("_ends", resummed)),
+            "_sum": F.when(is_exact, F.col("_sum")).otherwise(F.col("temperature")),
+        }
+    )
+
+
 def maximal_hot_runs(
     readings: DataFrame, threshold: float = 25, gap_ms: int = 10 * SECOND
 ) -> DataFrame:

@@ -122,6 +122,7 @@ def running_state(
         .running(
             spell_n=total(own("spell_n", F.lit(1))), spell_sum=total(own("spell_sum", temperature))
         )
+        .with_columns(previous_1=own("previous_1", F.col("previous_1")))
     )
     change = temperature - F.col("previous_1")
     return line.rows.select(

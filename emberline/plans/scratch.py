@@ -8,6 +8,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from emberline.session import is_local
 from emberline.sources.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -49,6 +50,6 @@ def _shared_folder(spark: SparkSession) -> Folder:
     root = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if root:
         return Folder(spark, root)
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not is_local(spark.sparkContext.master):
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     return Folder(spark, tempfile.gettempdir())

@@ -16,8 +16,17 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    # Plans are built anew for every micro-batch, and recording call sites slows that down.
+    # Plans are built anew for every micro-batch: skip recording call sites, and keep their code.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+# On one machine, throughput matters more than short pauses, and inputs are often single files.
+LOCAL_SETTINGS = {
+    "spark.driver.memory": "8g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages -Xmn2g",
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.shuffle.partitions": "8",
 }
 
 
@@ -30,5 +39,12 @@ def build_session(
 
     Leave `master` out under spark-submit, which names the cluster itself.
     """
-    builder = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})})
+    local = LOCAL_SETTINGS if master and is_local(master) else {}
+    builder = SparkSession.builder.appName(app_name)
+    builder = builder.config(map={**SETTINGS, **local, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def is_local(master: str) -> bool:
+    """Whether a master URL runs everything in one process."""
+    return master.partition("[")[0] == "local"

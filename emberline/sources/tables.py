@@ -113,6 +113,11 @@ class FolderTable:
             return changes
         return changes.unionByName(without_keys(self._rows(plain), changes, key))
 
+    def number_of(self, token: str) -> int:
+        """The number of the commit with this token, or the number that it would get."""
+        numbers = [commit.number for commit in self.commits() if commit.token == token]
+        return numbers[0] if numbers else self._next_number()
+
     def greatest(self, column: str) -> int | None:
         """The greatest value of a key column. Asked again, it reads only the commits since."""
         since, known = self._greatest.get(column, (0, None))
@@ -166,9 +171,8 @@ class FolderTable:
 
     def _write(self, rows: DataFrame, action: str, key: tuple[str, ...], token: str | None) -> int:
         token = _checked(token)
-        for commit in self.commits():
-            if commit.token == token:
-                return commit.number
+        if self.has(token):
+            return self.number_of(token)
         self._declare(rows.schema)
         with self.folder.temporary_child("_staging") as staging:
             files = staging.child("rows")

@@ -20,6 +20,7 @@ from emberline.plans.joins import join_skewed
 from emberline.sources.feeds import TOPIC_RECORDS
 from emberline.sources.tables import FolderTable
 
+KAFKA_FORMAT = "kafka"
 KAFKA_SCHEME = "kafka://"
 PARTITION = ("topic", "partition_no")
 ORIGIN_HEADER = "origin"
@@ -170,7 +171,7 @@ class KafkaBroker:
         if "offset_no" in messages.columns:
             origin = F.concat_ws("/", *PARTITION, "offset_no").cast("binary")
             columns += named(headers=F.array(F.struct(*named(key=F.lit(ORIGIN_HEADER), value=origin))))
-        writer = messages.select(*columns).write.format("kafka").mode("append")
+        writer = messages.select(*columns).write.format(KAFKA_FORMAT).mode("append")
         writer.options(**self.producer_options).save()
 
     def _records(self, reader, subscription: Subscription) -> DataFrame:
@@ -186,7 +187,7 @@ class KafkaBroker:
             payload=F.col("value").cast("string"),
             origin=F.coalesce(header["value"].cast("string"), own_place),
         )
-        return reader.format("kafka").options(**options).load().select(*columns)
+        return reader.format(KAFKA_FORMAT).options(**options).load().select(*columns)
 
 
 Broker = FolderBroker | KafkaBroker

@@ -49,7 +49,10 @@ def cumulative_windows(step_ms: int = MINUTE, cycle_ms: int = 5 * MINUTE) -> Ana
         sums = windows.cumulative_sums(readings, step_ms, cycle_ms)
         return sums.withColumn("decided_ms", F.col("window_end_ms") - 1)
 
-    return Analysis("cumulative", results, _recent(cycle_ms))
+    def condense(past: DataFrame, horizon_ms: int) -> DataFrame:
+        return past.where(F.col("ts_ms") >= horizon_ms // cycle_ms * cycle_ms)
+
+    return Analysis("cumulative", results, condense)
 
 
 def sessions(gap_ms: int = 5 * SECOND) -> Analysis:
