@@ -75,7 +75,8 @@ def join_placements(
         pairs = with_placement(side("readings", since=batch.number), side("placements"))
         new_placements = side("placements", since=batch.number)
         if batch.number and not new_placements.isEmpty():
-            pairs = merge(pairs, with_placement(side("readings", until=batch.number), new_placements))
+            earlier_readings = side("readings", until=batch.number)
+            pairs = merge(pairs, with_placement(earlier_readings, new_placements))
         joined.append(pairs, batch.token)
 
     tagged = [stream.withColumn("side", F.lit(name)) for name, stream in streams.items()]

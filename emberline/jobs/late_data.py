@@ -40,7 +40,7 @@ def keep_window_maxima(
         front = progress.before(batch.number).get("front_ms")
 
         def ending_after(lag_ms: int) -> DataFrame:
-            """The stored windows that the watermark had not passed by `lag_ms` before this batch."""
+            """The stored windows that the last batch's watermark had not passed by `lag_ms`."""
             if front is None:
                 return windows.read()
             return windows.read().where(F.col("window_end_ms") > front - policy.bound_ms - lag_ms)
@@ -55,7 +55,7 @@ def keep_window_maxima(
             windows.upsert(_unrepaired(maxima), WINDOW_KEY, batch.token)
 
             closers = lateness.window_closers(judged, policy)
-            closed = lateness.close_audit(ending_after(0), closers).where(F.isnotnull("closing_seq"))
+            closed = lateness.close_audit(ending_after(0), closers).dropna(subset="closing_seq")
             writes = [
                 lambda: audit.append(closed, batch.token),
                 lambda: late.append(lateness.late_readings(judged), batch.token),

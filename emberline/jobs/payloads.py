@@ -1,4 +1,4 @@
-"""Jobs that export readings as JSON and CSV, and load such exports and uploads into typed tables."""
+"""Jobs that export readings as JSON and CSV, and load either form into a typed table."""
 
 from __future__ import annotations
 
@@ -27,7 +27,8 @@ def export_json(spark: SparkSession, source: str, output: str) -> None:
 
 def export_csv(spark: SparkSession, source: str, output: str) -> None:
     """Export the complete readings to a new folder of lines `id,time,temperature`, no header."""
-    payloads.encode(complete(SENSOR_READINGS.read(spark, source))).select("csv_line").write.text(output)
+    readings = complete(SENSOR_READINGS.read(spark, source))
+    payloads.encode(readings).select("csv_line").write.text(output)
 
 
 def export_readings(spark: SparkSession, source: str, output: str) -> None:

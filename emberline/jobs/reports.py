@@ -20,15 +20,24 @@ from emberline.streaming.views import register_readings
 Report = str | Callable[[SparkSession], DataFrame]
 
 
+def _readings(spark: SparkSession) -> DataFrame:
+    return spark.table("readings").select(*readings.READING_COLUMNS)
+
+
 def _of_readings(operator: Callable[..., DataFrame], *arguments: object) -> Report:
-    def report(spark: SparkSession) -> DataFrame:
-        return operator(spark.table("readings").select(*readings.READING_COLUMNS), *arguments)
+    return lambda spark: operator(_readings(spark), *arguments)
+
+
+def _warm_sensors(spark: SparkSession) -> DataFrame:
+    return aggregates.warm_sensors(aggregates.sensor_stats(_readings(spark)))
+
 
-    return report
+def _dashboard(spark: SparkSession) -> DataFrame:
+    return aggregates.dashboard(aggregates.dashboard_tallies(_readings(spark)))
 
 
 def _placed_readings(spark: SparkSession) -> DataFrame:
-    return with_placement(spark.table("readings").drop("processing_time"), spark.table("placements"))
+    return with_placement(_readings(spark), spark.table("placements"))
 
 
 def _page_traffic(spark: SparkSession) -> DataFrame:
@@ -38,11 +47,11 @@ def _page_traffic(spark: SparkSession) -> DataFrame:
 # A report is SQL over the views `readings`, `placements` and `actions`, or a function of them.
 REPORTS: Mapping[str, Report] = {
     "temperatures": "SELECT sensor_id, temperature FROM readings",
-    "warm_readings": "SELECT sensor_id, event_time, temperature FROM readings WHERE temperature > 20",
+    "warm_readings": "SELECT * EXCEPT (processing_time) FROM readings WHERE temperature > 20",
     "sensor_stats": _of_readings(aggregates.sensor_stats),
-    "warm_sensors": _of_readings(lambda rows: aggregates.warm_sensors(aggregates.sensor_stats(rows))),
+    "warm_sensors": _warm_sensors,
     "fleet_stats": _of_readings(aggregates.fleet_stats),
-    "dashboard": _of_readings(lambda rows: aggregates.dashboard(aggregates.dashboard_tallies(rows))),
+    "dashboard": _dashboard,
     "above_average": _of_readings(aggregates.above_average),
     "last_arrived": _of_readings(aggregates.last_arrived),
     "newest_readings": _of_readings(ranking.latest, ["sensor_id"], readings.EVENT_ORDER),
@@ -85,7 +94,8 @@ def deliver_reports(
         table = FolderTable(spark, f"{output}/{name}")
         table.replace(rows)
         columns = F.lit(", ".join(rows.columns))
-        return table.read().agg(*named(report=F.lit(name), n_rows=F.count("*"), column_names=columns))
+        entry = named(report=F.lit(name), n_rows=F.count("*"), column_names=columns)
+        return table.read().agg(*entry)
 
     deliveries = [partial(deliver, name, report) for name, report in reports.items()]
     return readings.merge(*side_by_side(spark, deliveries))

@@ -24,7 +24,7 @@ class InvalidReadings(ValueError):
     def __init__(self, verdict: DataFrame) -> None:
         broken = verdict.where("n_violations > 0").collect()
         super().__init__(
-            "; ".join(f"{rule}: {count} readings, first at seq {seq}" for rule, count, seq in broken)
+            "; ".join(f"{rule}: {n} readings, first at seq {seq}" for rule, n, seq in broken)
         )
         self.verdict = verdict
 

@@ -33,7 +33,11 @@ def relay_topic(
     """Relay a topic to another, marking each payload. A restart resumes at the saved offsets."""
     target = open_broker(spark, output)
     messages = payloads.marked(_follow(spark, source, topic, checkpoint, options), out_topic)
-    run_batches(messages, lambda batch: target.publish(batch.rows, batch.token), checkpoint, options)
+
+    def handle(batch: Batch) -> None:
+        target.publish(batch.rows, batch.token)
+
+    run_batches(messages, handle, checkpoint, options)
 
 
 def publish_in_buckets(
@@ -46,7 +50,8 @@ def publish_in_buckets(
 ) -> None:
     """Publish a topic's marked payloads so that equal ones share a partition."""
     records = open_broker(spark, source).read(Subscription((topic,)))
-    open_broker(spark, output).publish(payloads.bucketed(payloads.marked(records, out_topic), buckets))
+    messages = payloads.marked(records, out_topic)
+    open_broker(spark, output).publish(payloads.bucketed(messages, buckets))
 
 
 def route_messages(
@@ -117,7 +122,8 @@ def store_minute_stats(
             minutes = F.col(key[1]).between(*map(F.lit, time_span(new, key[1])))
             readings = with_keys(readings.where(minutes), new.select(*key).distinct(), key)
         distinct = readings.select("sensor_id", "ts_ms", "temperature").distinct()
-        stats = window_stats(distinct, size_ms).select(*key, "n", "avg_temp", "max_temp", "min_temp")
+        figures = ("n", "avg_temp", "max_temp", "min_temp")
+        stats = window_stats(distinct, size_ms).select(*key, *figures)
         statistics.upsert(stats, key, batch.token)
 
     reason = first_match(

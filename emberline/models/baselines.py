@@ -14,7 +14,7 @@ Z_SCORE_DECIMALS = 6
 
 
 def sensor_profiles(readings: DataFrame) -> DataFrame:
-    """Per sensor, over its plausible readings: `mean_temp`, `stddev_temp`, `n` and if it `varies`."""
+    """Of each sensor's plausible readings: `mean_temp`, `stddev_temp`, `n` and if it `varies`."""
     return (
         readings.where(F.isnotnull("sensor_id") & is_plausible("temperature"))
         .groupBy("sensor_id")

@@ -31,7 +31,7 @@ class TimeoutModel:
 
     @classmethod
     def fit(cls, examples: DataFrame) -> TimeoutModel:
-        """Learn from `timeout_examples`. Without both outcomes, only their smoothed rate is kept."""
+        """Learn from `timeout_examples`. Without both outcomes, just their smoothed rate counts."""
         pools = examples.groupBy(
             *named(level=_amount_level(), hour=_hour(), label=F.col("timed_out").cast("double"))
         ).count()
@@ -49,7 +49,8 @@ class TimeoutModel:
 
     def risk(self) -> Column:
         """The probability of a timeout from an order's `amount` and `created_ms`; never 0 or 1."""
-        terms = [w * feature for w, feature in zip(self.weights, _features(_amount_level(), _hour()))]
+        features = _features(_amount_level(), _hour())
+        terms = [weight * feature for weight, feature in zip(self.weights, features)]
         log_odds = sum(terms, F.lit(self.intercept))
         bounded = F.greatest(F.least(log_odds, F.lit(MAX_LOG_ODDS)), F.lit(-MAX_LOG_ODDS))
         return 1 / (1 + F.exp(-bounded))

@@ -88,7 +88,9 @@ def visits(actions: DataFrame, gap_ms: int = 30 * MINUTE) -> DataFrame:
     counted = (
         actions.where(is_placed("user_id"))
         .groupBy("user_id", "ts_ms", "item_id", *ties)
-        .agg(*named(events=F.count("*"), views=F.count_if(_did("pv")), buys=F.count_if(_did("buy"))))
+        .agg(
+            *named(events=F.count("*"), views=F.count_if(_did("pv")), buys=F.count_if(_did("buy")))
+        )
     )
     line = with_session(Timeline(counted, slicing), gap_ms, first_ts_ms="ts_ms")
     return line.rows.groupBy("user_id", "first_ts_ms").agg(

@@ -114,7 +114,7 @@ def spike_episodes(
         .add("end_temperature", "double")
     )
     episodes = _scan_readings(readings, step, episode_type).select("sensor_id", "ts_ms", "closed.*")
-    recovered = F.isnotnull("end_temperature")
+    recovered, deadline = F.isnotnull("end_temperature"), F.col("spike_ms") + patience_ms
     return episodes.select(
         "spike_seq",
         "sensor_id",
@@ -122,7 +122,7 @@ def spike_episodes(
         "spike_temperature",
         "previous_temperature",
         F.when(recovered, "recovered").otherwise("persistent").alias("outcome"),
-        F.when(recovered, F.col("ts_ms")).otherwise(F.col("spike_ms") + patience_ms).alias("end_ms"),
+        F.when(recovered, F.col("ts_ms")).otherwise(deadline).alias("end_ms"),
         "end_temperature",
     )
 

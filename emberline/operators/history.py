@@ -24,7 +24,10 @@ def storable(readings: DataFrame) -> DataFrame:
 def rejection() -> Column:
     """Why a reading is unfit for the database, or null: it is invalid or cannot be stored."""
     unstorable = first_match(
-        [(F.length("sensor_id") > MAX_ID_LENGTH, "id_too_long"), (F.isnull("ts_ms"), "missing_time")]
+        [
+            (F.length("sensor_id") > MAX_ID_LENGTH, "id_too_long"),
+            (F.isnull("ts_ms"), "missing_time"),
+        ]
     )
     return F.coalesce(violation("sensor_id", "temperature"), unstorable)
 

@@ -13,7 +13,7 @@ from emberline.plans.timeline import Timeline, highest, nearest
 
 
 def heat_incidents(runs: DataFrame, placements: DataFrame) -> DataFrame:
-    """Give each of the `maximal_hot_runs` its `incident_id`, the smallest `first_seq`, and `incident_runs`.
+    """Add `incident_id`, the smallest `first_seq`, and `incident_runs` to `maximal_hot_runs`.
 
     Runs are linked if they overlap in time and their sensors share a workshop, and an incident is
     all that chains of links connect. Overlapping runs are never paired. A sweep merges them into
@@ -26,7 +26,8 @@ def heat_incidents(runs: DataFrame, placements: DataFrame) -> DataFrame:
     components = staged(connected_components(bridges), "components")
 
     # A wave is named after one of its runs, so it cannot clash with a run outside any workshop.
-    placed = runs.join(homes, "first_seq", "left").withColumn("node", F.coalesce("node", "first_seq"))
+    placed = runs.join(homes, "first_seq", "left")
+    placed = placed.withColumn("node", F.coalesce("node", "first_seq"))
     grouped = staged(
         join_skewed(placed, components, ["node"], "left").select(
             *runs.columns, F.coalesce("component", "node").alias("_group")
@@ -40,7 +41,7 @@ def heat_incidents(runs: DataFrame, placements: DataFrame) -> DataFrame:
 
 
 def _waves(runs: DataFrame, placements: DataFrame) -> DataFrame:
-    """For each run and workshop of its sensor, the `wave` of overlapping runs that it is part of."""
+    """For each run and workshop of its sensor, the `wave` of overlapping runs that it is in."""
     workshops = placements.select("sensor_id", "workshop").dropna().distinct()
     spans = join_skewed(runs.drop("peak_temperature"), workshops, ["sensor_id"])
     overlaps_earlier = F.col("start_ms") <= F.col("_reached_ms")

@@ -25,7 +25,7 @@ WINDOW_KEY = ("sensor_id", "window_start_ms", "window_end_ms")
 
 @dataclass(frozen=True)
 class LatenessPolicy:
-    """A window closes when the watermark reaches its end, and takes revisions for `grace_ms` more."""
+    """A window closes when the watermark reaches its end, and may be revised `grace_ms` longer."""
 
     window_ms: int = 10 * SECOND
     bound_ms: int = 5 * SECOND
@@ -143,7 +143,7 @@ def merge_maxima(parts: DataFrame) -> DataFrame:
 
 
 def pacemakers(readings: DataFrame, policy: LatenessPolicy = DEFAULT_POLICY) -> DataFrame:
-    """The first arrival of each short stretch of event time. No other reading can close a window."""
+    """The first arrival of each short stretch of event time. No other can close a window."""
     stretch = period_start("ts_ms", math.gcd(policy.window_ms, policy.bound_ms))
     firsts = (
         complete(readings)

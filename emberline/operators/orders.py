@@ -70,7 +70,9 @@ def login_failures(
     )
 
 
-def risky_logins(attempts: DataFrame, times: int = 3, within_ms: int = FAILURE_LIMIT_MS) -> DataFrame:
+def risky_logins(
+    attempts: DataFrame, times: int = 3, within_ms: int = FAILURE_LIMIT_MS
+) -> DataFrame:
     """The successful logins that directly follow a match of `login_failures`."""
     line, (*failures, login) = adjacent(_login_timeline(attempts), times + 1, ["status"])
     matches = line.rows.where(streak(failures, _failed, within_ms) & (login["status"] == "success"))

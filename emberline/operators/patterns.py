@@ -163,7 +163,7 @@ def hot_stretches(
 ) -> DataFrame:
     """Every stretch of adjacent readings above the threshold that lies within the limit.
 
-    Stretches inside longer ones count too; `maximal_hot_runs` lists only the longest. Each reading is
+    Stretches inside longer ones count too, unlike in `maximal_hot_runs`. Each reading is
     paired only with those that end one of its stretches, so the work is that of the output.
     """
     is_hot = F.col("temperature") > threshold
@@ -215,7 +215,8 @@ def _restart_swamped_sums(starts: DataFrame) -> DataFrame:
     """After an absurdly high value, sum each stretch from its own start instead of the run's."""
 
     def resummed(end: Column) -> Column:
-        inside = F.filter("_ends", lambda row: row["_count"].between(F.col("_count"), end["_count"]))
+        first, last = F.col("_count"), end["_count"]
+        inside = F.filter("_ends", lambda row: row["_count"].between(first, last))
         total = F.aggregate(inside, F.lit(0.0), lambda so_far, row: so_far + row["temperature"])
         return end.withField("_sum", total)
 

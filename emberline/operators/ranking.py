@@ -69,8 +69,9 @@ def warmest_workshops(readings: DataFrame, placements: DataFrame, n: int = 3) ->
         .groupBy("sensor_id", period_start("ts_ms", HOUR).alias("hour_start_ms"))
         .agg(F.sum("calibrated").alias("total"), F.count("*").alias("n"))
     )
+    places = placements.select("sensor_id", "area", "workshop").dropna().distinct()
     workshops = (
-        hourly.join(placements.select("sensor_id", "area", "workshop").dropna().distinct(), "sensor_id")
+        hourly.join(places, "sensor_id")
         .groupBy("hour_start_ms", "area", "workshop")
         .agg(
             (F.sum("total") / F.sum("n")).alias("mean_calibrated"),

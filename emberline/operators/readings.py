@@ -127,7 +127,7 @@ def merge(*feeds: DataFrame) -> DataFrame:
 
 
 def merge_tagged(feeds: Mapping[str, DataFrame]) -> DataFrame:
-    """Merge feeds of different shapes. Each row's `origin` names its feed and heads its `message`."""
+    """Merge feeds of any shapes. Each row's `origin` names its feed and heads its `message`."""
     tagged = [feed.select(F.lit(name).alias("origin"), "*") for name, feed in feeds.items()]
     return merge(*tagged).withColumn("message", F.concat("origin", F.lit(": "), "message"))
 

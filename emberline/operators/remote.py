@@ -20,7 +20,7 @@ ship_with_tasks(__name__)
 
 
 class LookupClient(Protocol):
-    """A connection to a service. Both methods may be plain or `async`; plain ones run in threads."""
+    """A connection to a service. Its methods may be `async`; a plain `lookup` runs in threads."""
 
     def lookup(self, key: Any) -> Any:
         """The answer for one key, which may be None. Raising counts as a failed call."""

@@ -125,13 +125,14 @@ def running_state(
         .with_columns(previous_1=own("previous_1", F.col("previous_1")))
     )
     change = temperature - F.col("previous_1")
+    is_alert = (F.abs(change) > notable_change) & (gap < change_expiry_ms)
     return line.rows.select(
         *READING_COLUMNS,
         *RESUMABLE_STATE,
         *named(
             previous_2=F.coalesce("previous_2", "_saved_2"),
             running_mean=F.col("running_sum") / (F.col("n_low") + F.col("n_mid") + F.col("n_high")),
-            change_alert=F.when((F.abs(change) > notable_change) & (gap < change_expiry_ms), change),
+            change_alert=F.when(is_alert, change),
             spell_mean=F.col("spell_sum") / F.col("spell_n"),
             spell_seconds=whole_seconds(F.col("ts_ms") - F.col("spell_start_ms")),
         ),

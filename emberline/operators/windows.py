@@ -95,7 +95,7 @@ def smoothed_windows(readings: DataFrame, size_ms: int = 10 * SECOND) -> DataFra
 
 
 def with_session(line: Timeline, gap_ms: int, **from_first_row: ColumnOrName) -> Timeline:
-    """Cut each history at gaps longer than `gap_ms`, and give rows values of their session's first."""
+    """Cut each history at gaps over `gap_ms`, and give rows values from their session's first."""
     continues = F.col("ts_ms") - F.col("_previous_ms") <= gap_ms
     opening = F.when(continues, None).otherwise(F.struct(*named(**from_first_row)))
     return (

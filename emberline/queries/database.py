@@ -30,11 +30,12 @@ FITS_DATABASE = "length(sensor_id) BETWEEN 1 AND 50 AND temperature BETWEEN -50
 def database_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest-value table after the stream is loaded, with each row's fate and history size."""
     folder = scratch_folder(spark, "database_load")
-    old_history, old_latest = STORED_HISTORY.load(spark, data_dir), STORED_LATEST.load(spark, data_dir)
-    history = _working_copy(old_history, f"{folder}/history")
+    old_latest = STORED_LATEST.load(spark, data_dir)
+    history = _working_copy(STORED_HISTORY.load(spark, data_dir), f"{folder}/history")
     latest = _working_copy(old_latest, f"{folder}/latest")
     source = SENSOR_READINGS.path_in(data_dir)
-    jobs.load_database(spark, source, history, latest, f"{folder}/quarantine", f"{folder}/checkpoint")
+    quarantine, checkpoint = f"{folder}/quarantine", f"{folder}/checkpoint"
+    jobs.load_database(spark, source, history, latest, quarantine, checkpoint)
 
     traces = merge(
         history.read(until=1).select("sensor_id", F.lit(1).alias("stored")),
@@ -109,7 +110,8 @@ def csv_backfill_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings of the uploaded CSV lines that fill gaps in the history."""
     folder = scratch_folder(spark, "csv_backfill")
     history = _working_copy(STORED_HISTORY.load(spark, data_dir), f"{folder}/history")
-    return jobs.backfill_history(spark, CSV_LINES.path_in(data_dir), history, f"{folder}/quarantine")
+    lines = CSV_LINES.path_in(data_dir)
+    return jobs.backfill_history(spark, lines, history, f"{folder}/quarantine")
 
 
 CSV_BACKFILL_MERGE_SQL = f"""

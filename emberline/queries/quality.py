@@ -70,7 +70,8 @@ GROUP BY rule_name"""
 def sensor_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's invalid and duplicate readings, alerts and silences, day by day."""
     health = daily_health(SENSOR_READINGS.load(spark, data_dir))
-    report = with_sensor_info(health, SENSOR_INFO.load(spark, data_dir).select("sensor_id", "sensor_name"))
+    names = SENSOR_INFO.load(spark, data_dir).select("sensor_id", "sensor_name")
+    report = with_sensor_info(health, names)
     return report.select(*health.columns[:2], "display_name", *health.columns[2:])
 
 

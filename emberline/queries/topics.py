@@ -131,7 +131,7 @@ FROM {EVENTS} GROUP BY sensor_id"""
 
 
 def topic_to_minute_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Statistics per sensor and minute from the JSON topic's valid readings, resends counted once."""
+    """Statistics per sensor and minute from the JSON topic's valid readings, without resends."""
     output = run_stream(jobs.store_minute_stats, spark, TOPIC_RECORDS.path_in(data_dir))
     return read_table(spark, f"{output}/statistics")
 

@@ -110,9 +110,14 @@ GROUP BY sensor_id, session_no"""
 
 
 def count_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """At every fifth reading of a sensor, the last five smoothed and the maximum of the last ten."""
+    """At every fifth reading of a sensor, the last five smoothed and the maximum of ten."""
     return windows.count_windows(SENSOR_READINGS.load(spark, data_dir)).select(
-        "sensor_id", "block_no", "first_ts_ms", "last_ts_ms", "smoothed", *named(max_of_ten="span_max")
+        "sensor_id",
+        "block_no",
+        "first_ts_ms",
+        "last_ts_ms",
+        "smoothed",
+        *named(max_of_ten="span_max"),
     )
 
 

@@ -31,14 +31,16 @@ class _Move:
 
     def insert(self, only_new: bool = False) -> str:
         names = ", ".join(self.columns)
-        statement = f"INSERT INTO {self.target} ({names}) SELECT DISTINCT {names} FROM {self.stage} s"
+        staged = f"SELECT DISTINCT {names} FROM {self.stage} s"
+        statement = f"INSERT INTO {self.target} ({names}) {staged}"
         if only_new:
             statement += f" WHERE NOT EXISTS (SELECT 1 FROM {self.target} WHERE {self._same_key()})"
         return statement
 
     def update(self) -> str:
         match = f"FROM {self.stage} s WHERE {self._same_key()}"
-        values = [f"{c} = (SELECT DISTINCT s.{c} {match})" for c in self.columns if c not in self.key]
+        changing = [name for name in self.columns if name not in self.key]
+        values = [f"{name} = (SELECT DISTINCT s.{name} {match})" for name in changing]
         return f"UPDATE {self.target} SET {', '.join(values)} WHERE EXISTS (SELECT 1 {match})"
 
     def _same_key(self) -> str:

@@ -95,7 +95,7 @@ class FolderTable:
         return any(commit.token == token for commit in self.commits())
 
     def read(self, since: int = 0, until: int | None = None) -> DataFrame:
-        """The rows as they stand now, or only those of the commits from `since` to before `until`."""
+        """The current rows, or only those of the commits from `since` to before `until`."""
         end = math.inf if until is None else until
         commits = [commit for commit in self._live() if since <= commit.number < end]
         upserts = [commit for commit in commits if commit.action == "upsert"]

@@ -103,7 +103,8 @@ class FolderBroker:
         self, subscription: Subscription, checkpoint: str, max_files: int | None = None
     ) -> DataFrame:
         """Follow the folder. The start offsets are fixed in `checkpoint` at the first run."""
-        records = TOPIC_RECORDS.stream(self.spark, self.path, max_files).where(subscription.covers())
+        records = TOPIC_RECORDS.stream(self.spark, self.path, max_files)
+        records = records.where(subscription.covers())
         if subscription.start == "earliest":
             return records
         starts = FolderTable(self.spark, f"{checkpoint}/start_offsets")
@@ -170,7 +171,8 @@ class KafkaBroker:
             columns += named(partition="out_partition")
         if "offset_no" in messages.columns:
             origin = F.concat_ws("/", *PARTITION, "offset_no").cast("binary")
-            columns += named(headers=F.array(F.struct(*named(key=F.lit(ORIGIN_HEADER), value=origin))))
+            header = F.struct(*named(key=F.lit(ORIGIN_HEADER), value=origin))
+            columns += named(headers=F.array(header))
         writer = messages.select(*columns).write.format(KAFKA_FORMAT).mode("append")
         writer.options(**self.producer_options).save()
 

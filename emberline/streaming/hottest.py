@@ -31,7 +31,7 @@ class HottestSoFar:
         )
 
     def save(self, readings: DataFrame, token: str) -> None:
-        """Take the readings into the state. Call this last, when the batch's outputs are written."""
+        """Take the readings into the state. Call this after the batch's outputs are written."""
         hottest = F.max(F.struct("temperature", F.bitwise_not("seq").alias("earlier"), "ts_ms"))
         sensors = (
             self._after_state(readings)

@@ -128,7 +128,12 @@ class Reviser:
         return later_of(horizon, front - self.hold_ms) if due or forced else None
 
     def _publish(
-        self, analysis: Analysis, rows: DataFrame, touched: _KeySet | None, revision: int, token: str
+        self,
+        analysis: Analysis,
+        rows: DataFrame,
+        touched: _KeySet | None,
+        revision: int,
+        token: str,
     ) -> None:
         if touched:
             results = touched.attach_to(analysis.results(touched.pick_from(rows)))

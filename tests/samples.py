@@ -31,7 +31,7 @@ ODD_IDS = [None, "", "x" * 51]
 # Gaps and temperatures that sit on, and right beside, the limits that the operators use.
 GAPS_MS = [0, 4_999, 5_000, 5_001, 9_000, 10_000, 10_001, 15_000, 29_000, 30_000, 59_000, 60_000]
 PAUSES_MS = [599_999, 600_000, 3_599_999, 3_600_000]
-LEVELS = [-60.0, -50.0, -3.0, 0.0, 14.0, 15.0, 18.0, 20.0, 21.0, 25.0, 27.0, 30.0, 35.0, 100.0, 150.0]
+LEVELS = [float(level) for level in (-60, -50, -3, 0, 14, 15, 18, 20, 21, 25, 27, 30, 35, 100, 150)]
 NOT_NUMBERS = [None, math.nan, math.inf, -math.inf]
 
 
@@ -92,7 +92,8 @@ def odd_readings(seed: int = 1, pauses: bool = True) -> list[tuple]:
                 value += drift
             events.append((now, sensor, now, value))
             if rng.random() < 0.06:
-                events.append((now, sensor, rng.choice([now, now, None]), rng.choice([value, 26.0])))
+                resent = (rng.choice([now, now, None]), rng.choice([value, 26.0]))
+                events.append((now, sensor, *resent))
             if rng.random() < 0.03:
                 events.append((now, sensor, now, rng.choice(NOT_NUMBERS)))
     return _arrived(rng, events)
@@ -105,7 +106,7 @@ def odd_feeds() -> dict[Feed, list[tuple]]:
     return {
         feeds.SENSOR_READINGS: readings,
         feeds.SENSOR_META: [
-            (rng.choice(SENSORS + ODD_IDS), rng.choice([*"abcdeÉ", None]), rng.choice(["n", "s", None]))
+            tuple(map(rng.choice, (SENSORS + ODD_IDS, [*"abcdeÉ", None], ["n", "s", None])))
             for _ in range(28)
         ],
         feeds.SENSOR_INFO: [
@@ -186,7 +187,8 @@ def _records(rng: random.Random, readings: Sequence[tuple]) -> list[tuple]:
 
 
 def _lines(rng: random.Random, readings: Sequence[tuple]) -> list[tuple]:
-    forms = ["{},{},{}"] * 6 + ["{},{}, {}\r", "{},{},{}E+0", '"{}",{},{}', "{}, {},{}", "{},{},{},"]
+    odd_forms = ["{},{}, {}\r", "{},{},{}E+0", '"{}",{},{}', "{}, {},{}", "{},{},{},"]
+    forms = ["{},{},{}"] * 6 + odd_forms
     lines = [rng.choice(forms).format(*row[1:]) for row in readings[:300] * 2]
     lines += ["", ",,", "id,time,degrees", "s;1;2", "s,+1,.5", "s,1,1e999", f"s,{2**63},1"]
     return list(enumerate(lines, 1))

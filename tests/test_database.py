@@ -70,7 +70,8 @@ def test_corrections_change_only_temperatures_and_only_once(spark, tmp_path, his
     feed = write_feed(feeds.READING_CORRECTIONS, rows, tmp_path / "feed")
     for _ in range(2):
         jobs.correct_history(spark, feed, history)
-        assert_rows(history.read(), [(40, "a", 1, 60, 0), (41, "a", 1, 60, None), (90, "b", 2, 12, 0)])
+        expected = [(40, "a", 1, 60, 0), (41, "a", 1, 60, None), (90, "b", 2, 12, 0)]
+        assert_rows(history.read(), expected)
 
 
 def test_backfill_inserts_each_missing_reading_once(spark, tmp_path, history):
@@ -87,7 +88,8 @@ def test_statistics_are_upserted_as_the_stream_advances(spark, tmp_path, new_tab
     for rows in ([(1, "a", 1, 10.0), (2, "b", 1, None)], [(3, "a", 2, 20.0)]):
         inbox = write_feed(feeds.SENSOR_READINGS, rows, tmp_path / "inbox")
         jobs.maintain_sensor_stats(spark, inbox, stats, f"{tmp_path}/checkpoint", failing_once())
-    assert_rows(stats.read().drop("update_time"), [("a", 15, 20, 10, 2), ("b", None, None, None, 1)])
+    expected = [("a", 15, 20, 10, 2), ("b", None, None, None, 1)]
+    assert_rows(stats.read().drop("update_time"), expected)
     updated = dict(stats.read().select("sensor_id", "update_time").collect())
     assert updated["a"] > updated["b"]
 

@@ -48,7 +48,8 @@ def test_silence_needs_more_than_the_timeout(spark):
 
 
 def test_spike_recovers_near_its_own_level(spark):
-    episodes = detectors.spike_episodes(series(spark, [(0, 20), (1, 26), (2, 25), (3, 31), (4, 20)]))
+    readings = series(spark, [(0, 20), (1, 26), (2, 25), (3, 31), (4, 20)])
+    episodes = detectors.spike_episodes(readings)
     assert_rows(
         episodes.select("spike_ms", "outcome", "end_ms", "end_temperature"),
         [(1_000, "recovered", 2_000, 25.0), (3_000, "persistent", 63_000, None)],

@@ -152,7 +152,8 @@ def test_risk_comes_close_to_the_true_probabilities(spark):
         log_odds = 0.6 * math.log1p(amount) - 4 + (1.2 if time % DAY < 6 * HOUR else 0)
         truth[str(n)] = 1 / (1 + math.exp(-log_odds))
         rows.append((str(n), amount, time, rng.random() < truth[str(n)]))
-    orders, outcomes, risks = zip(*backtest_last_day(spark.createDataFrame(rows, EXAMPLES)).collect())
+    scored = backtest_last_day(spark.createDataFrame(rows, EXAMPLES))
+    orders, outcomes, risks = zip(*scored.collect())
     assert log_loss(outcomes, risks) < log_loss(outcomes, [truth[order] for order in orders]) + 0.01
 
 

@@ -63,7 +63,8 @@ class AsyncService(BlockingService):
 def test_calls_are_bounded_timed_and_made_once_per_key(spark, tmp_path, service):
     rows = spark.range(600).selectExpr("id AS seq", "nullif(id % 200, 1) AS key")
     connect = partial(service, tmp_path)
-    found = with_lookup(rows, "key", connect, "answer", max_in_flight=4, timeout_s=1, order_by=["seq"])
+    limits = {"max_in_flight": 4, "timeout_s": 1}
+    found = with_lookup(rows, "key", connect, "answer", order_by=["seq"], **limits)
 
     failures = {0: (0, "timeout", "unknown"), 1: (None, "error", "unknown")}
     assert [tuple(row) for row in found.collect()] == [

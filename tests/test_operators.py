@@ -138,7 +138,8 @@ def test_a_lone_reading_counts_until_its_cycle_ends(spark):
 
 def test_window_size_need_not_be_a_multiple_of_the_slide(spark):
     stats = windows.window_stats(times(spark, 0, 3), size_ms=5_000, slide_ms=2_000)
-    assert_rows(stats.select("window_start_ms", "n"), [(-4_000, 1), (-2_000, 1), (0, 2), (2_000, 1)])
+    expected = [(-4_000, 1), (-2_000, 1), (0, 2), (2_000, 1)]
+    assert_rows(stats.select("window_start_ms", "n"), expected)
 
 
 def test_a_gap_of_exactly_the_limit_keeps_the_session(spark):
@@ -148,7 +149,8 @@ def test_a_gap_of_exactly_the_limit_keeps_the_session(spark):
 
 def test_count_windows_skip_the_incomplete_block(spark):
     blocks = windows.count_windows(values(spark, *range(1, 13)))
-    assert_rows(blocks.select("block_no", "smoothed", "span_max"), [(1, 4.0625, 5), (2, 9.0625, 10)])
+    expected = [(1, 4.0625, 5), (2, 9.0625, 10)]
+    assert_rows(blocks.select("block_no", "smoothed", "span_max"), expected)
 
 
 def test_smoothing_a_crowded_window(spark):
@@ -176,7 +178,8 @@ def test_histogram_leaves_out_unseen_bands(spark):
 
 
 def test_change_from_zero_has_no_rate(spark):
-    assert in_order(running.trend(values(spark, 0, 5, None, 4)), "change_rate") == [0, None, None, 0]
+    changes = running.trend(values(spark, 0, 5, None, 4))
+    assert in_order(changes, "change_rate") == [0, None, None, 0]
 
 
 def test_slightly_late_revises_and_later_is_set_aside(spark):

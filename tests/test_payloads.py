@@ -62,7 +62,7 @@ GOOD_LINES = {
 BAD_LINES = {
     "bad_field_count": ["", "s,1", "s,1,2.0,", '"s,t",1,2', "s;1;2"],
     "bad_timestamp": ["s,,2", "s, 1,2", "s,1\n,2", "s,1.0,2", "s,١,2", "s,9223372036854775808,x"],
-    "bad_temperature": ["s,1,", "s,1,.", "s,1,NaN", "s,1,1e999", "s,1,2d", "s,1,0x1p3", "s,1,\xa02"],
+    "bad_temperature": [f"s,1,{t}" for t in ("", ".", "NaN", "1e999", "2d", "0x1p3", "\xa02")],
 }
 
 

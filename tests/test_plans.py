@@ -87,7 +87,7 @@ def test_steps_of_a_timeline_share_one_shuffle(spark, skewed):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_plain_join(spark, skewed, how):
-    table = spark.createDataFrame([("hot", 1), ("hot", 2), ("cold_1", 3), (None, 4)], "key string, v int")
+    table = spark.createDataFrame([("hot", 1), ("hot", 2), ("cold_1", 3), (None, 4)], ["key", "v"])
     salted = join_skewed(skewed, table, ["key"], how, is_small=False)
     assert_same(salted, skewed.join(table, "key", how))
 

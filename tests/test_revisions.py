@@ -43,7 +43,8 @@ def condensing(request, spark):
     ]
     inputs = dict.fromkeys(OF_READINGS, complete(frame(spark, SENSOR_READINGS, rows)))
     inputs["order_outcomes"] = frame(spark, ORDER_EVENTS, odd_orders()).where(is_placed("order_id"))
-    inputs["login_failures"] = frame(spark, LOGIN_ATTEMPTS, odd_logins()).where(is_placed("user_id"))
+    attempts = frame(spark, LOGIN_ATTEMPTS, odd_logins())
+    inputs["login_failures"] = attempts.where(is_placed("user_id"))
 
     def check(name):
         settings = {"step_ms": 10_000, "cycle_ms": 40_000} if name == "cumulative_windows" else {}

@@ -49,7 +49,8 @@ class Crash(Exception):
 @pytest.fixture(scope="module")
 def crashes():
     """Make streams choppy and unreliable, and list the tables at whose writes a job crashed."""
-    stream, foreach_batch, publish = Feed.stream, DataStreamWriter.foreachBatch, FolderTable._publish
+    stream, publish = Feed.stream, FolderTable._publish
+    foreach_batch = DataStreamWriter.foreachBatch
     crashed_at = []
 
     def publish_and_crash(table, files, action, key, token):
@@ -72,7 +73,7 @@ def crashes():
         return foreach_batch(writer, deliver)
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(Feed, "stream", lambda feed, spark, path, _=None: stream(feed, spark, path, 1))
+        patch.setattr(Feed, "stream", lambda feed, spark, path, *_: stream(feed, spark, path, 1))
         patch.setattr(FolderTable, "_publish", publish_and_crash)
         patch.setattr(DataStreamWriter, "foreachBatch", with_retries)
         yield crashed_at

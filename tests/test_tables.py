@@ -22,7 +22,7 @@ def table(spark, tmp_path):
 def pairs(spark):
     return lambda *rows: spark.sql(
         "SELECT inline(from_json(:rows, 'array<struct<key: string, value: int>>'))",
-        {"rows": str([{"key": key, "value": value} for key, value in rows]).replace("None", "null")},
+        {"rows": json.dumps([{"key": key, "value": value} for key, value in rows])},
     )
 
 
