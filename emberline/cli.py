@@ -56,7 +56,8 @@ COMMANDS = (
     enrichment.join_placements,
     dashboards.list_warm_sensors,
     dashboards.publish_dashboard,
-    dashboards.publish_area_leaderboard,
+    dashboards.publish_leaderboard,
+    dashboards.publish_window_rankings,
     dashboards.publish_daily_traffic,
     dashboards.publish_hot_items,
     topics.relay_topic,

@@ -2,6 +2,7 @@
 
 Event times stay 64-bit integers throughout the library. Nothing then depends on the session's
 time zone, and times before 1970 or beyond the range of a timestamp still fall into a window.
+Results stop at the ends of the 64-bit range, so that one sender's broken clock fails no job.
 """
 
 from __future__ import annotations
@@ -16,14 +17,35 @@ MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
+EARLIEST_MS = -(2**63)
+LATEST_MS = 2**63 - 1
+
 # The first and last millisecond of the years 1 to 9999.
 FIRST_TIMESTAMP_MS = -62_135_596_800_000
 LAST_TIMESTAMP_MS = 253_402_300_799_999
 
 
+def plus(time_ms: ColumnOrName, duration_ms: int | Column) -> Column:
+    time = column(time_ms)
+    return F.when(time > LATEST_MS - duration_ms, LATEST_MS).otherwise(time + duration_ms)
+
+
+def minus(time_ms: ColumnOrName, duration_ms: int) -> Column:
+    time = column(time_ms)
+    return F.when(time < EARLIEST_MS + duration_ms, EARLIEST_MS).otherwise(time - duration_ms)
+
+
+def elapsed(start_ms: ColumnOrName, end_ms: ColumnOrName) -> Column:
+    """The time from `start_ms` to a time that is no earlier; null if either is null."""
+    start, end = column(start_ms), column(end_ms)
+    return F.coalesce(F.try_subtract(end, start), F.when(end > start, LATEST_MS))
+
+
 def period_start(time_ms: ColumnOrName, length_ms: int) -> Column:
     """The start of the epoch-aligned, half-open period that holds the time."""
-    return column(time_ms) - F.pmod(time_ms, F.lit(length_ms))
+    time = column(time_ms)
+    is_cut_short = time < EARLIEST_MS + -EARLIEST_MS % length_ms
+    return F.when(is_cut_short, EARLIEST_MS).otherwise(time - F.pmod(time, F.lit(length_ms)))
 
 
 def period_number(time_ms: ColumnOrName, length_ms: int) -> Column:
@@ -38,7 +60,7 @@ def whole_seconds(duration_ms: ColumnOrName) -> Column:
 def window_starts(time_ms: ColumnOrName, size_ms: int, slide_ms: int) -> Column:
     """The starts of all sliding windows that hold the time, as an array."""
     latest = period_start(time_ms, slide_ms)
-    starts = F.array(*[latest - back for back in range(0, size_ms, slide_ms)])
+    starts = F.array(*[minus(latest, back) for back in range(0, size_ms, slide_ms)])
     if size_ms % slide_ms == 0:
         return starts
     return F.filter(starts, lambda start: column(time_ms) < start + size_ms)

@@ -10,14 +10,21 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from emberline.functions.times import HOUR, MINUTE
+from emberline.functions.times import DAY, HOUR, MINUTE, minus, period_start, plus, utc_day
 from emberline.operators import aggregates, behavior
-from emberline.operators.ranking import hottest_per_area
-from emberline.operators.readings import merge
+from emberline.operators.ranking import hottest, hottest_per_area, rank_window_means
+from emberline.operators.readings import complete, merge
 from emberline.sources.feeds import SENSOR_READINGS, USER_BEHAVIOR
-from emberline.sources.tables import FolderTable, with_keys, without_keys
-from emberline.streaming.progress import time_span
-from emberline.streaming.runner import DEFAULT_OPTIONS, Batch, RunOptions, run_batches, run_updates
+from emberline.sources.tables import FolderTable, without_keys
+from emberline.streaming import watermarked
+from emberline.streaming.progress import time_span, touched_groups
+from emberline.streaming.runner import (
+    DEFAULT_OPTIONS,
+    Batch,
+    RunOptions,
+    run_aggregates,
+    run_batches,
+)
 
 
 def list_warm_sensors(
@@ -38,7 +45,7 @@ def list_warm_sensors(
         published.replace(warm, batch.token)
 
     stats = aggregates.sensor_stats(SENSOR_READINGS.stream(spark, source, options.max_files))
-    run_updates(stats, handle, checkpoint, options)
+    run_aggregates(stats, handle, checkpoint, options)
 
 
 def publish_dashboard(
@@ -57,28 +64,60 @@ def publish_dashboard(
         published.replace(aggregates.dashboard(tallies.read()), batch.token)
 
     stream = SENSOR_READINGS.stream(spark, source, options.max_files)
-    run_updates(aggregates.dashboard_tallies(stream), handle, checkpoint, options)
+    run_aggregates(aggregates.dashboard_tallies(stream), handle, checkpoint, options)
 
 
-def publish_area_leaderboard(
+def publish_leaderboard(
     spark: SparkSession,
     source: str,
     output: str,
     checkpoint: str,
     options: RunOptions = DEFAULT_OPTIONS,
     n: int = 2,
+    per: str = "area",
 ) -> None:
-    """Publish the `n` hottest readings of each area. The board itself is all the state needed."""
+    """Publish the `n` hottest readings per 'area', per 'sensor' or of the whole 'site'.
+
+    A reading that has left the board can never return, so the board is all the state needed.
+    """
+    rankings = {
+        "area": lambda readings: hottest_per_area(readings, n),
+        "sensor": lambda readings: hottest(readings, n, ["sensor_id"]),
+        "site": lambda readings: hottest(readings, n),
+    }
+    if per not in rankings:
+        raise ValueError(f"per must be one of {list(rankings)}")
     board = FolderTable(spark, output)
 
     def handle(batch: Batch) -> None:
         contenders = merge(batch.rows, board.read()) if board.exists() else batch.rows
-        board.replace(hottest_per_area(contenders, n), batch.token)
+        board.replace(rankings[per](contenders), batch.token)
 
     stream = SENSOR_READINGS.stream(spark, source, options.max_files)
     run_batches(stream, handle, checkpoint, options)
 
 
+def publish_window_rankings(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    checkpoint: str,
+    options: RunOptions = DEFAULT_OPTIONS,
+    n: int = 3,
+    size: str = "1 minute",
+    watermark: str = "5 seconds",
+) -> None:
+    """Append the `n` warmest sensors of each window once, when the watermark closes the window."""
+    published = FolderTable(spark, output)
+
+    def handle(batch: Batch) -> None:
+        published.append(rank_window_means(batch.rows, n), batch.token)
+
+    readings = complete(SENSOR_READINGS.stream(spark, source, options.max_files))
+    closed = watermarked.window_stats(watermarked.with_event_time(readings, watermark), size)
+    run_aggregates(closed, handle, checkpoint, options, mode="append")
+
+
 def publish_daily_traffic(
     spark: SparkSession,
     source: str,
@@ -87,21 +126,19 @@ def publish_daily_traffic(
     options: RunOptions = DEFAULT_OPTIONS,
 ) -> None:
     """Maintain page views `pv` and exact unique visitors `uv` per UTC day and category."""
-    key = ["utc_day", "category_id"]
+    key = ["day_ms", "category_id"]
     published = FolderTable(spark, output)
     visitors = FolderTable(spark, f"{checkpoint}/visitors")
 
     def handle(batch: Batch) -> None:
         commit = visitors.append(behavior.views_per_visitor(batch.rows, key), batch.token)
-        rows = visitors.read()
-        if commit:
-            new = visitors.read(since=commit)
-            days = F.col("utc_day").between(*map(F.lit, time_span(new, "utc_day")))
-            rows = with_keys(rows.where(days), new.select(*key).distinct(), key)
-        published.upsert(behavior.views_and_visitors(rows, key), key, batch.token)
+        traffic = behavior.views_and_visitors(touched_groups(visitors, commit, key, "day_ms"), key)
+        rows = traffic.select(utc_day("day_ms").alias("utc_day"), "category_id", "pv", "uv")
+        published.upsert(rows, ["utc_day", "category_id"], batch.token)
 
-    views = behavior.daily_views(USER_BEHAVIOR.stream(spark, source, options.max_files))
-    run_batches(views.select(*key, "user_id"), handle, checkpoint, options)
+    views = behavior.page_views(USER_BEHAVIOR.stream(spark, source, options.max_files))
+    dated = views.dropna(subset="ts_ms").withColumn("day_ms", period_start("ts_ms", DAY))
+    run_batches(dated.select(*key, "user_id"), handle, checkpoint, options)
 
 
 def publish_hot_items(
@@ -121,9 +158,9 @@ def publish_hot_items(
     def handle(batch: Batch) -> None:
         commit = counts.append(behavior.item_view_counts(batch.rows, slide_ms), batch.token)
         earliest, latest = (F.lit(time) for time in time_span(counts.read(since=commit)))
-        nearby = counts.read().where(F.col("ts_ms").between(earliest - size_ms, latest + size_ms))
-        ranks = behavior.hot_items(nearby, n, size_ms, slide_ms)
-        touched = F.col("window_end_ms").between(earliest + 1, latest + size_ms)
+        is_near = F.col("ts_ms").between(minus(earliest, size_ms), plus(latest, size_ms))
+        ranks = behavior.hot_items(counts.read().where(is_near), n, size_ms, slide_ms)
+        touched = F.col("window_end_ms").between(plus(earliest, 1), plus(latest, size_ms))
         published.upsert(ranks.where(touched), ["window_end_ms", "rank_no"], batch.token)
 
     views = behavior.page_views(USER_BEHAVIOR.stream(spark, source, options.max_files))

@@ -21,8 +21,8 @@ from emberline.streaming.runner import (
     Batch,
     RunOptions,
     run,
+    run_aggregates,
     run_batches,
-    run_updates,
 )
 
 
@@ -121,7 +121,7 @@ def maintain_sensor_stats(
         table.upsert(batch.rows.select(*columns), ["sensor_id"], batch.token)
 
     stream = SENSOR_READINGS.stream(spark, source, options.max_files)
-    run_updates(sensor_stats(stream.where(F.isnotnull("sensor_id"))), handle, checkpoint, options)
+    run_aggregates(sensor_stats(stream.dropna(subset="sensor_id")), handle, checkpoint, options)
 
 
 def insert_warm_readings(

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.operators.enrichment import calibrate, with_placement, with_sensor_info
 from emberline.operators.readings import merge
+from emberline.operators.remote import LookupClient, with_lookup
 from emberline.sources.feeds import SENSOR_INFO, SENSOR_META, SENSOR_READINGS
 from emberline.sources.tables import FolderTable, Table, append_split, open_table, tables_in
 from emberline.streaming.dimension import Dimension
@@ -46,6 +49,28 @@ def enrich_readings(
         run_batches(stream, handle, checkpoint, options)
 
 
+def look_up_readings(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    checkpoint: str,
+    connect: Callable[[], LookupClient],
+    into: str,
+    options: RunOptions = DEFAULT_OPTIONS,
+    **limits,
+) -> None:
+    """Add a remote service's answer about each reading's sensor, as `with_lookup` describes."""
+    enriched = FolderTable(spark, output)
+
+    def handle(batch: Batch) -> None:
+        if not enriched.has(batch.token):
+            rows = with_lookup(batch.rows, "sensor_id", connect, into, **limits)
+            enriched.append(rows, batch.token)
+
+    stream = SENSOR_READINGS.stream(spark, source, options.max_files)
+    run_batches(stream, handle, checkpoint, options)
+
+
 def join_placements(
     spark: SparkSession,
     readings: str,

@@ -12,10 +12,16 @@ from emberline.operators import payloads
 from emberline.operators.aggregates import sensor_stats
 from emberline.operators.ranking import latest
 from emberline.operators.windows import window_stats
-from emberline.sources.tables import FolderTable, append_split, tables_in, with_keys
+from emberline.sources.tables import FolderTable, append_split, tables_in
 from emberline.sources.topics import Broker, Subscription, open_broker
-from emberline.streaming.progress import time_span
-from emberline.streaming.runner import DEFAULT_OPTIONS, Batch, RunOptions, run_batches, run_updates
+from emberline.streaming.progress import touched_groups
+from emberline.streaming.runner import (
+    DEFAULT_OPTIONS,
+    Batch,
+    RunOptions,
+    run_aggregates,
+    run_batches,
+)
 
 SENSOR_TOPIC = "sensor-topic"
 STATS_MESSAGE = "sensorId string, avgTemp double, maxTemp double, cnt bigint"
@@ -86,7 +92,7 @@ def feed_sensor_stats(
 
     records = _follow(spark, source, topic, checkpoint, options)
     stats = sensor_stats(payloads.json_events(records, watermark=None))
-    run_updates(stats, handle, checkpoint, options)
+    run_aggregates(stats, handle, checkpoint, options)
 
 
 def current_sensor_stats(messages: DataFrame) -> DataFrame:
@@ -116,11 +122,8 @@ def store_minute_stats(
 
     def handle(batch: Batch) -> None:
         append_split(batch.rows, "table", tables, batch.token)
-        readings = tables["accepted"].read()
-        if statistics.exists():
-            new = tables["accepted"].read(since=tables["accepted"].commits()[-1].number)
-            minutes = F.col(key[1]).between(*map(F.lit, time_span(new, key[1])))
-            readings = with_keys(readings.where(minutes), new.select(*key).distinct(), key)
+        commit = tables["accepted"].number_of(batch.token)
+        readings = touched_groups(tables["accepted"], commit, key, "window_start_ms")
         distinct = readings.select("sensor_id", "ts_ms", "temperature").distinct()
         figures = ("n", "avg_temp", "max_temp", "min_temp")
         stats = window_stats(distinct, size_ms).select(*key, *figures)

@@ -12,11 +12,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from emberline.functions.labels import PLAUSIBLE_RANGE
 from emberline.functions.values import comparable, named
 from emberline.plans.scratch import staged
 
 Centre = tuple[float, float]
 PROFILE = ("sensor_id", "mean_temp", "stddev_temp")
+COLDEST, HOTTEST = PLAUSIBLE_RANGE
+GRID_DECIMALS = 3
 
 
 def cluster_profiles(profiles: DataFrame, k: int = 4, tolerance: float = 0.005) -> DataFrame:
@@ -45,7 +48,10 @@ def cluster_profiles(profiles: DataFrame, k: int = 4, tolerance: float = 0.005)
 
 def _settle(points: DataFrame, k: int, tolerance: float) -> tuple[Column, list[Row]]:
     """The expression for a point's final group, and the groups' summaries from the coldest."""
-    cuts = points.approxQuantile("x", [step / k for step in range(1, k)], 1e-5) if k > 1 else []
+    # Exact on a grid, whose cells are limited in number; a sketch would vary from run to run.
+    level = F.round(F.least(F.greatest("x", F.lit(COLDEST)), F.lit(HOTTEST)), GRID_DECIMALS)
+    quantiles = points.agg(F.percentile(level, [step / k for step in range(k)])).first()[0]
+    cuts = quantiles[1:] if quantiles else []
     group = sum(((F.col("x") > cut).cast("int") for cut in cuts), F.lit(0))
     previous, previous_groups = F.lit(-1), []
     while True:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberline.functions.times import HOUR, MINUTE, period_start, utc_day
@@ -22,11 +22,6 @@ def page_views(actions: DataFrame) -> DataFrame:
     return actions.where(_did("pv"))
 
 
-def daily_views(actions: DataFrame) -> DataFrame:
-    """The page views that have a time, with their `utc_day`."""
-    return page_views(actions).where(F.isnotnull("ts_ms")).withColumn("utc_day", utc_day("ts_ms"))
-
-
 def views_per_visitor(views: DataFrame, per: Sequence[str]) -> DataFrame:
     """The number of views `pv` per group and user. Rows that already have a `pv` add that."""
     pv = F.sum("pv") if "pv" in views.columns else F.count("*")
@@ -45,9 +40,9 @@ def estimated_visitors(actions: DataFrame, sketch_bits: int = 14) -> DataFrame:
     The daily HyperLogLog sketches are merged for the total, so views are read and shuffled once.
     """
     daily = (
-        daily_views(actions)
-        .where(F.isnotnull("category_id"))
-        .groupBy("category_id", "utc_day")
+        page_views(actions)
+        .where(is_placed("category_id"))
+        .groupBy("category_id", utc_day("ts_ms").alias("utc_day"))
         .agg(*named(pv=F.count("*"), sketch=F.hll_sketch_agg("user_id", sketch_bits)))
     )
     levels = [["category_id", "utc_day"], ["category_id"]]
@@ -69,11 +64,25 @@ def item_view_counts(actions: DataFrame, slide_ms: int = 5 * MINUTE) -> DataFram
 def hot_items(
     view_counts: DataFrame, n: int = 3, size_ms: int = HOUR, slide_ms: int = 5 * MINUTE
 ) -> DataFrame:
-    """From `item_view_counts`, the `n` most viewed items of each sliding window."""
-    totals = by_window(view_counts, size_ms, slide_ms, ["item_id"]).agg(
-        F.sum("n_views").alias("n_views")
+    """From `item_view_counts`, the `n` most viewed items of each sliding window.
+
+    If `n` items each have more views in one period than another item has in all, that item cannot
+    rank in any window around the period. This spares most counts the repetition into windows.
+    """
+    views, order = F.sum("n_views").alias("n_views"), [F.desc("n_views"), "item_id"]
+    # An item has at most a row per period, so its total needs no further spreading.
+    counts = (
+        view_counts.repartition("item_id")
+        .groupBy("item_id", "ts_ms")
+        .agg(views)
+        .withColumn("_in_all", F.sum("n_views").over(Window.partitionBy("item_id")))
+    )
+    bars = top_n(counts, n, order, ["ts_ms"]).where(F.col("rank_no") == n)
+    contenders = counts.join(bars.select("ts_ms", *named(_bar="n_views")), "ts_ms", "left").where(
+        F.col("_in_all") >= F.zeroifnull("_bar")
     )
-    ranked = top_n(totals, n, [F.desc("n_views"), "item_id"], ["window_end_ms"])
+    totals = by_window(contenders, size_ms, slide_ms, ["item_id"]).agg(views)
+    ranked = top_n(totals, n, order, ["window_end_ms"])
     return ranked.select("window_end_ms", "rank_no", "item_id", "n_views")
 
 

@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from emberline.functions.times import MINUTE, SECOND
+from emberline.functions.times import MINUTE, SECOND, elapsed, plus
 from emberline.functions.values import named
 from emberline.operators.readings import sensor_timeline
-from emberline.plans.scan import scan
+from emberline.plans.scan import Step, scan
 from emberline.plans.timeline import after, before, nearest
 
 SCAN_INPUTS = ("seq", "ts_ms", "temperature")
@@ -29,7 +29,7 @@ def silences(readings: DataFrame, timeout_ms: int = 10 * SECOND) -> DataFrame:
             sensor_id="sensor_id",
             last_ts_ms="ts_ms",
             last_temperature="temperature",
-            alert_ms=F.col("ts_ms") + timeout_ms,
+            alert_ms=plus("ts_ms", timeout_ms),
             resumed_ms="resumed_ms",
         )
     )
@@ -49,7 +49,7 @@ def probable_failures(
         .neighbours(resumed_ms=after("ts_ms"))
         .running(_high=nearest(F.when(temperature > high, F.struct(*SCAN_INPUTS))))
     )
-    plunged = (temperature < low) & (F.col("ts_ms") - F.col("_high.ts_ms") < within_ms)
+    plunged = (temperature < low) & (elapsed("_high.ts_ms", "ts_ms") < within_ms)
     return line.rows.where(plunged & _falls_silent(timeout_ms)).select(
         *named(
             low_seq="seq",
@@ -58,7 +58,7 @@ def probable_failures(
             low_temperature="temperature",
             high_seq="_high.seq",
             high_temperature="_high.temperature",
-            alert_ms=F.col("ts_ms") + timeout_ms,
+            alert_ms=plus("ts_ms", timeout_ms),
             resumed_ms="resumed_ms",
         )
     )
@@ -73,12 +73,13 @@ def sustained_rises(readings: DataFrame, duration_ms: int = 10 * SECOND) -> Data
     def step(timer, seq, ts_ms, temperature, previous, next_ms):
         if previous is None or temperature <= previous:
             return None, None
-        timer = timer or (seq, ts_ms + duration_ms)
-        return (None, timer) if next_ms is None or next_ms > timer[1] else (timer, None)
+        _, start_ms = timer = timer or (seq, ts_ms)
+        fires = next_ms is None or next_ms - start_ms > duration_ms
+        return (None, timer) if fires else (timer, None)
 
-    timer_type = StructType().add("start_seq", "long").add("alert_ms", "long")
-    fired = _scan_readings(readings, step, timer_type)
-    return fired.select("closed.start_seq", "sensor_id", "closed.alert_ms", "temperature")
+    fired = _scan_readings(readings, step, "start_seq bigint, start_ms bigint")
+    alert_ms = plus("closed.start_ms", duration_ms).alias("alert_ms")
+    return fired.select("closed.start_seq", "sensor_id", alert_ms, "temperature")
 
 
 def spike_episodes(
@@ -96,26 +97,22 @@ def spike_episodes(
         raise ValueError("recover_to must be 'spike' or 'baseline'")
 
     def step(episode, seq, ts_ms, temperature, previous, next_ms):
-        if episode is None:
-            if previous is None or temperature - previous <= jump:
-                return None, None
-            episode = (seq, ts_ms, temperature, previous, None)
-        elif abs(temperature - episode[2 if recover_to == "spike" else 3]) < jump / 2:
-            return None, (*episode[:-1], temperature)
-        runs_out = next_ms is None or next_ms > episode[1] + patience_ms
+        opens = episode is None
+        if opens and (previous is None or temperature - previous <= jump):
+            return None, None
+        episode = episode or (seq, ts_ms, temperature, previous, None)
+        spike_seq, spike_ms, spike, baseline, _ = episode
+        level = spike if recover_to == "spike" else baseline
+        if not opens and abs(temperature - level) < jump / 2:
+            return None, (spike_seq, spike_ms, spike, baseline, temperature)
+        runs_out = next_ms is None or next_ms - spike_ms > patience_ms
         return (None, episode) if runs_out else (episode, None)
 
-    episode_type = (
-        StructType()
-        .add("spike_seq", "long")
-        .add("spike_ms", "long")
-        .add("spike_temperature", "double")
-        .add("previous_temperature", "double")
-        .add("end_temperature", "double")
-    )
-    episodes = _scan_readings(readings, step, episode_type).select("sensor_id", "ts_ms", "closed.*")
-    recovered, deadline = F.isnotnull("end_temperature"), F.col("spike_ms") + patience_ms
-    return episodes.select(
+    episode_fields = """spike_seq bigint, spike_ms bigint, spike_temperature double,
+        previous_temperature double, end_temperature double"""
+    closings = _scan_readings(readings, step, episode_fields)
+    recovered, deadline = F.isnotnull("end_temperature"), plus("spike_ms", patience_ms)
+    return closings.select("sensor_id", "ts_ms", "closed.*").select(
         "spike_seq",
         "sensor_id",
         "spike_ms",
@@ -127,10 +124,11 @@ def spike_episodes(
     )
 
 
-def _scan_readings(readings: DataFrame, step, state_type: StructType) -> DataFrame:
+def _scan_readings(readings: DataFrame, step: Step, state_fields: str) -> DataFrame:
     neighbours = {"_previous": before("temperature"), "_next_ms": after("ts_ms")}
+    state_type = StructType.fromDDL(state_fields)
     return scan(sensor_timeline(readings), step, SCAN_INPUTS, neighbours, state_type)
 
 
 def _falls_silent(timeout_ms: int) -> Column:
-    return F.isnull("resumed_ms") | (F.col("resumed_ms") - F.col("ts_ms") > timeout_ms)
+    return F.isnull("resumed_ms") | (elapsed("ts_ms", "resumed_ms") > timeout_ms)

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberline.functions.times import SECOND, event_time, period_start
+from emberline.functions.times import SECOND, elapsed, event_time, minus, period_start, plus
 from emberline.functions.values import named
 from emberline.operators.readings import ARRIVAL_ORDER, complete, is_complete
 from emberline.plans.scratch import staged
@@ -44,12 +44,10 @@ def with_watermark(
     """
     line = Timeline.of(readings, [], ARRIVAL_ORDER, is_complete())
     rows = line.running(inclusive=False, front_ms=highest("ts_ms")).rows
-    front = F.greatest("front_ms", F.lit(front_ms).cast("bigint"))
-    return rows.withColumns(
+    return rows.withColumn("front_ms", F.greatest("front_ms", F.lit(front_ms))).withColumns(
         {
-            "front_ms": front,
-            "watermark_ms": front - bound_ms,
-            "behind_ms": F.greatest(front - F.col("ts_ms"), F.lit(0)),
+            "watermark_ms": minus("front_ms", bound_ms),
+            "behind_ms": elapsed("ts_ms", F.greatest("ts_ms", "front_ms")),
         }
     )
 
@@ -92,14 +90,14 @@ def with_lateness(
     A reading that is neither came after its window closed, but in time to revise it.
     """
     start = period_start("ts_ms", policy.window_ms)
-    end = start + policy.window_ms
+    end = plus(start, policy.window_ms)
     watermark = F.col("watermark_ms")
     return with_watermark(readings, policy.bound_ms, front_ms).withColumns(
         {
             "window_start_ms": start,
             "window_end_ms": end,
             "is_on_time": watermark.isNull() | (watermark < end),
-            "is_late": watermark.isNotNull() & (watermark >= end + policy.grace_ms),
+            "is_late": watermark.isNotNull() & (watermark >= plus(end, policy.grace_ms)),
         }
     )
 
@@ -160,11 +158,10 @@ def window_closers(arrivals: DataFrame, policy: LatenessPolicy = DEFAULT_POLICY)
     `arrivals` need their `front_ms`, as from `with_watermark` or `pacemakers`. Windows that the
     watermark leaps over before any reading reaches them are left out, however wild the leap.
     """
-    size, front = policy.window_ms, F.col("front_ms")
-    watermark = F.col("ts_ms") - policy.bound_ms
-    first_end = period_start(front - policy.bound_ms, size) + size
-    last_end = F.least(watermark, period_start(front, size) + size)
-    return arrivals.where(first_end <= last_end).select(
+    size, watermark = policy.window_ms, minus("ts_ms", policy.bound_ms)
+    first_end = plus(period_start(minus("front_ms", policy.bound_ms), size), size)
+    last_end = F.least(watermark, plus(period_start("front_ms", size), size))
+    return arrivals.where((F.col("ts_ms") > F.col("front_ms")) & (first_end <= last_end)).select(
         *named(
             window_end_ms=F.explode(F.sequence(first_end, last_end, F.lit(size))),
             closing_seq="seq",

@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberline.functions.times import HOUR, MINUTE, SECOND, period_start, whole_seconds
+from emberline.functions.times import (
+    HOUR,
+    MINUTE,
+    SECOND,
+    elapsed,
+    period_start,
+    plus,
+    whole_seconds,
+)
 from emberline.functions.values import finite, named
 from emberline.operators.patterns import adjacent, followed_by, streak
 from emberline.operators.readings import EVENT_ORDER, is_placed, merge
@@ -26,8 +34,8 @@ def order_outcomes(events: DataFrame, limit_ms: int = PAYMENT_LIMIT_MS) -> DataF
             outcome=F.when(paid, "paid").otherwise("timeout"),
             pay_seq="follower.seq",
             paid_ms="follower.ts_ms",
-            seconds_to_pay=whole_seconds(F.col("follower.ts_ms") - F.col("ts_ms")),
-            deadline_ms=F.when(~paid, F.col("ts_ms") + limit_ms),
+            seconds_to_pay=whole_seconds(elapsed("ts_ms", "follower.ts_ms")),
+            deadline_ms=F.when(~paid, plus("ts_ms", limit_ms)),
         ),
     )
 
@@ -97,7 +105,7 @@ def suspicious_orders(
     line = Timeline.of(
         merge(logins, orders), ["_user"], ["ts_ms", "_is_order", "seq"], is_placed("_user")
     ).running(_latest=nearest("_login"))
-    is_recent = F.col("ts_ms") - F.col("_latest.ts_ms") < within_ms
+    is_recent = elapsed("_latest.ts_ms", "ts_ms") < within_ms
     return line.rows.where((F.col("_is_order") == 1) & is_recent).select(
         *_order_columns(), *named(login_seq="_latest.seq", login_ms="_latest.ts_ms")
     )

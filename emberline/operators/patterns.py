@@ -6,13 +6,13 @@ Matches may overlap. A match lies *within* a limit if its last time minus its fi
 from __future__ import annotations
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from emberline.functions.times import SECOND, period_number
+from emberline.functions.times import SECOND, elapsed, minus, period_number
 from emberline.functions.values import named
 from emberline.operators.readings import EVENT_ORDER, is_complete, is_placed, sensor_timeline
 from emberline.plans.timeline import Timeline, after, before, count_of, highest, nearest
@@ -34,9 +34,11 @@ def adjacent(line: Timeline, length: int, fields: Sequence[str]) -> tuple[Timeli
     return line.neighbours(**followers), [event, *map(F.col, followers)]
 
 
-def streak(steps: Sequence[Column], condition, within_ms: int) -> Column:
+def streak(
+    steps: Sequence[Column], condition: Callable[[Column], Column], within_ms: int
+) -> Column:
     """Whether `condition` holds for every step and all of them lie within the limit."""
-    timely = steps[-1]["ts_ms"] - steps[0]["ts_ms"] < within_ms
+    timely = elapsed(steps[0]["ts_ms"], steps[-1]["ts_ms"]) < within_ms
     return reduce(operator.and_, map(condition, steps), timely)
 
 
@@ -55,7 +57,7 @@ def followed_by(
     """
     line = Timeline.of(events, [key], EVENT_ORDER, is_placed(key) & (first | then))
     candidate = F.when(then, F.struct("seq", "ts_ms", *fields))
-    timely = F.col("follower.ts_ms") - F.col("ts_ms") < within_ms
+    timely = elapsed("ts_ms", "follower.ts_ms") < within_ms
     return line.upcoming(inclusive=False, follower=nearest(candidate)).with_columns(
         follower=F.when(timely, F.col("follower"))
     )
@@ -85,7 +87,7 @@ def peaks(readings: DataFrame, within_ms: int = 20 * SECOND) -> DataFrame:
     matches = line.rows.where(
         (top["temperature"] > left["temperature"])
         & (top["temperature"] > right["temperature"])
-        & (right["ts_ms"] - left["ts_ms"] < within_ms)
+        & (elapsed(left["ts_ms"], right["ts_ms"]) < within_ms)
     )
     return matches.select(
         *named(
@@ -177,15 +179,16 @@ def hot_stretches(
     # A cell also sees the start of the next one, where its own stretches may end.
     cell_ms = LIMITS_PER_CELL * within_ms
     own_cell = period_number("ts_ms", cell_ms)
-    cells = F.sequence(period_number(F.col("ts_ms") - within_ms, cell_ms), own_cell)
+    cells = F.sequence(period_number(minus("ts_ms", within_ms), cell_ms), own_cell)
+    into_cell = F.pmod("ts_ms", F.lit(cell_ms)) + (own_cell - F.col("_cell")) * cell_ms
     in_cell = Window.partitionBy("sensor_id", "_cell").orderBy(*EVENT_ORDER)
     in_run = Window.partitionBy("sensor_id", "_cell", "_run")
-    so_far = in_run.orderBy(*EVENT_ORDER).rowsBetween(Window.unboundedPreceding, 0)
-    in_reach = in_run.orderBy("ts_ms").rangeBetween(0, within_ms - 1)
+    so_far = in_run.orderBy("_into_cell_ms", "seq").rowsBetween(Window.unboundedPreceding, 0)
+    in_reach = in_run.orderBy("_into_cell_ms").rangeBetween(0, within_ms - 1)
     end = F.struct("seq", "ts_ms", "temperature", "_count", "_sum")
     pairs = (
         hot.withColumn("_cell", F.explode(cells))
-        .withColumn("_run", F.count_if("_opens_run").over(in_cell))
+        .withColumns({"_into_cell_ms": into_cell, "_run": F.count_if("_opens_run").over(in_cell)})
         .withColumns(
             {"_count": F.count("*").over(so_far), "_sum": F.sum("temperature").over(so_far)}
         )

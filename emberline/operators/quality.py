@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberline.functions.labels import SAFE_RANGE, VIOLATIONS, violation
-from emberline.functions.times import SECOND, utc_day
+from emberline.functions.times import SECOND, elapsed, utc_day
 from emberline.functions.values import first_match
 from emberline.operators.readings import EVENT_ORDER, is_placed, merge
 from emberline.plans.timeline import Timeline, before, lowest
@@ -97,7 +97,7 @@ def daily_health(readings: DataFrame, silence_ms: int = 10 * SECOND) -> DataFram
         is_placed() & (F.col("sensor_id") != ""),
     ).neighbours(_previous_ms=before("ts_ms"))
 
-    gap = F.when(F.col("_passes"), F.col("ts_ms") - F.col("_previous_ms"))
+    gap = F.when(F.col("_passes"), elapsed("_previous_ms", "ts_ms"))
     is_valid = F.col("_passes") & ~gap.eqNullSafe(0)
     return line.rows.groupBy("sensor_id", "utc_day").agg(
         F.count_if(is_valid).alias("n_valid"),

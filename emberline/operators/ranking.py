@@ -54,6 +54,11 @@ def hottest_per_area(readings: DataFrame, n: int = 2, area: Column | None = None
 def warmest_sensors_per_window(readings: DataFrame, n: int = 3, size_ms: int = MINUTE) -> DataFrame:
     """For each tumbling window, the `n` sensors with the highest mean temperature."""
     means = by_window(complete(readings), size_ms).agg(F.avg("temperature").alias("avg_temp"))
+    return rank_window_means(means, n)
+
+
+def rank_window_means(means: DataFrame, n: int) -> DataFrame:
+    """The `n` highest `avg_temp` of each window. The smaller id wins a tie."""
     ranked = top_n(means, n, [comparable("avg_temp").desc(), "sensor_id"], ["window_end_ms"])
     return ranked.select("window_end_ms", "rank_no", "sensor_id", "avg_temp")
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberline.functions.times import HOUR, MINUTE, whole_seconds
+from emberline.functions.times import HOUR, MINUTE, elapsed, whole_seconds
 from emberline.functions.values import named, optional
 from emberline.operators.readings import (
     EVENT_ORDER,
@@ -100,7 +100,7 @@ def running_state(
     def one_if(condition: Column) -> Column:
         return condition.cast("int")
 
-    gap = F.col("ts_ms") - F.col("_previous_ms")
+    gap = elapsed("_previous_ms", "ts_ms")
     spell_start = F.when(gap < spell_expiry_ms, None).otherwise(F.col("ts_ms"))
     line = (
         sensor_timeline(readings)
@@ -134,7 +134,7 @@ def running_state(
             running_mean=F.col("running_sum") / (F.col("n_low") + F.col("n_mid") + F.col("n_high")),
             change_alert=F.when(is_alert, change),
             spell_mean=F.col("spell_sum") / F.col("spell_n"),
-            spell_seconds=whole_seconds(F.col("ts_ms") - F.col("spell_start_ms")),
+            spell_seconds=whole_seconds(elapsed("spell_start_ms", "ts_ms")),
         ),
     )
 

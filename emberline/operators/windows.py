@@ -10,7 +10,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from emberline.functions.times import MINUTE, SECOND, period_number, period_start, window_starts
+from emberline.functions.times import (
+    MINUTE,
+    SECOND,
+    elapsed,
+    period_number,
+    period_start,
+    plus,
+    window_starts,
+)
 from emberline.functions.values import ColumnOrName, named, optional, smoothed
 from emberline.operators.aggregates import temperature_figures
 from emberline.operators.readings import (
@@ -34,7 +42,7 @@ def by_window(
     return (
         rows.where(F.isnotnull("ts_ms"))
         .withColumn("window_start_ms", start)
-        .withColumn("window_end_ms", F.col("window_start_ms") + size_ms)
+        .withColumn("window_end_ms", plus("window_start_ms", size_ms))
         .groupBy(*keys, "window_start_ms", "window_end_ms")
     )
 
@@ -66,9 +74,11 @@ def cumulative_sums(
         F.sum("temperature").alias("total"), F.count("*").alias("n")
     )
     cycle_start = period_start("window_start_ms", cycle_ms)
-    ends = F.sequence("window_end_ms", cycle_start + cycle_ms, F.lit(step_ms))
+    reached = period_number(F.pmod("window_start_ms", F.lit(cycle_ms)), step_ms)
+    further_steps = F.sequence(F.lit(0), cycle_ms // step_ms - 1 - reached)
     return (
-        steps.withColumn("window_end_ms", F.explode(ends))
+        steps.withColumn("_further", F.explode(further_steps))
+        .withColumn("window_end_ms", plus("window_end_ms", F.col("_further") * step_ms))
         .groupBy("sensor_id", cycle_start.alias("window_start_ms"), "window_end_ms")
         .agg(F.sum("total").alias("cumulative_temp"), F.sum("n").alias("cumulative_count"))
     )
@@ -96,7 +106,7 @@ def smoothed_windows(readings: DataFrame, size_ms: int = 10 * SECOND) -> DataFra
 
 def with_session(line: Timeline, gap_ms: int, **from_first_row: ColumnOrName) -> Timeline:
     """Cut each history at gaps over `gap_ms`, and give rows values from their session's first."""
-    continues = F.col("ts_ms") - F.col("_previous_ms") <= gap_ms
+    continues = elapsed("_previous_ms", "ts_ms") <= gap_ms
     opening = F.when(continues, None).otherwise(F.struct(*named(**from_first_row)))
     return (
         line.neighbours(_previous_ms=before("ts_ms"))
@@ -118,7 +128,7 @@ def sensor_sessions(readings: DataFrame, gap_ms: int = 5 * SECOND) -> DataFrame:
         first_temperature="temperature",
     )
     return line.rows.groupBy("sensor_id", "session_start_ms").agg(
-        (F.max("ts_ms") + gap_ms).alias("session_end_ms"),
+        plus(F.max("ts_ms"), gap_ms).alias("session_end_ms"),
         F.sum(optional(readings, "weight", F.lit(1))).alias("n"),
         F.min("first_temperature").alias("first_temperature"),
     )
@@ -141,7 +151,7 @@ def count_windows(readings: DataFrame, every: int = 5, span: int = 10) -> DataFr
         )
         .running(position=total(optional(readings, "weight", F.lit(1))))
     )
-    return line.rows.where(period_start("position", every) == F.col("position")).select(
+    return line.rows.where(F.col("position") % every == 0).select(
         "sensor_id",
         "position",
         period_number("position", every).alias("block_no"),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
-from emberline.plans.slicing import constant, hot_key_shares, key_hash
+from emberline.plans.slicing import constant, has_hash_in, hot_key_shares, key_hash
 
 BROADCAST_BYTES_SETTING = "spark.emberline.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
@@ -51,7 +51,7 @@ def join_skewed(
         F.expr(constant(list(shares), "array<bigint>")),
         F.expr(constant(list(shares.values()), "array<int>")),
     )
-    salts = F.when(key_hash(keys).isin(list(shares)), salts_by_hash[key_hash(keys)]).otherwise(1)
+    salts = F.when(has_hash_in(keys, shares), salts_by_hash[key_hash(keys)]).otherwise(1)
     salted = events.withColumn("_salt", F.pmod(F.hash(*events.columns), salts))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")

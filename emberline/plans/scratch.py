@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,10 +14,23 @@ from emberline.sources.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new folder that every executor can reach, which lasts until the application ends."""
-    return _shared_folder(spark).child_until_exit(f"emberline-{label}").path
+    """A new folder that every executor can reach, until the application or `scratch_scope` ends."""
+    shared, scope = _shared_folder(spark), _scope.get()
+    if scope is None:
+        return shared.child_until_exit(f"emberline-{label}").path
+    return scope.enter_context(shared.temporary_child(f"emberline-{label}")).path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release what a `with` block stages when it ends, so a long-running job leaves no trail."""
+    with ExitStack() as folders:
+        folders.callback(_scope.reset, _scope.set(folders))
+        yield
 
 
 def staged(rows: DataFrame, label: str) -> DataFrame:
@@ -26,7 +40,7 @@ def staged(rows: DataFrame, label: str) -> DataFrame:
 
 @contextmanager
 def staged_briefly(rows: DataFrame, label: str) -> Iterator[DataFrame]:
-    """As `staged`, for the length of a `with` block, so that a long-running job leaves no trail."""
+    """As `staged`, for the length of a `with` block of its own."""
     with _shared_folder(rows.sparkSession).temporary_child(f"emberline-{label}") as folder:
         yield _stored(rows, folder.path)
 

@@ -9,7 +9,7 @@ results are exact for any choice of cuts.
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,7 +22,7 @@ LENT = "_lent"
 MIN_SLICE_ROWS_SETTING = "spark.emberline.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 1_000
 
-SLICES_PER_PARTITION = 4
+SLICES_PER_PARTITION = 8
 # These two bound the sample at about a million fixed-width rows, whatever the size of the input.
 MAX_SLICES = 32_768
 SAMPLES_PER_SLICE = 32
@@ -31,7 +31,13 @@ SAMPLE_SEED = 1
 
 def key_hash(keys: Sequence[str]) -> Column:
     """A fixed-width stand-in for a key. A collision merely slices a key that had no need of it."""
-    return F.xxhash64(*keys) if keys else F.lit(0).cast("bigint")
+    return F.expr(_hash_sql(keys))
+
+
+def has_hash_in(keys: Sequence[str], hashes: Iterable[int]) -> Column:
+    """Whether `key_hash` is one of `hashes`. Unlike `isin`, it reaches the JVM in one call."""
+    listed = ", ".join(f"{value}L" for value in hashes)
+    return F.expr(f"{_hash_sql(keys)} IN ({listed})" if listed else "false")
 
 
 def constant(numbers: list, schema: str) -> str:
@@ -75,7 +81,7 @@ class Slicing:
         return bool(self.positions)
 
     def is_hot(self) -> Column:
-        return key_hash(self.keys).isin(list(self.positions))
+        return has_hash_in(self.keys, self.positions)
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add the column `SLICE`, which never falls along a key's order."""
@@ -110,7 +116,7 @@ class Slicing:
 
         There is a cut at every `stride` samples, and a mark at each of `offsets` from a cut.
         The binary search takes one projection for each bit of the count, which keeps it in
-        generated code; a higher-order function would be interpreted and ten times as slow.
+        generated code; a higher-order function would be interpreted, and several times slower.
         """
         marks = [
             samples[cut + offset].tolist()
@@ -127,6 +133,11 @@ class Slicing:
         return rows.drop("_position")
 
 
+def _hash_sql(keys: Sequence[str]) -> str:
+    quoted = ", ".join(f"`{key}`" for key in keys)
+    return f"xxhash64({quoted})" if keys else "0L"
+
+
 def _sample(rows: DataFrame, where: Column, columns: Sequence[Column]) -> tuple[np.ndarray, int]:
     """A sample of integer `columns`, and the number of sampled rows that stands for one slice."""
     spark = rows.sparkSession

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emberline.jobs.dashboards import publish_area_leaderboard
+from emberline.jobs.dashboards import publish_leaderboard
 from emberline.operators import ranking
 from emberline.operators.readings import EVENT_ORDER, READING_COLUMNS, blank_non_finite
 from emberline.queries.common import COMPLETE, MEASURED, READINGS, floor_sql, run_stream
@@ -49,7 +49,7 @@ FROM {MEASURED} QUALIFY rank_no <= 2"""
 def top_n_per_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live leaderboard of each area's two hottest readings, at the end of the stream."""
     source = SENSOR_READINGS.path_in(data_dir)
-    return read_table(spark, run_stream(publish_area_leaderboard, spark, source))
+    return read_table(spark, run_stream(publish_leaderboard, spark, source))
 
 
 TOP_N_PER_AREA_SQL = f"""

@@ -12,10 +12,14 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Rows that are split over a few outputs are then written as they come, without a sort.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Streaming aggregates hold a row per sensor, which must not have to fit on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # A busy sensor's readings are merged into sessions before the shuffle, not after it.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     # Plans are built anew for every micro-batch: skip recording call sites, and keep their code.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberline.functions.times import MINUTE, SECOND
@@ -108,18 +108,17 @@ def count_windows(every: int = 5, span: int = 10) -> Analysis:
 
 def running_state(**settings) -> Analysis:
     """`running.running_state` as 'statistics', and its rows with an alert as 'change_alerts'."""
-    kinds = ("statistics", "change_alerts")
 
     def results(readings: DataFrame) -> DataFrame:
-        outputs = F.when(F.isnull("change_alert"), F.lit([kinds[0]])).otherwise(F.lit(list(kinds)))
-        state = running.running_state(readings, **settings)
-        return state.select("*", *named(decided_ms="ts_ms", kind=F.explode(outputs)))
+        state = running.running_state(readings, **settings).drop("running_sum", "spell_sum")
+        return state.withColumn("decided_ms", F.col("ts_ms"))
 
     def condense(past: DataFrame, _: int) -> DataFrame:
         state = running.running_state(past, **settings)
         return running.resume_point(latest(state, ["sensor_id"], EVENT_ORDER))
 
-    return Analysis("running_state", results, condense, kinds)
+    extracts = {"change_alerts": "change_alert IS NOT NULL"}
+    return Analysis("statistics", results, condense, extracts=extracts)
 
 
 def trend() -> Analysis:
@@ -186,6 +185,27 @@ def peaks(within_ms: int = 20 * SECOND) -> Analysis:
     return Analysis("peak", results, _recent(within_ms))
 
 
+def rising_triples(threshold: float = 20) -> Analysis:
+    """Remembers a sensor's last two readings, and any disjoint match that has used one of them."""
+
+    def results(readings: DataFrame) -> DataFrame:
+        matches = patterns.rising_triples(readings, threshold)
+        return matches.withColumn("decided_ms", F.col("end_ms"))
+
+    def condense(past: DataFrame, _: int) -> DataFrame:
+        chosen = results(past).where("is_disjoint").select(*named(seq="first_seq"), "is_disjoint")
+        reach = F.max(F.when(F.col("is_disjoint"), F.col("rank_no")).otherwise(2))
+        return (
+            _last_readings(past, 4)
+            .join(chosen, "seq", "left")
+            .withColumn("_reach", reach.over(Window.partitionBy("sensor_id")))
+            .where("rank_no <= _reach")
+            .select(*READING_COLUMNS)
+        )
+
+    return Analysis("rising_triple", results, condense)
+
+
 def login_failures(times: int = 3, within_ms: int = orders.FAILURE_LIMIT_MS) -> Analysis:
     def results(attempts: DataFrame) -> DataFrame:
         streaks = orders.login_failures(attempts, times, within_ms)

@@ -17,14 +17,14 @@ the stream's front reaches it. That is how a key that sends nothing more still g
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from emberline.functions.times import HOUR
+from emberline.functions.times import FIRST_TIMESTAMP_MS, HOUR
 from emberline.functions.values import named
 from emberline.operators.readings import merge
 from emberline.plans.joins import fits_broadcast, join_skewed
@@ -42,17 +42,19 @@ class Analysis:
     `results` turns events into rows that have the key and `decided_ms`. They go to the output
     `name` or, if there are several `kinds`, to the output that their column `kind` names.
     `condense` takes the events before a horizon and the horizon. The rows that it returns must
-    lead to the same results from the horizon on as those events would.
+    lead to the same results from the horizon on as those events would. `extracts` names further
+    outputs, each with the SQL condition under which a row of `name` is repeated there.
     """
 
     name: str
     results: Callable[[DataFrame], DataFrame]
     condense: Callable[[DataFrame, int], DataFrame]
     kinds: tuple[str, ...] = ()
+    extracts: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def outputs(self) -> tuple[str, ...]:
-        return self.kinds or (self.name,)
+        return self.kinds or (self.name, *self.extracts)
 
 
 class Reviser:
@@ -87,7 +89,7 @@ class Reviser:
         new = self.events.read(since=revision)
         earliest, latest = time_span(new)
 
-        touched = reopened = None
+        touched = reopened = next_horizon = None
         if revision:
             starts = new.groupBy(self.key).agg(F.min("ts_ms").alias("from_ms"))
             commit = self.restated.append(starts.withColumn("revision", F.lit(revision)), token)
@@ -95,8 +97,9 @@ class Reviser:
             touched = _KeySet.of(starts, self.key)
             if None not in (earliest, horizon) and earliest < horizon:
                 reopened = _KeySet.of(starts.where(F.col("from_ms") < horizon), self.key)
-
-        next_horizon = self._next_horizon(horizon, before.get("front_ms"), forced=bool(reopened))
+            next_horizon = self._next_horizon(horizon, before["front_ms"], starts)
+            if reopened and next_horizon is None:
+                next_horizon = horizon
 
         def revise(analysis: Analysis) -> None:
             memory = FolderTable(self.spark, f"{self.output}/condensed/{analysis.name}")
@@ -120,12 +123,16 @@ class Reviser:
             uncondensed_from=since if next_horizon is None else revision + 1,
         )
 
-    def _next_horizon(self, horizon: int | None, front: int | None, forced: bool) -> int | None:
-        """Where to condense up to, if at all. It rewrites every key, so it goes in large steps."""
-        if front is None:
+    def _next_horizon(self, last: int | None, front: int | None, starts: DataFrame) -> int | None:
+        """Where to condense up to, if at all. It rewrites every key, so it goes in large steps.
+
+        It follows the median key too: one clock that is far ahead would make all others late.
+        """
+        median = starts.agg(F.percentile_approx("from_ms", 0.5)).first()[0]
+        if None in (front, median):
             return None
-        due = horizon is None or front - self.hold_ms - horizon >= self.hold_ms // 2
-        return later_of(horizon, front - self.hold_ms) if due or forced else None
+        horizon = max(min(front, median) - self.hold_ms, FIRST_TIMESTAMP_MS)
+        return horizon if last is None or horizon - last >= self.hold_ms // 2 else None
 
     def _publish(
         self,
@@ -144,8 +151,10 @@ class Reviser:
         tables = tables_in(self.spark, self.output, analysis.outputs)
         if analysis.kinds:
             append_split(results.withColumn("output", F.col("kind")), "output", tables, token)
-        else:
-            tables[analysis.name].append(results, token)
+            return
+        commit = tables[analysis.name].append(results, token)
+        for name, condition in analysis.extracts.items():
+            tables[name].append(tables[analysis.name].read(since=commit).where(condition), token)
 
 
 def read_results(

@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from emberline.plans.scratch import cached
+from emberline.plans.scratch import cached, scratch_scope
 
 logger = logging.getLogger(__name__)
 
@@ -52,15 +52,16 @@ class Batch:
 def batch_writer(
     stream: DataFrame, handle: Callable[[Batch], None], checkpoint: str, options: RunOptions
 ) -> DataStreamWriter:
-    """A query that hands each batch of new rows, or of changed aggregates, to `handle`."""
+    """A query that hands each micro-batch to `handle`."""
 
     def deliver(rows: DataFrame, number: int) -> None:
         query_id = rows.sparkSession.sparkContext.getLocalProperty(QUERY_ID_PROPERTY)
-        handle(Batch(rows, number, f"{query_id}-{number}"))
+        with scratch_scope():
+            handle(Batch(rows, number, f"{query_id}-{number}"))
         if options.after_batch:
             options.after_batch(number)
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(deliver)
+    writer = stream.writeStream.foreachBatch(deliver)
     return writer.option("checkpointLocation", f"{checkpoint}/query")
 
 
@@ -73,13 +74,14 @@ def run_batches(
     run([batch_writer(stream, handle, checkpoint, options)], options)
 
 
-def run_updates(
+def run_aggregates(
     aggregates: DataFrame,
     handle: Callable[[Batch], None],
     checkpoint: str,
     options: RunOptions = DEFAULT_OPTIONS,
+    mode: str = "update",
 ) -> None:
-    """Hand the changed rows of a streaming aggregate to `handle`, batch by batch.
+    """Hand a streaming aggregate's changed rows, or in 'append' mode its final ones, to `handle`.
 
     Spark saves the aggregate's state as a side effect of computing these rows. So they are
     computed in full, and just once, even if `handle` skips a batch that it has written before.
@@ -90,7 +92,8 @@ def run_updates(
             rows.write.format("noop").mode("append").save()
             handle(batch)
 
-    run_batches(aggregates, compute_and_handle, checkpoint, options)
+    writer = batch_writer(aggregates, compute_and_handle, checkpoint, options)
+    run([writer.outputMode(mode)], options)
 
 
 def run_to_files(

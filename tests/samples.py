@@ -127,6 +127,23 @@ def odd_feeds() -> dict[Feed, list[tuple]]:
     }
 
 
+def feeds_with_broken_clocks() -> dict[Feed, list[tuple]]:
+    """`odd_feeds`, with one time in twenty replaced by the least or greatest 64-bit integer."""
+    rng = random.Random(9)
+
+    def broken(feed: Feed, row: tuple) -> tuple:
+        extreme = rng.choice([-(2**63), 2**63 - 1])
+        if feed is feeds.TOPIC_RECORDS:
+            return (*row[:-1], json.dumps({"sensorId": "s", "ts": extreme, "temperature": 1}))
+        names = arrow_table(feed, []).column_names
+        return tuple(extreme if name == "ts_ms" else value for name, value in zip(names, row))
+
+    return {
+        feed: [broken(feed, row) if rng.random() < 0.05 else row for row in rows]
+        for feed, rows in odd_feeds().items()
+    }
+
+
 def odd_orders() -> list[tuple]:
     rng = random.Random(3)
     events = []

@@ -11,11 +11,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from emberline.jobs.enrichment import enrich_readings
-from emberline.operators.remote import with_lookup
+from emberline.jobs.enrichment import enrich_readings, look_up_readings
+from emberline.operators.remote import ZoneFromId, with_lookup
+from emberline.plans.scratch import scratch_folder
 from emberline.plans.tasks import ship_with_tasks
 from emberline.queries.common import run_stream
 from emberline.sources.feeds import SENSOR_INFO, SENSOR_READINGS
+from emberline.sources.folders import Folder
 from emberline.sources.tables import FolderTable, read_table
 from emberline.streaming.dimension import Dimension
 from emberline.streaming.runner import RunOptions
@@ -75,6 +77,16 @@ def test_calls_are_bounded_timed_and_made_once_per_key(spark, tmp_path, service)
     assert max(peaks) == 4
 
 
+def test_a_stream_is_looked_up_and_leaves_no_answers_behind(spark, tmp_path):
+    inbox = write_feed(SENSOR_READINGS, [(1, "a7", 1, 1.0), (2, "", 2, 2.0)], tmp_path / "in", 2)
+    shared = Folder(spark, scratch_folder(spark, "probe").rpartition("/")[0])
+    names, options = shared.names(), RunOptions(max_files=1, restarts=0)
+    output, checkpoint = f"{tmp_path}/out", f"{tmp_path}/state"
+    look_up_readings(spark, inbox, output, checkpoint, ZoneFromId, "zone", options)
+    assert_rows(read_table(spark, output).select("seq", "zone"), [(1, "7"), (2, "unknown")])
+    assert not [name for name in shared.names() if "answers" in name and name not in names]
+
+
 def test_a_running_job_sees_the_dimension_change(spark, tmp_path):
     info = FolderTable(spark, f"{tmp_path}/info")
 

@@ -14,7 +14,12 @@ from emberline.plans import timeline as t
 from emberline.plans.components import connected_components
 from emberline.plans.joins import BROADCAST_BYTES_SETTING, fits_broadcast, join_skewed
 from emberline.plans.scratch import scratch_folder, staged, staged_briefly
-from emberline.plans.slicing import MIN_SLICE_ROWS_SETTING, SLICE, hot_key_shares
+from emberline.plans.slicing import (
+    MIN_SLICE_ROWS_SETTING,
+    SLICE,
+    SLICES_PER_PARTITION,
+    hot_key_shares,
+)
 from emberline.plans.timeline import Timeline
 from emberline.sources.folders import Folder
 from tests import brute_force
@@ -92,10 +97,11 @@ def test_salted_join_equals_plain_join(spark, skewed, how):
     assert_same(salted, skewed.join(table, "key", how))
 
 
-def test_hot_keys_get_salts_in_proportion(skewed):
+def test_hot_keys_get_salts_in_proportion(spark, skewed):
     shares = hot_key_shares(skewed, ["key"])
     assert len(shares) == 2
-    assert all(7 <= salts <= 14 for salts in shares.values())
+    a_third = SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")) / 3
+    assert all(salts == pytest.approx(a_third, rel=0.2) for salts in shares.values())
 
 
 def test_broadcast_check_weighs_text(spark):

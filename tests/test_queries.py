@@ -7,7 +7,7 @@ import pytest
 from emberline.plans.joins import BROADCAST_BYTES_SETTING
 from tests.catalogue import QUERIES, checked_ahead
 from tests.comparing import assert_same, run_sql
-from tests.samples import setting
+from tests.samples import feeds_with_broken_clocks, setting, write_feed
 
 
 def comparison(spark, data_dir):
@@ -57,6 +57,27 @@ class TestOnEmptyTables:
         on_empty_tables[name].result()
 
 
+class TestWithBrokenClocks:
+    """Times at the very ends of the 64-bit range, where SQL's own arithmetic would overflow."""
+
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def with_broken_clocks(request, spark, tmp_path_factory):
+        folder = str(tmp_path_factory.mktemp("clocks"))
+        for feed, rows in feeds_with_broken_clocks().items():
+            write_feed(feed, rows, feed.path_in(folder))
+
+        def check(name):
+            assert len(QUERIES[name][0](spark, folder).toArrow()) > 0
+
+        with checked_ahead(request, check) as checks:
+            yield checks
+
+    @pytest.mark.parametrize("name", QUERIES)
+    def test_query_still_answers(self, with_broken_clocks, name):
+        with_broken_clocks[name].result()
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_odd_rows_give_every_query_something_to_find(odd_tables, name):
     assert len(run_sql(QUERIES[name][1], odd_tables)) > 0

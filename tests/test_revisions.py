@@ -30,6 +30,7 @@ OF_READINGS = [
     "hot_stretches",
     "high_then_low",
     "peaks",
+    "rising_triples",
 ]
 
 

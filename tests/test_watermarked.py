@@ -1,0 +1,74 @@
+"""The forms that rely on Spark's watermark, against the operators for stored tables."""
+
+from __future__ import annotations
+
+import pytest
+from pyspark.sql import functions as F
+
+from emberline.jobs.dashboards import publish_leaderboard, publish_window_rankings
+from emberline.operators import ranking, windows
+from emberline.operators.readings import complete
+from emberline.queries.common import run_stream
+from emberline.sources.feeds import SENSOR_READINGS
+from emberline.sources.tables import read_table
+from emberline.streaming import watermarked
+from emberline.streaming.runner import RunOptions, run_to_files
+from tests.comparing import assert_rows, assert_same
+from tests.samples import NEW_YEAR_MS, write_feed
+
+
+def in_2021(readings):
+    """The odd readings begin before 1970, which is behind Spark's very first watermark."""
+    return complete(readings).withColumn("ts_ms", F.col("ts_ms") + NEW_YEAR_MS)
+
+
+@pytest.fixture
+def stored(spark, odd_tables):
+    return in_2021(SENSOR_READINGS.load(spark, odd_tables))
+
+
+@pytest.fixture
+def streamed(spark, odd_tables, tmp_path):
+    def run(operator):
+        stream = in_2021(SENSOR_READINGS.stream(spark, SENSOR_READINGS.path_in(odd_tables)))
+        result = operator(watermarked.with_event_time(stream))
+        return run_to_files(result, f"{tmp_path}/out", f"{tmp_path}/state", RunOptions(restarts=0))
+
+    return run
+
+
+def is_closed(end, stored):
+    return F.col(end) <= stored.agg(F.max("ts_ms") - 5_000).scalar()
+
+
+def test_closed_sliding_windows_equal_those_of_the_table(streamed, stored):
+    expected = windows.window_stats(stored, 10_000, 5_000).where(is_closed("window_end_ms", stored))
+    found = streamed(lambda events: watermarked.window_stats(events, "10 seconds", "5 seconds"))
+    assert_same(found, expected.drop("first_ts_ms"))
+
+
+def test_closed_sessions_equal_those_of_the_table(streamed, stored):
+    expected = windows.sensor_sessions(stored).where(is_closed("session_end_ms", stored))
+    found = streamed(watermarked.session_stats).drop("avg_temp", "max_temp", "min_temp")
+    assert_rows(found, expected.drop("first_temperature").collect())
+
+
+def test_resends_are_dropped(streamed, stored):
+    key = ("sensor_id", "ts_ms")
+    assert_same(streamed(watermarked.without_resends).select(*key), stored.select(*key).distinct())
+
+
+def test_a_window_is_ranked_once_and_without_late_readings(spark, tmp_path):
+    rows = [(1, "a", 0, 20.0), (2, "b", 9, 21.0), (3, "a", 65_000, 1.0), (4, "a", 65_001, 1.0)]
+    rows += [(5, "a", 65_002, 1.0), (6, "late", 5, 99.0)]
+    inbox = write_feed(SENSOR_READINGS, rows, tmp_path / "in", files=6)
+    output = run_stream(publish_window_rankings, spark, inbox, options=RunOptions(max_files=1))
+    assert_rows(read_table(spark, output), [(60_000, 1, "b", 21.0), (60_000, 2, "a", 20.0)])
+
+
+@pytest.mark.parametrize(("per", "group"), [("sensor", ["sensor_id"]), ("site", [])])
+def test_leaderboards_equal_those_of_the_table(spark, odd_tables, per, group):
+    source, options = SENSOR_READINGS.path_in(odd_tables), RunOptions(max_files=2, restarts=0)
+    output = run_stream(publish_leaderboard, spark, source, options=options, n=3, per=per)
+    expected = ranking.hottest(SENSOR_READINGS.load(spark, odd_tables), 3, group)
+    assert_same(read_table(spark, output), expected)
