@@ -157,7 +157,7 @@ def publish_hot_items(
 
     def handle(batch: Batch) -> None:
         commit = counts.append(behavior.item_view_counts(batch.rows, slide_ms), batch.token)
-        earliest, latest = (F.lit(time) for time in time_span(counts.read(since=commit)))
+        earliest, latest = (F.lit(time) for time in time_span(counts.written_in(commit)))
         is_near = F.col("ts_ms").between(minus(earliest, size_ms), plus(latest, size_ms))
         ranks = behavior.hot_items(counts.read().where(is_near), n, size_ms, slide_ms)
         touched = F.col("window_end_ms").between(plus(earliest, 1), plus(latest, size_ms))

@@ -15,6 +15,7 @@ from emberline.operators.payloads import LOADED, decode_csv
 from emberline.operators.readings import warmer_than
 from emberline.plans.scratch import cached, staged
 from emberline.sources.feeds import CSV_LINES, READING_CORRECTIONS, SENSOR_READINGS
+from emberline.sources.folders import Folder
 from emberline.sources.tables import Table, open_table
 from emberline.streaming.runner import (
     DEFAULT_OPTIONS,
@@ -137,6 +138,7 @@ def insert_warm_readings(
     stream = SENSOR_READINGS.stream(spark, source, options.max_files)
     warm = warmer_than(stream, threshold).select("sensor_id", "temperature")
     if not spark.catalog.tableExists(table_name):
+        Folder(spark, output).create()
         spark.catalog.createTable(table_name, output, "parquet", warm.schema)
     writer = warm.writeStream.format("parquet").option("checkpointLocation", f"{checkpoint}/query")
     run([writer], options, start=lambda writer: writer.toTable(table_name))

@@ -5,9 +5,10 @@ The jobs share one output folder with the tables `windows`, `late` and, for a st
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emberline.functions.times import EARLIEST_MS
 from emberline.functions.values import named
 from emberline.operators import lateness
 from emberline.operators.lateness import DEFAULT_POLICY, WINDOW_KEY, LatenessPolicy
@@ -30,35 +31,33 @@ def keep_window_maxima(
 ) -> None:
     """Keep each sensor's window maxima over a stream whose files come in arrival order.
 
-    A slightly late reading replaces its window's row in `windows`, and a later one goes to `late`
-    instead. When a window closes, `audit` records its on-time count and the closing watermark.
+    A slightly late reading replaces its window's row in `windows`. A later one goes to `late`
+    instead, with the watermark that it met. When a window closes, `audit` records its on-time
+    count and the closing watermark.
     """
     windows, late, audit = tables_in(spark, output, ["windows", "late", "audit"]).values()
     progress = Progress(spark, f"{checkpoint}/progress")
 
+    def revise(readings: DataFrame, front: int | None, token: str) -> None:
+        deadlines = lateness.window_deadlines(readings, policy, front)
+        judged = lateness.with_lateness(readings, deadlines, policy, front)
+        maxima = lateness.window_maxima(judged.where("NOT is_late"))
+        if front is not None:
+            revisable = windows.read().where(_ends_after(front - policy.bound_ms - policy.grace_ms))
+            maxima = lateness.merge_maxima(merge(maxima, revisable))
+        commit = windows.upsert(_unrepaired(maxima), WINDOW_KEY, token)
+
+        unclosed = windows.written_in(commit)
+        if front is not None:
+            unclosed = unclosed.where(_ends_after(front - policy.bound_ms))
+        audit.append(lateness.close_audit(unclosed, deadlines).dropna(subset="closing_seq"), token)
+
     def handle(batch: Batch) -> None:
         front = progress.before(batch.number).get("front_ms")
-
-        def ending_after(lag_ms: int) -> DataFrame:
-            """The stored windows that the last batch's watermark had not passed by `lag_ms`."""
-            if front is None:
-                return windows.read()
-            return windows.read().where(F.col("window_end_ms") > front - policy.bound_ms - lag_ms)
-
-        with (
-            cached(complete(batch.rows)) as readings,
-            cached(lateness.with_lateness(readings, policy, front)) as judged,
-        ):
-            maxima = lateness.window_maxima(judged.where("NOT is_late"))
-            if front is not None:
-                maxima = lateness.merge_maxima(merge(maxima, ending_after(policy.grace_ms)))
-            windows.upsert(_unrepaired(maxima), WINDOW_KEY, batch.token)
-
-            closers = lateness.window_closers(judged, policy)
-            closed = lateness.close_audit(ending_after(0), closers).dropna(subset="closing_seq")
+        with cached(complete(batch.rows)) as readings:
             writes = [
-                lambda: audit.append(closed, batch.token),
-                lambda: late.append(lateness.late_readings(judged), batch.token),
+                lambda: revise(readings, front, batch.token),
+                lambda: late.append(lateness.late_readings(readings, policy, front), batch.token),
             ]
             side_by_side(spark, writes)
             progress.record(batch.number, front_ms=later_of(front, time_span(readings)[1]))
@@ -70,11 +69,15 @@ def keep_window_maxima(
 def store_window_maxima(
     spark: SparkSession, source: str, output: str, policy: LatenessPolicy = DEFAULT_POLICY
 ) -> None:
-    """Write the tables `windows` and `late` for stored readings, as the streaming job would."""
+    """Write the maxima of stored readings to `windows`, and those too late for them to `late`."""
     windows, late = tables_in(spark, output, ["windows", "late"]).values()
-    with cached(lateness.with_lateness(SENSOR_READINGS.read(spark, source), policy)) as judged:
-        windows.replace(_unrepaired(lateness.window_maxima(judged.where("NOT is_late"))))
-        late.replace(lateness.late_readings(judged))
+    readings = SENSOR_READINGS.read(spark, source)
+    judged = lateness.with_lateness(readings, lateness.window_deadlines(readings, policy), policy)
+    writes = [
+        lambda: windows.replace(_unrepaired(lateness.window_maxima(judged.where("NOT is_late")))),
+        lambda: late.replace(judged.where("is_late")),
+    ]
+    side_by_side(spark, writes)
 
 
 def repair_window_maxima(spark: SparkSession, output: str) -> DataFrame:
@@ -84,10 +87,11 @@ def repair_window_maxima(spark: SparkSession, output: str) -> DataFrame:
     changes nothing.
     """
     windows, late = tables_in(spark, output, ["windows", "late"]).values()
-    arrears = lateness.window_maxima(late.read()).alias("late")
+    arrears = lateness.window_maxima(late.read().withColumn("is_on_time", F.lit(False)))
     n_before, n_repaired = F.zeroifnull("stored.n"), F.zeroifnull("stored.n_repaired")
     repairs = (
-        arrears.join(windows.read().alias("stored"), list(WINDOW_KEY), "left")
+        arrears.alias("late")
+        .join(windows.read().alias("stored"), list(WINDOW_KEY), "left")
         .where(F.col("late.n") > n_repaired)
         .select(
             *WINDOW_KEY,
@@ -114,5 +118,9 @@ def repair_window_maxima(spark: SparkSession, output: str) -> DataFrame:
     )
 
 
+def _ends_after(time_ms: int) -> Column:
+    return F.col("window_end_ms") > max(time_ms, EARLIEST_MS)
+
+
 def _unrepaired(maxima: DataFrame) -> DataFrame:
     return maxima.withColumn("n_repaired", F.lit(0).cast("bigint"))

@@ -33,14 +33,13 @@ def monitor_sensors(
     def handle(batch: Batch) -> None:
         is_warm = F.col("temperature") > warm_above
         with cached(complete(batch.rows)) as readings:
-            hottest = records.continued(readings).drop("n_so_far").withColumn("is_warm", is_warm)
+            hottest = records.continued(readings).withColumn("is_warm", is_warm)
             writes = [
                 lambda: tables["readings"].append(readings, batch.token),
                 lambda: tables["warm"].append(readings.where(is_warm), batch.token),
-                lambda: tables["hottest"].append(hottest, batch.token),
+                lambda: records.write(hottest, tables["hottest"], batch.token),
             ]
             side_by_side(spark, writes)
-            records.save(readings, batch.token)
 
     stream = SENSOR_READINGS.stream(spark, source, options.max_files)
     run_batches(stream, handle, checkpoint, options)
@@ -63,8 +62,7 @@ def track_running_maxima(
 
     def handle(batch: Batch) -> None:
         with cached(complete(batch.rows)) as readings:
-            table.append(records.continued(readings), batch.token)
-            records.save(readings, batch.token)
+            records.write(records.continued(readings), table, batch.token)
 
     stream = SENSOR_READINGS.stream(spark, source, options.max_files)
     run_batches(stream, handle, checkpoint, options)

@@ -11,14 +11,24 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberline.functions.times import SECOND, elapsed, event_time, minus, period_start, plus
+from emberline.functions.times import (
+    LATEST_MS,
+    SECOND,
+    elapsed,
+    event_time,
+    minus,
+    period_start,
+    plus,
+)
 from emberline.functions.values import named
-from emberline.operators.readings import ARRIVAL_ORDER, complete, is_complete
+from emberline.operators.readings import ARRIVAL_ORDER, complete, is_complete, merge
+from emberline.plans.joins import join_skewed
 from emberline.plans.scratch import staged
-from emberline.plans.timeline import Timeline, highest
+from emberline.plans.slicing import Slicing
+from emberline.plans.timeline import Timeline, highest, lowest
 
 WINDOW_KEY = ("sensor_id", "window_start_ms", "window_end_ms")
 
@@ -31,6 +41,25 @@ class LatenessPolicy:
     bound_ms: int = 5 * SECOND
     grace_ms: int = 2 * SECOND
 
+    def window_of(self, time: str) -> dict[str, Column]:
+        start = period_start(time, self.window_ms)
+        return {"window_start_ms": start, "window_end_ms": plus(start, self.window_ms)}
+
+    def closing_front(self) -> Column:
+        """The front at which a row's window closes."""
+        return plus("window_end_ms", self.bound_ms)
+
+    def expiry_front(self) -> Column:
+        """The front from which a row's window takes no more revisions."""
+        return plus("window_end_ms", self.bound_ms + self.grace_ms)
+
+    def open_at(self, front_ms: int | None) -> list[int]:
+        """The ends of the windows that a front has reached but not closed."""
+        if front_ms is None:
+            return []
+        first, last = (front_ms - self.bound_ms) // self.window_ms, front_ms // self.window_ms
+        return [min((n + 1) * self.window_ms, LATEST_MS) for n in range(first, last + 1)]
+
 
 DEFAULT_POLICY = LatenessPolicy()
 
@@ -82,29 +111,85 @@ def delay_quantiles(
     return summary.select("n", F.inline(pairs)).select("per_mille", "n", "delay_ms")
 
 
-def with_lateness(
+def late_readings(
     readings: DataFrame, policy: LatenessPolicy = DEFAULT_POLICY, front_ms: int | None = None
 ) -> DataFrame:
-    """As `with_watermark`, with each reading's window and whether it `is_on_time` or `is_late`.
+    """The readings that came too late for their window, with the `watermark_ms` that each met."""
+    window = policy.window_of("ts_ms")
+    rows = with_watermark(readings, policy.bound_ms, front_ms).withColumns(window)
+    late = rows.where(F.col("front_ms") >= policy.expiry_front())
+    return late.select(*readings.columns, *window, "watermark_ms")
+
 
-    A reading that is neither came after its window closed, but in time to revise it.
+def window_deadlines(
+    readings: DataFrame, policy: LatenessPolicy = DEFAULT_POLICY, front_ms: int | None = None
+) -> DataFrame:
+    """For each `window_end_ms`, the arrivals at which that window closed and expired, if it did.
+
+    They are `closing_seq`, with its `closing_watermark_ms`, and `expiry_seq`. Only the first
+    arrival of a short stretch of event time can be such a reading, so after one aggregation the
+    work depends on the length of time covered and not on the number of readings. The windows that
+    were still open at an earlier batch's `front_ms` are included.
     """
-    start = period_start("ts_ms", policy.window_ms)
-    end = plus(start, policy.window_ms)
-    watermark = F.col("watermark_ms")
-    return with_watermark(readings, policy.bound_ms, front_ms).withColumns(
-        {
-            "window_start_ms": start,
-            "window_end_ms": end,
-            "is_on_time": watermark.isNull() | (watermark < end),
-            "is_late": watermark.isNotNull() & (watermark >= plus(end, policy.grace_ms)),
-        }
+    stretch = period_start("ts_ms", math.gcd(policy.window_ms, policy.bound_ms, policy.grace_ms))
+    firsts = (
+        complete(readings)
+        .groupBy(stretch.alias("_at_ms"))
+        .agg(*named(seq=F.min("seq"), ts_ms=F.min_by("ts_ms", "seq")))
     )
+    firsts = staged(firsts, "first-arrivals")
+
+    # Each window asks twice for the first arrival from some time on, in the order of event time.
+    own_end = policy.window_of("ts_ms")["window_end_ms"]
+    ends = F.array(own_end, *map(F.lit, policy.open_at(front_ms)))
+    asked_at = F.array(policy.closing_front(), policy.expiry_front())
+    questions = (
+        firsts.select(F.explode(ends).alias("window_end_ms"))
+        .distinct()
+        .select("window_end_ms", F.posexplode(asked_at).alias("_turn", "_at_ms"))
+    )
+    answers = firsts.select("_at_ms", *named(_turn=F.lit(2), _arrival=F.struct("seq", "ts_ms")))
+    slicing = Slicing.of(answers, [], ["_at_ms", "_turn"], F.lit(True))
+    line = Timeline(merge(questions, answers), slicing).upcoming(_first=lowest("_arrival"))
 
+    def answer(turn: int, field: str) -> Column:
+        return F.min(F.when(F.col("_turn") == turn, F.col("_first")[field]))
+
+    answered = line.rows.where("_turn < 2").groupBy("window_end_ms")
+    deadlines = answered.agg(
+        *named(
+            closing_seq=answer(0, "seq"),
+            closing_watermark_ms=minus(answer(0, "ts_ms"), policy.bound_ms),
+            expiry_seq=answer(1, "seq"),
+        )
+    )
+    return staged(deadlines, "deadlines")
 
-def late_readings(judged: DataFrame) -> DataFrame:
-    """The rows of `with_lateness` that came too late for their window."""
-    return judged.where("is_late").drop("front_ms", "behind_ms", "is_late")
+
+def with_lateness(
+    readings: DataFrame,
+    deadlines: DataFrame,
+    policy: LatenessPolicy = DEFAULT_POLICY,
+    front_ms: int | None = None,
+) -> DataFrame:
+    """The complete readings with their window, and whether each `is_on_time` or `is_late`.
+
+    A reading that is neither came after its window closed, but in time to revise it. Each is held
+    against its window's `window_deadlines`, so the readings themselves need no sorting.
+    """
+
+    def came_after(deadline: str, needed_front: Column) -> Column:
+        passed = (F.col("seq") > F.col(deadline)) | (F.lit(front_ms) >= needed_front)
+        return passed.eqNullSafe(True)
+
+    windowed = complete(readings).withColumns(policy.window_of("ts_ms"))
+    return join_skewed(windowed, deadlines, ["window_end_ms"], "left").select(
+        *windowed.columns,
+        *named(
+            is_on_time=~came_after("closing_seq", policy.closing_front()),
+            is_late=came_after("expiry_seq", policy.expiry_front()),
+        ),
+    )
 
 
 def window_maxima(judged: DataFrame) -> DataFrame:
@@ -140,41 +225,8 @@ def merge_maxima(parts: DataFrame) -> DataFrame:
     )
 
 
-def pacemakers(readings: DataFrame, policy: LatenessPolicy = DEFAULT_POLICY) -> DataFrame:
-    """The first arrival of each short stretch of event time. No other can close a window."""
-    stretch = period_start("ts_ms", math.gcd(policy.window_ms, policy.bound_ms))
-    firsts = (
-        complete(readings)
-        .groupBy(stretch.alias("_stretch"))
-        .agg(*named(seq=F.min("seq"), ts_ms=F.min_by("ts_ms", "seq")))
-    )
-    line = Timeline.of(staged(firsts, "pacemakers"), [], ARRIVAL_ORDER)
-    return line.running(inclusive=False, front_ms=highest("ts_ms")).rows
-
-
-def window_closers(arrivals: DataFrame, policy: LatenessPolicy = DEFAULT_POLICY) -> DataFrame:
-    """Per `window_end_ms`, the arrival that closed it: `closing_seq` and `closing_watermark_ms`.
-
-    `arrivals` need their `front_ms`, as from `with_watermark` or `pacemakers`. Windows that the
-    watermark leaps over before any reading reaches them are left out, however wild the leap.
-    """
-    size, watermark = policy.window_ms, minus("ts_ms", policy.bound_ms)
-    first_end = plus(period_start(minus("front_ms", policy.bound_ms), size), size)
-    last_end = F.least(watermark, plus(period_start("front_ms", size), size))
-    return arrivals.where((F.col("ts_ms") > F.col("front_ms")) & (first_end <= last_end)).select(
-        *named(
-            window_end_ms=F.explode(F.sequence(first_end, last_end, F.lit(size))),
-            closing_seq="seq",
-            closing_watermark_ms=watermark,
-        )
-    )
-
-
-def close_audit(maxima: DataFrame, closers: DataFrame) -> DataFrame:
+def close_audit(maxima: DataFrame, deadlines: DataFrame) -> DataFrame:
     """For each window of `maxima` with on-time readings: their number, and its closer if any."""
     on_time = maxima.select(*WINDOW_KEY, (F.col("n") - F.col("n_revising")).alias("n_on_time"))
-    return (
-        on_time.where("n_on_time > 0")
-        .join(closers, "window_end_ms", "left")
-        .select(*on_time.columns, "closing_seq", "closing_watermark_ms")
-    )
+    audit = join_skewed(on_time.where("n_on_time > 0"), deadlines, ["window_end_ms"], "left")
+    return audit.select(*on_time.columns, "closing_seq", "closing_watermark_ms")

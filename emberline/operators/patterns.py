@@ -18,7 +18,7 @@ from emberline.operators.readings import EVENT_ORDER, is_complete, is_placed, se
 from emberline.plans.timeline import Timeline, after, before, count_of, highest, nearest
 
 # Stretches are listed cell by cell. Longer cells repeat fewer rows, shorter ones spread better.
-LIMITS_PER_CELL = 8
+LIMITS_PER_CELL = 4
 # Past this, a running sum is too coarse for the difference of two such sums to be trusted.
 MAX_EXACT_SUM = 1e7
 
@@ -165,30 +165,24 @@ def hot_stretches(
 ) -> DataFrame:
     """Every stretch of adjacent readings above the threshold that lies within the limit.
 
-    Stretches inside longer ones count too, unlike in `maximal_hot_runs`. Each reading is
-    paired only with those that end one of its stretches, so the work is that of the output.
+    Stretches inside longer ones count too, unlike in `maximal_hot_runs`. A reading gathers only
+    the readings that end one of its own stretches, so the work is that of writing the output.
     """
-    is_hot = F.col("temperature") > threshold
-    hot = (
-        sensor_timeline(readings)
-        .neighbours(_follows_hot=before(is_hot))
-        .rows.where(is_hot)
-        .withColumn("_opens_run", ~F.col("_follows_hot").eqNullSafe(True))
-    )
-
-    # A cell also sees the start of the next one, where its own stretches may end.
+    # Runs are cut into cells. A cell also sees the start of the next, where its stretches may end.
     cell_ms = LIMITS_PER_CELL * within_ms
     own_cell = period_number("ts_ms", cell_ms)
-    cells = F.sequence(period_number(minus("ts_ms", within_ms), cell_ms), own_cell)
+    earliest_start = F.greatest(minus("ts_ms", within_ms), "_run.ts_ms")
+    cells = F.sequence(period_number(earliest_start, cell_ms), own_cell)
     into_cell = F.pmod("ts_ms", F.lit(cell_ms)) + (own_cell - F.col("_cell")) * cell_ms
-    in_cell = Window.partitionBy("sensor_id", "_cell").orderBy(*EVENT_ORDER)
-    in_run = Window.partitionBy("sensor_id", "_cell", "_run")
-    so_far = in_run.orderBy("_into_cell_ms", "seq").rowsBetween(Window.unboundedPreceding, 0)
-    in_reach = in_run.orderBy("_into_cell_ms").rangeBetween(0, within_ms - 1)
+
+    in_cell = Window.partitionBy("_run", "_cell")
+    so_far = in_cell.orderBy("_into_cell_ms", "seq").rowsBetween(Window.unboundedPreceding, 0)
+    in_reach = in_cell.orderBy("_into_cell_ms").rangeBetween(0, within_ms - 1)
     end = F.struct("seq", "ts_ms", "temperature", "_count", "_sum")
     pairs = (
-        hot.withColumn("_cell", F.explode(cells))
-        .withColumns({"_into_cell_ms": into_cell, "_run": F.count_if("_opens_run").over(in_cell)})
+        _hot_readings(readings, threshold, gap_ms=within_ms)
+        .withColumn("_cell", F.explode(cells))
+        .withColumn("_into_cell_ms", into_cell)
         .withColumns(
             {"_count": F.count("*").over(so_far), "_sum": F.sum("temperature").over(so_far)}
         )
@@ -236,16 +230,9 @@ def maximal_hot_runs(
     readings: DataFrame, threshold: float = 25, gap_ms: int = 10 * SECOND
 ) -> DataFrame:
     """The maximal stretches of adjacent readings above the threshold with no gap over `gap_ms`."""
-    is_hot = F.col("temperature") > threshold
-    continues = F.col("ts_ms") - F.col("_previous_hot_ms") <= gap_ms
-    line = (
-        sensor_timeline(readings)
-        .neighbours(_previous_hot_ms=before(F.when(is_hot, F.col("ts_ms"))))
-        .running(first_seq=nearest(F.when(is_hot & ~continues.eqNullSafe(True), F.col("seq"))))
-    )
     return (
-        line.rows.where(is_hot)
-        .groupBy("first_seq", "sensor_id")
+        _hot_readings(readings, threshold, gap_ms)
+        .groupBy(F.col("_run.seq").alias("first_seq"), "sensor_id")
         .agg(
             *named(
                 start_ms=F.min("ts_ms"),
@@ -254,3 +241,16 @@ def maximal_hot_runs(
             )
         )
     )
+
+
+def _hot_readings(readings: DataFrame, threshold: float, gap_ms: int) -> DataFrame:
+    """The readings above the threshold. `_run` has the `seq` and `ts_ms` of their run's first."""
+    is_hot = F.col("temperature") > threshold
+    continues = elapsed("_previous_hot_ms", "ts_ms") <= gap_ms
+    opening = F.when(is_hot & ~continues.eqNullSafe(True), F.struct("seq", "ts_ms"))
+    line = (
+        sensor_timeline(readings)
+        .neighbours(_previous_hot_ms=before(F.when(is_hot, F.col("ts_ms"))))
+        .running(_run=nearest(opening))
+    )
+    return line.rows.where(is_hot)

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberline.functions.times import HOUR, MINUTE, elapsed, whole_seconds
-from emberline.functions.values import named, optional
+from emberline.functions.values import ColumnOrName, column, named, optional
 from emberline.operators.readings import (
     EVENT_ORDER,
     READING_COLUMNS,
@@ -32,6 +33,36 @@ RESUMABLE_STATE = (
 )
 
 
+@dataclass(frozen=True)
+class StateRules:
+    """The thresholds of the running state. A band includes its lower edge."""
+
+    band_edges: tuple[float, float] = (20, 25)
+    notable_change: float = 1.0
+    change_expiry_ms: int = HOUR
+    spell_expiry_ms: int = 10 * MINUTE
+
+    def band_shares(self) -> dict[str, Column]:
+        """For each band's count, 1 if the reading falls into the band and else 0."""
+        is_low = F.col("temperature") < self.band_edges[0]
+        is_high = F.col("temperature") >= self.band_edges[1]
+        bands = {"n_low": is_low, "n_mid": ~is_low & ~is_high, "n_high": is_high}
+        return {name: is_inside.cast("int") for name, is_inside in bands.items()}
+
+    def change_alert(self) -> Column:
+        change = F.col("temperature") - F.col("previous_1")
+        is_fresh = elapsed("_previous_ms", "ts_ms") < self.change_expiry_ms
+        return F.when(is_fresh & (F.abs(change) > self.notable_change), change)
+
+    def spell_start(self) -> Column:
+        """The reading's time if it starts a spell, else null."""
+        continues = elapsed("_previous_ms", "ts_ms") < self.spell_expiry_ms
+        return F.when(continues, None).otherwise(F.col("ts_ms"))
+
+
+DEFAULT_RULES = StateRules()
+
+
 def running_stats(readings: DataFrame, order: Sequence[str] = EVENT_ORDER) -> DataFrame:
     """Add `running_n`, `running_mean`, `running_max` and `max_ts_ms`, when that was first reached.
 
@@ -73,69 +104,75 @@ def trend(readings: DataFrame) -> DataFrame:
     return rows.withColumns({"temp_change": change, "change_rate": rate})
 
 
-def running_state(
-    readings: DataFrame,
-    bands: tuple[float, float] = (20, 25),
-    notable_change: float = 1.0,
-    change_expiry_ms: int = HOUR,
-    spell_expiry_ms: int = 10 * MINUTE,
-) -> DataFrame:
-    """Add all that is known about the sensor at each reading. Unused columns cost nothing.
+def change_alerts(readings: DataFrame, rules: StateRules = DEFAULT_RULES) -> DataFrame:
+    """The readings that differ notably from a fresh predecessor, by the amount `change_alert`."""
+    line = sensor_timeline(readings).neighbours(
+        previous_1=before("temperature"), _previous_ms=before("ts_ms")
+    )
+    alerts = line.rows.select(*readings.columns, rules.change_alert().alias("change_alert"))
+    return alerts.dropna(subset="change_alert")
+
+
+def running_histogram(readings: DataFrame, rules: StateRules = DEFAULT_RULES) -> DataFrame:
+    """Add `n_low`, `n_mid` and `n_high`: the sensor's readings so far in each band."""
+    counts = {name: total(share) for name, share in rules.band_shares().items()}
+    return sensor_timeline(readings).running(**counts).rows
 
-    * `previous_1`, `previous_2`: the temperatures one and two readings back.
-    * `running_max`, `running_mean`, `running_sum`: over all readings so far.
-    * `n_low`, `n_mid`, `n_high`: how many fell below, between and from the two `bands` edges.
-    * `change_alert`: the change from the previous reading, if it is notable and that is fresh.
-    * `spell_n`, `spell_mean`, `spell_sum`, `spell_start_ms`, `spell_seconds`: as far back as the
-      last pause of `spell_expiry_ms` or more.
 
-    To continue from an earlier result, add the `resume_point` of each sensor's last row.
+def expiring_stats(readings: DataFrame, rules: StateRules = DEFAULT_RULES) -> DataFrame:
+    """Add `spell_n`, `spell_mean` and `spell_seconds`, which reach back to the last long pause."""
+    line = (
+        sensor_timeline(readings)
+        .neighbours(_previous_ms=before("ts_ms"))
+        .running(spell_start_ms=highest(rules.spell_start()))
+        .within("spell_start_ms")
+        .running(spell_n=total(F.lit(1)), spell_sum=total("temperature"))
+    )
+    return line.rows.select(*readings.columns, "spell_n", *_spell_figures())
+
+
+def running_state(readings: DataFrame, rules: StateRules = DEFAULT_RULES) -> DataFrame:
+    """The figures of the three functions above in one pass, for every reading.
+
+    It also adds `running_max`, `running_mean`, and the temperatures one and two readings back as
+    `previous_1` and `previous_2`. To continue from an earlier result, put the `resume_point` of
+    each sensor's last row among the readings.
     """
-    temperature = F.col("temperature")
 
-    def own(name: str, share: Column) -> Column:
+    def own(name: str, share: ColumnOrName) -> Column:
         """A reading's share in a running figure. A resume point brings the whole figure."""
-        return optional(readings, f"saved_{name}", share)
-
-    def one_if(condition: Column) -> Column:
-        return condition.cast("int")
+        return optional(readings, f"saved_{name}", column(share))
 
-    gap = elapsed("_previous_ms", "ts_ms")
-    spell_start = F.when(gap < spell_expiry_ms, None).otherwise(F.col("ts_ms"))
     line = (
         sensor_timeline(readings)
         .neighbours(
-            previous_1=before(temperature),
-            previous_2=before(temperature, 2),
+            previous_1=before("temperature"),
+            previous_2=before("temperature", 2),
             _saved_2=before(own("previous_1", F.lit(None).cast("double"))),
             _previous_ms=before("ts_ms"),
         )
         .running(
-            running_max=highest(own("running_max", temperature)),
-            running_sum=total(own("running_sum", temperature)),
-            n_low=total(own("n_low", one_if(temperature < bands[0]))),
-            n_mid=total(own("n_mid", one_if((temperature >= bands[0]) & (temperature < bands[1])))),
-            n_high=total(own("n_high", one_if(temperature >= bands[1]))),
-            spell_start_ms=highest(own("spell_start_ms", spell_start)),
+            running_max=highest(own("running_max", "temperature")),
+            running_sum=total(own("running_sum", "temperature")),
+            spell_start_ms=highest(own("spell_start_ms", rules.spell_start())),
+            **{name: total(own(name, share)) for name, share in rules.band_shares().items()},
         )
         .within("spell_start_ms")
         .running(
-            spell_n=total(own("spell_n", F.lit(1))), spell_sum=total(own("spell_sum", temperature))
+            spell_n=total(own("spell_n", F.lit(1))),
+            spell_sum=total(own("spell_sum", "temperature")),
         )
-        .with_columns(previous_1=own("previous_1", F.col("previous_1")))
+        .with_columns(previous_1=own("previous_1", "previous_1"))
     )
-    change = temperature - F.col("previous_1")
-    is_alert = (F.abs(change) > notable_change) & (gap < change_expiry_ms)
     return line.rows.select(
         *READING_COLUMNS,
         *RESUMABLE_STATE,
         *named(
             previous_2=F.coalesce("previous_2", "_saved_2"),
             running_mean=F.col("running_sum") / (F.col("n_low") + F.col("n_mid") + F.col("n_high")),
-            change_alert=F.when(is_alert, change),
-            spell_mean=F.col("spell_sum") / F.col("spell_n"),
-            spell_seconds=whole_seconds(elapsed("spell_start_ms", "ts_ms")),
+            change_alert=rules.change_alert(),
         ),
+        *_spell_figures(),
     )
 
 
@@ -151,3 +188,10 @@ def band_histogram() -> Column:
         *[part for band in ("low", "mid", "high") for part in (F.lit(band), f"n_{band}")]
     )
     return F.map_filter(counts, lambda _, count: count > 0)
+
+
+def _spell_figures() -> list[Column]:
+    return named(
+        spell_mean=F.col("spell_sum") / F.col("spell_n"),
+        spell_seconds=whole_seconds(elapsed("spell_start_ms", "ts_ms")),
+    )

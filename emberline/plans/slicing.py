@@ -30,7 +30,7 @@ SAMPLE_SEED = 1
 
 
 def key_hash(keys: Sequence[str]) -> Column:
-    """A fixed-width stand-in for a key. A collision merely slices a key that had no need of it."""
+    """The 64-bit hash by which a hot key is known, so that long keys don't swell the sample."""
     return F.expr(_hash_sql(keys))
 
 
@@ -134,8 +134,9 @@ class Slicing:
 
 
 def _hash_sql(keys: Sequence[str]) -> str:
-    quoted = ", ".join(f"`{key}`" for key in keys)
-    return f"xxhash64({quoted})" if keys else "0L"
+    # Hashing skips nulls, so without the flags (null, x) and (x, null) would pass for one key.
+    parts = [f"`{key}`" for key in keys] + [f"`{key}` IS NULL" for key in keys[1:]]
+    return f"xxhash64({', '.join(parts)})" if keys else "0L"
 
 
 def _sample(rows: DataFrame, where: Column, columns: Sequence[Column]) -> tuple[np.ndarray, int]:

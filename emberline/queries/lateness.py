@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from emberline.jobs import late_data
 from emberline.operators import lateness
-from emberline.operators.readings import READING_COLUMNS
 from emberline.queries.common import COMPLETE, floor_sql, run_job, run_stream
 from emberline.sources.feeds import SENSOR_READINGS
 from emberline.sources.tables import read_table
@@ -49,8 +48,7 @@ def delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings that arrived too late for their ten-second window."""
-    judged = lateness.with_lateness(SENSOR_READINGS.load(spark, data_dir))
-    return lateness.late_readings(judged).select(*READING_COLUMNS, "window_end_ms", "watermark_ms")
+    return lateness.late_readings(SENSOR_READINGS.load(spark, data_dir)).drop("window_start_ms")
 
 
 LATE_ROWS_SQL = f"""
@@ -60,7 +58,8 @@ FROM {ARRIVALS} WHERE is_late"""
 
 def window_with_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten-second maxima over the stored readings that were not too late."""
-    judged = lateness.with_lateness(SENSOR_READINGS.load(spark, data_dir))
+    readings = SENSOR_READINGS.load(spark, data_dir)
+    judged = lateness.with_lateness(readings, lateness.window_deadlines(readings))
     return lateness.window_maxima(judged.where("NOT is_late")).drop("first_seq")
 
 
@@ -83,8 +82,9 @@ LATE_DATA_JOB_SQL = WINDOW_WITH_LATENESS_SQL
 def window_close_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each ten-second window, its on-time readings and the watermark that closed it."""
     readings = SENSOR_READINGS.load(spark, data_dir)
-    maxima = lateness.window_maxima(lateness.with_lateness(readings))
-    return lateness.close_audit(maxima, lateness.window_closers(lateness.pacemakers(readings)))
+    deadlines = lateness.window_deadlines(readings)
+    maxima = lateness.window_maxima(lateness.with_lateness(readings, deadlines))
+    return lateness.close_audit(maxima, deadlines)
 
 
 WINDOW_CLOSE_AUDIT_SQL = f"""

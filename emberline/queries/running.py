@@ -95,8 +95,7 @@ WINDOW w AS {BY_TIME}, spell AS (PARTITION BY sensor_id, spell_no ORDER BY ts_ms
 
 def running_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored reading with its sensor's counts so far of low, middling and high readings."""
-    state = running.running_state(SENSOR_READINGS.load(spark, data_dir))
-    return state.select(*READING, *BAND_COUNTS)
+    return running.running_histogram(SENSOR_READINGS.load(spark, data_dir)).drop("ts_ms")
 
 
 RUNNING_HISTOGRAM_SQL = f"""
@@ -105,8 +104,7 @@ SELECT seq, sensor_id, temperature, n_low, n_mid, n_high FROM ({RUNNING_STATE_JO
 
 def change_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored readings that differ by over a degree from one taken less than an hour before."""
-    state = running.running_state(SENSOR_READINGS.load(spark, data_dir))
-    return state.select(*READING, "change_alert").dropna()
+    return running.change_alerts(SENSOR_READINGS.load(spark, data_dir)).drop("ts_ms")
 
 
 CHANGE_ALERTS_SQL = f"""
@@ -116,7 +114,7 @@ WHERE change_alert IS NOT NULL"""
 
 def expiring_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored reading with the count, mean and age of figures that expire in ten minutes."""
-    return running.running_state(SENSOR_READINGS.load(spark, data_dir)).select(*READING, *SPELL)
+    return running.expiring_stats(SENSOR_READINGS.load(spark, data_dir)).drop("ts_ms")
 
 
 EXPIRING_STATS_SQL = f"""

@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
+NO_PARTITION = -1
 LEDGER = "emberline_writes"
 DEFAULT_OPTIONS = {"batchsize": "1000", "fetchsize": "10000", "numPartitions": "8"}
 
@@ -67,17 +68,20 @@ class JdbcTable:
             return _has_table(connection, self.name)
 
     def read(self) -> DataFrame:
-        """The rows, with lower-case column names. Set `partitionColumn` to read in parallel."""
+        """The rows, with lower-case column names.
+
+        Tasks share the reading by `partitionColumn`, or else by the table's first integer column.
+        """
         rows = self._load()
+        integers = [name for name, kind in rows.dtypes if kind in ("int", "bigint")]
+        if integers and "partitionColumn" not in self.options:
+            low, high = (str(self._extreme(end, integers[0]) or 0) for end in ("MIN", "MAX"))
+            rows = self._load(partitionColumn=integers[0], lowerBound=low, upperBound=high)
         return rows.toDF(*[name.lower() for name in rows.columns])
 
     def greatest(self, column: str) -> int | None:
         """The greatest value of an integer column, which the database finds by its index."""
-        with self._connection() as connection, closing(connection.createStatement()) as statement:
-            result = statement.executeQuery(f"SELECT MAX({column}) FROM {self.name}")
-            result.next()
-            value = result.getLong(1)
-            return None if result.wasNull() else value
+        return self._extreme("MAX", column)
 
     def append(self, rows: DataFrame, token: str | None = None) -> None:
         """Insert rows, unless this token has been written before."""
@@ -96,8 +100,15 @@ class JdbcTable:
         with self._connection() as connection:
             _run(connection, statement)
 
-    def _load(self) -> DataFrame:
-        return self.spark.read.jdbc(self.url, self.name, properties=self.options)
+    def _load(self, **options: str) -> DataFrame:
+        return self.spark.read.jdbc(self.url, self.name, properties={**self.options, **options})
+
+    def _extreme(self, function: str, column: str) -> int | None:
+        with self._connection() as connection, closing(connection.createStatement()) as statement:
+            result = statement.executeQuery(f"SELECT {function}({column}) FROM {self.name}")
+            result.next()
+            value = result.getLong(1)
+            return None if result.wasNull() else value
 
     def _write(
         self,
@@ -140,11 +151,13 @@ class JdbcTable:
             _run(connection, f"DROP TABLE {move.stage}")
 
     def _connection(self):
-        java = self.spark._jvm.java
-        credentials = java.util.Properties()
-        for name in self.options.keys() & {"user", "password"}:
-            credentials.setProperty(name, self.options[name])
-        return closing(java.sql.DriverManager.getConnection(self.url, credentials))
+        """A connection made as Spark makes its own, so that the same jars and options apply."""
+        jvm = self.spark._jvm
+        sql = jvm.org.apache.spark.sql
+        settings = jvm.PythonUtils.toScalaMap(self.options)
+        options = sql.execution.datasources.jdbc.JDBCOptions(self.url, self.name, settings)
+        connect = sql.jdbc.JdbcDialects.get(self.url).createConnectionFactory(options)
+        return closing(connect.apply(NO_PARTITION))
 
 
 @contextmanager

@@ -39,7 +39,7 @@ class Table(Protocol):
 
     def append(self, rows: DataFrame, token: str | None = None) -> object: ...
 
-    def upsert(self, rows: DataFrame, key: Sequence[str], token: str | None = None) -> None: ...
+    def upsert(self, rows: DataFrame, key: Sequence[str], token: str | None = None) -> object: ...
 
 
 def open_table(spark: SparkSession, location: str | Table) -> Table:
@@ -76,7 +76,10 @@ class Commit:
 
 
 class FolderTable:
-    """A table with a subfolder for each write. One that is only appended to is plain Parquet."""
+    """A table with a subfolder for each write. One that is only appended to is plain Parquet.
+
+    Every write does nothing if its token is there already, and returns its commit's number.
+    """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()) -> None:
         self.spark = spark
@@ -113,6 +116,10 @@ class FolderTable:
             return changes
         return changes.unionByName(without_keys(self._rows(plain), changes, key))
 
+    def written_in(self, number: int) -> DataFrame:
+        """The rows of one commit, as its writer gave them."""
+        return self._rows([commit for commit in self.commits() if commit.number == number])
+
     def number_of(self, token: str) -> int:
         """The number of the commit with this token, or the number that it would get."""
         numbers = [commit.number for commit in self.commits() if commit.token == token]
@@ -127,18 +134,19 @@ class FolderTable:
         return self._greatest[column][1]
 
     def append(self, rows: DataFrame, token: str | None = None) -> int:
-        """Add rows, unless this token has been written before. Returns the commit's number."""
+        """Add rows, whose keys must be new if the table is ever upserted."""
         return self._write(rows, "append", (), token)
 
-    def replace(self, rows: DataFrame, token: str | None = None) -> None:
+    def replace(self, rows: DataFrame, token: str | None = None) -> int:
         """Make `rows` the table's whole content."""
-        self._write(rows, "replace", (), token)
+        return self._write(rows, "replace", (), token)
 
-    def upsert(self, rows: DataFrame, key: Sequence[str], token: str | None = None) -> None:
+    def upsert(self, rows: DataFrame, key: Sequence[str], token: str | None = None) -> int:
         """Insert rows, or let them replace those with the same `key`, which is unique in `rows`."""
-        self._write(rows, "upsert", tuple(key), token)
+        number = self._write(rows, "upsert", tuple(key), token)
         if sum(commit.action == "upsert" for commit in self._live()) >= UPSERTS_BEFORE_COMPACTION:
             self.replace(self.read())
+        return number
 
     def superseded(self) -> list[str]:
         """The commit folders that `read` no longer needs, for a retention policy to expire."""

@@ -106,15 +106,15 @@ def count_windows(every: int = 5, span: int = 10) -> Analysis:
     return Analysis("count", results, condense, ("count_smoothed", "count_max"))
 
 
-def running_state(**settings) -> Analysis:
+def running_state(rules: running.StateRules = running.DEFAULT_RULES) -> Analysis:
     """`running.running_state` as 'statistics', and its rows with an alert as 'change_alerts'."""
 
     def results(readings: DataFrame) -> DataFrame:
-        state = running.running_state(readings, **settings).drop("running_sum", "spell_sum")
+        state = running.running_state(readings, rules).drop("running_sum", "spell_sum")
         return state.withColumn("decided_ms", F.col("ts_ms"))
 
     def condense(past: DataFrame, _: int) -> DataFrame:
-        state = running.running_state(past, **settings)
+        state = running.running_state(past, rules)
         return running.resume_point(latest(state, ["sensor_id"], EVENT_ORDER))
 
     extracts = {"change_alerts": "change_alert IS NOT NULL"}

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.functions.values import named
-from emberline.operators.readings import ARRIVAL_ORDER, READING_COLUMNS, complete, merge
+from emberline.operators.readings import ARRIVAL_ORDER, READING_COLUMNS, merge
 from emberline.operators.running import running_stats
 from emberline.sources.tables import FolderTable
 
@@ -25,26 +25,20 @@ class HottestSoFar:
 
     def continued(self, readings: DataFrame) -> DataFrame:
         """The complete readings with `n_so_far`, `max_so_far` and its time, `max_ts_ms`."""
-        stats = running_stats(self._after_state(readings), ARRIVAL_ORDER)
-        return stats.where("is_new").select(
+        rows = readings.withColumn("weight", F.lit(None).cast("bigint"))
+        if self.state.exists():
+            rows = merge(rows, self.state.read().withColumn("seq", F.lit(BEFORE_ALL_ARRIVALS)))
+        new = running_stats(rows, ARRIVAL_ORDER).where(F.isnull("weight"))
+        return new.select(
             *READING_COLUMNS, *named(n_so_far="running_n", max_so_far="running_max"), "max_ts_ms"
         )
 
-    def save(self, readings: DataFrame, token: str) -> None:
-        """Take the readings into the state. Call this after the batch's outputs are written."""
-        hottest = F.max(F.struct("temperature", F.bitwise_not("seq").alias("earlier"), "ts_ms"))
-        sensors = (
-            self._after_state(readings)
-            .groupBy("sensor_id")
-            .agg(*named(hottest=hottest, weight=F.sum("weight"), changed=F.bool_or("is_new")))
+    def write(self, continued: DataFrame, output: FolderTable, token: str) -> None:
+        """Append a batch's rows to `output`, and then take each sensor's last as its state."""
+        written = output.written_in(output.append(continued, token))
+        last = named(
+            ts_ms=F.max_by("max_ts_ms", "n_so_far"),
+            temperature=F.max("max_so_far"),
+            weight=F.max("n_so_far"),
         )
-        changed = sensors.where("changed")
-        rows = changed.select("sensor_id", "hottest.ts_ms", "hottest.temperature", "weight")
-        self.state.upsert(rows, ["sensor_id"], token)
-
-    def _after_state(self, readings: DataFrame) -> DataFrame:
-        rows = complete(readings).withColumns({"weight": F.lit(1), "is_new": F.lit(True)})
-        if not self.state.exists():
-            return rows
-        first = {"seq": F.lit(BEFORE_ALL_ARRIVALS), "is_new": F.lit(False)}
-        return merge(rows, self.state.read().withColumns(first))
+        self.state.upsert(written.groupBy("sensor_id").agg(*last), ["sensor_id"], token)

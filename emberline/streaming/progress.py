@@ -41,7 +41,7 @@ def touched_groups(table: FolderTable, commit: int, key: Sequence[str], time: st
     rows = table.read()
     if not commit:
         return rows
-    new = table.read(since=commit)
+    new = table.written_in(commit)
     in_span = F.col(time).between(*map(F.lit, time_span(new, time)))
     return with_keys(rows.where(in_span), new.select(*key).distinct(), key)
 

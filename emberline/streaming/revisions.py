@@ -86,14 +86,14 @@ class Reviser:
         revision = self.events.append(events, token)
         before = self.progress.before(revision)
         horizon, since = before.get("horizon_ms"), before.get("uncondensed_from", 0)
-        new = self.events.read(since=revision)
+        new = self.events.written_in(revision)
         earliest, latest = time_span(new)
 
         touched = reopened = next_horizon = None
         if revision:
             starts = new.groupBy(self.key).agg(F.min("ts_ms").alias("from_ms"))
             commit = self.restated.append(starts.withColumn("revision", F.lit(revision)), token)
-            starts = self.restated.read(since=commit)
+            starts = self.restated.written_in(commit)
             touched = _KeySet.of(starts, self.key)
             if None not in (earliest, horizon) and earliest < horizon:
                 reopened = _KeySet.of(starts.where(F.col("from_ms") < horizon), self.key)
@@ -154,7 +154,7 @@ class Reviser:
             return
         commit = tables[analysis.name].append(results, token)
         for name, condition in analysis.extracts.items():
-            tables[name].append(tables[analysis.name].read(since=commit).where(condition), token)
+            tables[name].append(tables[analysis.name].written_in(commit).where(condition), token)
 
 
 def read_results(

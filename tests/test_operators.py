@@ -183,14 +183,16 @@ def test_change_from_zero_has_no_rate(spark):
 
 
 def test_slightly_late_revises_and_later_is_set_aside(spark):
-    judged = lateness.with_lateness(times(spark, 1, 15, 3, 17, 4))
+    arrivals = times(spark, 1, 15, 3, 17, 4)
+    judged = lateness.with_lateness(arrivals, lateness.window_deadlines(arrivals))
     assert in_order(judged, "is_on_time") == [True, True, False, True, False]
     assert in_order(judged, "is_late") == [False, False, False, False, True]
 
 
 def test_a_wild_timestamp_closes_only_windows_that_were_open(spark):
-    closers = lateness.window_closers(lateness.pacemakers(times(spark, 1, 12, 10**15)))
-    assert_rows(closers.select("window_end_ms", "closing_seq"), [(10_000, 3), (20_000, 3), (0, 2)])
+    deadlines = lateness.window_deadlines(times(spark, 1, 12, 10**15))
+    expected = [(10_000, 3), (20_000, 3), (10**18 + 10_000, None)]
+    assert_rows(deadlines.select("window_end_ms", "closing_seq"), expected)
 
 
 def test_three_hot_readings_make_six_stretches(spark):
