@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from emberline.functions.times import HOUR, MINUTE, period_start, utc_day
+from emberline.functions.times import HOUR, MINUTE, period_number, period_start, utc_day
 from emberline.functions.values import named
 from emberline.operators.ranking import top_n
 from emberline.operators.readings import is_placed, merge
@@ -66,20 +66,22 @@ def hot_items(
 ) -> DataFrame:
     """From `item_view_counts`, the `n` most viewed items of each sliding window.
 
-    If `n` items each have more views in one period than another item has in all, that item cannot
-    rank in any window around the period. This spares most counts the repetition into windows.
+    An item that has fewer views in all windows around a period than `n` others have in the period
+    alone cannot rank in those windows. This spares most counts the repetition into each of them.
     """
     views, order = F.sum("n_views").alias("n_views"), [F.desc("n_views"), "item_id"]
-    # An item has at most a row per period, so its total needs no further spreading.
+    # However popular, an item has just one row per period, so this window needs no slicing.
+    periods = Window.partitionBy("item_id").orderBy(period_number("ts_ms", slide_ms))
+    around = periods.rangeBetween(-(size_ms // slide_ms), size_ms // slide_ms)
     counts = (
         view_counts.repartition("item_id")
         .groupBy("item_id", "ts_ms")
         .agg(views)
-        .withColumn("_in_all", F.sum("n_views").over(Window.partitionBy("item_id")))
+        .withColumn("_around", F.sum("n_views").over(around))
     )
     bars = top_n(counts, n, order, ["ts_ms"]).where(F.col("rank_no") == n)
     contenders = counts.join(bars.select("ts_ms", *named(_bar="n_views")), "ts_ms", "left").where(
-        F.col("_in_all") >= F.zeroifnull("_bar")
+        F.col("_around") >= F.zeroifnull("_bar")
     )
     totals = by_window(contenders, size_ms, slide_ms, ["item_id"]).agg(views)
     ranked = top_n(totals, n, order, ["window_end_ms"])
@@ -133,7 +135,7 @@ def conversion_funnel(actions: DataFrame) -> DataFrame:
         )
     )
     viewers = staged(journeys.where(F.isnotnull("first_view")), "viewers")
-    interests = actions.where(_did("cart", "fav")).select(*pair, "ts_ms")
+    interests = actions.where(_did("cart", "fav")).select(*pair, "ts_ms").distinct()
     buyers = (
         join_skewed(interests, viewers.where("first_view < last_buy"), pair)
         .where("first_view < ts_ms AND ts_ms < last_buy")

@@ -12,6 +12,7 @@ from emberline.functions.values import first_match, named
 from emberline.operators.readings import blank_non_finite
 
 LOADED = "loaded"
+# The text that a relayed payload is prefixed with.
 RELAY_MARK = "Processed: "
 
 

@@ -38,7 +38,8 @@ def join_skewed(
 
     A table that is measured to be small is broadcast; pass `is_small` if that is known already.
     Otherwise the events of each hot key are salted in proportion to their number, and only the
-    table rows of those keys are repeated.
+    table rows of those keys are repeated. The salt comes from the event's values, so that a rerun
+    task repeats it; count or drop wholly equal events beforehand.
     """
     keys = list(keys)
     if fits_broadcast(table) if is_small is None else is_small:

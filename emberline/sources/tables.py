@@ -116,9 +116,9 @@ class FolderTable:
             return changes
         return changes.unionByName(without_keys(self._rows(plain), changes, key))
 
-    def written_in(self, number: int) -> DataFrame:
-        """The rows of one commit, as its writer gave them."""
-        return self._rows([commit for commit in self.commits() if commit.number == number])
+    def written_in(self, *numbers: int) -> DataFrame:
+        """The rows of some commits, as their writers gave them."""
+        return self._rows([commit for commit in self.commits() if commit.number in numbers])
 
     def number_of(self, token: str) -> int:
         """The number of the commit with this token, or the number that it would get."""

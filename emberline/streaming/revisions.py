@@ -28,6 +28,7 @@ from emberline.functions.times import FIRST_TIMESTAMP_MS, HOUR
 from emberline.functions.values import named
 from emberline.operators.readings import merge
 from emberline.plans.joins import fits_broadcast, join_skewed
+from emberline.plans.scratch import staged
 from emberline.plans.tasks import side_by_side
 from emberline.sources.tables import FolderTable, append_split, tables_in
 from emberline.streaming.progress import Progress, later_of, time_span
@@ -83,46 +84,37 @@ class Reviser:
 
     def advance(self, events: DataFrame, token: str) -> None:
         """Take in a batch of events, each with a key and a time. Repeating a token is harmless."""
-        revision = self.events.append(events, token)
-        before = self.progress.before(revision)
-        horizon, since = before.get("horizon_ms"), before.get("uncondensed_from", 0)
-        new = self.events.written_in(revision)
-        earliest, latest = time_span(new)
-
-        touched = reopened = next_horizon = None
-        if revision:
-            starts = new.groupBy(self.key).agg(F.min("ts_ms").alias("from_ms"))
-            commit = self.restated.append(starts.withColumn("revision", F.lit(revision)), token)
-            starts = self.restated.written_in(commit)
-            touched = _KeySet.of(starts, self.key)
-            if None not in (earliest, horizon) and earliest < horizon:
-                reopened = _KeySet.of(starts.where(F.col("from_ms") < horizon), self.key)
-            next_horizon = self._next_horizon(horizon, before["front_ms"], starts)
-            if reopened and next_horizon is None:
-                next_horizon = horizon
-
-        def revise(analysis: Analysis) -> None:
-            memory = FolderTable(self.spark, f"{self.output}/condensed/{analysis.name}")
-            rows = self.events.read(since=since)
-            if horizon is not None:
-                rows = merge(memory.read(), rows)
-            if reopened:
-                rows = merge(reopened.drop_from(rows), reopened.pick_from(self.events.read()))
-            self._publish(analysis, rows, touched, revision, token)
-            if next_horizon is not None:
-                is_past = F.col("ts_ms") < next_horizon
-                past = analysis.condense(rows.where(is_past), next_horizon)
-                memory.replace(merge(past, rows.where(~is_past)), token)
-
-        side_by_side(self.spark, [partial(revise, analysis) for analysis in self.analyses])
+        revision = self._plan(self.events.append(events, token), token)
+        side_by_side(self.spark, [partial(self._revise, each, revision) for each in self.analyses])
+        horizon = later_of(revision.horizon_ms, revision.next_horizon_ms)
         self.progress.record(
-            revision,
+            revision.number,
             key=self.key,
-            front_ms=later_of(before.get("front_ms"), latest),
-            horizon_ms=later_of(horizon, next_horizon),
-            uncondensed_from=since if next_horizon is None else revision + 1,
+            front_ms=revision.front_ms,
+            horizon_ms=horizon,
+            recent=[(n, end) for n, end in revision.recent if horizon is None or end >= horizon],
         )
 
+    def _plan(self, number: int, token: str) -> _Revision:
+        before = self.progress.before(number)
+        front, horizon = before.get("front_ms"), before.get("horizon_ms")
+        new = self.events.written_in(number)
+        earliest, latest = time_span(new)
+        recent = before.get("recent", []) + ([] if latest is None else [(number, latest)])
+        revision = _Revision(number, token, later_of(front, latest), recent, horizon)
+        if not number:
+            return revision
+
+        starts = new.groupBy(self.key).agg(*named(from_ms=F.min("ts_ms"), revision=F.lit(number)))
+        starts = self.restated.written_in(self.restated.append(starts, token))
+        revision.touched = _KeySet.of(starts, self.key)
+        revision.next_horizon_ms = self._next_horizon(horizon, front, starts)
+        if None not in (earliest, horizon) and earliest < horizon:
+            revision.reopened = _KeySet.of(starts.where(F.col("from_ms") < horizon), self.key)
+            revision.histories = staged(revision.reopened.pick_from(self.events.read()), "reopened")
+            revision.next_horizon_ms = later_of(horizon, revision.next_horizon_ms)
+        return revision
+
     def _next_horizon(self, last: int | None, front: int | None, starts: DataFrame) -> int | None:
         """Where to condense up to, if at all. It rewrites every key, so it goes in large steps.
 
@@ -134,21 +126,28 @@ class Reviser:
         horizon = max(min(front, median) - self.hold_ms, FIRST_TIMESTAMP_MS)
         return horizon if last is None or horizon - last >= self.hold_ms // 2 else None
 
-    def _publish(
-        self,
-        analysis: Analysis,
-        rows: DataFrame,
-        touched: _KeySet | None,
-        revision: int,
-        token: str,
-    ) -> None:
-        if touched:
+    def _revise(self, analysis: Analysis, revision: _Revision) -> None:
+        condensed = FolderTable(self.spark, f"{self.output}/condensed/{analysis.name}")
+        rows = self.events.written_in(*[number for number, _ in revision.recent])
+        if revision.horizon_ms is not None:
+            rows = merge(condensed.read(), rows.where(F.col("ts_ms") >= revision.horizon_ms))
+        if revision.reopened:
+            rows = merge(revision.reopened.drop_from(rows), revision.histories)
+
+        if touched := revision.touched:
             results = touched.attach_to(analysis.results(touched.pick_from(rows)))
             results = results.where("decided_ms >= from_ms").drop("from_ms")
         else:
             results = analysis.results(rows)
-        results = results.withColumn("revision", F.lit(revision))
-        tables = tables_in(self.spark, self.output, analysis.outputs)
+        self._publish(analysis, results, revision)
+
+        if (horizon := revision.next_horizon_ms) is not None:
+            past = rows.where(F.col("ts_ms") < horizon)
+            condensed.replace(analysis.condense(past, horizon), revision.token)
+
+    def _publish(self, analysis: Analysis, results: DataFrame, revision: _Revision) -> None:
+        tables, token = tables_in(self.spark, self.output, analysis.outputs), revision.token
+        results = results.withColumn("revision", F.lit(revision.number))
         if analysis.kinds:
             append_split(results.withColumn("output", F.col("kind")), "output", tables, token)
             return
@@ -189,6 +188,26 @@ def read_results(
     return rows.select(*columns)
 
 
+@dataclass
+class _Revision:
+    """What one batch calls for.
+
+    `recent` lists the batches that have events past the horizon, each with its latest time.
+    `touched` are the keys with new events. `reopened` are those with one before the horizon, and
+    `histories` holds all their events.
+    """
+
+    number: int
+    token: str
+    front_ms: int | None
+    recent: list[tuple[int, int]]
+    horizon_ms: int | None
+    next_horizon_ms: int | None = None
+    touched: _KeySet | None = None
+    reopened: _KeySet | None = None
+    histories: DataFrame | None = None
+
+
 @dataclass(frozen=True)
 class _KeySet:
     """Keys with their `from_ms`, measured once for all the joins of a batch."""
