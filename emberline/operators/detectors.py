@@ -7,17 +7,16 @@ whether a timer fires before that; no timer has to be scheduled.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from emberline.functions.times import MINUTE, SECOND, elapsed, plus
 from emberline.functions.values import named
 from emberline.operators.readings import sensor_timeline
-from emberline.plans.scan import Step, scan
-from emberline.plans.timeline import after, before, nearest
+from emberline.plans.scan import Rule, scan
+from emberline.plans.timeline import Neighbour, after, before, nearest
 
-SCAN_INPUTS = ("seq", "ts_ms", "temperature")
+READING_FIELDS = ("seq", "ts_ms", "temperature")
 
 
 def silences(readings: DataFrame, timeout_ms: int = 10 * SECOND) -> DataFrame:
@@ -47,7 +46,7 @@ def probable_failures(
     line = (
         sensor_timeline(readings)
         .neighbours(resumed_ms=after("ts_ms"))
-        .running(_high=nearest(F.when(temperature > high, F.struct(*SCAN_INPUTS))))
+        .running(_high=nearest(F.when(temperature > high, F.struct(*READING_FIELDS))))
     )
     plunged = (temperature < low) & (elapsed("_high.ts_ms", "ts_ms") < within_ms)
     return line.rows.where(plunged & _falls_silent(timeout_ms)).select(
@@ -70,14 +69,20 @@ def sustained_rises(readings: DataFrame, duration_ms: int = 10 * SECOND) -> Data
     A rise starts a timer unless one is running, and a reading that is no warmer cancels it.
     """
 
-    def step(timer, seq, ts_ms, temperature, previous, next_ms):
-        if previous is None or temperature <= previous:
-            return None, None
+    def step(timer, seq, ts_ms, temperature, _previous, next_ms, next_temperature):
         _, start_ms = timer = timer or (seq, ts_ms)
-        fires = next_ms is None or next_ms - start_ms > duration_ms
-        return (None, timer) if fires else (timer, None)
-
-    fired = _scan_readings(readings, step, "start_seq bigint, start_ms bigint")
+        if next_ms is None or next_ms - start_ms > duration_ms:
+            return None, timer
+        return (timer if next_temperature > temperature else None), None
+
+    rule = Rule(
+        step,
+        "start_seq bigint, start_ms bigint",
+        READING_FIELDS,
+        {**_adjacent_values(), "_next": after("temperature")},
+        needs=lambda _: F.col("temperature") > F.col("_previous"),
+    )
+    fired = scan(sensor_timeline(readings), rule)
     alert_ms = plus("closed.start_ms", duration_ms).alias("alert_ms")
     return fired.select("closed.start_seq", "sensor_id", alert_ms, "temperature")
 
@@ -108,9 +113,16 @@ def spike_episodes(
         runs_out = next_ms is None or next_ms - spike_ms > patience_ms
         return (None, episode) if runs_out else (episode, None)
 
+    def may_be_in_episode(so_far: WindowSpec) -> Column:
+        """Soon after a jump, or so early in a slice that one before the cut could still count."""
+        jumps = F.when(F.col("temperature") - F.col("_previous") > jump, F.col("ts_ms"))
+        since = F.coalesce(F.max(jumps).over(so_far), F.min("ts_ms").over(so_far))
+        return elapsed(since, "ts_ms") <= patience_ms
+
     episode_fields = """spike_seq bigint, spike_ms bigint, spike_temperature double,
         previous_temperature double, end_temperature double"""
-    closings = _scan_readings(readings, step, episode_fields)
+    rule = Rule(step, episode_fields, READING_FIELDS, _adjacent_values(), may_be_in_episode)
+    closings = scan(sensor_timeline(readings), rule)
     recovered, deadline = F.isnotnull("end_temperature"), plus("spike_ms", patience_ms)
     return closings.select("sensor_id", "ts_ms", "closed.*").select(
         "spike_seq",
@@ -124,10 +136,8 @@ def spike_episodes(
     )
 
 
-def _scan_readings(readings: DataFrame, step: Step, state_fields: str) -> DataFrame:
-    neighbours = {"_previous": before("temperature"), "_next_ms": after("ts_ms")}
-    state_type = StructType.fromDDL(state_fields)
-    return scan(sensor_timeline(readings), step, SCAN_INPUTS, neighbours, state_type)
+def _adjacent_values() -> dict[str, Neighbour]:
+    return {"_previous": before("temperature"), "_next_ms": after("ts_ms")}
 
 
 def _falls_silent(timeout_ms: int) -> Column:

@@ -16,7 +16,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -33,28 +33,37 @@ Step = Callable[..., tuple[State, State]]
 SliceId = tuple
 
 
-def scan(
-    line: Timeline,
-    step: Step,
-    inputs: Sequence[str],
-    neighbours: Mapping[str, Neighbour],
-    state_type: StructType,
-) -> DataFrame:
-    """Feed each key's rows to `step`, and return the rows at which it closed something.
+@dataclass(frozen=True)
+class Rule:
+    """A rule that opens something at one row, such as a timer, and closes it at that or a later.
 
-    `step(open, *inputs, *neighbours)` returns what stays open and what it closed. Each is a tuple
-    of `state_type` or None, and nothing may stay open after a key's last row. The result has the
-    keys, the order columns, the arguments of `step` and the struct `closed`.
+    `step(open, *inputs, *neighbours)` returns what stays open and what it closed. Each is None or
+    a tuple of `state_fields`. Only the rows that `needs` selects, given the window over a slice,
+    are sent to Python. Nothing may stay open unless the key's very next row is one of them.
     """
+
+    step: Step
+    state_fields: str
+    inputs: Sequence[str]
+    neighbours: Mapping[str, Neighbour]
+    needs: Callable[[WindowSpec], Column]
+
+
+def scan(line: Timeline, rule: Rule) -> DataFrame:
+    """The rows at which the rule closed something: keys, order, arguments and a struct `closed`."""
     keys, order = line.slicing.keys, line.slicing.order
-    arguments = (*inputs, *neighbours)
+    arguments = (*rule.inputs, *rule.neighbours)
+    state_type = StructType.fromDDL(rule.state_fields)
+    # Finding the neighbours leaves each slice together and in order, so this sort is planned away.
     rows = (
-        line.neighbours(**neighbours)
-        .frame.select(*dict.fromkeys((*keys, SLICE, *order, *arguments)))
+        line.neighbours(**rule.neighbours)
+        .frame.withColumn("_needed", rule.needs(line.slice_window()))
+        .where("_needed")
+        .select(*dict.fromkeys((*keys, SLICE, *order, *arguments)))
         .withColumn("_hot", line.slicing.is_hot())
         .sortWithinPartitions(*keys, SLICE, *order)
     )
-    walker = _Walker(step, keys, arguments, to_arrow_type(state_type))
+    walker = _Walker(rule.step, keys, arguments, to_arrow_type(state_type))
     entries = _entry_states(rows, walker, state_type) if line.slicing.has_hot_keys else {}
     return rows.mapInArrow(
         lambda batches: walker.closings(batches, entries),

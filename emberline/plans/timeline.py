@@ -126,7 +126,7 @@ class Timeline:
             before=max(near.behind for near in wanted.values()),
             after=max(near.ahead for near in wanted.values()),
         )
-        window = self._window(F.asc)
+        window = self.slice_window()
         found = widened.withColumns({name: near.over(window) for name, near in wanted.items()})
         return replace(self, frame=found.where(f"{LENT} = 0").drop(LENT))
 
@@ -138,17 +138,18 @@ class Timeline:
         """Add folds over all later rows of the key and, if `inclusive`, the row itself."""
         return self._folded(folds, inclusive, forwards=False)
 
+    def slice_window(self, forwards: bool = True) -> WindowSpec:
+        """The window over one slice, for expressions that need not see past its edges."""
+        order = map(F.asc if forwards else F.desc, self.slicing.order)
+        return Window.partitionBy(*self.keys, SLICE).orderBy(*order)
+
     def _sliced(self) -> DataFrame:
         return self.frame if SLICE in self.frame.columns else self.slicing.assign(self.frame)
 
-    def _window(self, direction: Callable[[str], Column]) -> WindowSpec:
-        return Window.partitionBy(*self.keys, SLICE).orderBy(*map(direction, self.slicing.order))
-
     def _folded(self, folds: Mapping[str, Fold], inclusive: bool, forwards: bool) -> Timeline:
         rows = self._sliced()
-        so_far = self._window(F.asc if forwards else F.desc).rowsBetween(
-            Window.unboundedPreceding, 0 if inclusive else -1
-        )
+        last_row = Window.currentRow if inclusive else -1
+        so_far = self.slice_window(forwards).rowsBetween(Window.unboundedPreceding, last_row)
         local = rows.withColumns(
             {name: fold.aggregate(fold.value).over(so_far) for name, fold in folds.items()}
         )
@@ -165,7 +166,10 @@ class Timeline:
         return replace(self, frame=joined.withColumns(combined).drop(*carries.columns))
 
     def _carries(self, rows: DataFrame, folds: Mapping[str, Fold], forwards: bool) -> DataFrame:
-        """What each slice inherits. Only one segment can cross a cut, so it is a row per cut."""
+        """What each slice inherits from those before it.
+
+        Only one segment can cross a cut, so there is a row per cut: about `MAX_SLICES` at most.
+        """
         at_far_end = F.max_by if forwards else F.min_by
 
         def summary(fold: Fold) -> Column:

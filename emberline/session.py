@@ -6,20 +6,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Rows that are split over a few outputs are then written as they come, without a sort.
-    "spark.sql.maxConcurrentOutputFileWriters": "4",
-    # Streaming aggregates hold a row per sensor, which must not have to fit on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    # A busy sensor's readings are merged into sessions before the shuffle, not after it.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     # Plans are built anew for every micro-batch: skip recording call sites, and keep their code.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -28,25 +16,46 @@ SETTINGS = {
 # On one machine, throughput matters more than short pauses, and inputs are often single files.
 LOCAL_SETTINGS = {
     "spark.driver.memory": "8g",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages -Xmn2g",
+    "spark.driver.extraJavaOptions": (
+        "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages -Xmn2g"
+    ),
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.shuffle.partitions": "8",
 }
 
+# These apply unless the cluster or the caller sets them.
+SQL_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Rows that are split over a few outputs are then written as they come, without a sort.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # Streaming aggregates hold a row per sensor, which must not have to fit on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # A busy sensor's readings are merged into sessions before the shuffle, not after it.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+}
+
 
 def build_session(
     app_name: str = "emberline",
     master: str | None = None,
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """Start a session with `SETTINGS`, overridden by `settings`.
+    """Start a session with the settings above, overridden by `settings`.
 
     Leave `master` out under spark-submit, which names the cluster itself.
     """
     local = LOCAL_SETTINGS if master and is_local(master) else {}
     builder = SparkSession.builder.appName(app_name)
-    builder = builder.config(map={**SETTINGS, **local, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = builder.config(map={**STARTUP_SETTINGS, **local, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+
+    given = spark.conf.getAll
+    for name in SQL_DEFAULTS.keys() - given.keys():
+        spark.conf.set(name, SQL_DEFAULTS[name])
+    return spark
 
 
 def is_local(master: str) -> bool:

@@ -149,7 +149,10 @@ class FolderTable:
         return number
 
     def superseded(self) -> list[str]:
-        """The commit folders that `read` no longer needs, for a retention policy to expire."""
+        """The commit folders that `read` no longer needs, for a retention policy to expire.
+
+        Leave them until no reader is at work on them and no job can still replay their batch.
+        """
         dead = self.commits()[: -len(self._live()) or None]
         return [self.folder.child(commit.name).path for commit in dead]
 
@@ -190,6 +193,8 @@ class FolderTable:
     def _declare(self, schema: StructType) -> None:
         """Record the table's schema at its first write, and hold later writes to it."""
         if self._schema is None and not self.folder.child(SCHEMA_FILE).exists():
+            if self.folder.is_file() or any(name[0] not in "_." for name in self.folder.names()):
+                raise ValueError(f"{self.folder.path} has other data; import that into a new table")
             self._schema = schema.toNullable()
             self.folder.write_text(SCHEMA_FILE, self._schema.json())
         if {f.simpleString() for f in schema} != {f.simpleString() for f in self.schema}:

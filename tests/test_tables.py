@@ -68,6 +68,12 @@ def test_other_columns_and_odd_tokens_are_refused(spark, table, pairs):
         table.append(pairs(), "../elsewhere")
 
 
+def test_a_folder_of_other_files_is_not_taken_for_an_empty_table(spark, tmp_path):
+    plain = write_feed(SENSOR_READINGS, [(1, "a", 1, 1.0)], tmp_path / "plain")
+    with pytest.raises(ValueError, match="other data"):
+        FolderTable(spark, plain).append(SENSOR_READINGS.read(spark, plain))
+
+
 def test_reading_a_missing_table_says_so(table):
     with pytest.raises(FileNotFoundError):
         table.read()
