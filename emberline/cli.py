@@ -45,6 +45,7 @@ COMMANDS = (
     event_time.track_running_state,
     event_time.raise_timer_alerts,
     event_time.raise_pattern_alerts,
+    event_time.publish_results,
     late_data.keep_window_maxima,
     late_data.store_window_maxima,
     late_data.repair_window_maxima,

@@ -6,21 +6,27 @@ import operator
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberline.functions.values import ColumnOrName, column, evaluated_once, finite
+from emberline.functions.values import ColumnOrName, column, evaluated_once, finite, is_finite
 
 # The JSON tokens that each declared member type accepts, as `schema_of_variant` names them.
-JSON_TOKENS = {"string": "^STRING$", "bigint": "^BIGINT$", "double": "^(BIGINT|DECIMAL|DOUBLE)"}
+JSON_TOKENS = {
+    "string": ("STRING",),
+    "bigint": ("BIGINT",),
+    "double": ("BIGINT", "DECIMAL", "DOUBLE"),
+}
 STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 WHOLE_NUMBER = r"\A[+-]?[0-9]+\z"
 DECIMAL_NUMBER = r"\A\s*+[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?\s*+\z"
 
 
-def json_object(payload: ColumnOrName, members: Mapping[str, str]) -> Column:
-    """Decode one JSON object into a struct of `members` (name to type), or null if it is bad.
+def with_json_object(
+    rows: DataFrame, payload: str, members: Mapping[str, str], into: str
+) -> DataFrame:
+    """Decode each JSON object into a struct of `members` (name to type), or null if it is bad.
 
     Members may be missing or null, and undeclared ones are ignored. This is stricter than
     `from_json` alone, which turns any value into a string and overlooks text after the object.
@@ -28,30 +34,32 @@ def json_object(payload: ColumnOrName, members: Mapping[str, str]) -> Column:
     parsed as the first element of an array whose second is a seal made from its hash: the seal
     only comes out in place if the payload was exactly one value.
     """
-    payload = column(payload)
     seal = F.xxhash64(payload)
     sealed = F.concat(F.lit("["), payload, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
-    fields = ", ".join(f"`{name}`: variant" for name in (*members, "_seal"))
-
-    def typed(parsed: Column) -> Column:
-        record = F.get(parsed, 0)
-        checks = [
-            F.size(parsed) == 2,
-            F.get(parsed, 1)["_seal"].try_cast("bigint") == seal,
-            record.isNotNull(),
-            *(_has_type(record[name], kind) for name, kind in members.items()),
-        ]
-        values = [record[name].try_cast(kind).alias(name) for name, kind in members.items()]
-        return F.when(reduce(operator.and_, checks), F.struct(*values))
-
-    return evaluated_once(F.from_json(sealed, f"array<struct<{fields}>>", STANDARD_JSON), typed)
+    fields = "".join(f"`{name}`: variant, " for name in members)
+    parsed = F.from_json(sealed, f"array<struct<{fields}_seal: bigint>>", STANDARD_JSON)
+
+    record = F.get("_elements", 0)
+    typed = F.struct(*[record[name].try_cast(kind).alias(name) for name, kind in members.items()])
+    numbers = [F.col("_typed")[name] for name, kind in members.items() if kind == "double"]
+    checks = [
+        F.size("_elements") == 2,
+        F.get("_elements", 1)["_seal"] == seal,
+        record.isNotNull(),
+        *(_has_type(record[name], kind) for name, kind in members.items()),
+        *(number.isNull() | is_finite(number) for number in numbers),
+    ]
+    return (
+        rows.withColumn("_elements", evaluated_once(parsed))
+        .withColumn("_typed", evaluated_once(typed))
+        .withColumn(into, evaluated_once(F.when(reduce(operator.and_, checks), F.col("_typed"))))
+        .drop("_elements", "_typed")
+    )
 
 
 def _has_type(member: Column, kind: str) -> Column:
-    fits = F.schema_of_variant(member).rlike(JSON_TOKENS[kind])
-    if kind == "double":
-        fits &= finite(member.try_cast(kind)).isNotNull()
-    return member.isNull() | F.is_variant_null(member) | fits
+    token = F.substring_index(F.schema_of_variant(member), "(", 1)
+    return member.isNull() | token.isin("VOID", *JSON_TOKENS[kind])
 
 
 def whole_number(text: Column) -> Column:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,9 +53,9 @@ def first_match(rules: Iterable[tuple[Column, object]], otherwise: object = None
     return chain.otherwise(otherwise)
 
 
-def evaluated_once(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)`, with a costly `value` computed once however often `body` mentions it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+def evaluated_once(value: Column) -> Column:
+    """A costly value for `withColumn`, as a generator of one row so that no filter inlines it."""
+    return F.explode(F.array(value))
 
 
 def smoothed(values: ColumnOrName) -> Column:

@@ -160,3 +160,10 @@ def pattern_alert_feed(spark: SparkSession, output: str, end_of_input: bool = Fa
         for name, (key, chosen) in PATTERNS.items()
     ]
     return merge(*feeds).select("kind", "first_seq", "last_seq", "entity", "start_ms", "end_ms")
+
+
+def publish_results(
+    spark: SparkSession, output: str, name: str, target: str, end_of_input: bool = False
+) -> None:
+    """Copy the current results of one output to a new folder of plain Parquet, for other tools."""
+    read_results(spark, output, name, end_of_input=end_of_input).write.parquet(target)

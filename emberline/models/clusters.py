@@ -20,6 +20,7 @@ Centre = tuple[float, float]
 PROFILE = ("sensor_id", "mean_temp", "stddev_temp")
 COLDEST, HOTTEST = PLAUSIBLE_RANGE
 GRID_DECIMALS = 3
+MAX_STEPS = 1_000
 
 
 def cluster_profiles(profiles: DataFrame, k: int = 4, tolerance: float = 0.005) -> DataFrame:
@@ -54,7 +55,7 @@ def _settle(points: DataFrame, k: int, tolerance: float) -> tuple[Column, list[R
     cuts = quantiles[1:] if quantiles else []
     group = sum(((F.col("x") > cut).cast("int") for cut in cuts), F.lit(0))
     previous, previous_groups = F.lit(-1), []
-    while True:
+    for _ in range(MAX_STEPS):
         groups = _summarise(points.withColumns({"group": group, "previous": previous}))
         moved, size = sum(row.moved for row in groups), sum(row.size for row in groups)
         if moved <= tolerance * size and len(groups) == len(previous_groups) == k:
@@ -65,6 +66,7 @@ def _settle(points: DataFrame, k: int, tolerance: float) -> tuple[Column, list[R
                 return group, groups
             centres.append(_farthest(points, centres))
         previous, previous_groups, group = group, groups, _nearest(centres)
+    raise RuntimeError(f"the groups have not settled in {MAX_STEPS} steps; raise the tolerance")
 
 
 def _summarise(grouped: DataFrame) -> list[Row]:

@@ -21,10 +21,8 @@ def decode_json(
 ) -> DataFrame:
     """Add `sensor_id`, `ts_ms` and `temperature` from each payload, and whether it `is_decoded`."""
     members = {"sensorId": "string", time_member: "bigint", "temperature": "double"}
-    # Behind a generator the payload is parsed once; a later filter cannot inline the parsing.
-    parsed = F.explode(F.array(formats.json_object(payload, members)))
     reading = F.col("_reading")
-    return records.withColumn("_reading", parsed).select(
+    return formats.with_json_object(records, payload, members, "_reading").select(
         *records.columns,
         *named(
             is_decoded=reading.isNotNull(),

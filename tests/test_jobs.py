@@ -50,11 +50,13 @@ def test_timer_job_echoes_readings_with_their_times(spark, odd_tables):
     assert_same(echoed.drop("processing_time"), run_sql(lateness.ANNOTATE_TIMES_SQL, odd_tables))
 
 
-def test_change_alerts_have_their_own_output(spark, odd_tables):
+def test_change_alerts_have_their_own_output(spark, odd_tables, tmp_path):
     output = run_stream(event_time.track_running_state, spark, SENSOR_READINGS.path_in(odd_tables))
     expected = run_sql(running.CHANGE_ALERTS_SQL, odd_tables)
     alerts = read_results(spark, output, "change_alerts")
     assert_same(alerts.select(*expected.column_names), expected)
+    event_time.publish_results(spark, output, "change_alerts", f"{tmp_path}/plain")
+    assert_same(spark.read.parquet(f"{tmp_path}/plain"), alerts)
 
 
 def test_monitor_keeps_running_and_picks_up_new_files(spark, tmp_path):

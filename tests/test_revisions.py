@@ -83,6 +83,23 @@ def test_an_order_times_out_by_the_streams_clock_and_a_late_payment_withdraws_th
     assert_rows(alerts_after(4, "quiet", "pay", 5), [("order_paid", "quiet", 5)])
 
 
+def test_a_clock_far_ahead_does_not_make_all_other_events_late(spark, tmp_path):
+    reviser = Reviser(spark, str(tmp_path), "sensor_id", [analyses.peaks()], hold_ms=1_000)
+    for now in (5_000, 6_000):
+        rows = [(now, "a", now, 1.0), (now + 1, "b", now, 1.0), (now + 2, "broken", 2**63 - 1, 1.0)]
+        reviser.advance(frame(spark, SENSOR_READINGS, rows), str(now))
+    assert reviser.progress.latest()["horizon_ms"] == 5_000
+
+
+def test_empty_batches_change_nothing(spark, tmp_path):
+    reviser = Reviser(spark, str(tmp_path), "sensor_id", [analyses.trend()], hold_ms=1)
+    batches = [[], [(1, "a", 10, 1.0)], [(2, "a", 20, 2.0)], [], [(3, "a", 30, 3.0)]]
+    for number, rows in enumerate(batches):
+        reviser.advance(frame(spark, SENSOR_READINGS, rows), str(number))
+    current = read_results(spark, str(tmp_path), "trend").select("seq", "prev_temp")
+    assert_rows(current, [(1, None), (2, 1.0), (3, 2.0)])
+
+
 def test_a_batch_restates_only_what_it_can_change(spark, tmp_path):
     reviser = Reviser(spark, str(tmp_path), "sensor_id", [analyses.trend()])
     first = [(1, "a", 10, 1.0), (2, "a", 30, 3.0), (3, "b", 40, 9.0)]
