@@ -16,6 +16,7 @@ from emberline.operators.readings import warmer_than
 from emberline.plans.scratch import cached, staged
 from emberline.sources.feeds import CSV_LINES, READING_CORRECTIONS, SENSOR_READINGS
 from emberline.sources.folders import Folder
+from emberline.sources.jdbc import JdbcTable
 from emberline.sources.tables import Table, open_table
 from emberline.streaming.runner import (
     DEFAULT_OPTIONS,
@@ -81,7 +82,10 @@ def correct_history(spark: SparkSession, corrections: str, history: str | Table)
     table = open_table(spark, history)
     corrected = rules.corrected_rows(table.read(), READING_CORRECTIONS.read(spark, corrections))
     corrected = staged(corrected, "corrections")
-    table.upsert(corrected, ["history_id"])
+    if isinstance(table, JdbcTable):
+        table.update(corrected.select("history_id", "temperature"), ["history_id"])
+    else:
+        table.upsert(corrected, ["history_id"])
     return corrected
 
 

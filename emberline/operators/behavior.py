@@ -91,27 +91,30 @@ def hot_items(
 def visits(actions: DataFrame, gap_ms: int = 30 * MINUTE) -> DataFrame:
     """One row per visit of a user, which ends at a pause longer than `gap_ms`.
 
-    Actions have no unique number to cut a flood of equal rows by, so those are counted first.
+    An ordinary user's actions are shuffled once. A very busy user's are sliced, and as they have
+    no unique number to cut a flood of equal rows by, equal ones are added up first.
     """
     ties = {"_has_item": F.isnotnull("item_id").cast("int"), "_item": F.zeroifnull("item_id")}
-    actions = actions.withColumns(ties)
-    slicing = Slicing.of(actions, ["user_id"], ["ts_ms", *ties], is_placed("user_id"))
-    counted = (
-        actions.where(is_placed("user_id"))
-        .groupBy("user_id", "ts_ms", "item_id", *ties)
-        .agg(
-            *named(events=F.count("*"), views=F.count_if(_did("pv")), buys=F.count_if(_did("buy")))
-        )
-    )
-    line = with_session(Timeline(counted, slicing), gap_ms, first_ts_ms="ts_ms")
-    return line.rows.groupBy("user_id", "first_ts_ms").agg(
-        *named(
-            last_ts_ms=F.max("ts_ms"),
-            n_events=F.sum("events"),
-            n_views=F.sum("views"),
-            n_buys=F.sum("buys"),
-            n_items=F.count_distinct("item_id"),
+    tallies = {
+        "n_events": F.lit(1),
+        "n_views": F.when(_did("pv"), 1).otherwise(0),
+        "n_buys": F.when(_did("buy"), 1).otherwise(0),
+    }
+    sums = [F.sum(name).alias(name) for name in tallies]
+
+    def summarised(line: Timeline) -> DataFrame:
+        rows = with_session(line, gap_ms, first_ts_ms="ts_ms").rows
+        return rows.groupBy("user_id", "first_ts_ms").agg(
+            F.max("ts_ms").alias("last_ts_ms"), *sums, F.count_distinct("item_id").alias("n_items")
         )
+
+    actions = actions.withColumns({**ties, **tallies})
+    slicing = Slicing.of(actions, ["user_id"], ["ts_ms", *ties], is_placed("user_id"))
+    placed = actions.where(is_placed("user_id"))
+    ordinary = placed.where(~slicing.is_hot())
+    busy = placed.where(slicing.is_hot()).groupBy("user_id", "ts_ms", "item_id", *ties).agg(*sums)
+    return merge(
+        summarised(Timeline(ordinary, slicing.for_cold_keys())), summarised(Timeline(busy, slicing))
     )
 
 

@@ -73,12 +73,11 @@ def with_verdict(readings: DataFrame, accepted: DataFrame | None = None) -> Data
 
 
 def without_resends(readings: DataFrame) -> DataFrame:
-    """The valid readings only, found by aggregation: cheaper than a verdict on every row."""
-    return (
-        readings.where(violation("sensor_id", "temperature").isNull())
-        .groupBy("sensor_id", "ts_ms")
-        .agg(F.min("seq").alias("seq"), F.min_by("temperature", "seq").alias("temperature"))
-    )
+    """The valid readings that have a time. Each sensor's stay together, ready to be summed."""
+    is_usable = is_placed() & violation("sensor_id", "temperature").isNull()
+    line = Timeline.of(readings, ["sensor_id"], EVENT_ORDER, is_usable)
+    rows = line.neighbours(_previous_ms=before("ts_ms")).rows
+    return rows.where(~F.col("_previous_ms").eqNullSafe(F.col("ts_ms"))).drop("_previous_ms")
 
 
 def daily_health(readings: DataFrame, silence_ms: int = 10 * SECOND) -> DataFrame:

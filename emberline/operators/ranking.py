@@ -70,7 +70,7 @@ def warmest_workshops(readings: DataFrame, placements: DataFrame, n: int = 3) ->
     one row an hour even from the busiest sensor.
     """
     hourly = (
-        calibrate(without_resends(readings.where(F.isnotnull("ts_ms"))))
+        calibrate(without_resends(readings))
         .groupBy("sensor_id", period_start("ts_ms", HOUR).alias("hour_start_ms"))
         .agg(F.sum("calibrated").alias("total"), F.count("*").alias("n"))
     )

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -68,10 +68,10 @@ class Slicing:
     ) -> Slicing:
         """Sample the rows that satisfy `where`. They must be the same each time they are read."""
         points, per_slice = _sample(rows, where, [key_hash(keys), *map(F.col, order)])
-        points = np.unique(points, axis=0)
+        points = points[points[:, 0].argsort()]
         hashes, starts, counts = np.unique(points[:, 0], return_index=True, return_counts=True)
         positions = {
-            int(hashes[i]): points[starts[i] : starts[i] + counts[i]]
+            int(hashes[i]): np.unique(points[starts[i] : starts[i] + counts[i]], axis=0)
             for i in np.flatnonzero(counts >= 2 * per_slice)
         }
         return cls(tuple(keys), tuple(order), positions, per_slice)
@@ -80,6 +80,10 @@ class Slicing:
     def has_hot_keys(self) -> bool:
         return bool(self.positions)
 
+    def for_cold_keys(self) -> Slicing:
+        """The slicing for what remains of the input once the hot keys are taken out."""
+        return replace(self, positions={})
+
     def is_hot(self) -> Column:
         return has_hash_in(self.keys, self.positions)
 

@@ -1,4 +1,4 @@
-"""A Spark session set up for the library's jobs. Any other session works too."""
+"""A Spark session set up for the library's jobs. Any other classic session works too."""
 
 from __future__ import annotations
 

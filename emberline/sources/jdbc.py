@@ -17,6 +17,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 NO_PARTITION = -1
+DERBY_MAX_VARCHAR = 32_672
 LEDGER = "emberline_writes"
 DEFAULT_OPTIONS = {"batchsize": "1000", "fetchsize": "10000", "numPartitions": "8"}
 
@@ -138,11 +139,15 @@ class JdbcTable:
     @contextmanager
     def _staged(self, connection, rows: DataFrame, move: _Move) -> Iterator[None]:
         """Hold `rows` in a new table with the target's column types."""
-        no_rows = "WITH NO DATA" if self.url.startswith("jdbc:derby") else "WHERE 1 = 0"
+        is_derby = self.url.startswith("jdbc:derby")
+        no_rows = "WITH NO DATA" if is_derby else "WHERE 1 = 0"
         shape = f"SELECT {', '.join(move.columns)} FROM {move.target} {no_rows}"
         _run(connection, f"CREATE TABLE {move.stage} AS {shape}")
         try:
-            rows.write.jdbc(self.url, move.stage, "append", self.options)
+            if is_derby:
+                self._fill_through_clobs(connection, rows, move.stage)
+            else:
+                rows.write.jdbc(self.url, move.stage, "append", self.options)
             if move.key:
                 index = f"{move.stage}_key ON {move.stage} ({', '.join(move.key)})"
                 _run(connection, f"CREATE INDEX {index}")
@@ -150,6 +155,20 @@ class JdbcTable:
         finally:
             _run(connection, f"DROP TABLE {move.stage}")
 
+    def _fill_through_clobs(self, connection, rows: DataFrame, stage: str) -> None:
+        """Spark sends Derby a null text as a CLOB, which a VARCHAR column there refuses."""
+        landing = f"{stage}_clobs"
+        values = [
+            f'CAST("{name}" AS VARCHAR({DERBY_MAX_VARCHAR}))' if kind == "string" else f'"{name}"'
+            for name, kind in rows.dtypes
+        ]
+        try:
+            rows.write.jdbc(self.url, landing, properties=self.options)
+            _run(connection, f"INSERT INTO {stage} SELECT {', '.join(values)} FROM {landing}")
+        finally:
+            if _has_table(connection, landing):
+                _run(connection, f"DROP TABLE {landing}")
+
     def _connection(self):
         """A connection made as Spark makes its own, so that the same jars and options apply."""
         jvm = self.spark._jvm

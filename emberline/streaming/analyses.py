@@ -17,7 +17,7 @@ from emberline.operators import detectors, orders, patterns, running, windows
 from emberline.operators.ranking import latest, top_n
 from emberline.operators.readings import EVENT_ORDER, READING_COLUMNS, sensor_timeline
 from emberline.plans.timeline import after
-from emberline.streaming.revisions import Analysis
+from emberline.streaming.revisions import Analysis, Reach
 
 Condenser = Callable[[DataFrame, int], DataFrame]
 
@@ -33,7 +33,7 @@ def tumbling_windows(size_ms: int = 10 * SECOND) -> Analysis:
             _summary("smoothed", "smoothed"),
         )
 
-    return Analysis("tumbling", results, _recent(size_ms), ("mean", "smoothed"))
+    return Analysis("tumbling", results, Reach(size_ms), ("mean", "smoothed"))
 
 
 def sliding_maxima(size_ms: int = 15 * SECOND, slide_ms: int = 5 * SECOND) -> Analysis:
@@ -41,7 +41,7 @@ def sliding_maxima(size_ms: int = 15 * SECOND, slide_ms: int = 5 * SECOND) -> An
         maxima = windows.sliding_max(readings, size_ms, slide_ms)
         return _summaries(maxima, F.col("window_end_ms") - 1, _summary("sliding_max", "max_temp"))
 
-    return Analysis("sliding_max", results, _recent(size_ms))
+    return Analysis("sliding_max", results, Reach(size_ms))
 
 
 def cumulative_windows(step_ms: int = MINUTE, cycle_ms: int = 5 * MINUTE) -> Analysis:
@@ -49,10 +49,7 @@ def cumulative_windows(step_ms: int = MINUTE, cycle_ms: int = 5 * MINUTE) -> Ana
         sums = windows.cumulative_sums(readings, step_ms, cycle_ms)
         return sums.withColumn("decided_ms", F.col("window_end_ms") - 1)
 
-    def condense(past: DataFrame, horizon_ms: int) -> DataFrame:
-        return past.where(F.col("ts_ms") >= horizon_ms // cycle_ms * cycle_ms)
-
-    return Analysis("cumulative", results, condense)
+    return Analysis("cumulative", results, Reach(cycle_ms))
 
 
 def sessions(gap_ms: int = 5 * SECOND) -> Analysis:
@@ -142,7 +139,7 @@ def silence_alerts(timeout_ms: int = 10 * SECOND) -> Analysis:
         silences = detectors.silences(readings, timeout_ms)
         return _alerts(silences, "last_seq", (F.lit("silence"), "alert_ms"))
 
-    return Analysis("silence", results, _recent(timeout_ms))
+    return Analysis("silence", results, Reach(timeout_ms))
 
 
 def spike_alerts(**settings) -> Analysis:
@@ -159,14 +156,14 @@ def three_above(threshold: float = 20, within_ms: int = 10 * SECOND) -> Analysis
     def results(readings: DataFrame) -> DataFrame:
         return _matches(patterns.three_above(readings, threshold, within_ms), F.lit("three_above"))
 
-    return Analysis("three_above", results, _recent(within_ms))
+    return Analysis("three_above", results, Reach(within_ms))
 
 
 def hot_stretches(threshold: float = 25, within_ms: int = 15 * SECOND) -> Analysis:
     def results(readings: DataFrame) -> DataFrame:
         return _matches(patterns.hot_stretches(readings, threshold, within_ms), F.lit("hot_run"))
 
-    return Analysis("hot_run", results, _recent(within_ms))
+    return Analysis("hot_run", results, Reach(within_ms))
 
 
 def high_then_low(high: float = 30, low: float = 15, within_ms: int = 30 * SECOND) -> Analysis:
@@ -175,14 +172,14 @@ def high_then_low(high: float = 30, low: float = 15, within_ms: int = 30 * SECON
         ends = ("high_seq", "low_seq", "high_ms", "low_ms")
         return _matches(pairs, F.lit("high_then_low"), "sensor_id", *ends)
 
-    return Analysis("high_then_low", results, _recent(within_ms))
+    return Analysis("high_then_low", results, Reach(within_ms))
 
 
 def peaks(within_ms: int = 20 * SECOND) -> Analysis:
     def results(readings: DataFrame) -> DataFrame:
         return patterns.peaks(readings, within_ms).withColumn("decided_ms", F.col("end_ms"))
 
-    return Analysis("peak", results, _recent(within_ms))
+    return Analysis("peak", results, Reach(within_ms))
 
 
 def rising_triples(threshold: float = 20) -> Analysis:
@@ -211,7 +208,7 @@ def login_failures(times: int = 3, within_ms: int = orders.FAILURE_LIMIT_MS) ->
         streaks = orders.login_failures(attempts, times, within_ms)
         return _matches(streaks, F.lit("login_failures"), "user_id")
 
-    return Analysis("login_failures", results, _recent(within_ms))
+    return Analysis("login_failures", results, Reach(within_ms))
 
 
 def order_outcomes(limit_ms: int = orders.PAYMENT_LIMIT_MS) -> Analysis:
@@ -222,12 +219,7 @@ def order_outcomes(limit_ms: int = orders.PAYMENT_LIMIT_MS) -> Analysis:
         ends = ("create_seq", "pay_seq", "created_ms", F.coalesce("paid_ms", "deadline_ms"))
         return _matches(orders.order_outcomes(events, limit_ms), kind, "order_id", *ends)
 
-    return Analysis("orders", results, _recent(limit_ms), ("order_paid", "order_timeout"))
-
-
-def _recent(reach_ms: int) -> Condenser:
-    """Remember only the events that a result with a limited span can still reach back to."""
-    return lambda past, horizon_ms: past.where(F.col("ts_ms") >= horizon_ms - reach_ms)
+    return Analysis("orders", results, Reach(limit_ms), ("order_paid", "order_timeout"))
 
 
 def _pending_causes(alerts: Callable[[DataFrame], DataFrame]) -> Condenser:

@@ -21,10 +21,10 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from emberline.functions.times import FIRST_TIMESTAMP_MS, HOUR
+from emberline.functions.times import FIRST_TIMESTAMP_MS, HOUR, minus
 from emberline.functions.values import named
 from emberline.operators.readings import merge
 from emberline.plans.joins import fits_broadcast, join_skewed
@@ -36,15 +36,27 @@ from emberline.streaming.progress import Progress, later_of, time_span
 DEFAULT_HOLD_MS = HOUR
 
 
+@dataclass(frozen=True)
+class Reach:
+    """The condenser for results that rest only on the `span_ms` before they are decided."""
+
+    span_ms: int
+
+    def __call__(self, events: DataFrame, time_ms: int | Column) -> DataFrame:
+        return events.where(F.col("ts_ms") >= minus(F.lit(time_ms).cast("bigint"), self.span_ms))
+
+
 @dataclass(frozen=True)
 class Analysis:
     """A table operator in the form that `Reviser` runs.
 
     `results` turns events into rows that have the key and `decided_ms`. They go to the output
     `name` or, if there are several `kinds`, to the output that their column `kind` names.
+    `extracts` names further outputs, each with the SQL condition under which a row of `name` is
+    repeated there.
+
     `condense` takes the events before a horizon and the horizon. The rows that it returns must
-    lead to the same results from the horizon on as those events would. `extracts` names further
-    outputs, each with the SQL condition under which a row of `name` is repeated there.
+    lead to the same results from the horizon on as those events would.
     """
 
     name: str
@@ -105,22 +117,23 @@ class Reviser:
         if not number:
             return revision
 
-        starts = new.groupBy(self.key).agg(*named(from_ms=F.min("ts_ms"), revision=F.lit(number)))
-        starts = self.restated.written_in(self.restated.append(starts, token))
-        revision.touched = _KeySet.of(starts, self.key)
-        revision.next_horizon_ms = self._next_horizon(horizon, front, starts)
+        span = named(from_ms=F.min("ts_ms"), to_ms=F.max("ts_ms"), revision=F.lit(number))
+        commit = self.restated.append(new.groupBy(self.key).agg(*span), token)
+        spans = self.restated.written_in(commit)
+        revision.touched = _KeySet.of(spans, self.key)
+        revision.next_horizon_ms = self._next_horizon(horizon, front, spans)
         if None not in (earliest, horizon) and earliest < horizon:
-            revision.reopened = _KeySet.of(starts.where(F.col("from_ms") < horizon), self.key)
+            revision.reopened = _KeySet.of(spans.where(F.col("from_ms") < horizon), self.key)
             revision.histories = staged(revision.reopened.pick_from(self.events.read()), "reopened")
             revision.next_horizon_ms = later_of(horizon, revision.next_horizon_ms)
         return revision
 
-    def _next_horizon(self, last: int | None, front: int | None, starts: DataFrame) -> int | None:
+    def _next_horizon(self, last: int | None, front: int | None, spans: DataFrame) -> int | None:
         """Where to condense up to, if at all. It rewrites every key, so it goes in large steps.
 
         It follows the median key too: one clock that is far ahead would make all others late.
         """
-        median = starts.agg(F.percentile_approx("from_ms", 0.5)).first()[0]
+        median = spans.agg(F.percentile_approx("to_ms", 0.5)).first()[0]
         if None in (front, median):
             return None
         horizon = max(min(front, median) - self.hold_ms, FIRST_TIMESTAMP_MS)
@@ -135,7 +148,10 @@ class Reviser:
             rows = merge(revision.reopened.drop_from(rows), revision.histories)
 
         if touched := revision.touched:
-            results = touched.attach_to(analysis.results(touched.pick_from(rows)))
+            needed = touched.attach_to(rows)
+            if isinstance(analysis.condense, Reach):
+                needed = analysis.condense(needed, F.col("from_ms"))
+            results = touched.attach_to(analysis.results(needed.drop("from_ms")))
             results = results.where("decided_ms >= from_ms").drop("from_ms")
         else:
             results = analysis.results(rows)
@@ -217,8 +233,8 @@ class _KeySet:
     is_small: bool
 
     @classmethod
-    def of(cls, starts: DataFrame, key: str) -> _KeySet:
-        rows = starts.select(key, "from_ms")
+    def of(cls, spans: DataFrame, key: str) -> _KeySet:
+        rows = spans.select(key, "from_ms")
         return cls(rows, key, fits_broadcast(rows))
 
     def attach_to(self, rows: DataFrame) -> DataFrame:

@@ -8,7 +8,9 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from emberline.jobs import database as jobs
+from emberline.jobs.enrichment import enrich_readings
 from emberline.operators.history import as_history_rows
+from emberline.queries.common import run_stream
 from emberline.sources import feeds
 from emberline.sources.jdbc import JdbcTable
 from emberline.sources.tables import open_table, read_table
@@ -20,6 +22,8 @@ READING = "sensor_id VARCHAR(50) NOT NULL, ts_ms BIGINT NOT NULL, temperature DO
 COLUMNS = {
     "history": f"history_id BIGINT PRIMARY KEY, {READING}, created_at TIMESTAMP",
     "latest": f"{READING}, updated_at TIMESTAMP, PRIMARY KEY (sensor_id)",
+    "info": """sensor_id VARCHAR(50), sensor_name VARCHAR(50), sensor_location VARCHAR(50),
+        install_date VARCHAR(10)""",
     "stats": """sensor_id VARCHAR(50) PRIMARY KEY, avg_temperature DOUBLE, max_temperature DOUBLE,
         min_temperature DOUBLE, data_count BIGINT, update_time TIMESTAMP""",
 }
@@ -94,6 +98,15 @@ def test_statistics_are_upserted_as_the_stream_advances(spark, tmp_path, new_tab
     assert updated["a"] > updated["b"]
 
 
+def test_a_stored_table_serves_as_the_dimension(spark, tmp_path, new_table):
+    info = new_table("info")
+    export = write_feed(feeds.SENSOR_INFO, [("a", "Ofen ü", "hall 2", None)], tmp_path / "export")
+    jobs.import_table(spark, export, info)
+    inbox = write_feed(feeds.SENSOR_READINGS, [(1, "a", 1, 1.0), (2, "b", 1, 1.0)], tmp_path / "in")
+    enriched = read_table(spark, run_stream(enrich_readings, spark, inbox, info))
+    assert_rows(enriched.select("seq", "display_name"), [(1, "Ofen ü"), (2, "unknown")])
+
+
 def test_update_never_inserts_and_a_retried_task_doubles_nothing(spark):
     table = database_table(spark, uuid.uuid4().hex, "history")
     table.append(frame(spark, feeds.STORED_HISTORY, [(1, "a", 1, 1.0, 0), (2, "a", 1, 2.0, 0)] * 2))
