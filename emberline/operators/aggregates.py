@@ -58,6 +58,7 @@ def dashboard_tallies(readings: DataFrame, low: float = 20, high: float = 30) ->
             F.count("*").alias("n_rows"),
             F.count(temperature).alias("n_values"),
             F.sum(temperature).alias("sum_temp"),
+            F.var_pop(temperature).alias("variance"),
             F.max(temperature).alias("max_temp"),
             F.min(temperature).alias("min_temp"),
             F.count_if(temperature > high).alias("n_high"),
@@ -68,15 +69,20 @@ def dashboard_tallies(readings: DataFrame, low: float = 20, high: float = 30) ->
 
 def dashboard(tallies: DataFrame) -> DataFrame:
     """Roll `dashboard_tallies` up into one row. Counting them counts the sensors exactly."""
-    return tallies.agg(
+    mean = F.try_divide(F.sum("sum_temp"), F.sum("n_values"))
+    offset = F.try_divide("sum_temp", "n_values") - F.col("_overall_mean")
+    squares = F.sum(F.col("n_values") * (F.col("variance") + offset * offset))
+    return tallies.withColumn("_overall_mean", tallies.agg(mean).scalar()).agg(
         F.zeroifnull(F.sum("n_rows")).alias("total_records"),
         F.count("sensor_id").alias("active_sensors"),
-        F.try_divide(F.sum("sum_temp"), F.sum("n_values")).alias("avg_temp"),
+        mean.alias("avg_temp"),
         F.max("max_temp").alias("max_temp"),
         F.min("min_temp").alias("min_temp"),
         F.zeroifnull(F.sum("n_high")).alias("high_count"),
         F.zeroifnull(F.sum("n_low")).alias("low_count"),
         F.try_divide(100.0 * F.sum("n_high"), F.sum("n_rows")).alias("high_percent"),
+        F.sum("sum_temp").alias("sum_temp"),
+        F.sqrt(F.try_divide(squares, F.sum("n_values"))).alias("stddev_temp"),
     )
 
 

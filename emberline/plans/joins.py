@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
-from emberline.plans.slicing import constant, has_hash_in, hot_key_shares, key_hash
+from emberline.functions.values import first_match
+from emberline.plans.slicing import has_hash_in, hot_key_shares
 
 BROADCAST_BYTES_SETTING = "spark.emberline.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
@@ -48,11 +50,16 @@ def join_skewed(
     if not shares:
         return events.join(table, keys, how)
 
-    salts_by_hash = F.map_from_arrays(
-        F.expr(constant(list(shares), "array<bigint>")),
-        F.expr(constant(list(shares.values()), "array<int>")),
-    )
-    salts = F.when(has_hash_in(keys, shares), salts_by_hash[key_hash(keys)]).otherwise(1)
+    salts = _number_of_salts(keys, shares)
     salted = events.withColumn("_salt", F.pmod(F.hash(*events.columns), salts))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def _number_of_salts(keys: Sequence[str], shares: Mapping[int, int]) -> Column:
+    """A key's share as a power of two, so that a few set lookups serve any number of hot keys."""
+    hashes = defaultdict(list)
+    for hot_hash, share in shares.items():
+        hashes[1 << (share - 1).bit_length()].append(hot_hash)
+    rules = [(has_hash_in(keys, hashes[salts]), salts) for salts in sorted(hashes, reverse=True)]
+    return first_match(rules, 1)

@@ -81,7 +81,7 @@ def _entry_states(rows: DataFrame, walker: _Walker, state_type: StructType) -> d
         while True:
             exits = unsettled.mapInArrow(lambda batches: walker.exits(batches, entries), schema)
             changed = set()
-            for *key, number, state in exits.collect():
+            for *key, number, state in exits.hint("rebalance").collect():
                 following, state = (*key, number + 1), state and tuple(state)
                 if entries.get(following) != state:
                     entries[following] = state

@@ -27,6 +27,9 @@ SLICES_PER_PARTITION = 8
 MAX_SLICES = 32_768
 SAMPLES_PER_SLICE = 32
 SAMPLE_SEED = 1
+# Past this, the sample is gathered by a shuffle first. Each task that returns a result adds some
+# kilobytes to it, and a huge scan has enough tasks to break Spark's limit on the size of results.
+MAX_ROWS_SAMPLED_DIRECTLY = 1_000_000_000
 
 
 def key_hash(keys: Sequence[str]) -> Column:
@@ -40,11 +43,6 @@ def has_hash_in(keys: Sequence[str], hashes: Iterable[int]) -> Column:
     return F.expr(f"{_hash_sql(keys)} IN ({listed})" if listed else "false")
 
 
-def constant(numbers: list, schema: str) -> str:
-    """SQL for a nested list of numbers. It folds to one literal, not one for every element."""
-    return f"from_json('{json.dumps(numbers)}', '{schema}')"
-
-
 def hot_key_shares(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """For the `key_hash` of each hot key, the number of slices that its rows would fill."""
     points, per_slice = _sample(rows, F.lit(True), [key_hash(keys)])
@@ -131,7 +129,9 @@ class Slicing:
         position = F.when(self.is_hot(), F.array(key_hash(self.keys), *self.order))
         rows = rows.withColumns({"_position": position, SLICE: F.lit(0)})
         for bit in reversed(range(len(marks).bit_length())):
-            pivots = constant(marks[2**bit - 1 :: 2 ** (bit + 1)], "array<array<bigint>>")
+            # As JSON, the marks fold to a single literal rather than to one for each number.
+            level = json.dumps(marks[2**bit - 1 :: 2 ** (bit + 1)])
+            pivots = f"from_json('{level}', 'array<array<bigint>>')"
             narrowed = f"2 * {SLICE} + if(get({pivots}, {SLICE}) <= _position, 1, 0)"
             rows = rows.withColumn(SLICE, F.expr(narrowed))
         return rows.drop("_position")
@@ -158,9 +158,10 @@ def _sample(rows: DataFrame, where: Column, columns: Sequence[Column]) -> tuple[
         .where(where)
         .select(*[value.cast("bigint").alias(f"c{i}") for i, value in enumerate(columns)])
         .dropna()
-        .toArrow()
     )
-    return np.column_stack([values.to_numpy() for values in sample.columns]), per_slice
+    if total > MAX_ROWS_SAMPLED_DIRECTLY:
+        sample = sample.hint("rebalance")
+    return np.column_stack([values.to_numpy() for values in sample.toArrow().columns]), per_slice
 
 
 def _slice_budget(spark: SparkSession) -> int:

@@ -50,7 +50,8 @@ FROM {READINGS}"""
 def dashboard_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live row of dashboard figures, at the end of the stream."""
     source = SENSOR_READINGS.path_in(data_dir)
-    return read_table(spark, run_stream(dashboards.publish_dashboard, spark, source))
+    published = read_table(spark, run_stream(dashboards.publish_dashboard, spark, source))
+    return published.drop("sum_temp", "stddev_temp")
 
 
 DASHBOARD_METRICS_SQL = f"""

@@ -1,25 +1,28 @@
-"""The forms that rely on Spark's watermark, against the operators for stored tables."""
+"""The stream forms that Spark runs natively, against the operators for stored tables."""
 
 from __future__ import annotations
 
 import pytest
 from pyspark.sql import functions as F
 
-from emberline.jobs.dashboards import publish_leaderboard, publish_window_rankings
-from emberline.operators import ranking, windows
-from emberline.operators.readings import complete
+from emberline.jobs.dashboards import (
+    publish_dashboard,
+    publish_leaderboard,
+    publish_window_rankings,
+)
+from emberline.operators import aggregates, ranking, readings, windows
 from emberline.queries.common import run_stream
 from emberline.sources.feeds import SENSOR_READINGS
 from emberline.sources.tables import read_table
 from emberline.streaming import watermarked
-from emberline.streaming.runner import RunOptions, run_to_files
+from emberline.streaming.runner import RunOptions, run, run_to_files
 from tests.comparing import assert_rows, assert_same
 from tests.samples import NEW_YEAR_MS, write_feed
 
 
-def in_2021(readings):
+def in_2021(rows):
     """The odd readings begin before 1970, which is behind Spark's very first watermark."""
-    return complete(readings).withColumn("ts_ms", F.col("ts_ms") + NEW_YEAR_MS)
+    return readings.complete(rows).withColumn("ts_ms", F.col("ts_ms") + NEW_YEAR_MS)
 
 
 @pytest.fixture
@@ -29,18 +32,43 @@ def stored(spark, odd_tables):
 
 @pytest.fixture
 def streamed(spark, odd_tables, tmp_path):
-    def run(operator):
+    def through(operator):
         stream = in_2021(SENSOR_READINGS.stream(spark, SENSOR_READINGS.path_in(odd_tables)))
         result = operator(watermarked.with_event_time(stream))
         return run_to_files(result, f"{tmp_path}/out", f"{tmp_path}/state", RunOptions(restarts=0))
 
-    return run
+    return through
 
 
 def is_closed(end, stored):
     return F.col(end) <= stored.agg(F.max("ts_ms") - 5_000).scalar()
 
 
+@pytest.mark.parametrize(
+    ("operator", "mode"),
+    [
+        (readings.clean, "append"),
+        (readings.threshold_alerts, "append"),
+        (readings.with_routes, "append"),
+        (readings.expand_warnings, "append"),
+        (aggregates.last_arrived, "complete"),
+        (lambda rows: ranking.latest(rows, ["sensor_id"], readings.EVENT_ORDER), "complete"),
+    ],
+)
+def test_operator_takes_a_stream_as_it_is(spark, odd_tables, tmp_path, operator, mode):
+    result = operator(SENSOR_READINGS.stream(spark, SENSOR_READINGS.path_in(odd_tables)))
+    writer = result.writeStream.format("memory").queryName("streamed").outputMode(mode)
+    run([writer.option("checkpointLocation", str(tmp_path))], RunOptions(restarts=0))
+    assert_same(spark.table("streamed"), operator(SENSOR_READINGS.load(spark, odd_tables)))
+
+
+def test_live_dashboard_has_the_fleets_sum_and_deviation(spark, odd_tables):
+    source, options = SENSOR_READINGS.path_in(odd_tables), RunOptions(max_files=2, restarts=0)
+    live = read_table(spark, run_stream(publish_dashboard, spark, source, options=options))
+    stored = aggregates.fleet_stats(SENSOR_READINGS.load(spark, odd_tables))
+    assert_same(*[row.select("sum_temp", "stddev_temp") for row in (live, stored)])
+
+
 def test_closed_sliding_windows_equal_those_of_the_table(streamed, stored):
     expected = windows.window_stats(stored, 10_000, 5_000).where(is_closed("window_end_ms", stored))
     found = streamed(lambda events: watermarked.window_stats(events, "10 seconds", "5 seconds"))

@@ -104,6 +104,12 @@ def test_hot_keys_get_salts_in_proportion(spark, skewed):
     assert all(salts == pytest.approx(a_third, rel=0.2) for salts in shares.values())
 
 
+def test_a_huge_input_gets_the_same_sample_through_a_shuffle(skewed, monkeypatch):
+    direct = hot_key_shares(skewed, ["key"])
+    monkeypatch.setattr("emberline.plans.slicing.MAX_ROWS_SAMPLED_DIRECTLY", 0)
+    assert hot_key_shares(skewed, ["key"]) == direct
+
+
 def test_broadcast_check_weighs_text(spark):
     with setting(spark, BROADCAST_BYTES_SETTING, "1000"):
         assert fits_broadcast(spark.range(10).select(F.lit("short").alias("text")))
