@@ -22,7 +22,7 @@ from emberline.jobs import (
 )
 from emberline.session import build_session
 from emberline.sources.tables import read_table
-from emberline.streaming.revisions import read_results
+from emberline.streaming.revisions import compact_results, read_results
 from emberline.streaming.runner import RunOptions
 
 
@@ -46,6 +46,7 @@ COMMANDS = (
     event_time.raise_timer_alerts,
     event_time.raise_pattern_alerts,
     event_time.publish_results,
+    compact_results,
     late_data.keep_window_maxima,
     late_data.store_window_maxima,
     late_data.repair_window_maxima,

@@ -15,7 +15,13 @@ from emberline.operators.readings import complete, is_placed, merge
 from emberline.plans.scratch import cached
 from emberline.sources.feeds import LOGIN_ATTEMPTS, ORDER_EVENTS, SENSOR_READINGS
 from emberline.streaming import analyses
-from emberline.streaming.revisions import DEFAULT_HOLD_MS, Analysis, Reviser, read_results
+from emberline.streaming.revisions import (
+    DEFAULT_HOLD_MS,
+    Analysis,
+    Reviser,
+    output_names,
+    read_results,
+)
 from emberline.streaming.runner import (
     DEFAULT_OPTIONS,
     Batch,
@@ -44,10 +50,6 @@ PATTERNS = {
 }
 
 
-def output_names(chosen: Sequence[Analysis]) -> list[str]:
-    return [name for analysis in chosen for name in analysis.outputs]
-
-
 def analyse_readings(
     spark: SparkSession,
     source: str,

@@ -40,7 +40,7 @@ def after(value: ColumnOrName, distance: int = 1) -> Neighbour:
 
 
 def trailing(aggregate: Column, size: int) -> Neighbour:
-    """An aggregate over the last `size` rows, the current one included."""
+    """An aggregate over the last `size` rows, this one included. Large sizes mean fewer cuts."""
     return Neighbour(lambda line: aggregate.over(line.rowsBetween(1 - size, 0)), behind=size - 1)
 
 
@@ -98,8 +98,9 @@ class Timeline:
     ) -> Timeline:
         """Line up the rows that satisfy `where`. With no `keys`, all rows form one history.
 
-        This samples `rows` at once, and hot keys are read again for their carries, so pass a
-        stored or staged table rather than the result of a costly computation.
+        The integer `order` columns must tell a key's rows apart. This samples `rows` at once, and
+        hot keys are read again for their carries, so pass a stored or staged table rather than
+        the result of a costly computation.
         """
         where = F.lit(True) if where is None else where
         return cls(rows.where(where), Slicing.of(rows, keys, order, where))

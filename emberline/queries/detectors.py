@@ -8,7 +8,7 @@ from emberline.jobs import event_time
 from emberline.operators import detectors
 from emberline.queries.common import BY_TIME, COMPLETE, run_stream
 from emberline.sources.feeds import SENSOR_READINGS
-from emberline.streaming.revisions import read_results
+from emberline.streaming.revisions import output_names, read_results
 
 STEPS = f"""(
     SELECT *, row_number() OVER w AS place, lag(temperature) OVER w AS previous,
@@ -82,7 +82,7 @@ FROM episodes"""
 def timer_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rise, silence and spike alerts over the sensor stream, once it has ended."""
     output = run_stream(event_time.raise_timer_alerts, spark, SENSOR_READINGS.path_in(data_dir))
-    names = event_time.output_names(event_time.DETECTORS)
+    names = output_names(event_time.DETECTORS)
     return read_results(spark, output, *names, end_of_input=True)
 
 

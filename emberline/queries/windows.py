@@ -11,7 +11,7 @@ from emberline.operators import windows
 from emberline.operators.readings import complete
 from emberline.queries.common import BY_TIME, COMPLETE, READINGS, floor_sql, run_stream
 from emberline.sources.feeds import SENSOR_READINGS
-from emberline.streaming.revisions import read_results
+from emberline.streaming.revisions import output_names, read_results
 
 SMOOTHED = "list_reduce(list(temperature ORDER BY ts_ms, seq), lambda a, b: (a + b) / 2)"
 NUMBERED = f"(SELECT *, row_number() OVER {BY_TIME} AS place FROM {COMPLETE})"
@@ -133,7 +133,7 @@ FROM (
 def window_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """All kinds of window over the sensor stream, once it has ended."""
     output = run_stream(event_time.summarise_windows, spark, SENSOR_READINGS.path_in(data_dir))
-    kinds = event_time.output_names(event_time.WINDOWS)
+    kinds = output_names(event_time.WINDOWS)
     return read_results(spark, output, *kinds, end_of_input=True).select(
         "kind", "sensor_id", "window_start", "window_end", "n", "first_ts_ms", "figure"
     )

@@ -20,15 +20,22 @@ class Progress:
 
     def before(self, number: int) -> dict:
         """What the batch before this one recorded; nothing for the first."""
-        return json.loads(self.folder.read_text(_file_name(number - 1))) if number else {}
+        return self._read(_file_name(number - 1)) if number else {}
 
     def latest(self) -> dict:
         names = [name for name in self.folder.names() if name.endswith(".json")]
-        return json.loads(self.folder.read_text(names[-1])) if names else {}
-
-    def record(self, number: int, **values: object) -> None:
-        if not self.folder.child(_file_name(number)).exists():
-            self.folder.write_text(_file_name(number), json.dumps({"number": number, **values}))
+        return self._read(names[-1]) if names else {}
+
+    def record(self, number: int, **values: object) -> dict:
+        """Record the batch's values unless an earlier attempt has, and return what is on record."""
+        name, entry = _file_name(number), {"number": number, **values}
+        if self.folder.child(name).exists():
+            return self._read(name)
+        self.folder.write_text(name, json.dumps(entry))
+        return entry
+
+    def _read(self, name: str) -> dict:
+        return json.loads(self.folder.read_text(name))
 
 
 def time_span(rows: DataFrame, time: str = "ts_ms") -> tuple[int | None, int | None]:

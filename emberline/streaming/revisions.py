@@ -34,6 +34,7 @@ from emberline.sources.tables import FolderTable, append_split, tables_in
 from emberline.streaming.progress import Progress, later_of, time_span
 
 DEFAULT_HOLD_MS = HOUR
+COMPACTED_AT = "compacted-at-"
 
 
 @dataclass(frozen=True)
@@ -70,6 +71,10 @@ class Analysis:
         return self.kinds or (self.name, *self.extracts)
 
 
+def output_names(analyses: Sequence[Analysis]) -> list[str]:
+    return [name for analysis in analyses for name in analysis.outputs]
+
+
 class Reviser:
     """Keeps the results of `analyses` in `output` up to date, beside the stored `events`."""
 
@@ -88,7 +93,11 @@ class Reviser:
         self.hold_ms = hold_ms
         self.events = FolderTable(spark, f"{output}/events")
         self.restated = FolderTable(spark, f"{output}/restated")
+        self.horizons = Progress(spark, f"{output}/horizons")
         self.progress = Progress(spark, f"{output}/progress")
+        self.outputs = sorted(output_names(analyses))
+        if self.progress.latest().get("outputs", self.outputs) != self.outputs:
+            raise ValueError(f"{output} holds the results of other analyses")
 
     def front_ms(self) -> int | None:
         """The greatest event time of the batches that are done."""
@@ -102,6 +111,7 @@ class Reviser:
         self.progress.record(
             revision.number,
             key=self.key,
+            outputs=self.outputs,
             front_ms=revision.front_ms,
             horizon_ms=horizon,
             recent=[(n, end) for n, end in revision.recent if horizon is None or end >= horizon],
@@ -121,7 +131,9 @@ class Reviser:
         commit = self.restated.append(new.groupBy(self.key).agg(*span), token)
         spans = self.restated.written_in(commit)
         revision.touched = _KeySet.of(spans, self.key)
-        revision.next_horizon_ms = self._next_horizon(horizon, front, spans)
+        # A replay must keep to the horizon of the first attempt, even if `hold_ms` has changed.
+        chosen = self.horizons.record(number, ms=self._next_horizon(horizon, front, spans))
+        revision.next_horizon_ms = chosen["ms"]
         if None not in (earliest, horizon) and earliest < horizon:
             revision.reopened = _KeySet.of(spans.where(F.col("from_ms") < horizon), self.key)
             revision.histories = staged(revision.reopened.pick_from(self.events.read()), "reopened")
@@ -179,29 +191,50 @@ def read_results(
 
     With `end_of_input`, the timers and windows that the stream has not reached yet count too.
     """
+    progress = _last_completed(spark, output)
+    rows = merge(*[_standing_rows(spark, output, name, progress) for name in names])
+    if not end_of_input:
+        rows = rows.where(F.col("decided_ms") <= F.lit(progress["front_ms"]))
+    return rows.drop("revision", "decided_ms")
+
+
+def compact_results(spark: SparkSession, output: str) -> None:
+    """Rewrite a stopped event-time job's outputs without restated rows, to speed up reading."""
+    progress = _last_completed(spark, output)
+    number = progress["number"]
+    for name, table in tables_in(spark, output, progress["outputs"]).items():
+        rows = _standing_rows(spark, output, name, progress).withColumn("revision", F.lit(number))
+        table.replace(rows, f"{COMPACTED_AT}{number}")
+
+
+def _last_completed(spark: SparkSession, output: str) -> dict:
     progress = Progress(spark, f"{output}/progress").latest()
     if not progress:
         raise FileNotFoundError(f"no batch has been completed in {output}")
-    key, is_complete = progress["key"], F.col("revision") <= progress["number"]
-    rows = merge(*[table.read() for table in tables_in(spark, output, names).values()])
-    columns = [name for name in rows.columns if name not in ("revision", "decided_ms")]
-    rows = rows.where(is_complete)
-    if not end_of_input:
-        rows = rows.where(F.col("decided_ms") <= F.lit(progress["front_ms"]))
-    if progress["number"]:
-        # What a revision says about a key stands up to the earliest time that a later one restates.
-        newest_first = Window.partitionBy(key).orderBy(F.desc("revision"))
-        restated = FolderTable(spark, f"{output}/restated").read().where(is_complete)
-        limits = restated.select(
-            key,
-            *named(
-                revision=F.lead("revision", 1, 0).over(newest_first),
-                until_ms=F.min("from_ms").over(newest_first),
-            ),
-        )
-        rows = join_skewed(rows, limits, [key, "revision"], "left")
-        rows = rows.where("until_ms IS NULL OR decided_ms < until_ms")
-    return rows.select(*columns)
+    return progress
+
+
+def _standing_rows(spark: SparkSession, output: str, name: str, progress: dict) -> DataFrame:
+    """What a revision says about a key stands up to the earliest time that a later one restates."""
+    table, key = FolderTable(spark, f"{output}/{name}"), progress["key"]
+    compactions = [commit.token for commit in table.commits() if commit.action == "replace"]
+    oldest = int(compactions[-1].removeprefix(COMPACTED_AT)) if compactions else 0
+    rows = table.read().where(F.col("revision") <= progress["number"])
+    if progress["number"] == oldest:
+        return rows
+
+    # The first batch restates nothing, so commit n of this table belongs to revision n + 1.
+    restated = FolderTable(spark, f"{output}/restated").read(oldest, progress["number"])
+    newest_first = Window.partitionBy(key).orderBy(F.desc("revision"))
+    limits = restated.select(
+        key,
+        *named(
+            revision=F.lead("revision", 1, oldest).over(newest_first),
+            until_ms=F.min("from_ms").over(newest_first),
+        ),
+    )
+    limited = join_skewed(rows, limits, [key, "revision"], "left")
+    return limited.where("until_ms IS NULL OR decided_ms < until_ms").select(*rows.columns)
 
 
 @dataclass

@@ -10,7 +10,7 @@ from emberline.plans.scratch import staged
 from emberline.sources.feeds import LOGIN_ATTEMPTS, ORDER_EVENTS, SENSOR_READINGS
 from emberline.sources.tables import read_table
 from emberline.streaming import analyses
-from emberline.streaming.revisions import Reviser, read_results
+from emberline.streaming.revisions import Reviser, compact_results, read_results
 from tests.catalogue import checked_ahead
 from tests.comparing import assert_rows, assert_same
 from tests.samples import frame, odd_logins, odd_orders, odd_readings
@@ -100,6 +100,21 @@ def test_empty_batches_change_nothing(spark, tmp_path):
     assert_rows(current, [(1, None), (2, 1.0), (3, 2.0)])
 
 
+def test_compacted_results_can_be_revised_further(spark, tmp_path):
+    output = str(tmp_path)
+    reviser = Reviser(spark, output, "sensor_id", [analyses.trend()])
+    reviser.advance(frame(spark, SENSOR_READINGS, [(1, "a", 30, 3.0), (2, "b", 30, 9.0)]), "first")
+    reviser.advance(frame(spark, SENSOR_READINGS, [(3, "a", 10, 1.0)]), "second")
+    compact_results(spark, output)
+    assert read_table(spark, f"{output}/trend").count() == 3
+
+    reviser.advance(frame(spark, SENSOR_READINGS, [(4, "a", 20, 2.0), (5, "b", 20, 8.0)]), "third")
+    current = read_results(spark, output, "trend").select("seq", "prev_temp")
+    assert_rows(current, [(3, None), (4, 1.0), (1, 2.0), (5, None), (2, 8.0)])
+    with pytest.raises(ValueError, match="other analyses"):
+        Reviser(spark, output, "sensor_id", [analyses.peaks()])
+
+
 def test_a_batch_restates_only_what_it_can_change(spark, tmp_path):
     reviser = Reviser(spark, str(tmp_path), "sensor_id", [analyses.trend()])
     first = [(1, "a", 10, 1.0), (2, "a", 30, 3.0), (3, "b", 40, 9.0)]
