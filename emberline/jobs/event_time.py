@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from emberline.operators.lateness import annotate_times
 from emberline.operators.readings import complete, is_placed, merge
@@ -141,7 +142,7 @@ def raise_pattern_alerts(
         "logins": LOGIN_ATTEMPTS.stream(spark, logins, limit).where(is_placed("user_id")),
     }
 
-    def writer(name: str):
+    def writer(name: str) -> DataStreamWriter:
         reviser = Reviser(spark, f"{output}/{name}", *PATTERNS[name], hold_ms)
         return batch_writer(
             streams[name],

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.functions.times import EARLIEST_MS
+from emberline.functions.times import plus
 from emberline.functions.values import named
 from emberline.operators import lateness
 from emberline.operators.lateness import DEFAULT_POLICY, WINDOW_KEY, LatenessPolicy
@@ -16,7 +16,7 @@ from emberline.operators.readings import complete, merge
 from emberline.plans.scratch import cached, staged
 from emberline.plans.tasks import side_by_side
 from emberline.sources.feeds import SENSOR_READINGS
-from emberline.sources.tables import tables_in
+from emberline.sources.tables import FolderTable, tables_in
 from emberline.streaming.progress import Progress, later_of, time_span
 from emberline.streaming.runner import DEFAULT_OPTIONS, Batch, RunOptions, run_batches
 
@@ -36,31 +36,36 @@ def keep_window_maxima(
     count and the closing watermark.
     """
     windows, late, audit = tables_in(spark, output, ["windows", "late", "audit"]).values()
+    revisable = FolderTable(spark, f"{checkpoint}/revisable")
     progress = Progress(spark, f"{checkpoint}/progress")
 
-    def revise(readings: DataFrame, front: int | None, token: str) -> None:
+    def revise(readings: DataFrame, front: int | None, batch: Batch) -> int | None:
+        """Update `windows` and `audit`, and return the new front."""
         deadlines = lateness.window_deadlines(readings, policy, front)
         judged = lateness.with_lateness(readings, deadlines, policy, front)
         maxima = lateness.window_maxima(judged.where("NOT is_late"))
         if front is not None:
-            revisable = windows.read().where(_ends_after(front - policy.bound_ms - policy.grace_ms))
-            maxima = lateness.merge_maxima(merge(maxima, revisable))
-        commit = windows.upsert(_unrepaired(maxima), WINDOW_KEY, token)
+            maxima = lateness.merge_maxima(merge(maxima, revisable.read()))
+        revised = windows.written_in(windows.upsert(_unrepaired(maxima), WINDOW_KEY, batch.token))
 
-        unclosed = windows.written_in(commit)
-        if front is not None:
-            unclosed = unclosed.where(_ends_after(front - policy.bound_ms))
-        audit.append(lateness.close_audit(unclosed, deadlines).dropna(subset="closing_seq"), token)
+        was_open = revised.where(_ends_after(front, policy.bound_ms))
+        closed = lateness.close_audit(was_open, deadlines).dropna(subset="closing_seq")
+        audit.append(closed, batch.token)
+
+        front = later_of(front, time_span(readings)[1])
+        unexpired = revised.where(_ends_after(front, policy.bound_ms + policy.grace_ms))
+        revisable.replace(unexpired, batch.token)
+        return front
 
     def handle(batch: Batch) -> None:
         front = progress.before(batch.number).get("front_ms")
         with cached(complete(batch.rows)) as readings:
             writes = [
-                lambda: revise(readings, front, batch.token),
+                lambda: revise(readings, front, batch),
                 lambda: late.append(lateness.late_readings(readings, policy, front), batch.token),
             ]
-            side_by_side(spark, writes)
-            progress.record(batch.number, front_ms=later_of(front, time_span(readings)[1]))
+            new_front, _ = side_by_side(spark, writes)
+        progress.record(batch.number, front_ms=new_front)
 
     stream = SENSOR_READINGS.stream(spark, source, options.max_files)
     run_batches(stream, handle, checkpoint, options)
@@ -118,8 +123,9 @@ def repair_window_maxima(spark: SparkSession, output: str) -> DataFrame:
     )
 
 
-def _ends_after(time_ms: int) -> Column:
-    return F.col("window_end_ms") > max(time_ms, EARLIEST_MS)
+def _ends_after(front_ms: int | None, lag_ms: int) -> Column:
+    """Whether a window ends later than `lag_ms` before the front, if there is one."""
+    return F.lit(True) if front_ms is None else plus("window_end_ms", lag_ms) > front_ms
 
 
 def _unrepaired(maxima: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberline.functions.labels import SAFE_RANGE, VIOLATIONS, violation
@@ -32,7 +32,7 @@ def require_valid(readings: DataFrame) -> DataFrame:
 def count_violations(readings: DataFrame) -> DataFrame:
     """One row per rule, broken or not: `rule_name`, `n_violations` and `first_seq`."""
 
-    def tally(rule: str):
+    def tally(rule: str) -> Column:
         broken = F.col("reason") == rule
         return F.struct(
             F.lit(rule).alias("rule_name"),

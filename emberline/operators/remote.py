@@ -28,18 +28,6 @@ class LookupClient(Protocol):
     def close(self) -> Any: ...
 
 
-class ZoneFromId:
-    """A client that needs no service: a sensor's zone code is the last character of its id."""
-
-    async def lookup(self, key: str | None) -> str:
-        if not key:
-            raise LookupError("a sensor without an id has no zone")
-        return key[-1]
-
-    def close(self) -> None:
-        """There is no connection to release."""
-
-
 def with_lookup(
     rows: DataFrame,
     key: str,

@@ -8,7 +8,7 @@ per pass, long chains included. Picks are partial aggregates, so a hub is no bur
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberline.plans.scratch import staged
@@ -44,7 +44,7 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _picks(edges: DataFrame, seed: int) -> DataFrame:
-    def rank(node: str):
+    def rank(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
     better = F.when(rank("a") <= rank("b"), F.col("a")).otherwise(F.col("b"))

@@ -16,7 +16,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -38,7 +38,7 @@ class Rule:
     """A rule that opens something at one row, such as a timer, and closes it at that or a later.
 
     `step(open, *inputs, *neighbours)` returns what stays open and what it closed. Each is None or
-    a tuple of `state_fields`. Only the rows that `needs` selects, given the window over a slice,
+    a tuple of `state_fields`. Only the rows that `needs` selects, given the slice up to each,
     are sent to Python. Nothing may stay open unless the key's very next row is one of them.
     """
 
@@ -54,10 +54,11 @@ def scan(line: Timeline, rule: Rule) -> DataFrame:
     keys, order = line.slicing.keys, line.slicing.order
     arguments = (*rule.inputs, *rule.neighbours)
     state_type = StructType.fromDDL(rule.state_fields)
+    so_far = line.slice_window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     # Finding the neighbours leaves each slice together and in order, so this sort is planned away.
     rows = (
         line.neighbours(**rule.neighbours)
-        .frame.withColumn("_needed", rule.needs(line.slice_window()))
+        .frame.withColumn("_needed", rule.needs(so_far))
         .where("_needed")
         .select(*dict.fromkeys((*keys, SLICE, *order, *arguments)))
         .withColumn("_hot", line.slicing.is_hot())

@@ -1,6 +1,7 @@
 """Ready-made queries. Each takes a session and a folder with one `<feed>.parquet` per feed.
 
 A query that stands for a job runs it into the shared scratch folder and returns what it wrote.
+Those about recovery interrupt their job on the way, with the help of `streaming.drills`.
 Beside a query `name`, the constant `NAME_SQL` states the same result in DuckDB's SQL, where SQL
 can state it. The tests compare the two.
 """

@@ -6,16 +6,31 @@ from pyspark.sql import DataFrame, SparkSession
 
 from emberline.jobs import enrichment as jobs
 from emberline.operators import enrichment
-from emberline.operators.remote import ZoneFromId, with_lookup
+from emberline.operators.remote import with_lookup
+from emberline.plans.tasks import ship_with_tasks
 from emberline.queries.common import READINGS, run_stream
 from emberline.sources.feeds import SENSOR_INFO, SENSOR_META, SENSOR_READINGS
 from emberline.sources.tables import read_table
 
+ship_with_tasks(__name__)
+
 READING = ("seq", "sensor_id", "temperature")
 FACTOR = """(CASE WHEN temperature < 20 THEN 1.02 WHEN temperature > 25 THEN 0.98
     WHEN temperature IS NOT NULL THEN 1.0 END)::DOUBLE"""
 
 
+class ZoneFromId:
+    """A client that needs no service: a sensor's zone code is the last character of its id."""
+
+    async def lookup(self, key: str | None) -> str:
+        if not key:
+            raise LookupError("a sensor without an id has no zone")
+        return key[-1]
+
+    def close(self) -> None:
+        """There is no connection to release."""
+
+
 def join_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reading stream joined with the stream of each sensor's workshop and area."""
     sources = SENSOR_READINGS.path_in(data_dir), SENSOR_META.path_in(data_dir)

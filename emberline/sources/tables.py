@@ -86,6 +86,7 @@ class FolderTable:
         self.folder = Folder(spark, path)
         self.partition_by = tuple(partition_by)
         self._schema: StructType | None = None
+        self._sizes: dict[Commit, int] = {}
         self._greatest: dict[str, tuple[int, int | None]] = {}
 
     def commits(self) -> list[Commit]:
@@ -144,7 +145,7 @@ class FolderTable:
     def upsert(self, rows: DataFrame, key: Sequence[str], token: str | None = None) -> int:
         """Insert rows, or let them replace those with the same `key`, which is unique in `rows`."""
         number = self._write(rows, "upsert", tuple(key), token)
-        if sum(commit.action == "upsert" for commit in self._live()) >= UPSERTS_BEFORE_COMPACTION:
+        if self._is_worth_compacting():
             self.replace(self.read())
         return number
 
@@ -164,6 +165,15 @@ class FolderTable:
             self._schema = StructType.fromJson(json.loads(self.folder.read_text(SCHEMA_FILE)))
         return self._schema
 
+    def _is_worth_compacting(self) -> bool:
+        """Only once the upserts outweigh the rest, so that a large table is seldom rewritten."""
+        live = self._live()
+        upserts = [commit for commit in live if commit.action == "upsert"]
+        if len(upserts) < UPSERTS_BEFORE_COMPACTION:
+            return False
+        self._sizes = {c: self._sizes.get(c) or self.folder.child(c.name).size() for c in live}
+        return 2 * sum(self._sizes[commit] for commit in upserts) >= sum(self._sizes.values())
+
     def _next_number(self) -> int:
         return max((commit.number + 1 for commit in self.commits()), default=0)
 

@@ -12,10 +12,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from emberline.jobs.enrichment import enrich_readings, look_up_readings
-from emberline.operators.remote import ZoneFromId, with_lookup
+from emberline.operators.remote import with_lookup
 from emberline.plans.scratch import scratch_folder
 from emberline.plans.tasks import ship_with_tasks
 from emberline.queries.common import run_stream
+from emberline.queries.enrichment import ZoneFromId
 from emberline.sources.feeds import SENSOR_INFO, SENSOR_READINGS
 from emberline.sources.folders import Folder
 from emberline.sources.tables import FolderTable, read_table

@@ -52,6 +52,14 @@ def test_many_upserts_are_compacted(table, pairs, monkeypatch):
     assert_rows(table.read(), [("same", 2), ("own_0", 0), ("own_1", 1), ("own_2", 2)])
 
 
+def test_small_upserts_do_not_rewrite_a_large_table(spark, table, pairs, monkeypatch):
+    monkeypatch.setattr(tables, "UPSERTS_BEFORE_COMPACTION", 2)
+    table.append(spark.range(5_000).selectExpr("string(id) AS key", "hash(id) AS value"))
+    for value in range(2):
+        table.upsert(pairs(("7", value)), ["key"])
+    assert [commit.action for commit in table.commits()] == ["append", "upsert", "upsert"]
+
+
 def test_a_failed_write_leaves_no_trace(spark, table):
     table.append(spark.range(2))
     names = table.folder.names()
