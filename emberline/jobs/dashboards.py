@@ -10,12 +10,13 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from emberline.functions.times import DAY, HOUR, MINUTE, minus, period_start, plus, utc_day
+from emberline.functions.times import DAY, HOUR, MINUTE, period_start, utc_day
 from emberline.operators import aggregates, behavior
 from emberline.operators.ranking import hottest, hottest_per_area, rank_window_means
 from emberline.operators.readings import complete, merge
+from emberline.operators.windows import by_window
 from emberline.sources.feeds import SENSOR_READINGS, USER_BEHAVIOR
-from emberline.sources.tables import FolderTable, without_keys
+from emberline.sources.tables import FolderTable, with_keys, without_keys
 from emberline.streaming import watermarked
 from emberline.streaming.progress import time_span, touched_groups
 from emberline.streaming.runner import (
@@ -155,13 +156,23 @@ def publish_hot_items(
     published = FolderTable(spark, output)
     counts = FolderTable(spark, f"{checkpoint}/view_counts")
 
+    def reranked(new: DataFrame) -> DataFrame:
+        """The rankings of just those windows that the new counts fall into."""
+        windows = by_window(new.select("ts_ms").distinct(), size_ms, slide_ms, keys=()).count()
+        inside = F.sequence("window_start_ms", F.col("window_end_ms") - 1, F.lit(slide_ms))
+        periods = windows.select(F.explode(inside).alias("ts_ms")).distinct()
+        in_span = F.col("ts_ms").between(*map(F.lit, time_span(periods)))
+        needed = with_keys(counts.read().where(in_span), periods, ["ts_ms"])
+        ranks = behavior.hot_items(needed, n, size_ms, slide_ms)
+        return with_keys(ranks, windows, ["window_end_ms"])
+
     def handle(batch: Batch) -> None:
         commit = counts.append(behavior.item_view_counts(batch.rows, slide_ms), batch.token)
-        earliest, latest = (F.lit(time) for time in time_span(counts.written_in(commit)))
-        is_near = F.col("ts_ms").between(minus(earliest, size_ms), plus(latest, size_ms))
-        ranks = behavior.hot_items(counts.read().where(is_near), n, size_ms, slide_ms)
-        touched = F.col("window_end_ms").between(plus(earliest, 1), plus(latest, size_ms))
-        published.upsert(ranks.where(touched), ["window_end_ms", "rank_no"], batch.token)
+        if commit:
+            ranks = reranked(counts.written_in(commit))
+        else:
+            ranks = behavior.hot_items(counts.read(), n, size_ms, slide_ms)
+        published.upsert(ranks, ["window_end_ms", "rank_no"], batch.token)
 
     views = behavior.page_views(USER_BEHAVIOR.stream(spark, source, options.max_files))
     run_batches(views.select("item_id", "behavior", "ts_ms"), handle, checkpoint, options)

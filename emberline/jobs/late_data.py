@@ -5,10 +5,9 @@ The jobs share one output folder with the tables `windows`, `late` and, for a st
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.functions.times import plus
 from emberline.functions.values import named
 from emberline.operators import lateness
 from emberline.operators.lateness import DEFAULT_POLICY, WINDOW_KEY, LatenessPolicy
@@ -48,13 +47,12 @@ def keep_window_maxima(
             maxima = lateness.merge_maxima(merge(maxima, revisable.read()))
         revised = windows.written_in(windows.upsert(_unrepaired(maxima), WINDOW_KEY, batch.token))
 
-        was_open = revised.where(_ends_after(front, policy.bound_ms))
+        was_open = revised.where(~policy.is_closed(front))
         closed = lateness.close_audit(was_open, deadlines).dropna(subset="closing_seq")
         audit.append(closed, batch.token)
 
         front = later_of(front, time_span(readings)[1])
-        unexpired = revised.where(_ends_after(front, policy.bound_ms + policy.grace_ms))
-        revisable.replace(unexpired, batch.token)
+        revisable.replace(revised.where(~policy.is_expired(front)), batch.token)
         return front
 
     def handle(batch: Batch) -> None:
@@ -123,10 +121,5 @@ def repair_window_maxima(spark: SparkSession, output: str) -> DataFrame:
     )
 
 
-def _ends_after(front_ms: int | None, lag_ms: int) -> Column:
-    """Whether a window ends later than `lag_ms` before the front, if there is one."""
-    return F.lit(True) if front_ms is None else plus("window_end_ms", lag_ms) > front_ms
-
-
 def _unrepaired(maxima: DataFrame) -> DataFrame:
     return maxima.withColumn("n_repaired", F.lit(0).cast("bigint"))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from emberline.operators import quality
 from emberline.operators.orders import order_outcomes
@@ -11,7 +10,7 @@ from emberline.operators.readings import with_routes
 from emberline.plans.scratch import cached, staged
 from emberline.sources.feeds import ORDER_EVENTS, SENSOR_READINGS
 from emberline.sources.tables import Table, append_split, open_table, tables_in
-from emberline.streaming.progress import time_span
+from emberline.streaming.accepted import AcceptedReadings
 from emberline.streaming.runner import DEFAULT_OPTIONS, Batch, RunOptions, run_batches
 
 ROUTINGS = ("id_route", "range_route", "severity")
@@ -43,19 +42,11 @@ def route_readings(
     A resend is recognised however long ago its original came, by looking it up in `valid`.
     """
     tables = tables_in(spark, output, quality.VERDICTS, ROUTINGS)
-
-    def accepted_before(readings: DataFrame, token: str) -> DataFrame | None:
-        # A replayed batch may be in the table already, and must not meet itself there.
-        own = tables["valid"].number_of(token)
-        if not own:
-            return None
-        time = F.col("ts_ms")
-        in_span = time.between(*map(F.lit, time_span(readings)))
-        return tables["valid"].read(until=own).where(time.isNull() | in_span)
+    accepted = AcceptedReadings(spark, tables["valid"], f"{checkpoint}/accepted")
 
     def handle(batch: Batch) -> None:
         with cached(batch.rows) as readings:
-            judged = quality.with_verdict(readings, accepted_before(readings, batch.token))
+            judged = quality.with_verdict(readings, accepted.near(readings, batch.token))
             append_split(with_routes(judged), "verdict", tables, batch.token)
 
     stream = SENSOR_READINGS.stream(spark, source, options.max_files)

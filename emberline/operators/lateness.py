@@ -45,13 +45,13 @@ class LatenessPolicy:
         start = period_start(time, self.window_ms)
         return {"window_start_ms": start, "window_end_ms": plus(start, self.window_ms)}
 
-    def closing_front(self) -> Column:
-        """The front at which a row's window closes."""
-        return plus("window_end_ms", self.bound_ms)
+    def is_closed(self, front_ms: Column | int | None) -> Column:
+        """Whether a row's window has closed by the time of this front."""
+        return _has_passed(front_ms, self.bound_ms)
 
-    def expiry_front(self) -> Column:
-        """The front from which a row's window takes no more revisions."""
-        return plus("window_end_ms", self.bound_ms + self.grace_ms)
+    def is_expired(self, front_ms: Column | int | None) -> Column:
+        """Whether a row's window takes no more revisions by the time of this front."""
+        return _has_passed(front_ms, self.bound_ms + self.grace_ms)
 
     def open_at(self, front_ms: int | None) -> list[int]:
         """The ends of the windows that a front has reached but not closed."""
@@ -117,7 +117,7 @@ def late_readings(
     """The readings that came too late for their window, with the `watermark_ms` that each met."""
     window = policy.window_of("ts_ms")
     rows = with_watermark(readings, policy.bound_ms, front_ms).withColumns(window)
-    late = rows.where(F.col("front_ms") >= policy.expiry_front())
+    late = rows.where(policy.is_expired(F.col("front_ms")))
     return late.select(*readings.columns, *window, "watermark_ms")
 
 
@@ -142,7 +142,8 @@ def window_deadlines(
     # Each window asks twice for the first arrival from some time on, in the order of event time.
     own_end = policy.window_of("ts_ms")["window_end_ms"]
     ends = F.array(own_end, *map(F.lit, policy.open_at(front_ms)))
-    asked_at = F.array(policy.closing_front(), policy.expiry_front())
+    closes_at = plus("window_end_ms", policy.bound_ms)
+    asked_at = F.array(closes_at, plus(closes_at, policy.grace_ms))
     questions = (
         firsts.select(F.explode(ends).alias("window_end_ms"))
         .distinct()
@@ -178,16 +179,15 @@ def with_lateness(
     against its window's `window_deadlines`, so the readings themselves need no sorting.
     """
 
-    def came_after(deadline: str, needed_front: Column) -> Column:
-        passed = (F.col("seq") > F.col(deadline)) | (F.lit(front_ms) >= needed_front)
-        return passed.eqNullSafe(True)
+    def came_after(deadline: str) -> Column:
+        return F.isnotnull(deadline) & (F.col("seq") > F.col(deadline))
 
     windowed = complete(readings).withColumns(policy.window_of("ts_ms"))
     return join_skewed(windowed, deadlines, ["window_end_ms"], "left").select(
         *windowed.columns,
         *named(
-            is_on_time=~came_after("closing_seq", policy.closing_front()),
-            is_late=came_after("expiry_seq", policy.expiry_front()),
+            is_on_time=~came_after("closing_seq") & ~policy.is_closed(front_ms),
+            is_late=came_after("expiry_seq") | policy.is_expired(front_ms),
         ),
     )
 
@@ -230,3 +230,8 @@ def close_audit(maxima: DataFrame, deadlines: DataFrame) -> DataFrame:
     on_time = maxima.select(*WINDOW_KEY, (F.col("n") - F.col("n_revising")).alias("n_on_time"))
     audit = join_skewed(on_time.where("n_on_time > 0"), deadlines, ["window_end_ms"], "left")
     return audit.select(*on_time.columns, "closing_seq", "closing_watermark_ms")
+
+
+def _has_passed(front_ms: Column | int | None, lag_ms: int) -> Column:
+    front = F.lit(front_ms).cast("bigint")
+    return front.isNotNull() & (minus(front, lag_ms) >= F.col("window_end_ms"))

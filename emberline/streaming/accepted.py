@@ -1,0 +1,43 @@
+"""Finding the readings accepted so far that a batch may repeat, without reading them all."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from emberline.functions.times import HOUR, period_number
+from emberline.operators.readings import READING_COLUMNS
+from emberline.sources.tables import FolderTable
+from emberline.streaming.progress import time_span
+
+SHELVES = 1_024
+
+
+class AcceptedReadings:
+    """A copy of the table `valid` in partitions by hour of event time, which repeat after weeks.
+
+    A batch opens only the partitions of its own hours, even if some of its times are far off or
+    null. The copy is brought up to date just before it is needed, so a single batch needs none.
+    """
+
+    def __init__(self, spark: SparkSession, valid: FolderTable, path: str) -> None:
+        self.valid = valid
+        self.copy = FolderTable(spark, path, ["shelf"])
+
+    def near(self, readings: DataFrame, token: str) -> DataFrame | None:
+        """The accepted readings that could share a time with these, or None before the first."""
+        # A replayed batch may be in the table already, and must not meet itself there.
+        own = self.valid.number_of(token)
+        if not own:
+            return None
+        for commit in range(len(self.copy.commits()), own):
+            rows = self.valid.written_in(commit).select(*READING_COLUMNS, _shelf().alias("shelf"))
+            self.copy.append(rows.hint("rebalance", "shelf"))
+
+        shelves = readings.agg(F.collect_set(_shelf())).first()[0]
+        in_span = F.isnull("ts_ms") | F.col("ts_ms").between(*map(F.lit, time_span(readings)))
+        return self.copy.read().where(F.col("shelf").isin(shelves) & in_span)
+
+
+def _shelf() -> Column:
+    return F.coalesce(F.pmod(period_number("ts_ms", HOUR), F.lit(SHELVES)), F.lit(SHELVES))

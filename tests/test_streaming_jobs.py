@@ -13,6 +13,7 @@ from emberline.sources.feeds import Feed
 from emberline.sources.tables import FolderTable
 from tests.catalogue import QUERIES, checked_ahead
 from tests.comparing import assert_same, run_sql
+from tests.samples import feeds_with_broken_clocks, write_feed
 
 STREAMING = [
     "window_summary_job",
@@ -94,3 +95,14 @@ def test_batch_cuts_crashes_and_replays_change_nothing(under_stress, crashes, na
     under_stress[name].result()
     if name == "window_summary_job":
         assert any("/condensed/" in path for path in crashes)
+
+
+@pytest.mark.parametrize("job", ["hot_items_stream", "reading_router_job", "late_data_job"])
+def test_batch_cuts_change_nothing_for_broken_clocks_either(spark, tmp_path, crashes, job):
+    results = []
+    for files in (1, 2):
+        folder = f"{tmp_path}/{files}"
+        for feed, rows in feeds_with_broken_clocks().items():
+            write_feed(feed, rows, feed.path_in(folder), files)
+        results.append(QUERIES[job][0](spark, folder))
+    assert_same(*results)
