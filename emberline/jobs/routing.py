@@ -39,7 +39,7 @@ def route_readings(
 
     Each reading is stored once, in the table `valid`, `duplicate` or `invalid` (with its reason).
     The other routes are the tables' partition folders, so a reader of one route opens no others.
-    A resend is recognised however long ago its original came, by looking it up in `valid`.
+    A resend is recognised however long ago its original came.
     """
     tables = tables_in(spark, output, quality.VERDICTS, ROUTINGS)
     accepted = AcceptedReadings(spark, tables["valid"], f"{checkpoint}/accepted")

@@ -69,6 +69,8 @@ def hot_items(
     An item that has fewer views in all windows around a period than `n` others have in the period
     alone cannot rank in those windows. This spares most counts the repetition into each of them.
     """
+    if size_ms % slide_ms:
+        raise ValueError("a window must be a whole number of periods")
     views, order = F.sum("n_views").alias("n_views"), [F.desc("n_views"), "item_id"]
     # However popular, an item has just one row per period, so this window needs no slicing.
     periods = Window.partitionBy("item_id").orderBy(period_number("ts_ms", slide_ms))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from emberline.functions.times import FIRST_TIMESTAMP_MS, LAST_TIMESTAMP_MS, event_time
 from emberline.operators import (
     aggregates,
+    behavior,
     incidents,
     lateness,
     orders,
@@ -142,6 +143,21 @@ def test_window_size_need_not_be_a_multiple_of_the_slide(spark):
     assert_rows(stats.select("window_start_ms", "n"), expected)
 
 
+def test_windows_built_from_partial_sums_must_hold_whole_periods(spark):
+    with pytest.raises(ValueError, match="whole number"):
+        windows.cumulative_sums(times(spark), step_ms=2, cycle_ms=5)
+    with pytest.raises(ValueError, match="whole number"):
+        behavior.hot_items(times(spark), size_ms=5, slide_ms=2)
+
+
+def test_a_steady_item_outranks_those_that_lead_single_periods(spark):
+    counts = [(0, period, 2) for period in range(3)] + [(1 + n, n, 5) for n in range(3)]
+    rows = spark.createDataFrame(counts, ["item_id", "ts_ms", "n_views"])
+    leaders = behavior.hot_items(rows, n=1, size_ms=3, slide_ms=1)
+    expected = [(1, 1), (2, 1), (3, 0), (4, 2), (5, 3)]
+    assert_rows(leaders.select("window_end_ms", "item_id"), expected)
+
+
 def test_a_gap_of_exactly_the_limit_keeps_the_session(spark):
     sessions = windows.sensor_sessions(series(spark, [(0, 7), (5, 3), (11, 4)]))
     assert_rows(sessions, [("s", 0, 10_000, 2, 7.0), ("s", 11_000, 16_000, 1, 4.0)])
