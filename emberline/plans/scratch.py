@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -13,6 +13,7 @@ from emberline.session import is_local
 from emberline.sources.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
@@ -38,6 +39,20 @@ def staged(rows: DataFrame, label: str) -> DataFrame:
     return _stored(rows, scratch_folder(rows.sparkSession, label))
 
 
+def staged_outcome(spark: SparkSession, compute: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Stage the result of a computation of many steps, and keep nothing else of it on disk.
+
+    Each step's shuffle files go as soon as the step ends, and what the steps stage goes at the end.
+    """
+    folder = scratch_folder(spark, label)
+    with ExitStack() as stack:
+        previous = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+        stack.callback(spark.conf.set, SHUFFLE_CLEANUP_SETTING, previous)
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+        stack.enter_context(scratch_scope())
+        return _stored(compute(), folder)
+
+
 @contextmanager
 def staged_briefly(rows: DataFrame, label: str) -> Iterator[DataFrame]:
     """As `staged`, for the length of a `with` block of its own."""
