@@ -73,14 +73,14 @@ class RepeatRemoval:
         is_own = (id_ == F.col(found)["id"]) & (version == F.col(found)["version"])
         listed = F.col(found)["spans"]
 
-        @F.arrow_udf(CUT_SCHEMA)
         def cut_out(contents: pa.Array, span_lists: pa.Array) -> pa.Array:
             return _cut_texts(contents, span_lists, whole_characters)
 
         # Only the texts that lose something cross to Python.
-        cut = cut_out(F.when(listed.isNotNull(), texts.text_bytes()), listed)
-        cut = cut.withField("kept", F.coalesce(cut["kept"], texts.text_bytes()))
-        return with_fields(docs.join(spans, is_own, "left"), cut).drop(found)
+        affected = F.when(listed.isNotNull(), texts.text_bytes())
+        cut = F.arrow_udf(cut_out, CUT_SCHEMA).asNondeterministic()(affected, listed)
+        rows = with_fields(docs.join(spans, is_own, "left"), cut).drop(found)
+        return rows.withColumn("kept", F.coalesce("kept", texts.text_bytes()))
 
     def remove_from(self, docs: DataFrame) -> DataFrame:
         """The rows with their texts shortened. A row that thereby loses its last word goes."""
@@ -88,8 +88,8 @@ class RepeatRemoval:
         cut = self.with_cuts(docs.select(F.struct("*").alias(row), "doc_id", "text"), True)
         is_whole, kept = F.size("removed") == 0, F.col("kept").cast("string")
         text = F.when(is_whole, F.col("text")).otherwise(kept)
-        shortened = F.array(F.col(row).withField("text", text))
-        return cut.select(F.inline(F.when(is_whole | kept.rlike(texts.WORD_PATTERN), shortened)))
+        left = cut.where(is_whole | kept.rlike(texts.WORD_PATTERN))
+        return left.select(F.col(row).withField("text", text).alias(row)).select(f"{row}.*")
 
     def _spans(self, docs: DataFrame) -> DataFrame:
         """The `spans` to remove from each document that has any. They may overlap."""
