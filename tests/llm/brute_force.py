@@ -130,7 +130,6 @@ def fewest_bins(sizes: list[int], capacity: int) -> int:
     best = [(1, 0)]
     for subset in range(1, 1 << len(sizes)):
         before = [(*best[subset ^ 1 << i], size) for i, size in enumerate(sizes) if subset >> i & 1]
-        best.append(
-            min((n, fill + size) if fill + size <= capacity else (n + 1, size) for n, fill, size in before)
-        )
+        added = [(n, fill + size) for n, fill, size in before if fill + size <= capacity]
+        best.append(min(added + [(n + 1, size) for n, _, size in before]))
     return best[-1][0] if sizes else 0
