@@ -38,6 +38,12 @@ def join_large(
     return join_skewed(rows, table, keys, how, is_small=False)
 
 
+def draw_at_most(rows: DataFrame, n: int, key: str) -> DataFrame:
+    """About `n` of the stored rows and never more, by a hash of their unique `key`."""
+    draw = F.pmod(F.xxhash64(key), 2**52) / 2**52
+    return rows.where(draw < n / max(rows.count(), 1)).orderBy(draw).limit(n)
+
+
 def in_fold(fold: int, n_folds: int) -> Column:
     """Whether the CRC-32 of a document's id, as text, leaves this remainder. Null ids don't."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % n_folds).eqNullSafe(fold)

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from emberline.llm.frames import spare_name
@@ -94,11 +94,10 @@ def sample_systematically(
     sources = targets.select(
         source_key, "source_size", "target", expected.alias("expected"), offset.alias("offset")
     )
-    classes = rows.groupBy("key", "size_class").agg(
-        F.ceil(F.count("*") / rows_per_cell).alias("n_cells")
-    )
-    rows = rows.join(staged(classes, "classes"), ["key", "size_class"])
-    rows = rows.withColumn("cell", F.pmod("draw", "n_cells"))
+    n_cells = F.ceil(F.count("*") / rows_per_cell).alias("n_cells")
+    large_classes = rows.groupBy("key", "size_class").agg(n_cells).where("n_cells > 1")
+    rows = rows.join(staged(large_classes, "classes"), ["key", "size_class"], "left")
+    rows = rows.withColumn("cell", F.zeroifnull(F.pmod("draw", "n_cells")))
 
     cell = ["key", "size_class", "cell"]
     along_source = Window.partitionBy("key").orderBy("size_class", "cell")
@@ -159,5 +158,5 @@ def _text_hash() -> Column:
     return F.xxhash64(F.col("text").cast("string"))
 
 
-def _sum_before(value: Column | str, order: Window) -> Column:
+def _sum_before(value: Column | str, order: WindowSpec) -> Column:
     return F.zeroifnull(F.sum(value).over(order.rowsBetween(Window.unboundedPreceding, -1)))

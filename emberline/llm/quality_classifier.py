@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from emberline.llm import arrays
 from emberline.llm.boosting import Boosting, Forest, fit_forest
+from emberline.llm.frames import draw_at_most
 from emberline.llm.text_statistics import RATIOS, ratio, with_statistics
 from emberline.plans.scratch import staged
 
@@ -28,15 +29,14 @@ def fit_quality_model(
     At most `max_training_rows` labelled documents, chosen by a hash of their id, are gathered for
     the fit. Labels other than 0 and 1 are ignored, and an id with several labels gets their mean.
     """
-    chosen = (
+    labelled = (
         labels.select("doc_id", F.col("quality").cast("double"))
         .where(F.col("quality").isin(0, 1))
         .groupBy("doc_id")
         .agg(F.avg("quality").alias("label"))
         .join(statistics.select("doc_id").distinct(), "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_training_rows)
     )
+    chosen = draw_at_most(staged(labelled, "labels"), max_training_rows, "doc_id")
     examples = (
         statistics.join(F.broadcast(chosen), "doc_id")
         .groupBy("doc_id", chosen["label"])
