@@ -3,17 +3,50 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.operators.enrichment import calibrate, with_placement, with_sensor_info
-from emberline.operators.readings import merge
+from emberline.operators.readings import blank_non_finite, merge
 from emberline.operators.remote import LookupClient, with_lookup
 from emberline.sources.feeds import SENSOR_INFO, SENSOR_META, SENSOR_READINGS
 from emberline.sources.tables import FolderTable, Table, append_split, open_table, tables_in
 from emberline.streaming.dimension import Dimension
 from emberline.streaming.runner import DEFAULT_OPTIONS, Batch, RunOptions, run_batches
+from emberline.streaming.shelves import Shelves, by_key
+
+SENSOR_SHELVES = 64
+
+
+def join_sensor_info(
+    spark: SparkSession,
+    source: str,
+    info: str | Table,
+    output: str,
+    checkpoint: str,
+    options: RunOptions = DEFAULT_OPTIONS,
+    max_age_s: float = 300.0,
+    max_stale_s: float = 600.0,
+) -> None:
+    """Add each sensor's name, location and install date to a stream, or fail.
+
+    `info` is a stored table or plain Parquet, which is read anew once the job's copy is older
+    than `max_age_s`. If that fails, the copy serves until it is `max_stale_s` old, and then the
+    batch fails. So nulls in the output always mean that `info` has nothing to say.
+    """
+    joined = FolderTable(spark, output)
+
+    def handle(batch: Batch) -> None:
+        copy = dimension.no_older_than(max_stale_s)
+        rows = with_sensor_info(blank_non_finite(batch.rows), copy.rows, copy.is_small)
+        joined.append(rows, batch.token)
+
+    load = partial(_read_info, spark, info)
+    with Dimension(spark, load, SENSOR_INFO.schema, max_age_s) as dimension:
+        stream = SENSOR_READINGS.stream(spark, source, options.max_files)
+        run_batches(stream, handle, checkpoint, options)
 
 
 def enrich_readings(
@@ -26,24 +59,19 @@ def enrich_readings(
     max_age_s: float = 300.0,
     timeout_s: float = 300.0,
 ) -> None:
-    """Add each sensor's name, location and install date, and a calibration, to a stream.
+    """As `join_sensor_info`, with a calibration too, and going on through any outage of `info`.
 
-    `info` is a stored table or plain Parquet, which is read anew once the job's copy is older
-    than `max_age_s`. If that fails or takes over `timeout_s`, readings go on with the last copy,
+    If it fails, or gives no first row within `timeout_s`, readings are joined with the last copy,
     or as unknown sensors, and say so in `lookup_status`. Sort by `seq` for the arrival order.
     """
     enriched = FolderTable(spark, output)
 
-    def load() -> DataFrame:
-        table = open_table(spark, info)
-        is_plain_parquet = isinstance(table, FolderTable) and not table.exists()
-        return SENSOR_INFO.read(spark, table.folder.path) if is_plain_parquet else table.read()
-
     def handle(batch: Batch) -> None:
         copy = dimension.current()
         rows = with_sensor_info(calibrate(batch.rows), copy.rows, copy.is_small)
         enriched.append(rows.withColumn("lookup_status", F.lit(copy.status)), batch.token)
 
+    load = partial(_read_info, spark, info)
     with Dimension(spark, load, SENSOR_INFO.schema, max_age_s, timeout_s) as dimension:
         stream = SENSOR_READINGS.stream(spark, source, options.max_files)
         run_batches(stream, handle, checkpoint, options)
@@ -83,7 +111,7 @@ def join_placements(
 
     Either side of a pair may come first, with no time limit, so both sides must be kept for good.
     They are kept as Parquet rather than in a state store, where all readings of a sensor would
-    sit in one partition. Earlier readings are only read again when new placements arrive.
+    sit in one partition. A new placement opens only its sensor's shelf of the earlier readings.
     """
     joined = FolderTable(spark, output)
     seen = tables_in(spark, f"{checkpoint}/seen", ["readings", "placements"])
@@ -92,17 +120,27 @@ def join_placements(
         "placements": SENSOR_META.stream(spark, placements, options.max_files),
     }
 
-    def side(name: str, since: int = 0, until: int | None = None) -> DataFrame:
-        return seen[name].read(since, until).select(*streams[name].columns)
+    shelf = by_key("sensor_id", SENSOR_SHELVES)
+    shelves = Shelves(seen["readings"], f"{checkpoint}/shelves", shelf=shelf)
+
+    def side(name: str, since: int = 0) -> DataFrame:
+        return seen[name].read(since).select(*streams[name].columns)
 
     def handle(batch: Batch) -> None:
         append_split(batch.rows, "side", seen, batch.token)
         pairs = with_placement(side("readings", since=batch.number), side("placements"))
         new_placements = side("placements", since=batch.number)
         if batch.number and not new_placements.isEmpty():
-            earlier_readings = side("readings", until=batch.number)
-            pairs = merge(pairs, with_placement(earlier_readings, new_placements))
+            earlier = shelves.beside(new_placements, until=batch.number)
+            earlier = earlier.select(*streams["readings"].columns)
+            pairs = merge(pairs, with_placement(earlier, new_placements))
         joined.append(pairs, batch.token)
 
     tagged = [stream.withColumn("side", F.lit(name)) for name, stream in streams.items()]
     run_batches(merge(*tagged).where(F.isnotnull("sensor_id")), handle, checkpoint, options)
+
+
+def _read_info(spark: SparkSession, info: str | Table) -> DataFrame:
+    table = open_table(spark, info)
+    is_plain_parquet = isinstance(table, FolderTable) and not table.exists()
+    return SENSOR_INFO.read(spark, table.folder.path) if is_plain_parquet else table.read()

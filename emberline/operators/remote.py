@@ -45,6 +45,9 @@ def with_lookup(
     row is lost. Each task calls `connect` once and keeps at most `max_in_flight` calls open. Only
     distinct keys are asked about, and the answers are stored before this returns, so recomputing
     the result never calls the service again. Rows come back unordered unless `order_by` is given.
+
+    A call's time runs from when it is made. A blocking call can't be interrupted and keeps its
+    place until it returns, so such a client needs a timeout of its own against hanging for ever.
     """
 
     def answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,6 +84,7 @@ class _Caller:
         self._loop = asyncio.Runner()
         # A blocking call that was given up keeps its thread, and so still counts as in flight.
         self._threads = ThreadPoolExecutor(max_in_flight)
+        self._free_threads = asyncio.Semaphore(max_in_flight)
 
     def __enter__(self) -> _Caller:
         self._client = self._loop.run(_awaited(self._connect))
@@ -111,11 +115,14 @@ class _Caller:
     async def _call(self, key: Any) -> tuple[str, str | None]:
         lookup = self._client.lookup
         try:
-            async with asyncio.timeout(self._timeout_s):
-                if inspect.iscoroutinefunction(lookup):
-                    value = await lookup(key)
-                else:
-                    value = await asyncio.wrap_future(self._threads.submit(lookup, key))
+            if inspect.iscoroutinefunction(lookup):
+                call = lookup(key)
+            else:
+                await self._free_threads.acquire()
+                running = asyncio.wrap_future(self._threads.submit(lookup, key))
+                running.add_done_callback(lambda _: self._free_threads.release())
+                call = asyncio.shield(running)
+            value = await asyncio.wait_for(call, self._timeout_s)
         except TimeoutError:
             return "timeout", None
         except Exception:

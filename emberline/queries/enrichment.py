@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from emberline.jobs import enrichment as jobs
@@ -45,7 +47,7 @@ FROM {READINGS} JOIN sensor_meta USING (sensor_id)"""
 def lookup_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reading stream with each sensor's name, location and install date."""
     stored = ("sensor_name", "sensor_location", "install_date")
-    return _enriched_stream(spark, data_dir).select(*READING, *stored)
+    return _joined_stream(jobs.join_sensor_info, spark, data_dir).select(*READING, *stored)
 
 
 LOOKUP_JOIN_SQL = f"""
@@ -56,7 +58,7 @@ FROM {READINGS} LEFT JOIN sensor_info USING (sensor_id)"""
 def enrichment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reading stream with location, display name and calibration."""
     added = ("is_known", "sensor_location", "display_name", "factor", "calibrated")
-    return _enriched_stream(spark, data_dir).select(*READING, *added)
+    return _joined_stream(jobs.enrich_readings, spark, data_dir).select(*READING, *added)
 
 
 ENRICHMENT_JOB_SQL = f"""
@@ -105,9 +107,9 @@ def external_lookup_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
 EXTERNAL_LOOKUP_ORDERED_SQL = f"{EXTERNAL_LOOKUP_SQL} ORDER BY seq"
 
 
-def _enriched_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def _joined_stream(job: Callable[..., None], spark: SparkSession, data_dir: str) -> DataFrame:
     sources = SENSOR_READINGS.path_in(data_dir), SENSOR_INFO.path_in(data_dir)
-    return read_table(spark, run_stream(jobs.enrich_readings, spark, *sources))
+    return read_table(spark, run_stream(job, spark, *sources))
 
 
 def _with_zones(spark: SparkSession, data_dir: str, *order_by: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 import threading
 import time
 import uuid
@@ -19,6 +20,8 @@ from emberline.plans.scratch import staged_briefly
 
 logger = logging.getLogger(__name__)
 
+SOURCE_ERRORS = (PySparkException, Py4JJavaError, OSError)
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -36,8 +39,9 @@ class Snapshot:
 class Dimension(ExitStack):
     """Copies what `load` returns whenever the last copy is older than `max_age_s`.
 
-    Batches join the copy, so they don't load the source and an outage of it doesn't stop them.
-    Use it in a `with` block, at whose end the last copy is released.
+    Batches join the copy, so they don't load the source and a short outage doesn't stop them. A
+    source that gives no first row within `timeout_s` counts as down; one that answers is copied in
+    full, however long that takes. Use it in a `with` block, which releases the last copy.
     """
 
     def __init__(
@@ -46,7 +50,7 @@ class Dimension(ExitStack):
         load: Callable[[], DataFrame],
         schema: str,
         max_age_s: float = 300.0,
-        timeout_s: float = 300.0,
+        timeout_s: float | None = None,
     ) -> None:
         super().__init__()
         self.spark = spark
@@ -57,23 +61,39 @@ class Dimension(ExitStack):
         self._copy: Snapshot | None = None
         self._copied_at = 0.0
 
-    def current(self) -> Snapshot:
+    def no_older_than(self, limit_s: float) -> Snapshot:
+        """The current copy. If the source is down and the last copy is too old, its error."""
         now = time.monotonic()
-        if self._copy and now - self._copied_at < self.max_age_s:
+        if self._copy and now - self._copied_at < min(self.max_age_s, limit_s):
             return self._copy
         try:
-            with ExitStack() as attempt, _time_limit(self.spark, self.timeout_s):
-                rows = attempt.enter_context(staged_briefly(self.load(), "dimension"))
-                self._copy, self._copied_at = Snapshot(rows, fits_broadcast(rows), "ok"), now
-                self.close()
-                self.push(attempt.pop_all())
-        except (PySparkException, Py4JJavaError, OSError) as error:
+            self._refresh(now)
+        except SOURCE_ERRORS as error:
+            if not self._copy or time.monotonic() - self._copied_at >= limit_s:
+                raise
             logger.warning("the dimension could not be refreshed: %s", error)
-            if self._copy:
-                return replace(self._copy, status="stale")
+            return replace(self._copy, status="stale")
+        return self._copy
+
+    def current(self) -> Snapshot:
+        """The best that can be had: a copy of any age, or else no rows."""
+        try:
+            return self.no_older_than(math.inf)
+        except SOURCE_ERRORS as error:
+            logger.warning("the dimension could not be read: %s", error)
             status = "timeout" if isinstance(error, TimeoutError) else "error"
             return Snapshot(self.spark.createDataFrame([], self.schema), True, status)
-        return self._copy
+
+    def _refresh(self, now: float) -> None:
+        source = self.load()
+        if self.timeout_s is not None:
+            with _time_limit(self.spark, self.timeout_s):
+                source.isEmpty()
+        with ExitStack() as attempt:
+            rows = attempt.enter_context(staged_briefly(source, "dimension"))
+            self._copy, self._copied_at = Snapshot(rows, fits_broadcast(rows), "ok"), now
+            self.close()
+            self.push(attempt.pop_all())
 
 
 @contextmanager

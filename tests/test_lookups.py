@@ -9,9 +9,10 @@ from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from emberline.jobs.enrichment import enrich_readings, look_up_readings
+from emberline.jobs.enrichment import enrich_readings, join_sensor_info, look_up_readings
 from emberline.operators.remote import with_lookup
 from emberline.plans.scratch import scratch_folder
 from emberline.plans.tasks import ship_with_tasks
@@ -23,7 +24,7 @@ from emberline.sources.tables import FolderTable, read_table
 from emberline.streaming.dimension import Dimension
 from emberline.streaming.runner import RunOptions
 from tests.comparing import assert_rows
-from tests.samples import frame, write_feed
+from tests.samples import frame, setting, write_feed
 
 ship_with_tasks(__name__)
 
@@ -78,6 +79,19 @@ def test_calls_are_bounded_timed_and_made_once_per_key(spark, tmp_path, service)
     assert max(peaks) == 4
 
 
+class SlowAtFirst(BlockingService):
+    def _begin(self, key):
+        super()._begin(key)
+        return 2 if len(self.asked) == 1 else 0
+
+
+def test_calls_that_wait_behind_a_hung_one_get_their_own_time(spark, tmp_path):
+    connect, limits = partial(SlowAtFirst, tmp_path), {"max_in_flight": 1, "timeout_s": 0.5}
+    with setting(spark, "spark.sql.shuffle.partitions", "1"):
+        found = with_lookup(spark.range(10), "id", connect, "answer", **limits)
+    assert_rows(found.groupBy("lookup_status").count(), [("ok", 9), ("timeout", 1)])
+
+
 def test_a_stream_is_looked_up_and_leaves_no_answers_behind(spark, tmp_path):
     inbox = write_feed(SENSOR_READINGS, [(1, "a7", 1, 1.0), (2, "", 2, 2.0)], tmp_path / "in", 2)
     shared = Folder(spark, scratch_folder(spark, "probe").rpartition("/")[0])
@@ -126,7 +140,36 @@ def test_a_dimension_is_reused_while_fresh_and_kept_through_an_outage(spark):
             assert (copy.status, copy.rows.count()) == (status, size)
 
 
-def test_a_slow_dimension_is_given_up(spark):
+def test_a_dimension_that_never_answers_is_given_up(spark):
     endless = spark.range(10**15).where(F.xxhash64("id") == 0)
     with Dimension(spark, lambda: endless, "id bigint", timeout_s=0.5) as dimension:
         assert dimension.current().status == "timeout"
+
+
+def test_a_dimension_that_answers_is_copied_however_long_that_takes(spark):
+    pause = F.when(F.col("id") == 1, 4_000).otherwise(0).cast("long")
+    sleep = F.java_method(F.lit("java.lang.Thread"), F.lit("sleep"), pause)
+    slow = spark.range(2, numPartitions=2).withColumn("slept", sleep)
+    with Dimension(spark, lambda: slow, "id bigint", timeout_s=3) as dimension:
+        copy = dimension.current()
+        assert (copy.status, copy.rows.count()) == ("ok", 2)
+
+
+def test_the_strict_join_fails_on_an_unreadable_dimension(spark, tmp_path):
+    inbox = write_feed(SENSOR_READINGS, [(1, "a", 1, 22.0)], tmp_path / "in")
+    output, options = f"{tmp_path}/out", RunOptions(restarts=0)
+    with pytest.raises(StreamingQueryException, match="PATH_NOT_FOUND"):
+        join_sensor_info(spark, inbox, f"{tmp_path}/missing", output, f"{tmp_path}/state", options)
+    assert not FolderTable(spark, output).exists()
+
+
+def test_a_copy_outlives_an_outage_only_up_to_its_limit(spark):
+    def fail():
+        raise OSError("the database is down")
+
+    with Dimension(spark, lambda: spark.range(1), "id bigint", max_age_s=0) as dimension:
+        assert dimension.no_older_than(600).status == "ok"
+        dimension.load = fail
+        assert dimension.no_older_than(600).status == "stale"
+        with pytest.raises(OSError, match="down"):
+            dimension.no_older_than(0)
