@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 from emberline.functions.times import SECOND, elapsed, minus, period_number
 from emberline.functions.values import named
 from emberline.operators.readings import EVENT_ORDER, is_complete, is_placed, sensor_timeline
+from emberline.plans.joins import join_skewed
+from emberline.plans.scratch import staged
 from emberline.plans.timeline import Timeline, after, before, count_of, highest, nearest
 
-# Stretches are listed cell by cell. Longer cells repeat fewer rows, shorter ones spread better.
-LIMITS_PER_CELL = 4
-# Past this, a running sum is too coarse for the difference of two such sums to be trusted.
-MAX_EXACT_SUM = 1e7
+# So many readings have their stretches listed together, against one copy of the possible ends.
+STARTS_PER_SHARE = 64
 
 
 def adjacent(line: Timeline, length: int, fields: Sequence[str]) -> tuple[Timeline, list[Column]]:
@@ -123,6 +123,7 @@ def rising_triples(readings: DataFrame, threshold: float = 20) -> DataFrame:
             _middle=after(temperature),
             _third=after(F.struct("seq", "ts_ms", "temperature"), 2),
         )
+        .with_hot_rows_stored()
         .running(_match_no=count_of(rises))
         .running(_climb_no=highest(F.when(starts_climb, F.col("_match_no"))))
     )
@@ -165,67 +166,50 @@ def hot_stretches(
 ) -> DataFrame:
     """Every stretch of adjacent readings above the threshold that lies within the limit.
 
-    Stretches inside longer ones count too, unlike in `maximal_hot_runs`. A reading gathers only
-    the readings that end one of its own stretches, so the work is that of writing the output.
+    Stretches inside longer ones count too, unlike in `maximal_hot_runs`. Runs are cut into cells
+    as long as the limit, so a stretch ends in its own cell or the next, and every two readings of
+    a cell make one. The work is therefore in proportion to the output. A dense cell's starts are
+    dealt into shares, which different tasks pair with the ends.
     """
-    # Runs are cut into cells. A cell also sees the start of the next, where its stretches may end.
-    cell_ms = LIMITS_PER_CELL * within_ms
-    own_cell = period_number("ts_ms", cell_ms)
+    own_cell = period_number("ts_ms", within_ms)
     earliest_start = F.greatest(minus("ts_ms", within_ms), "_run.ts_ms")
-    cells = F.sequence(period_number(earliest_start, cell_ms), own_cell)
-    into_cell = F.pmod("ts_ms", F.lit(cell_ms)) + (own_cell - F.col("_cell")) * cell_ms
-
-    in_cell = Window.partitionBy("_run", "_cell")
-    so_far = in_cell.orderBy("_into_cell_ms", "seq").rowsBetween(Window.unboundedPreceding, 0)
-    in_reach = in_cell.orderBy("_into_cell_ms").rangeBetween(0, within_ms - 1)
-    end = F.struct("seq", "ts_ms", "temperature", "_count", "_sum")
-    pairs = (
-        _hot_readings(readings, threshold, gap_ms=within_ms)
-        .withColumn("_cell", F.explode(cells))
-        .withColumn("_into_cell_ms", into_cell)
-        .withColumns(
-            {"_count": F.count("*").over(so_far), "_sum": F.sum("temperature").over(so_far)}
-        )
-        .withColumn("_ends", F.collect_list(end).over(in_reach))
-        .where(F.col("_cell") == own_cell)
-        .transform(_restart_swamped_sums)
-        .withColumn("_end", F.explode("_ends"))
-        .where(F.col("_end._count") >= F.col("_count"))
+    cell = ["_run", "_cell"]
+    hot = staged(_hot_readings(readings, threshold, gap_ms=within_ms), "hot-readings")
+    n_shares = F.ceil(F.count("*") / STARTS_PER_SHARE).alias("_n_shares")
+    dense = hot.groupBy("_run", own_cell.alias("_cell")).agg(n_shares).where("_n_shares > 1")
+    cells = F.explode(F.sequence(period_number(earliest_start, within_ms), own_cell))
+    placed = join_skewed(hot.withColumn("_cell", cells), staged(dense, "cells"), cell, "left")
+    placed = placed.fillna(1, "_n_shares")
+
+    reading = F.struct(*EVENT_ORDER, "temperature")
+    starts = placed.where(F.col("_cell") == own_cell).select(
+        *cell, "sensor_id", *named(_share=F.pmod(F.hash("seq"), "_n_shares"), _first=reading)
+    )
+    every_share = F.explode(F.sequence(F.lit(0), F.col("_n_shares") - 1))
+    ends = placed.select(*cell, *named(_share=every_share, _last=reading))
+    is_stretch = F.expr("_first <= _last") & (elapsed("_first.ts_ms", "_last.ts_ms") < within_ms)
+    # A broadcast would leave the pairing of a dense cell to the tasks that happen to read it.
+    pairs = ends.join(starts.hint("merge"), [*cell, "_share"]).where(is_stretch)
+    from_start = (
+        Window.partitionBy(*cell, "_share", "_first.seq")
+        .orderBy("_last.ts_ms", "_last.seq")
+        .rowsBetween(Window.unboundedPreceding, 0)
     )
-    n = F.col("_end._count") - F.col("_count") + 1
     return pairs.select(
         *named(
-            first_seq="seq",
-            last_seq="_end.seq",
+            first_seq="_first.seq",
+            last_seq="_last.seq",
             sensor_id="sensor_id",
-            n=n,
-            mean_temperature=(F.col("_end._sum") - F.col("_sum") + F.col("temperature")) / n,
-            first_temperature="temperature",
-            last_temperature="_end.temperature",
-            start_ms="ts_ms",
-            end_ms="_end.ts_ms",
+            n=F.count("*").over(from_start),
+            mean_temperature=F.avg("_last.temperature").over(from_start),
+            first_temperature="_first.temperature",
+            last_temperature="_last.temperature",
+            start_ms="_first.ts_ms",
+            end_ms="_last.ts_ms",
         )
     )
 
 
-def _restart_swamped_sums(starts: DataFrame) -> DataFrame:
-    """After an absurdly high value, sum each stretch from its own start instead of the run's."""
-
-    def resummed(end: Column) -> Column:
-        first, last = F.col("_count"), end["_count"]
-        inside = F.filter("_ends", lambda row: row["_count"].between(first, last))
-        total = F.aggregate(inside, F.lit(0.0), lambda so_far, row: so_far + row["temperature"])
-        return end.withField("_sum", total)
-
-    is_exact = F.col("_sum") <= MAX_EXACT_SUM
-    return starts.withColumns(
-        {
-            "_ends": F.when(is_exact, F.col("_ends")).otherwise(F.transform("_ends", resummed)),
-            "_sum": F.when(is_exact, F.col("_sum")).otherwise(F.col("temperature")),
-        }
-    )
-
-
 def maximal_hot_runs(
     readings: DataFrame, threshold: float = 25, gap_ms: int = 10 * SECOND
 ) -> DataFrame:
@@ -253,4 +237,4 @@ def _hot_readings(readings: DataFrame, threshold: float, gap_ms: int) -> DataFra
         .neighbours(_previous_hot_ms=before(F.when(is_hot, F.col("ts_ms"))))
         .running(_run=nearest(opening))
     )
-    return line.rows.where(is_hot)
+    return line.rows.where(is_hot).drop("_previous_hot_ms")

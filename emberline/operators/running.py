@@ -124,6 +124,7 @@ def expiring_stats(readings: DataFrame, rules: StateRules = DEFAULT_RULES) -> Da
     line = (
         sensor_timeline(readings)
         .neighbours(_previous_ms=before("ts_ms"))
+        .with_hot_rows_stored()
         .running(spell_start_ms=highest(rules.spell_start()))
         .within("spell_start_ms")
         .running(spell_n=total(F.lit(1)), spell_sum=total("temperature"))
@@ -151,6 +152,7 @@ def running_state(readings: DataFrame, rules: StateRules = DEFAULT_RULES) -> Dat
             _saved_2=before(own("previous_1", F.lit(None).cast("double"))),
             _previous_ms=before("ts_ms"),
         )
+        .with_hot_rows_stored()
         .running(
             running_max=highest(own("running_max", "temperature")),
             running_sum=total(own("running_sum", "temperature")),

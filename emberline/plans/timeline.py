@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from emberline.functions.values import ColumnOrName, column
+from emberline.plans.scratch import staged
 from emberline.plans.slicing import LENT, SLICE, Slicing
 
 
@@ -87,6 +88,7 @@ class Timeline:
     frame: DataFrame
     slicing: Slicing
     segments: tuple[str, ...] = ()
+    hot_rows: DataFrame | None = None
 
     @classmethod
     def of(
@@ -114,7 +116,17 @@ class Timeline:
         return (*self.slicing.keys, *self.segments)
 
     def with_columns(self, **columns: Column) -> Timeline:
-        return replace(self, frame=self.frame.withColumns(columns))
+        return self._mapped(lambda rows: rows.withColumns(columns))
+
+    def with_hot_rows_stored(self) -> Timeline:
+        """Call this before a chain of folds, which then take their carries from the stored rows.
+
+        Otherwise each fold would read the input twice as often as the one before it.
+        """
+        if not self.slicing.has_hot_keys:
+            return self
+        rows = self._sliced(self.frame)
+        return replace(self, hot_rows=staged(rows.where(self.slicing.is_hot()), "hot-rows"))
 
     def within(self, *segments: str) -> Timeline:
         """Restart later steps wherever `segments` change. Each must label an unbroken stretch."""
@@ -129,7 +141,7 @@ class Timeline:
         )
         window = self.slice_window()
         found = widened.withColumns({name: near.over(window) for name, near in wanted.items()})
-        return replace(self, frame=found.where(f"{LENT} = 0").drop(LENT))
+        return replace(self, frame=found.where(f"{LENT} = 0").drop(LENT), hot_rows=None)
 
     def running(self, *, inclusive: bool = True, **folds: Fold) -> Timeline:
         """Add folds over all earlier rows of the key and, if `inclusive`, the row itself."""
@@ -144,27 +156,36 @@ class Timeline:
         order = map(F.asc if forwards else F.desc, self.slicing.order)
         return Window.partitionBy(*self.keys, SLICE).orderBy(*order)
 
-    def _sliced(self) -> DataFrame:
-        return self.frame if SLICE in self.frame.columns else self.slicing.assign(self.frame)
+    def _sliced(self, rows: DataFrame) -> DataFrame:
+        return rows if SLICE in rows.columns else self.slicing.assign(rows)
+
+    def _mapped(self, step: Callable[[DataFrame], DataFrame]) -> Timeline:
+        hot_rows = None if self.hot_rows is None else step(self.hot_rows)
+        return replace(self, frame=step(self.frame), hot_rows=hot_rows)
 
     def _folded(self, folds: Mapping[str, Fold], inclusive: bool, forwards: bool) -> Timeline:
-        rows = self._sliced()
+        sliced = self._mapped(self._sliced)
         last_row = Window.currentRow if inclusive else -1
         so_far = self.slice_window(forwards).rowsBetween(Window.unboundedPreceding, last_row)
-        local = rows.withColumns(
-            {name: fold.aggregate(fold.value).over(so_far) for name, fold in folds.items()}
+        local = sliced.with_columns(
+            **{name: fold.aggregate(fold.value).over(so_far) for name, fold in folds.items()}
         )
         if not self.slicing.has_hot_keys:
-            return replace(self, frame=local)
+            return local
 
-        carries = self._carries(rows, folds, forwards)
+        source = sliced.frame if self.hot_rows is None else self.hot_rows
+        carries = self._carries(source, folds, forwards)
         carries = carries.toDF(*[f"_carry_{name}" for name in carries.columns])
         same_slice = [F.col(key).eqNullSafe(F.col(f"_carry_{key}")) for key in (*self.keys, SLICE)]
         combined = {
             name: fold.combine(F.col(f"_carry_{name}"), F.col(name)) for name, fold in folds.items()
         }
-        joined = local.join(F.broadcast(carries), same_slice, "left")
-        return replace(self, frame=joined.withColumns(combined).drop(*carries.columns))
+
+        def carried(rows: DataFrame) -> DataFrame:
+            joined = rows.join(F.broadcast(carries), same_slice, "left")
+            return joined.withColumns(combined).drop(*carries.columns)
+
+        return local._mapped(carried)
 
     def _carries(self, rows: DataFrame, folds: Mapping[str, Fold], forwards: bool) -> DataFrame:
         """What each slice inherits from those before it.

@@ -224,6 +224,16 @@ def test_an_absurd_value_spoils_no_later_mean(spark):
     assert_rows(stretches.select("mean_temperature"), [(26.5,), (27,), (27.5,)])
 
 
+def test_one_dense_minute_is_shared_among_tasks_whatever_its_values(spark):
+    readings = series(spark, [(0, 1e9), *((n / 100, 26.0) for n in range(1, 800))])
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        tasks = patterns.hot_stretches(readings).groupBy(F.spark_partition_id().alias("task"))
+        shares = tasks.agg(F.count("*"), F.count_if(F.col("mean_temperature") != 26)).collect()
+    _, stretches, with_the_first = zip(*shares)
+    assert (sum(stretches), sum(with_the_first)) == (800 * 801 // 2, 800)
+    assert max(stretches) < sum(stretches) / 2
+
+
 def test_only_the_timely_high_pairs_with_the_low(spark):
     pairs = patterns.high_then_low(series(spark, [(0, 31), (5, 32), (10, 20), (30, 14)]))
     assert_rows(pairs.select("high_ms", "low_ms"), [(5_000, 30_000)])

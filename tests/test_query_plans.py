@@ -7,6 +7,7 @@ import re
 import pytest
 
 from tests.catalogue import QUERIES
+from tests.samples import setting
 
 ROW_BY_ROW = ["filter_threshold", "classify_level", "clean_readings", "severity_route", "union_all"]
 AGGREGATED = ["group_stats", "tumble_stats", "hop_avg", "dedup_latest", "last_arrived_values"]
@@ -60,3 +61,11 @@ def test_top_lists_are_cut_before_the_shuffle(plan_of, name):
 def test_scans_read_only_the_columns_and_rows_needed(plan_of):
     assert "ReadSchema: struct<sensor_id:string,temperature:double>" in plan_of("group_stats")
     assert re.search(r"PushedFilters: \[.*EqualTo\(behavior,pv\)", plan_of("pv_uv"))
+
+
+@pytest.mark.parametrize("name", ORDERED)
+def test_ordered_queries_scan_their_source_at_most_twice(spark, plan_of, odd_tables, name):
+    with setting(spark, "spark.sql.maxMetadataStringLength", "1000"):
+        scans = [line for line in plan_of(name).splitlines() if "FileScan" in line]
+    stored_hot_rows = any("hot-rows" in scan for scan in scans)
+    assert 1 <= sum(odd_tables in scan for scan in scans) + stored_hot_rows <= 2
