@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from emberline.functions.times import MINUTE, SECOND, elapsed, plus
 from emberline.functions.values import named
 from emberline.operators.readings import sensor_timeline
+from emberline.operators.spikes import SpikeSearch
 from emberline.plans.scan import Rule, scan
-from emberline.plans.timeline import Neighbour, after, before, nearest
+from emberline.plans.timeline import after, before, nearest
+from emberline.plans.timers import fired_timers
 
 READING_FIELDS = ("seq", "ts_ms", "temperature")
 
@@ -68,23 +70,21 @@ def sustained_rises(readings: DataFrame, duration_ms: int = 10 * SECOND) -> Data
 
     A rise starts a timer unless one is running, and a reading that is no warmer cancels it.
     """
-
-    def step(timer, seq, ts_ms, temperature, _previous, next_ms, next_temperature):
-        _, start_ms = timer = timer or (seq, ts_ms)
-        if next_ms is None or next_ms - start_ms > duration_ms:
-            return None, timer
-        return (timer if next_temperature > temperature else None), None
-
-    rule = Rule(
-        step,
-        "start_seq bigint, start_ms bigint",
-        READING_FIELDS,
-        {**_adjacent_values(), "_next": after("temperature")},
-        needs=lambda _: F.col("temperature") > F.col("_previous"),
+    rises = F.col("temperature") > F.col("_previous")
+    starts_run = rises & ~(F.col("_previous") > F.col("_before_that")).eqNullSafe(True)
+    line = (
+        sensor_timeline(readings)
+        .neighbours(
+            _previous=before("temperature"),
+            _before_that=before("temperature", 2),
+            next_ms=after("ts_ms"),
+            next_seq=after("seq"),
+        )
+        .running(run=nearest(F.when(starts_run, F.struct("seq", "ts_ms"))))
     )
-    fired = scan(sensor_timeline(readings), rule)
-    alert_ms = plus("closed.start_ms", duration_ms).alias("alert_ms")
-    return fired.select("closed.start_seq", "sensor_id", alert_ms, "temperature")
+    fired = fired_timers(line.rows.where(rises), "sensor_id", "temperature", duration_ms)
+    alert_ms = plus("start_ms", duration_ms).alias("alert_ms")
+    return fired.select("start_seq", "sensor_id", alert_ms, "temperature")
 
 
 def spike_episodes(
@@ -101,18 +101,6 @@ def spike_episodes(
     if recover_to not in ("spike", "baseline"):
         raise ValueError("recover_to must be 'spike' or 'baseline'")
 
-    def step(episode, seq, ts_ms, temperature, previous, next_ms):
-        opens = episode is None
-        if opens and (previous is None or temperature - previous <= jump):
-            return None, None
-        episode = episode or (seq, ts_ms, temperature, previous, None)
-        spike_seq, spike_ms, spike, baseline, _ = episode
-        level = spike if recover_to == "spike" else baseline
-        if not opens and abs(temperature - level) < jump / 2:
-            return None, (spike_seq, spike_ms, spike, baseline, temperature)
-        runs_out = next_ms is None or next_ms - spike_ms > patience_ms
-        return (None, episode) if runs_out else (episode, None)
-
     def may_be_in_episode(so_far: WindowSpec) -> Column:
         """Soon after a jump, or so early in a slice that one before the cut could still count."""
         jumps = F.when(F.col("temperature") - F.col("_previous") > jump, F.col("ts_ms"))
@@ -121,7 +109,9 @@ def spike_episodes(
 
     episode_fields = """spike_seq bigint, spike_ms bigint, spike_temperature double,
         previous_temperature double, end_temperature double"""
-    rule = Rule(step, episode_fields, READING_FIELDS, _adjacent_values(), may_be_in_episode)
+    adjacent = {"_previous": before("temperature"), "_next_ms": after("ts_ms")}
+    search = SpikeSearch(jump, patience_ms, recover_to == "baseline")
+    rule = Rule(search.follow, episode_fields, READING_FIELDS, adjacent, may_be_in_episode)
     closings = scan(sensor_timeline(readings), rule)
     recovered, deadline = F.isnotnull("end_temperature"), plus("spike_ms", patience_ms)
     return closings.select("sensor_id", "ts_ms", "closed.*").select(
@@ -136,9 +126,5 @@ def spike_episodes(
     )
 
 
-def _adjacent_values() -> dict[str, Neighbour]:
-    return {"_previous": before("temperature"), "_next_ms": after("ts_ms")}
-
-
 def _falls_silent(timeout_ms: int) -> Column:
     return F.isnull("resumed_ms") | (elapsed("ts_ms", "resumed_ms") > timeout_ms)

@@ -1,8 +1,8 @@
 """Rules whose every step depends on the one before, run over a timeline in parallel.
 
 Whether a reading opens an episode depends on when the last episode closed, which no window
-function expresses. Such a rule is a small `step` function that rows stream through in Arrow
-batches. The slices of a hot key still run side by side: each first assumes that nothing is open
+function expresses. Such a rule is a small `step` function that rows stream through as NumPy
+arrays. The slices of a hot key still run side by side: each first assumes that nothing is open
 when it starts, and is run again if the slice before it turns out to end otherwise. Episodes are
 short against a slice, so this usually settles in two passes. It is exact in any case; at worst
 it takes one pass for each slice that an unbroken chain of episodes crosses.
@@ -29,7 +29,7 @@ from emberline.plans.timeline import Neighbour, Timeline
 ship_with_tasks(__name__)
 
 State = tuple | None
-Step = Callable[..., tuple[State, State]]
+Step = Callable[..., tuple[State, dict[int, tuple]]]
 SliceId = tuple
 
 
@@ -37,9 +37,10 @@ SliceId = tuple
 class Rule:
     """A rule that opens something at one row, such as a timer, and closes it at that or a later.
 
-    `step(open, *inputs, *neighbours)` returns what stays open and what it closed. Each is None or
-    a tuple of `state_fields`. Only the rows that `needs` selects, given the slice up to each,
-    are sent to Python. Nothing may stay open unless the key's very next row is one of them.
+    `step(open, *inputs, *neighbours)` gets some rows as arrays, the neighbours masked where there
+    are none. It returns what stays open after them, or None, and what it closed by the row's
+    index; each is a tuple of `state_fields`. Only the rows that `needs` selects, given the slice up
+    to each, are sent to Python. Nothing may stay open unless the key's next row is one of them.
     """
 
     step: Step
@@ -64,7 +65,7 @@ def scan(line: Timeline, rule: Rule) -> DataFrame:
         .withColumn("_hot", line.slicing.is_hot())
         .sortWithinPartitions(*keys, SLICE, *order)
     )
-    walker = _Walker(rule.step, keys, arguments, to_arrow_type(state_type))
+    walker = _Walker(rule.step, keys, rule.inputs, [*rule.neighbours], to_arrow_type(state_type))
     entries = _entry_states(rows, walker, state_type) if line.slicing.has_hot_keys else {}
     return rows.mapInArrow(
         lambda batches: walker.closings(batches, entries),
@@ -98,7 +99,8 @@ class _Walker:
 
     step: Step
     keys: tuple[str, ...]
-    arguments: tuple[str, ...]
+    inputs: Sequence[str]
+    neighbours: Sequence[str]
     state_type: pa.StructType
 
     def closings(
@@ -127,11 +129,8 @@ class _Walker:
             for slice_id, rows in self._stretches(batch):
                 if slice_id != current:
                     current, state = slice_id, entries.get(slice_id)
-                closed = {}
-                for index, values in enumerate(zip(*[_values(rows[c]) for c in self.arguments])):
-                    state, done = step(state, *values)
-                    if done is not None:
-                        closed[index] = done
+                inputs = [rows[name].to_numpy() for name in self.inputs]
+                state, closed = step(state, *inputs, *(_masked(rows[n]) for n in self.neighbours))
                 yield slice_id, rows, closed, state
 
     def _stretches(self, batch: pa.RecordBatch) -> Iterator[tuple[SliceId | None, pa.RecordBatch]]:
@@ -146,9 +145,6 @@ class _Walker:
             yield (slice_id if hot[start] else None), batch.slice(start, end - start)
 
 
-def _values(array: pa.Array) -> list:
-    """A numeric array as a list, with None for null. Far faster than `to_pylist`."""
-    values = array.fill_null(0).to_numpy().tolist()
-    for index in np.flatnonzero(array.is_null().to_numpy(zero_copy_only=False)).tolist():
-        values[index] = None
-    return values
+def _masked(array: pa.Array) -> np.ma.MaskedArray:
+    is_null = array.is_null().to_numpy(zero_copy_only=False)
+    return np.ma.MaskedArray(array.fill_null(0).to_numpy(), is_null, shrink=False)

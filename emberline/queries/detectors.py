@@ -51,16 +51,13 @@ SELECT seq AS last_seq, sensor_id, ts_ms AS last_ts_ms, temperature AS last_temp
 FROM {STEPS} WHERE next_ms IS NULL OR next_ms - ts_ms > 10000"""
 
 
-def spike_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sudden temperature jumps, and whether each settled within a minute or persisted."""
-    return detectors.spike_episodes(SENSOR_READINGS.load(spark, data_dir))
-
-
-SPIKE_EPISODES_SQL = f"""
+def episodes_sql(level: str) -> str:
+    """SQL for the spike episodes that recover near the spike's `temperature` or `previous`."""
+    return f"""
 WITH RECURSIVE steps AS {STEPS}, jumps AS (
     SELECT a.sensor_id, a.place, a.seq, a.ts_ms, a.temperature, a.previous,
         first(b ORDER BY b.place)
-            FILTER (b.place > a.place AND abs(b.temperature - a.temperature) < 2.5) AS closer,
+            FILTER (b.place > a.place AND abs(b.temperature - a.{level}) < 2.5) AS closer,
         max(b.place) AS last_in_reach
     FROM steps a JOIN steps b
         ON a.sensor_id = b.sensor_id AND b.place >= a.place AND b.ts_ms <= a.ts_ms + 60000
@@ -79,6 +76,22 @@ SELECT seq AS spike_seq, sensor_id, ts_ms AS spike_ms, temperature AS spike_temp
 FROM episodes"""
 
 
+def spike_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sudden temperature jumps, and whether each settled within a minute or persisted."""
+    return detectors.spike_episodes(SENSOR_READINGS.load(spark, data_dir))
+
+
+SPIKE_EPISODES_SQL = episodes_sql("temperature")
+
+
+def spike_episodes_to_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sudden temperature jumps, and whether each fell back to the level before within a minute."""
+    return detectors.spike_episodes(SENSOR_READINGS.load(spark, data_dir), recover_to="baseline")
+
+
+SPIKE_EPISODES_TO_BASELINE_SQL = episodes_sql("previous")
+
+
 def timer_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rise, silence and spike alerts over the sensor stream, once it has ended."""
     output = run_stream(event_time.raise_timer_alerts, spark, SENSOR_READINGS.path_in(data_dir))

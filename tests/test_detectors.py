@@ -7,6 +7,7 @@ import random
 import pytest
 
 from emberline.operators import detectors
+from emberline.plans import timers
 from emberline.sources.feeds import SENSOR_READINGS
 from tests import brute_force
 from tests.comparing import assert_rows
@@ -42,6 +43,28 @@ def test_one_endless_rise_keeps_its_rhythm_across_slices(spark):
     assert_rows(found, brute_force.sustained_rises(rows))
 
 
+@pytest.mark.parametrize("timers_per_block", [1, 3])
+def test_long_rises_keep_their_rhythm_across_blocks(spark, monkeypatch, timers_per_block):
+    monkeypatch.setattr(timers, "TIMERS_PER_BLOCK", timers_per_block)
+    rng, rows, now, value = random.Random(4), [], 0, 0.0
+    for seq in range(2_000):
+        now += rng.choice([0, 1, 300, 700, 1_000, 2_500, 5_000, 10_000, rng.randrange(45_000)])
+        value += rng.random() > 0.02
+        rows.append((seq, "s", now, value))
+    found = detectors.sustained_rises(frame(spark, SENSOR_READINGS, rows))
+    assert_rows(found, brute_force.sustained_rises(rows))
+
+
+def test_an_endless_rise_takes_no_python_and_no_pass_per_slice(spark):
+    columns = "id AS seq", "'s' AS sensor_id", "700 * id AS ts_ms", "id / 10 AS temperature"
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "endless rise")
+    found = detectors.sustained_rises(spark.range(100_000).selectExpr(*columns))
+    assert sorted(row.start_seq for row in found.collect()) == list(range(1, 100_000, 15))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("endless rise")) < 20
+    assert "Arrow" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_silence_needs_more_than_the_timeout(spark):
     alerts = detectors.silences(series(spark, [(0, 1), (10, 2), (25, 3)]))
     assert_rows(alerts.select("alert_ms", "resumed_ms"), [(20_000, 25_000), (35_000, None)])
