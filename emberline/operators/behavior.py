@@ -7,7 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from emberline.functions.times import HOUR, MINUTE, period_number, period_start, utc_day
+from emberline.functions.times import (
+    FIRST_TIMESTAMP_MS,
+    HOUR,
+    LAST_TIMESTAMP_MS,
+    MINUTE,
+    period_number,
+    period_start,
+    utc_day,
+)
 from emberline.functions.values import named
 from emberline.operators.ranking import top_n
 from emberline.operators.readings import is_placed, merge
@@ -162,5 +170,25 @@ def conversion_funnel(actions: DataFrame) -> DataFrame:
     )
 
 
+def retention(actions: DataFrame) -> DataFrame:
+    """For the users first seen on each UTC day, how many are active `day_no` days later.
+
+    Actions are reduced to one row per user and day first, so no window grows with a user's traffic.
+    """
+    is_dated = F.col("ts_ms").between(FIRST_TIMESTAMP_MS, LAST_TIMESTAMP_MS)
+    # Everyone in a cohort is active on its first day.
+    size = F.max("n_active").over(Window.partitionBy("cohort_day"))
+    return (
+        actions.where(F.isnotnull("user_id") & is_dated)
+        .select("user_id", utc_day("ts_ms").alias("day"))
+        .distinct()
+        .withColumn("cohort_day", F.min("day").over(Window.partitionBy("user_id")))
+        .groupBy("cohort_day", F.datediff("day", "cohort_day").alias("day_no"))
+        .agg(F.count("*").alias("n_active"))
+        .select("cohort_day", "day_no", size.alias("cohort_size"), "n_active")
+        .withColumn("retention_rate", F.col("n_active") / F.col("cohort_size"))
+    )
+
+
 def _did(*behaviors: str) -> Column:
     return F.col("behavior").isin(*behaviors)

@@ -14,11 +14,11 @@ from emberline.functions.times import (
     plus,
     whole_seconds,
 )
-from emberline.functions.values import finite, named
+from emberline.functions.values import finite, first_match, named
 from emberline.operators.patterns import adjacent, followed_by, streak
 from emberline.operators.readings import EVENT_ORDER, is_placed, merge
 from emberline.plans.scratch import staged
-from emberline.plans.timeline import Timeline, count_of, nearest
+from emberline.plans.timeline import Timeline, count_of, highest, nearest
 
 PAYMENT_LIMIT_MS = 15 * MINUTE
 FAILURE_LIMIT_MS = 5 * MINUTE
@@ -62,6 +62,34 @@ def hourly_payment_kpis(orders: DataFrame) -> DataFrame:
     )
 
 
+def reconcile_payments(events: DataFrame, limit_ms: int = PAYMENT_LIMIT_MS) -> DataFrame:
+    """Every payment, resends apart, with its order's last 'create' before it and a `verdict`.
+
+    That is 'no_create', 'repeat', 'after_cancel' or 'late', the first that applies, or 'matched'.
+    """
+    event, kind = ["order_id", "event_type", "ts_ms"], F.col("event_type")
+    sent_first = [F.min_by(name, "seq").alias(name) for name in ("seq", "user_id", "amount")]
+    kinds = ("create", "pay", "cancel")
+    relevant = events.where(is_placed("order_id") & kind.isin(*kinds))
+    distinct = relevant.groupBy(event).agg(*sent_first)
+    last = {f"_{name}": highest(F.when(kind == name, F.struct(*EVENT_ORDER))) for name in kinds}
+    line = Timeline.of(staged(distinct, "events"), ["order_id"], EVENT_ORDER)
+    verdict = first_match(
+        [
+            (F.isnull("_create"), "no_create"),
+            (F.isnotnull("_pay"), "repeat"),
+            (F.col("_cancel") > F.col("_create"), "after_cancel"),
+            (elapsed("_create.ts_ms", "ts_ms") >= limit_ms, "late"),
+        ],
+        "matched",
+    )
+    payments = line.running(inclusive=False, **last).rows.where(kind == "pay")
+    return payments.select(
+        *named(pay_seq="seq", order_id="order_id", user_id="user_id", amount=finite("amount")),
+        *named(paid_ms="ts_ms", create_seq="_create.seq", verdict=verdict),
+    )
+
+
 def login_failures(
     attempts: DataFrame, times: int = 3, within_ms: int = FAILURE_LIMIT_MS
 ) -> DataFrame:

@@ -98,3 +98,22 @@ SELECT item_id, count(DISTINCT user_id) AS n_viewed,
     n_bought / n_viewed AS conversion_rate
 FROM (FROM viewed UNION ALL FROM interested UNION ALL FROM bought)
 GROUP BY item_id"""
+
+
+def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the users first seen on each day come back on each later day."""
+    return behavior.retention(USER_BEHAVIOR.load(spark, data_dir))
+
+
+USER_RETENTION_SQL = """
+WITH active AS (
+    SELECT DISTINCT user_id, epoch_ms(ts_ms)::DATE AS day FROM user_behavior
+    WHERE user_id IS NOT NULL AND ts_ms BETWEEN -62135596800000 AND 253402300799999
+), users AS (
+    SELECT user_id, min(day) AS cohort_day FROM active GROUP BY user_id
+)
+SELECT cohort_day, (day - cohort_day)::INT AS day_no, cohort_size, count(*) AS n_active,
+    count(*) / cohort_size AS retention_rate
+FROM active JOIN users USING (user_id)
+JOIN (SELECT cohort_day, count(*) AS cohort_size FROM users GROUP BY ALL) USING (cohort_day)
+GROUP BY cohort_day, day_no, cohort_size"""

@@ -84,3 +84,28 @@ FROM order_events o JOIN risky r
     ON r.user_id = 'user_' || o.user_id AND o.ts_ms >= r.ts_ms AND o.ts_ms - r.ts_ms < 900000
 WHERE o.event_type = 'create'
 QUALIFY row_number() OVER (PARTITION BY o.seq ORDER BY r.ts_ms DESC, r.seq DESC) = 1"""
+
+
+def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every payment as matched, or as taken without an order, twice, after a cancel or late."""
+    return orders.reconcile_payments(ORDER_EVENTS.load(spark, data_dir))
+
+
+PAYMENT_RECONCILIATION_SQL = """
+WITH steps AS (
+    SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY ts_ms, seq) AS place
+    FROM (
+        SELECT * FROM order_events WHERE order_id IS NOT NULL AND ts_ms IS NOT NULL
+        QUALIFY seq = min(seq) OVER (PARTITION BY order_id, event_type, ts_ms))
+)
+SELECT p.seq AS pay_seq, p.order_id, p.user_id, if(isfinite(p.amount), p.amount, NULL) AS amount,
+    p.ts_ms AS paid_ms, c.seq AS create_seq,
+    CASE WHEN c.seq IS NULL THEN 'no_create'
+        WHEN EXISTS (FROM steps e WHERE e.order_id = p.order_id AND e.event_type = 'pay'
+            AND e.place < p.place) THEN 'repeat'
+        WHEN EXISTS (FROM steps e WHERE e.order_id = p.order_id AND e.event_type = 'cancel'
+            AND e.place BETWEEN c.place AND p.place) THEN 'after_cancel'
+        WHEN p.ts_ms - c.ts_ms >= 900000 THEN 'late' ELSE 'matched' END AS verdict
+FROM (FROM steps WHERE event_type = 'pay') p
+ASOF LEFT JOIN (FROM steps WHERE event_type = 'create') c
+    ON p.order_id = c.order_id AND p.place > c.place"""
