@@ -39,6 +39,7 @@ WINDOWS = (
     analyses.count_windows(),
 )
 DETECTORS = (analyses.rise_alerts(), analyses.silence_alerts(), analyses.spike_alerts())
+TRENDS = (analyses.step_findings(), analyses.cumulative_findings())
 
 # For each stream of the pattern job: its key and the patterns that are looked for in it.
 PATTERNS = {
@@ -97,6 +98,21 @@ def track_running_state(
     analyse_readings(spark, source, output, checkpoint, chosen, options, hold_ms)
 
 
+def watch_trends(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    checkpoint: str,
+    options: RunOptions = DEFAULT_OPTIONS,
+    hold_ms: int = DEFAULT_HOLD_MS,
+) -> None:
+    """Follow how each sensor's temperature develops.
+
+    The outputs are `trend`, `peak`, `rise` and `cumulative`; `operators.trends` describes them.
+    """
+    analyse_readings(spark, source, output, checkpoint, TRENDS, options, hold_ms)
+
+
 def raise_timer_alerts(
     spark: SparkSession,
     source: str,

@@ -62,16 +62,18 @@ def sliding_max(
 
 
 def cumulative_sums(
-    readings: DataFrame, step_ms: int = MINUTE, cycle_ms: int = 5 * MINUTE
+    readings: DataFrame, step_ms: int = MINUTE, cycle_ms: int = 5 * MINUTE, **maxima: Column
 ) -> DataFrame:
     """Per sensor, the sum and count over windows that start with a cycle and grow step by step.
 
     Readings are summed per step first, so only those sums are repeated into the later windows.
+    Each of `maxima` adds a column with the greatest value that it takes in the window.
     """
     if cycle_ms % step_ms:
         raise ValueError("a cycle must be a whole number of steps")
     steps = by_window(blank_non_finite(readings), step_ms).agg(
-        F.sum("temperature").alias("total"), F.count("*").alias("n")
+        *named(total=F.sum("temperature"), n=F.count("*")),
+        *(F.max(value).alias(name) for name, value in maxima.items()),
     )
     cycle_start = period_start("window_start_ms", cycle_ms)
     reached = period_number(F.pmod("window_start_ms", F.lit(cycle_ms)), step_ms)
@@ -80,7 +82,10 @@ def cumulative_sums(
         steps.withColumn("_further", F.explode(further_steps))
         .withColumn("window_end_ms", plus("window_end_ms", F.col("_further") * step_ms))
         .groupBy("sensor_id", cycle_start.alias("window_start_ms"), "window_end_ms")
-        .agg(F.sum("total").alias("cumulative_temp"), F.sum("n").alias("cumulative_count"))
+        .agg(
+            *named(cumulative_temp=F.sum("total"), cumulative_count=F.sum("n")),
+            *(F.max(name).alias(name) for name in maxima),
+        )
     )
 
 

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from emberline.jobs import event_time
 from emberline.operators import incidents, patterns
-from emberline.queries.common import BY_TIME, COMPLETE, run_stream
+from emberline.queries.common import BY_TIME, COMPLETE, floor_sql, run_stream
 from emberline.queries.orders import CREATES, LOGIN_FAILURES_SQL
 from emberline.sources.feeds import LOGIN_ATTEMPTS, ORDER_EVENTS, SENSOR_META, SENSOR_READINGS
+from emberline.streaming.revisions import output_names, read_results
 
 TRIPLES = f"""(
     SELECT sensor_id, row_number() OVER w AS place, r AS a, lead(r, 1) OVER w AS b,
@@ -151,3 +152,27 @@ UNION ALL
 SELECT if(paid_ms IS NULL, 'order_timeout', 'order_paid'), create_seq, pay_seq, order_id,
     created_ms, coalesce(paid_ms, created_ms + 900000)
 FROM {CREATES}"""
+
+
+def trend_watch_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rates of change, peaks, rises and growing totals of the sensor stream, once it has ended."""
+    output = run_stream(event_time.watch_trends, spark, SENSOR_READINGS.path_in(data_dir))
+    return read_results(spark, output, *output_names(event_time.TRENDS), end_of_input=True)
+
+
+TREND_WATCH_JOB_SQL = f"""
+SELECT 'trend' AS kind, sensor_id, seq AS last_seq, coalesce(p.ts_ms, ts_ms) AS start_ms,
+    ts_ms AS end_ms, if(p IS NULL, 1, 2)::BIGINT AS n,
+    if(p IS NULL, 0, 100 * (temperature - p.temperature) / nullif(p.temperature, 0)) AS figure
+FROM (SELECT *, lag(r) OVER {BY_TIME} AS p FROM {COMPLETE} r)
+UNION ALL
+SELECT 'peak', sensor_id, c.seq, a.ts_ms, c.ts_ms, 3, b.temperature FROM {TRIPLES}
+WHERE b.temperature > a.temperature AND b.temperature > c.temperature AND c.ts_ms - a.ts_ms < 20000
+UNION ALL
+SELECT 'rise', sensor_id, c.seq, a.ts_ms, c.ts_ms, 3, c.temperature FROM {TRIPLES}
+WHERE a.temperature > 20 AND b.temperature > a.temperature AND c.temperature > b.temperature
+UNION ALL
+SELECT 'cumulative', sensor_id, last(seq ORDER BY ts_ms, seq), cycle, cycle + 60000 * minutes,
+    count(*), sum(temperature)
+FROM (SELECT *, {floor_sql(300_000)} AS cycle FROM {COMPLETE}), range(1, 6) t(minutes)
+WHERE ts_ms < cycle + 60000 * minutes GROUP BY sensor_id, cycle, minutes"""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from emberline.functions.times import MINUTE, SECOND
 from emberline.functions.values import ColumnOrName, named, optional
-from emberline.operators import detectors, orders, patterns, running, windows
+from emberline.operators import detectors, orders, patterns, running, trends, windows
 from emberline.operators.ranking import latest, top_n
 from emberline.operators.readings import EVENT_ORDER, READING_COLUMNS, sensor_timeline
 from emberline.plans.timeline import after
@@ -126,6 +126,26 @@ def trend() -> Analysis:
     )
 
 
+def step_findings(**settings) -> Analysis:
+    """The findings 'trend', 'peak' and 'rise'. A sensor's last two readings are remembered."""
+
+    def results(readings: DataFrame) -> DataFrame:
+        return trends.step_findings(readings, **settings).withColumn("decided_ms", F.col("end_ms"))
+
+    def condense(past: DataFrame, _: int) -> DataFrame:
+        return _last_readings(past, 2).select(*READING_COLUMNS)
+
+    return Analysis("steps", results, condense, trends.STEP_KINDS)
+
+
+def cumulative_findings(step_ms: int = MINUTE, cycle_ms: int = 5 * MINUTE) -> Analysis:
+    def results(readings: DataFrame) -> DataFrame:
+        findings = trends.cumulative_findings(readings, step_ms, cycle_ms)
+        return findings.withColumn("decided_ms", F.col("end_ms") - 1)
+
+    return Analysis("cumulative", results, Reach(cycle_ms))
+
+
 def rise_alerts(duration_ms: int = 10 * SECOND) -> Analysis:
     def results(readings: DataFrame) -> DataFrame:
         rises = detectors.sustained_rises(readings, duration_ms)

@@ -6,32 +6,35 @@ the stream's history:
 
 * Every result has a `decided_ms`, after which no event can affect it. So a batch *restates* only
   the keys that it has events for, and only from each key's earliest new event onwards.
-* Events more than `hold_ms` behind the stream's front are *condensed* into the few rows per key
+* Events more than `hold_ms` behind the stream's clock are *condensed* into the few rows per key
   that can still matter. A batch works on those and on the events since.
-* A key with an event older than that is recomputed from the stored events. `hold_ms` thus trades
-  one cost against another, and has no bearing on the results.
+* A key with an event older than that goes back to the last condensed state before it, and reads
+  only its own shelves of the stored events, for the days since. `hold_ms` thus trades one cost
+  against another, and has no bearing on the results.
 
 Timers and windows are written as soon as they are foreseeable, and `read_results` shows each once
-the stream's front reaches it. That is how a key that sends nothing more still gets its alert.
+the stream's clock reaches it. That is how a key that sends nothing more still gets its alert.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from emberline.functions.times import FIRST_TIMESTAMP_MS, HOUR, minus
+from emberline.functions.times import DAY, EARLIEST_MS, FIRST_TIMESTAMP_MS, HOUR, minus
 from emberline.functions.values import named
 from emberline.operators.readings import merge
 from emberline.plans.joins import fits_broadcast, join_skewed
 from emberline.plans.scratch import staged
 from emberline.plans.tasks import side_by_side
 from emberline.sources.tables import FolderTable, append_split, tables_in
-from emberline.streaming.progress import Progress, later_of, time_span
+from emberline.streaming.clock import StreamClock, batch_times
+from emberline.streaming.progress import Progress, later_of
+from emberline.streaming.shelves import PERIOD_SHELVES, Shelves, by_key, by_period
 
 DEFAULT_HOLD_MS = HOUR
 COMPACTED_AT = "compacted-at-"
@@ -92,6 +95,8 @@ class Reviser:
         self.analyses = analyses
         self.hold_ms = hold_ms
         self.events = FolderTable(spark, f"{output}/events")
+        labels = {"day_shelf": by_period("ts_ms", DAY), "key_shelf": by_key(key)}
+        self.shelves = Shelves(self.events, f"{output}/shelves", **labels)
         self.restated = FolderTable(spark, f"{output}/restated")
         self.horizons = Progress(spark, f"{output}/horizons")
         self.progress = Progress(spark, f"{output}/progress")
@@ -106,72 +111,88 @@ class Reviser:
     def advance(self, events: DataFrame, token: str) -> None:
         """Take in a batch of events, each with a key and a time. Repeating a token is harmless."""
         revision = self._plan(self.events.append(events, token), token)
-        side_by_side(self.spark, [partial(self._revise, each, revision) for each in self.analyses])
+        revisions = [partial(self._revise, each, revision) for each in self.analyses]
+        side_by_side(self.spark, [*revisions, partial(self.shelves.stock, revision.number)])
         horizon = later_of(revision.horizon_ms, revision.next_horizon_ms)
         self.progress.record(
             revision.number,
             key=self.key,
             outputs=self.outputs,
-            front_ms=revision.front_ms,
+            **asdict(revision.clock),
             horizon_ms=horizon,
+            condensed_as=None if revision.next_horizon_ms is None else token,
             recent=[(n, end) for n, end in revision.recent if horizon is None or end >= horizon],
         )
 
     def _plan(self, number: int, token: str) -> _Revision:
         before = self.progress.before(number)
-        front, horizon = before.get("front_ms"), before.get("horizon_ms")
+        last_clock, horizon = StreamClock.from_record(before), before.get("horizon_ms")
         new = self.events.written_in(number)
-        earliest, latest = time_span(new)
-        recent = before.get("recent", []) + ([] if latest is None else [(number, latest)])
-        revision = _Revision(number, token, later_of(front, latest), recent, horizon)
+        earliest, latest_times = batch_times(new, self.key)
+        recent = before.get("recent", []) + [(number, latest) for latest in latest_times[-1:]]
+        revision = _Revision(number, token, last_clock.advanced(latest_times), recent, horizon)
         if not number:
             return revision
 
-        span = named(from_ms=F.min("ts_ms"), to_ms=F.max("ts_ms"), revision=F.lit(number))
+        span = named(from_ms=F.min("ts_ms"), revision=F.lit(number))
         commit = self.restated.append(new.groupBy(self.key).agg(*span), token)
         spans = self.restated.written_in(commit)
         revision.touched = _KeySet.of(spans, self.key)
         # A replay must keep to the horizon of the first attempt, even if `hold_ms` has changed.
-        chosen = self.horizons.record(number, ms=self._next_horizon(horizon, front, spans))
+        chosen = self.horizons.record(number, ms=self._next_horizon(horizon, revision.clock))
         revision.next_horizon_ms = chosen["ms"]
         if None not in (earliest, horizon) and earliest < horizon:
-            revision.reopened = _KeySet.of(spans.where(F.col("from_ms") < horizon), self.key)
-            revision.histories = staged(revision.reopened.pick_from(self.events.read()), "reopened")
+            too_late = revision.touched.rows.where(F.col("from_ms") < horizon)
+            keys = replace(revision.touched, rows=too_late)
+            revision.reopening = self._reopen(keys, earliest, revision)
             revision.next_horizon_ms = later_of(horizon, revision.next_horizon_ms)
         return revision
 
-    def _next_horizon(self, last: int | None, front: int | None, spans: DataFrame) -> int | None:
-        """Where to condense up to, if at all. It rewrites every key, so it goes in large steps.
-
-        It follows the median key too: one clock that is far ahead would make all others late.
-        """
-        median = spans.agg(F.percentile_approx("to_ms", 0.5)).first()[0]
-        if None in (front, median):
+    def _next_horizon(self, last: int | None, clock: StreamClock) -> int | None:
+        """Where to condense up to, if at all. It rewrites every key, so it goes in large steps."""
+        if clock.now_ms is None:
             return None
-        horizon = max(min(front, median) - self.hold_ms, FIRST_TIMESTAMP_MS)
+        horizon = max(clock.now_ms - self.hold_ms, FIRST_TIMESTAMP_MS)
         return horizon if last is None or horizon - last >= self.hold_ms // 2 else None
 
+    def _reopen(self, keys: _KeySet, earliest: int, revision: _Revision) -> _Reopening:
+        """Go back to the last condensed state that no event of these keys has since undercut."""
+        token, since_ms = None, EARLIEST_MS
+        for number in range(revision.number - 1, 0, -1):
+            state = self.progress.before(number + 1)
+            if state["condensed_as"] and state["horizon_ms"] <= earliest:
+                later_spans = keys.pick_from(self.restated.read(number, revision.number))
+                earliest = later_spans.agg(F.min("from_ms")).first()[0]
+                if state["horizon_ms"] <= earliest:
+                    token, since_ms = state["condensed_as"], state["horizon_ms"]
+                    break
+
+        until_ms, new = revision.horizon_ms - 1, self.events.written_in(revision.number)
+        n_days = min(until_ms // DAY - since_ms // DAY, PERIOD_SHELVES)
+        days = F.expr(f"sequence({until_ms - n_days * DAY}L, {until_ms}L, {DAY}L)")
+        wanted = keys.rows.select(self.key, F.explode(days).alias("ts_ms"))
+        events = merge(self.shelves.beside(wanted, revision.number), new)
+        events = events.where(F.col("ts_ms").between(since_ms, until_ms))
+        return _Reopening(keys, token, staged(keys.pick_from(events), "reopened"))
+
     def _revise(self, analysis: Analysis, revision: _Revision) -> None:
         condensed = FolderTable(self.spark, f"{self.output}/condensed/{analysis.name}")
         rows = self.events.written_in(*[number for number, _ in revision.recent])
         if revision.horizon_ms is not None:
-            rows = merge(condensed.read(), rows.where(F.col("ts_ms") >= revision.horizon_ms))
-        if revision.reopened:
-            rows = merge(revision.reopened.drop_from(rows), revision.histories)
-
-        if touched := revision.touched:
-            needed = touched.attach_to(rows)
-            if isinstance(analysis.condense, Reach):
-                needed = analysis.condense(needed, F.col("from_ms"))
-            results = touched.attach_to(analysis.results(needed.drop("from_ms")))
-            results = results.where("decided_ms >= from_ms").drop("from_ms")
-        else:
-            results = analysis.results(rows)
-        self._publish(analysis, results, revision)
-
-        if (horizon := revision.next_horizon_ms) is not None:
-            past = rows.where(F.col("ts_ms") < horizon)
-            condensed.replace(analysis.condense(past, horizon), revision.token)
+            # A replayed batch may have condensed already, and must start from the state before.
+            past = condensed.written_in(condensed.number_of(revision.token) - 1)
+            past = revision.reopening.applied_to(past, condensed) if revision.reopening else past
+            rows = merge(past, rows.where(F.col("ts_ms") >= revision.horizon_ms))
+
+        def restate() -> None:
+            self._publish(analysis, _restated_results(analysis, rows, revision.touched), revision)
+
+        def condense() -> None:
+            if (horizon := revision.next_horizon_ms) is not None:
+                behind = rows.where(F.col("ts_ms") < horizon)
+                condensed.replace(analysis.condense(behind, horizon), revision.token)
+
+        side_by_side(self.spark, [restate, condense])
 
     def _publish(self, analysis: Analysis, results: DataFrame, revision: _Revision) -> None:
         tables, token = tables_in(self.spark, self.output, analysis.outputs), revision.token
@@ -194,7 +215,7 @@ def read_results(
     progress = _last_completed(spark, output)
     rows = merge(*[_standing_rows(spark, output, name, progress) for name in names])
     if not end_of_input:
-        rows = rows.where(F.col("decided_ms") <= F.lit(progress["front_ms"]))
+        rows = rows.where(F.col("decided_ms") <= F.lit(progress["now_ms"]))
     return rows.drop("revision", "decided_ms")
 
 
@@ -237,24 +258,48 @@ def _standing_rows(spark: SparkSession, output: str, name: str, progress: dict)
     return limited.where("until_ms IS NULL OR decided_ms < until_ms").select(*rows.columns)
 
 
+def _restated_results(analysis: Analysis, rows: DataFrame, touched: _KeySet | None) -> DataFrame:
+    if touched is None:
+        return analysis.results(rows)
+    needed = touched.attach_to(rows)
+    if isinstance(analysis.condense, Reach):
+        needed = analysis.condense(needed, F.col("from_ms"))
+    results = touched.attach_to(analysis.results(staged(needed.drop("from_ms"), "needed")))
+    return results.where("decided_ms >= from_ms").drop("from_ms")
+
+
 @dataclass
 class _Revision:
     """What one batch calls for.
 
     `recent` lists the batches that have events past the horizon, each with its latest time.
-    `touched` are the keys with new events. `reopened` are those with one before the horizon, and
-    `histories` holds all their events.
+    `touched` are the keys with new events; there is a `reopening` if one is before the horizon.
     """
 
     number: int
     token: str
-    front_ms: int | None
+    clock: StreamClock
     recent: list[tuple[int, int]]
     horizon_ms: int | None
     next_horizon_ms: int | None = None
     touched: _KeySet | None = None
-    reopened: _KeySet | None = None
-    histories: DataFrame | None = None
+    reopening: _Reopening | None = None
+
+
+@dataclass(frozen=True)
+class _Reopening:
+    """Keys that go back to the state condensed under `token`, if any, and their `events` since."""
+
+    keys: _KeySet
+    token: str | None
+    events: DataFrame
+
+    def applied_to(self, past: DataFrame, condensed: FolderTable) -> DataFrame:
+        past = merge(self.keys.drop_from(past), self.events)
+        if self.token is None:
+            return past
+        earlier = condensed.written_in(condensed.number_of(self.token))
+        return merge(past, self.keys.pick_from(earlier))
 
 
 @dataclass(frozen=True)

@@ -5,12 +5,15 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from emberline.functions.times import DAY
 from emberline.operators.readings import complete, is_placed, merge
 from emberline.plans.scratch import staged
 from emberline.sources.feeds import LOGIN_ATTEMPTS, ORDER_EVENTS, SENSOR_READINGS
 from emberline.sources.tables import read_table
 from emberline.streaming import analyses
+from emberline.streaming.clock import StreamClock
 from emberline.streaming.revisions import Reviser, compact_results, read_results
+from emberline.streaming.shelves import Shelves
 from tests.catalogue import checked_ahead
 from tests.comparing import assert_rows, assert_same
 from tests.samples import frame, odd_logins, odd_orders, odd_readings
@@ -26,6 +29,8 @@ OF_READINGS = [
     "sliding_maxima",
     "cumulative_windows",
     "trend",
+    "step_findings",
+    "cumulative_findings",
     "three_above",
     "hot_stretches",
     "high_then_low",
@@ -48,7 +53,7 @@ def condensing(request, spark):
     inputs["login_failures"] = attempts.where(is_placed("user_id"))
 
     def check(name):
-        settings = {"step_ms": 10_000, "cycle_ms": 40_000} if name == "cumulative_windows" else {}
+        settings = {"step_ms": 10_000, "cycle_ms": 40_000} if "cumulative" in name else {}
         analysis, events = getattr(analyses, name)(**settings), staged(inputs[name], "events")
         remembered = events
         for horizon in (-153_000, -150_000):
@@ -91,6 +96,54 @@ def test_a_clock_far_ahead_does_not_make_all_other_events_late(spark, tmp_path):
     assert reviser.progress.latest()["horizon_ms"] == 5_000
 
 
+@pytest.mark.parametrize("alone", [True, False])
+@pytest.mark.parametrize("wrong_ms", [400 * DAY, 4_102_444_800_000])
+def test_one_time_far_ahead_raises_no_early_timeout(spark, tmp_path, wrong_ms, alone):
+    reviser = Reviser(spark, str(tmp_path), "order_id", [analyses.order_outcomes()])
+    rows = [(1, "new", 1, "create", 1.0, 0), (2, "other", 2, "cancel", 1.0, wrong_ms)]
+    for number, batch in enumerate([rows[:1], rows[1:]] if alone else [rows]):
+        reviser.advance(frame(spark, ORDER_EVENTS, batch), str(number))
+    assert read_results(spark, str(tmp_path), "order_timeout").isEmpty()
+
+
+def test_a_leap_of_the_clock_counts_once_it_is_confirmed():
+    clock = StreamClock().advanced([0])
+    assert clock.advanced([9 * DAY]).now_ms == 0
+    assert clock.advanced([9 * DAY]).advanced([5]).now_ms == 5
+    assert clock.advanced([9 * DAY]).advanced([9 * DAY + 1]).now_ms == 9 * DAY + 1
+    assert clock.advanced([9 * DAY, 9 * DAY + 1]).now_ms == 9 * DAY + 1
+
+
+def test_a_very_late_event_reads_only_its_own_shelves(spark, tmp_path, monkeypatch):
+    opened, beside = [], Shelves.beside
+
+    def recording(shelves, rows, until):
+        found = beside(shelves, rows, until)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "DataFilters: []" in plan and "PartitionFilters: []" not in plan
+        opened.append(found.collect())
+        return found
+
+    monkeypatch.setattr(Shelves, "beside", recording)
+    reviser = Reviser(spark, str(tmp_path), "sensor_id", [analyses.trend()], hold_ms=1_000)
+    batches = [
+        [(100 * day + n, f"s{n}", day * DAY + 5_000, float(day)) for n in range(24)]
+        for day in (0, 10, 20, 30)
+    ]
+    # The second late event can't start from day 20, which was condensed without the first.
+    batches += [[(4_000, "s1", 15 * DAY, 15.0)], [(4_001, "s1", 20 * DAY + 4_500, 19.0)]]
+    for number, rows in enumerate(batches):
+        reviser.advance(frame(spark, SENSOR_READINGS, rows), str(number))
+
+    assert len(opened) == 2
+    for rows in opened:
+        assert min(row.ts_ms for row in rows) > 10 * DAY
+        assert len({row.sensor_id for row in rows}) <= 4
+    everything = frame(spark, SENSOR_READINGS, sum(batches, []))
+    expected = analyses.trend().results(everything).drop("decided_ms")
+    assert_same(read_results(spark, str(tmp_path), "trend"), expected)
+
+
 def test_empty_batches_change_nothing(spark, tmp_path):
     reviser = Reviser(spark, str(tmp_path), "sensor_id", [analyses.trend()], hold_ms=1)
     batches = [[], [(1, "a", 10, 1.0)], [(2, "a", 20, 2.0)], [], [(3, "a", 30, 3.0)]]
