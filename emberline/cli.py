@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,6 +22,7 @@ from emberline.jobs import (
 )
 from emberline.session import build_session
 from emberline.sources.tables import read_table
+from emberline.streaming.arrivals import arrange_by_arrival
 from emberline.streaming.revisions import compact_results, read_results
 from emberline.streaming.runner import RunOptions
 
@@ -43,6 +44,7 @@ COMMANDS = (
     monitoring.track_running_maxima,
     event_time.summarise_windows,
     event_time.track_running_state,
+    event_time.watch_trends,
     event_time.raise_timer_alerts,
     event_time.raise_pattern_alerts,
     event_time.publish_results,
@@ -54,15 +56,18 @@ COMMANDS = (
     routing.split_by_quality,
     routing.split_orders,
     routing.load_strictly,
+    enrichment.join_sensor_info,
     enrichment.enrich_readings,
     enrichment.join_placements,
     dashboards.list_warm_sensors,
     dashboards.publish_dashboard,
     dashboards.publish_leaderboard,
     dashboards.publish_window_rankings,
+    dashboards.publish_latest_records,
     dashboards.publish_daily_traffic,
     dashboards.publish_hot_items,
     topics.relay_topic,
+    topics.dispatch_messages,
     topics.publish_in_buckets,
     topics.route_messages,
     topics.feed_sensor_stats,
@@ -71,6 +76,8 @@ COMMANDS = (
     database.load_database,
     database.append_history,
     database.correct_history,
+    database.follow_corrections,
+    database.condense_history,
     database.backfill_history,
     database.maintain_sensor_stats,
     database.insert_warm_readings,
@@ -78,6 +85,7 @@ COMMANDS = (
     payloads.ingest_json,
     payloads.ingest_csv,
     reports.deliver_reports,
+    arrange_by_arrival,
     show_table,
     show_results,
 )
@@ -115,20 +123,33 @@ def main(argv: Sequence[str] | None = None) -> None:
         run_command(spark, arguments)
 
 
+class _AddSetting(argparse.Action):
+    """Gathers a flag that is given once for each setting into a mapping."""
+
+    def __call__(self, parser, namespace, text, option_string=None) -> None:
+        name, equals, value = text.partition("=")
+        if not equals:
+            parser.error(f"{option_string} takes NAME=VALUE")
+        setattr(namespace, self.dest, {**getattr(namespace, self.dest), name: value})
+
+
 def _parameters(job: Callable) -> list[inspect.Parameter]:
     """A job's parameters after the session, without those that take objects from Python."""
     return [
         parameter
         for parameter in list(inspect.signature(job).parameters.values())[1:]
         if parameter.default is parameter.empty
-        or isinstance(parameter.default, str | int | float | RunOptions)
+        or isinstance(parameter.default, str | int | float | Mapping | RunOptions)
     ]
 
 
 def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     flag, default = f"--{_dashed(parameter.name)}", parameter.default
     if default is parameter.empty:
-        command.add_argument(flag, required=True)
+        kind = int if parameter.annotation == "int" else str
+        command.add_argument(flag, required=True, type=kind)
+    elif isinstance(default, Mapping):
+        command.add_argument(flag, action=_AddSetting, default=default, metavar="NAME=VALUE")
     elif isinstance(default, RunOptions):
         command.add_argument("--every", help="keep running, at an interval such as '30 seconds'")
         command.add_argument("--max-files", type=int, help="the most input files in one batch")

@@ -7,7 +7,7 @@ ever too late, and no state has to be held for it.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.functions.times import DAY, HOUR, MINUTE, period_start, utc_day
@@ -17,8 +17,6 @@ from emberline.operators.readings import complete, merge
 from emberline.operators.windows import by_window
 from emberline.sources.feeds import SENSOR_READINGS, USER_BEHAVIOR
 from emberline.sources.tables import FolderTable, with_keys, without_keys
-from emberline.streaming import watermarked
-from emberline.streaming.progress import time_span, touched_groups
 from emberline.streaming.runner import (
     DEFAULT_OPTIONS,
     Batch,
@@ -26,6 +24,7 @@ from emberline.streaming.runner import (
     run_aggregates,
     run_batches,
 )
+from emberline.streaming.shelves import Shelves, by_period
 
 
 def list_warm_sensors(
@@ -37,7 +36,7 @@ def list_warm_sensors(
     threshold: float = 25.0,
 ) -> None:
     """Publish the sensors whose mean exceeds the threshold, withdrawing those that cool down."""
-    published = FolderTable(spark, output)
+    published = FolderTable(spark, output, expires=True)
 
     def handle(batch: Batch) -> None:
         warm = aggregates.warm_sensors(batch.rows, threshold)
@@ -57,8 +56,8 @@ def publish_dashboard(
     options: RunOptions = DEFAULT_OPTIONS,
 ) -> None:
     """Publish one row of figures over the whole sensor stream."""
-    published = FolderTable(spark, output)
-    tallies = FolderTable(spark, f"{checkpoint}/tallies")
+    published = FolderTable(spark, output, expires=True)
+    tallies = FolderTable(spark, f"{checkpoint}/tallies", expires=True)
 
     def handle(batch: Batch) -> None:
         tallies.upsert(batch.rows, ["sensor_id"], batch.token)
@@ -88,7 +87,7 @@ def publish_leaderboard(
     }
     if per not in rankings:
         raise ValueError(f"per must be one of {list(rankings)}")
-    board = FolderTable(spark, output)
+    board = FolderTable(spark, output, expires=True)
 
     def handle(batch: Batch) -> None:
         contenders = merge(batch.rows, board.read()) if board.exists() else batch.rows
@@ -105,18 +104,42 @@ def publish_window_rankings(
     checkpoint: str,
     options: RunOptions = DEFAULT_OPTIONS,
     n: int = 3,
-    size: str = "1 minute",
-    watermark: str = "5 seconds",
+    size_ms: int = MINUTE,
 ) -> None:
-    """Append the `n` warmest sensors of each window once, when the watermark closes the window."""
-    published = FolderTable(spark, output)
+    """Maintain the `n` warmest sensors of each window. A late reading revises its window."""
+    published = FolderTable(spark, output, expires=True)
+    sums = FolderTable(spark, f"{checkpoint}/sums")
+    shelves = Shelves(sums, f"{checkpoint}/shelves", hour=by_period("window_end_ms", HOUR))
 
     def handle(batch: Batch) -> None:
-        published.append(rank_window_means(batch.rows, n), batch.token)
+        figures = F.sum("temperature").alias("total"), F.count("*").alias("n")
+        commit = sums.append(by_window(batch.rows, size_ms).agg(*figures), batch.token)
+        means = (
+            shelves.groups_touched_by(commit, ["window_end_ms"])
+            .groupBy("sensor_id", "window_end_ms")
+            .agg((F.sum("total") / F.sum("n")).alias("avg_temp"))
+        )
+        published.upsert(rank_window_means(means, n), ["window_end_ms", "rank_no"], batch.token)
 
     readings = complete(SENSOR_READINGS.stream(spark, source, options.max_files))
-    closed = watermarked.window_stats(watermarked.with_event_time(readings, watermark), size)
-    run_aggregates(closed, handle, checkpoint, options, mode="append")
+    run_batches(readings, handle, checkpoint, options)
+
+
+def publish_latest_records(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    checkpoint: str,
+    options: RunOptions = DEFAULT_OPTIONS,
+) -> None:
+    """Maintain each sensor's newest reading by event time, beside the values that arrived last."""
+    published = FolderTable(spark, output, expires=True)
+
+    def handle(batch: Batch) -> None:
+        published.upsert(batch.rows, ["sensor_id"], batch.token)
+
+    stream = SENSOR_READINGS.stream(spark, source, options.max_files)
+    run_aggregates(aggregates.latest_records(stream), handle, checkpoint, options)
 
 
 def publish_daily_traffic(
@@ -128,12 +151,13 @@ def publish_daily_traffic(
 ) -> None:
     """Maintain page views `pv` and exact unique visitors `uv` per UTC day and category."""
     key = ["day_ms", "category_id"]
-    published = FolderTable(spark, output)
+    published = FolderTable(spark, output, expires=True)
     visitors = FolderTable(spark, f"{checkpoint}/visitors")
+    shelves = Shelves(visitors, f"{checkpoint}/shelves", day=by_period("day_ms", DAY))
 
     def handle(batch: Batch) -> None:
         commit = visitors.append(behavior.views_per_visitor(batch.rows, key), batch.token)
-        traffic = behavior.views_and_visitors(touched_groups(visitors, commit, key, "day_ms"), key)
+        traffic = behavior.views_and_visitors(shelves.groups_touched_by(commit, key), key)
         rows = traffic.select(utc_day("day_ms").alias("utc_day"), "category_id", "pv", "uv")
         published.upsert(rows, ["utc_day", "category_id"], batch.token)
 
@@ -153,23 +177,24 @@ def publish_hot_items(
     slide_ms: int = 5 * MINUTE,
 ) -> None:
     """Maintain the `n` most viewed items of each sliding window."""
-    published = FolderTable(spark, output)
+    published = FolderTable(spark, output, expires=True)
     counts = FolderTable(spark, f"{checkpoint}/view_counts")
+    shelves = Shelves(counts, f"{checkpoint}/shelves", period=by_period("ts_ms", size_ms))
 
-    def reranked(new: DataFrame) -> DataFrame:
-        """The rankings of just those windows that the new counts fall into."""
+    def reranked(commit: int) -> DataFrame:
+        """The rankings of just those windows that a commit's counts fall into."""
+        new = counts.written_in(commit)
         windows = by_window(new.select("ts_ms").distinct(), size_ms, slide_ms, keys=()).count()
         inside = F.sequence("window_start_ms", F.col("window_end_ms") - 1, F.lit(slide_ms))
         periods = windows.select(F.explode(inside).alias("ts_ms")).distinct()
-        in_span = F.col("ts_ms").between(*map(F.lit, time_span(periods)))
-        needed = with_keys(counts.read().where(in_span), periods, ["ts_ms"])
+        needed = merge(new, with_keys(shelves.beside(periods, commit), periods, ["ts_ms"]))
         ranks = behavior.hot_items(needed, n, size_ms, slide_ms)
         return with_keys(ranks, windows, ["window_end_ms"])
 
     def handle(batch: Batch) -> None:
         commit = counts.append(behavior.item_view_counts(batch.rows, slide_ms), batch.token)
         if commit:
-            ranks = reranked(counts.written_in(commit))
+            ranks = reranked(commit)
         else:
             ranks = behavior.hot_items(counts.read(), n, size_ms, slide_ms)
         published.upsert(ranks, ["window_end_ms", "rank_no"], batch.token)

@@ -1,25 +1,34 @@
 """Jobs that load and maintain stored tables, in folders or in a database.
 
-A table's location is a folder, or a JDBC URL followed by `#` and the table's name.
+A table's location is a folder, or a JDBC URL followed by `#` and the table's name. For the
+latter, `connection` takes Spark's JDBC options, such as `user`, `batchsize` and `numPartitions`.
 """
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emberline.functions.times import HOUR
 from emberline.functions.values import named
 from emberline.operators import history as rules
 from emberline.operators.aggregates import sensor_stats
 from emberline.operators.payloads import LOADED, decode_csv
-from emberline.operators.readings import warmer_than
+from emberline.operators.readings import merge, warmer_than
 from emberline.plans.scratch import cached, staged
 from emberline.sources.feeds import CSV_LINES, READING_CORRECTIONS, SENSOR_READINGS
 from emberline.sources.folders import Folder
 from emberline.sources.jdbc import JdbcTable
-from emberline.sources.tables import Table, open_table
+from emberline.sources.tables import Commit, FolderTable, Table, load_token, open_table, with_keys
+from emberline.streaming.arrivals import run_in_arrival_order
+from emberline.streaming.progress import Progress
 from emberline.streaming.runner import (
     DEFAULT_OPTIONS,
+    NO_SETTINGS,
     Batch,
     RunOptions,
     run,
@@ -27,10 +36,16 @@ from emberline.streaming.runner import (
     run_batches,
 )
 
+PARTNER_FILE = "_partner"
+
 
-def import_table(spark: SparkSession, source: str, target: str | Table) -> None:
-    """Append a plain Parquet file or folder to a stored table, for instance to start it off."""
-    open_table(spark, target).append(spark.read.parquet(source))
+def import_table(spark: SparkSession, source: str, target: str | Table, load_id: str = "") -> None:
+    """Append a plain Parquet file or folder to a stored table, for instance to start it off.
+
+    Importing the same files again, or under the same `load_id`, adds nothing.
+    """
+    rows = spark.read.parquet(source)
+    open_table(spark, target).append(rows, load_token(rows, load_id))
 
 
 def load_database(
@@ -41,13 +56,16 @@ def load_database(
     quarantine: str | Table,
     checkpoint: str,
     options: RunOptions = DEFAULT_OPTIONS,
+    connection: Mapping[str, str] = NO_SETTINGS,
 ) -> None:
     """Append a stream's valid readings to `history`, and upsert each sensor's last into `latest`.
 
     The other readings go to `quarantine` with a reason. A batch that fails is tried again, and
     skips the tables that have it already.
     """
-    history, latest, quarantine = (open_table(spark, at) for at in (history, latest, quarantine))
+    history, latest, quarantine = (
+        open_table(spark, at, connection) for at in (history, latest, quarantine)
+    )
 
     def handle(batch: Batch) -> None:
         with cached(batch.rows) as checked:
@@ -57,7 +75,8 @@ def load_database(
             quarantine.append(checked.where("reason IS NOT NULL"), batch.token)
 
     stream = SENSOR_READINGS.stream(spark, source, options.max_files)
-    run_batches(stream.withColumn("reason", rules.rejection()), handle, checkpoint, options)
+    judged = stream.withColumn("reason", rules.rejection())
+    run_in_arrival_order(judged, handle, checkpoint, options)
 
 
 def append_history(
@@ -66,9 +85,10 @@ def append_history(
     history: str | Table,
     checkpoint: str,
     options: RunOptions = DEFAULT_OPTIONS,
+    connection: Mapping[str, str] = NO_SETTINGS,
 ) -> None:
     """Append every reading of a stream that the history can hold, exactly once."""
-    table = open_table(spark, history)
+    table = open_table(spark, history, connection)
 
     def handle(batch: Batch) -> None:
         _append_to_history(table, batch.rows, batch.token)
@@ -82,13 +102,66 @@ def correct_history(spark: SparkSession, corrections: str, history: str | Table)
     table = open_table(spark, history)
     corrected = rules.corrected_rows(table.read(), READING_CORRECTIONS.read(spark, corrections))
     corrected = staged(corrected, "corrections")
-    if isinstance(table, JdbcTable):
-        table.update(corrected.select("history_id", "temperature"), ["history_id"])
-    else:
-        table.upsert(corrected, ["history_id"])
+    _store_corrections(table, corrected)
     return corrected
 
 
+def follow_corrections(
+    spark: SparkSession,
+    source: str,
+    history: str | Table,
+    checkpoint: str,
+    options: RunOptions = DEFAULT_OPTIONS,
+    connection: Mapping[str, str] = NO_SETTINGS,
+) -> None:
+    """As `correct_history`, for a stream of corrections whose files come in arrival order.
+
+    A history with a column `correction_seq` also learns which correction each row has taken. A
+    failed write is tried again as often as `options` allow restarts.
+    """
+    table = open_table(spark, history, connection)
+
+    def handle(batch: Batch) -> None:
+        _store_corrections(table, rules.corrected_rows(table.read(), batch.rows), batch.token)
+
+    stream = READING_CORRECTIONS.stream(spark, source, options.max_files)
+    run_in_arrival_order(stream, handle, checkpoint, options)
+
+
+def condense_history(
+    spark: SparkSession,
+    history: str | Table,
+    hourly: str | Table,
+    cutoff_ms: int,
+    journal: str,
+    connection: Mapping[str, str] = NO_SETTINGS,
+) -> None:
+    """Delete readings stored twice, and move those before the cutoff into hourly statistics.
+
+    A run first notes its statistics in the folder `journal`, and then changes both tables under
+    that note's token. The next run finishes an interrupted one, as long as nothing else has
+    written to the history meanwhile.
+    """
+    history, hourly = (open_table(spark, at, connection) for at in (history, hourly))
+    notes, finished = FolderTable(spark, f"{journal}/notes"), Progress(spark, f"{journal}/finished")
+
+    def carry_out(note: Commit) -> None:
+        hourly.upsert(notes.written_in(note.number), rules.READING_KEY, note.token)
+        recent = history.read().where(F.col("ts_ms") >= int(note.token.rpartition("_")[2]))
+        history.replace(rules.without_doubles(recent), note.token)
+        finished.record(note.number)
+
+    for interrupted in notes.commits()[finished.latest().get("number", -1) + 1 :]:
+        carry_out(interrupted)
+    old = rules.without_doubles(history.read().where(F.col("ts_ms") < cutoff_ms))
+    hours = rules.merge_summaries(rules.as_summaries(old, HOUR))
+    if hourly.exists():
+        earlier = with_keys(hourly.read(), hours, rules.READING_KEY)
+        hours = rules.merge_summaries(merge(hours, earlier))
+    notes.append(hours, f"{uuid.uuid4().hex}_{cutoff_ms}")
+    carry_out(notes.commits()[-1])
+
+
 def backfill_history(
     spark: SparkSession, lines: str, history: str | Table, quarantine: str | Table
 ) -> DataFrame:
@@ -110,9 +183,10 @@ def maintain_sensor_stats(
     output: str | Table,
     checkpoint: str,
     options: RunOptions = DEFAULT_OPTIONS,
+    connection: Mapping[str, str] = NO_SETTINGS,
 ) -> None:
     """Upsert each sensor's mean, maximum, minimum and count whenever a batch changes them."""
-    table = open_table(spark, output)
+    table = open_table(spark, output, connection)
     columns = named(
         sensor_id="sensor_id",
         avg_temperature="avg_temp",
@@ -135,18 +209,53 @@ def insert_warm_readings(
     output: str,
     checkpoint: str,
     options: RunOptions = DEFAULT_OPTIONS,
-    table_name: str = "warm_readings",
+    table_name: str = "",
     threshold: float = 25.0,
-) -> None:
-    """Declare a catalog table stored at `output`, and insert a stream's warm readings into it."""
+) -> DataFrame:
+    """Declare a catalog table stored at `output`, insert a stream's warm readings, and return it.
+
+    Its name derives from `output` unless given. The job fails if that name is declared with another
+    location, or if `output` and `checkpoint` have not always been used together.
+    """
+    folder, state = Folder(spark, output), Folder(spark, checkpoint)
+    name = table_name or f"warm_readings_{hashlib.sha256(folder.uri.encode()).hexdigest()[:16]}"
     stream = SENSOR_READINGS.stream(spark, source, options.max_files)
     warm = warmer_than(stream, threshold).select("sensor_id", "temperature")
-    if not spark.catalog.tableExists(table_name):
-        Folder(spark, output).create()
-        spark.catalog.createTable(table_name, output, "parquet", warm.schema)
+    is_declared = spark.catalog.tableExists(name)
+    if is_declared and _location_of(spark, name).uri != folder.uri:
+        raise ValueError(f"the table {name} is stored elsewhere than at {output}")
+    _pair(folder, state)
+    if not is_declared:
+        spark.catalog.createTable(name, folder.uri, "parquet", warm.schema)
     writer = warm.writeStream.format("parquet").option("checkpointLocation", f"{checkpoint}/query")
-    run([writer], options, start=lambda writer: writer.toTable(table_name))
-    spark.catalog.refreshTable(table_name)
+    run([writer], options, start=lambda writer: writer.toTable(name))
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
+
+
+def _location_of(spark: SparkSession, table_name: str) -> Folder:
+    details = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name)", {"name": table_name})
+    return Folder(spark, details.where("col_name = 'Location'").first()["data_type"])
+
+
+def _pair(output: Folder, checkpoint: Folder) -> None:
+    """Tie the two together: Spark's file sink silently skips batches that either one has seen."""
+    pairs = [(output, checkpoint), (checkpoint, output)]
+    for own, other in pairs:
+        if own.child(PARTNER_FILE).exists() and own.read_text(PARTNER_FILE) != other.uri:
+            raise ValueError(f"{own.path} belongs with {own.read_text(PARTNER_FILE)}")
+    for own, other in pairs:
+        if not own.child(PARTNER_FILE).exists():
+            own.write_text(PARTNER_FILE, other.uri)
+
+
+def _store_corrections(history: Table, corrected: DataFrame, token: str | None = None) -> None:
+    stored = history.read().columns
+    if isinstance(history, JdbcTable):
+        changed = [name for name in ("temperature", "correction_seq") if name in stored]
+        history.update(corrected.select("history_id", *changed), ["history_id"], token)
+    else:
+        history.upsert(corrected.select(*stored), ["history_id"], token)
 
 
 def _append_to_history(

@@ -16,8 +16,9 @@ from emberline.plans.scratch import cached, staged
 from emberline.plans.tasks import side_by_side
 from emberline.sources.feeds import SENSOR_READINGS
 from emberline.sources.tables import FolderTable, tables_in
+from emberline.streaming.arrivals import run_in_arrival_order
 from emberline.streaming.progress import Progress, later_of, time_span
-from emberline.streaming.runner import DEFAULT_OPTIONS, Batch, RunOptions, run_batches
+from emberline.streaming.runner import DEFAULT_OPTIONS, Batch, RunOptions
 
 
 def keep_window_maxima(
@@ -35,13 +36,13 @@ def keep_window_maxima(
     count and the closing watermark.
     """
     windows, late, audit = tables_in(spark, output, ["windows", "late", "audit"]).values()
-    revisable = FolderTable(spark, f"{checkpoint}/revisable")
+    revisable = FolderTable(spark, f"{checkpoint}/revisable", expires=True)
     progress = Progress(spark, f"{checkpoint}/progress")
 
-    def revise(readings: DataFrame, front: int | None, batch: Batch) -> int | None:
+    def revise(
+        judged: DataFrame, deadlines: DataFrame, front: int | None, batch: Batch
+    ) -> int | None:
         """Update `windows` and `audit`, and return the new front."""
-        deadlines = lateness.window_deadlines(readings, policy, front)
-        judged = lateness.with_lateness(readings, deadlines, policy, front)
         maxima = lateness.window_maxima(judged.where("NOT is_late"))
         if front is not None:
             maxima = lateness.merge_maxima(merge(maxima, revisable.read()))
@@ -51,22 +52,27 @@ def keep_window_maxima(
         closed = lateness.close_audit(was_open, deadlines).dropna(subset="closing_seq")
         audit.append(closed, batch.token)
 
-        front = later_of(front, time_span(readings)[1])
+        front = later_of(front, time_span(complete(batch.rows))[1])
         revisable.replace(revised.where(~policy.is_expired(front)), batch.token)
         return front
 
     def handle(batch: Batch) -> None:
         front = progress.before(batch.number).get("front_ms")
         with cached(complete(batch.rows)) as readings:
-            writes = [
-                lambda: revise(readings, front, batch),
-                lambda: late.append(lateness.late_readings(readings, policy, front), batch.token),
-            ]
+            deadlines = lateness.window_deadlines(readings, policy, front)
+            judged = lateness.with_lateness(readings, deadlines, policy, front)
+
+            def set_aside() -> None:
+                rows = judged.where("is_late").drop("is_on_time", "is_late")
+                rows = lateness.with_watermark_among(rows, readings, policy, front)
+                late.append(rows, batch.token)
+
+            writes = [lambda: revise(judged, deadlines, front, batch), set_aside]
             new_front, _ = side_by_side(spark, writes)
         progress.record(batch.number, front_ms=new_front)
 
     stream = SENSOR_READINGS.stream(spark, source, options.max_files)
-    run_batches(stream, handle, checkpoint, options)
+    run_in_arrival_order(stream, handle, checkpoint, options)
 
 
 def store_window_maxima(

@@ -10,8 +10,9 @@ from emberline.plans.scratch import cached
 from emberline.plans.tasks import side_by_side
 from emberline.sources.feeds import SENSOR_READINGS
 from emberline.sources.tables import FolderTable, tables_in
+from emberline.streaming.arrivals import run_in_arrival_order
 from emberline.streaming.hottest import HottestSoFar
-from emberline.streaming.runner import DEFAULT_OPTIONS, Batch, RunOptions, run_batches
+from emberline.streaming.runner import DEFAULT_OPTIONS, Batch, RunOptions
 
 
 def monitor_sensors(
@@ -42,7 +43,7 @@ def monitor_sensors(
             side_by_side(spark, writes)
 
     stream = SENSOR_READINGS.stream(spark, source, options.max_files)
-    run_batches(stream, handle, checkpoint, options)
+    run_in_arrival_order(stream, handle, checkpoint, options)
 
 
 def track_running_maxima(
@@ -65,4 +66,4 @@ def track_running_maxima(
             records.write(records.continued(readings), table, batch.token)
 
     stream = SENSOR_READINGS.stream(spark, source, options.max_files)
-    run_batches(stream, handle, checkpoint, options)
+    run_in_arrival_order(stream, handle, checkpoint, options)

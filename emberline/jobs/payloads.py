@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from emberline.functions.values import named
 from emberline.operators import payloads
 from emberline.operators.payloads import LOADED
-from emberline.operators.readings import blank_non_finite, complete
+from emberline.operators.readings import complete
+from emberline.plans.joins import join_skewed
 from emberline.plans.tasks import side_by_side
 from emberline.sources.feeds import CSV_LINES, SENSOR_READINGS
-from emberline.sources.tables import append_split, tables_in
+from emberline.sources.tables import replace_split, tables_in
 from emberline.sources.topics import Broker, Subscription, open_broker
 
 QUARANTINED = "quarantined"
@@ -19,10 +20,15 @@ ERROR_POLICIES = ("fail", "drop", "quarantine")
 VALUES = ("sensor_id", "ts_ms", "temperature")
 
 
-def export_json(spark: SparkSession, source: str, output: str) -> None:
-    """Export stored readings to a new folder of JSON lines, each a `record` beside its `seq`."""
-    readings = blank_non_finite(SENSOR_READINGS.read(spark, source))
-    readings.select("seq", payloads.json_members().alias("record")).write.json(output)
+def export_json(spark: SparkSession, source: str, output: str, index: str) -> None:
+    """Export stored readings to a new folder of JSON lines: sensorId, timestamp and temperature.
+
+    The format has no place for `seq`. A Parquet index in the new folder `index` therefore pairs
+    each `seq` with a digest of its line.
+    """
+    lines = payloads.encode(SENSOR_READINGS.read(spark, source))
+    lines.select("json_text").write.text(output)
+    lines.select("seq", _digest()).write.parquet(index)
 
 
 def export_csv(spark: SparkSession, source: str, output: str) -> None:
@@ -32,20 +38,22 @@ def export_csv(spark: SparkSession, source: str, output: str) -> None:
 
 
 def export_readings(spark: SparkSession, source: str, output: str) -> None:
-    """Export stored readings in both forms, to the subfolders `json` and `csv`, in UTF-8."""
+    """Export stored readings in UTF-8, to the subfolders `csv`, and `json` with its `index`."""
     exports = [
-        lambda: export_json(spark, source, f"{output}/json"),
+        lambda: export_json(spark, source, f"{output}/json", f"{output}/index"),
         lambda: export_csv(spark, source, f"{output}/csv"),
     ]
     side_by_side(spark, exports)
 
 
-def read_json_export(spark: SparkSession, path: str) -> DataFrame:
+def read_json_export(spark: SparkSession, path: str, index: str) -> DataFrame:
     """The readings of a JSON export, each with the `json_text` that it was decoded from."""
-    records = spark.read.schema("seq bigint, record string").json(path, mode="FAILFAST")
+    lines = spark.read.text(path, lineSep="\n").toDF("json_text").distinct()
     members = "sensorId string, timestamp bigint, temperature double"
-    reading = F.inline(F.array(F.from_json("record", members, {"mode": "FAILFAST"})))
-    return records.select("seq", "record", reading).toDF("seq", "json_text", *VALUES)
+    reading = F.inline(F.array(F.from_json("json_text", members, {"mode": "FAILFAST"})))
+    decoded = lines.select(_digest(), "json_text", reading).toDF("digest", "json_text", *VALUES)
+    arrivals = spark.read.schema("seq bigint, digest binary").parquet(index)
+    return join_skewed(arrivals, decoded, ["digest"], is_small=False).drop("digest")
 
 
 def ingest_json(
@@ -55,7 +63,7 @@ def ingest_json(
     on_error: str = "fail",
     topic: str = "sensor-export",
 ) -> None:
-    """Load a topic's exported JSON readings into the table `loaded`.
+    """Replace the table `loaded` by a topic's exported JSON readings.
 
     With `on_error` 'fail' a bad payload ends the load and nothing is written. With 'drop' it is
     skipped, and with 'quarantine' it goes to the table `quarantined`.
@@ -74,7 +82,7 @@ def ingest_json(
 
 
 def ingest_csv(spark: SparkSession, source: str, output: str, on_error: str = "fail") -> None:
-    """Load uploaded CSV lines into the table `loaded`.
+    """Replace the table `loaded` by the readings of uploaded CSV lines.
 
     `on_error` works as in `ingest_json`. The `outcome` of a quarantined line says what is wrong.
     """
@@ -84,6 +92,10 @@ def ingest_csv(spark: SparkSession, source: str, output: str, on_error: str = "f
     _load(rows, output, on_error, F.format_string("%s in line %d", "outcome", "line_id"))
 
 
+def _digest() -> Column:
+    return F.unhex(F.md5("json_text")).alias("digest")
+
+
 def _load(rows: DataFrame, output: str, on_error: str, complaint: Column) -> None:
     if on_error not in ERROR_POLICIES:
         raise ValueError(f"on_error must be one of {ERROR_POLICIES}")
@@ -91,8 +103,8 @@ def _load(rows: DataFrame, output: str, on_error: str, complaint: Column) -> Non
     is_good = F.col("outcome") == LOADED
     if on_error == "quarantine":
         table = F.when(is_good, LOADED).otherwise(QUARANTINED)
-        append_split(rows.withColumn("table", table), "table", tables)
+        replace_split(rows.withColumn("table", table), "table", tables)
     elif on_error == "drop":
-        tables[LOADED].append(rows.where(is_good))
+        tables[LOADED].replace(rows.where(is_good))
     else:
-        tables[LOADED].append(rows.where(F.assert_true(is_good, complaint).isNull()))
+        tables[LOADED].replace(rows.where(F.assert_true(is_good, complaint).isNull()))

@@ -4,14 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from emberline.functions.times import HOUR
 from emberline.operators import quality
 from emberline.operators.orders import order_outcomes
-from emberline.operators.readings import with_routes
+from emberline.operators.readings import READING_COLUMNS, with_routes
 from emberline.plans.scratch import cached, staged
 from emberline.sources.feeds import ORDER_EVENTS, SENSOR_READINGS
-from emberline.sources.tables import Table, append_split, open_table, tables_in
-from emberline.streaming.accepted import AcceptedReadings
-from emberline.streaming.runner import DEFAULT_OPTIONS, Batch, RunOptions, run_batches
+from emberline.sources.tables import (
+    Table,
+    append_split,
+    load_token,
+    open_table,
+    replace_split,
+    tables_in,
+)
+from emberline.streaming.arrivals import run_in_arrival_order
+from emberline.streaming.runner import DEFAULT_OPTIONS, Batch, RunOptions
+from emberline.streaming.shelves import Shelves, by_period
 
 ROUTINGS = ("id_route", "range_route", "severity")
 ORDER_OUTCOMES = ("paid", "timeout")
@@ -42,37 +51,43 @@ def route_readings(
     A resend is recognised however long ago its original came.
     """
     tables = tables_in(spark, output, quality.VERDICTS, ROUTINGS)
-    accepted = AcceptedReadings(spark, tables["valid"], f"{checkpoint}/accepted")
+    accepted = Shelves(tables["valid"], f"{checkpoint}/shelves", hour=by_period("ts_ms", HOUR))
 
     def handle(batch: Batch) -> None:
+        # A replayed batch may be in the table already, and must not meet itself there.
+        own = tables["valid"].number_of(batch.token)
         with cached(batch.rows) as readings:
-            judged = quality.with_verdict(readings, accepted.near(readings, batch.token))
+            earlier = accepted.beside(readings, own).select(*READING_COLUMNS) if own else None
+            judged = quality.with_verdict(readings, earlier)
             append_split(with_routes(judged), "verdict", tables, batch.token)
 
     stream = SENSOR_READINGS.stream(spark, source, options.max_files)
-    run_batches(stream, handle, checkpoint, options)
+    run_in_arrival_order(stream, handle, checkpoint, options)
 
 
 def split_by_quality(spark: SparkSession, source: str, output: str) -> None:
-    """Split stored readings into the tables `valid`, `invalid` and `duplicate`."""
+    """Replace the tables `valid`, `invalid` and `duplicate` by those of the stored readings."""
     judged = quality.with_verdict(SENSOR_READINGS.read(spark, source))
-    append_split(judged, "verdict", tables_in(spark, output, quality.VERDICTS))
+    replace_split(judged, "verdict", tables_in(spark, output, quality.VERDICTS))
 
 
 def split_orders(spark: SparkSession, source: str, output: str) -> None:
-    """Split the created orders among stored order events into the tables `paid` and `timeout`."""
+    """Replace the tables `paid` and `timeout` by the orders created among the stored events."""
     outcomes = order_outcomes(ORDER_EVENTS.read(spark, source))
-    append_split(outcomes, "outcome", tables_in(spark, output, ORDER_OUTCOMES))
+    replace_split(outcomes, "outcome", tables_in(spark, output, ORDER_OUTCOMES))
 
 
-def load_strictly(spark: SparkSession, source: str, target: str | Table) -> DataFrame:
+def load_strictly(
+    spark: SparkSession, source: str, target: str | Table, load_id: str = ""
+) -> DataFrame:
     """Append stored readings to a table if every one of them is valid, and return the verdict.
 
-    Otherwise nothing is written, and `InvalidReadings` names the broken rules.
+    Otherwise nothing is written, and `InvalidReadings` names the broken rules. Loading the same
+    files again, or under the same `load_id`, adds nothing.
     """
     readings = SENSOR_READINGS.read(spark, source)
     verdict = staged(quality.count_violations(readings), "verdict")
     if not verdict.where("n_violations > 0").isEmpty():
         raise InvalidReadings(verdict)
-    open_table(spark, target).append(quality.require_valid(readings))
+    open_table(spark, target).append(quality.require_valid(readings), load_token(readings, load_id))
     return verdict

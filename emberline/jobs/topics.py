@@ -1,29 +1,40 @@
-"""Jobs between message topics. A broker is `kafka://host:port`, or a folder in its place."""
+"""Jobs between message topics. A broker is `kafka://host:port`, or a folder in its place.
+
+A job's first run begins at `start`: 'earliest', 'latest' or a time with its offset. Later runs
+resume at the saved offsets. `consumer` and `producer` are options of Spark's Kafka connector.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.functions.labels import violation
-from emberline.functions.times import MINUTE, period_start
+from emberline.functions.times import HOUR, MINUTE, period_start
 from emberline.functions.values import first_match, named
 from emberline.operators import payloads
 from emberline.operators.aggregates import sensor_stats
 from emberline.operators.ranking import latest
+from emberline.operators.readings import merge
 from emberline.operators.windows import window_stats
 from emberline.sources.tables import FolderTable, append_split, tables_in
-from emberline.sources.topics import Broker, Subscription, open_broker
-from emberline.streaming.progress import touched_groups
+from emberline.sources.topics import Broker, Subscription, open_broker, start_position
 from emberline.streaming.runner import (
     DEFAULT_OPTIONS,
+    NO_SETTINGS,
     Batch,
     RunOptions,
     run_aggregates,
     run_batches,
 )
+from emberline.streaming.shelves import Shelves, by_period
 
 SENSOR_TOPIC = "sensor-topic"
+BUCKETED_TOPIC = "partitioned-topic"
+ALL_TOPICS = "(?s).*"
 STATS_MESSAGE = "sensorId string, avgTemp double, maxTemp double, cnt bigint"
 
 
@@ -35,15 +46,42 @@ def relay_topic(
     options: RunOptions = DEFAULT_OPTIONS,
     topic: str = SENSOR_TOPIC,
     out_topic: str = "output-topic",
+    start: str | datetime = "earliest",
+    consumer: Mapping[str, str] = NO_SETTINGS,
+    producer: Mapping[str, str] = NO_SETTINGS,
 ) -> None:
-    """Relay a topic to another, marking each payload. A restart resumes at the saved offsets."""
-    target = open_broker(spark, output)
-    messages = payloads.marked(_follow(spark, source, topic, checkpoint, options), out_topic)
+    """Relay a topic to another, marking each payload."""
+    subscription = Subscription((topic,), start=start_position(start))
+    broker = open_broker(spark, source, consumer)
+    records = broker.stream(subscription, checkpoint, options.max_files)
+    target = open_broker(spark, output, producer)
+    _forward(payloads.marked(records, out_topic), target, checkpoint, options)
 
-    def handle(batch: Batch) -> None:
-        target.publish(batch.rows, batch.token)
 
-    run_batches(messages, handle, checkpoint, options)
+def dispatch_messages(
+    spark: SparkSession,
+    source: str | Broker,
+    output: str | Broker,
+    checkpoint: str,
+    options: RunOptions = DEFAULT_OPTIONS,
+    pattern: str = ALL_TOPICS,
+    bucketed_topic: str = SENSOR_TOPIC,
+    buckets: int = 10,
+    start: str | datetime = "earliest",
+    consumer: Mapping[str, str] = NO_SETTINGS,
+    producer: Mapping[str, str] = NO_SETTINGS,
+) -> None:
+    """Continuously route messages by content, and publish one topic's in buckets as well.
+
+    This is `route_messages` and `publish_in_buckets` on one stream. If input and output share a
+    cluster, give a `pattern` that leaves out the topics written to.
+    """
+    subscription = Subscription(pattern=pattern, start=start_position(start))
+    broker = open_broker(spark, source, consumer)
+    records = broker.stream(subscription, checkpoint, options.max_files)
+    marked = payloads.marked(records.where(F.col("topic") == bucketed_topic), BUCKETED_TOPIC)
+    messages = merge(payloads.routed_by_content(records), payloads.bucketed(marked, buckets))
+    _forward(messages, open_broker(spark, output, producer), checkpoint, options)
 
 
 def publish_in_buckets(
@@ -51,7 +89,7 @@ def publish_in_buckets(
     source: str | Broker,
     output: str | Broker,
     topic: str = SENSOR_TOPIC,
-    out_topic: str = "partitioned-topic",
+    out_topic: str = BUCKETED_TOPIC,
     buckets: int = 10,
 ) -> None:
     """Publish a topic's marked payloads so that equal ones share a partition."""
@@ -61,7 +99,7 @@ def publish_in_buckets(
 
 
 def route_messages(
-    spark: SparkSession, source: str | Broker, output: str | Broker, pattern: str = "(?s).*"
+    spark: SparkSession, source: str | Broker, output: str | Broker, pattern: str = ALL_TOPICS
 ) -> None:
     """Send the messages of all matching topics to the error, warning or info topic."""
     records = open_broker(spark, source).read(Subscription(pattern=pattern))
@@ -76,9 +114,12 @@ def feed_sensor_stats(
     options: RunOptions = DEFAULT_OPTIONS,
     topic: str = SENSOR_TOPIC,
     out_topic: str = "sensor-result",
+    start: str | datetime = "earliest",
+    consumer: Mapping[str, str] = NO_SETTINGS,
+    producer: Mapping[str, str] = NO_SETTINGS,
 ) -> None:
     """Publish a sensor's mean, maximum and count as keyed JSON whenever a batch changes them."""
-    target = open_broker(spark, output)
+    target = open_broker(spark, output, producer)
     figures = named(sensorId="sensor_id", avgTemp="avg_temp", maxTemp="max_temp", cnt="n_rows")
 
     def handle(batch: Batch) -> None:
@@ -90,7 +131,9 @@ def feed_sensor_stats(
         )
         target.publish(batch.rows.select(*message), batch.token)
 
-    records = _follow(spark, source, topic, checkpoint, options)
+    subscription = Subscription((topic,), start=start_position(start))
+    broker = open_broker(spark, source, consumer)
+    records = broker.stream(subscription, checkpoint, options.max_files)
     stats = sensor_stats(payloads.json_events(records, watermark=None))
     run_aggregates(stats, handle, checkpoint, options)
 
@@ -110,6 +153,8 @@ def store_minute_stats(
     options: RunOptions = DEFAULT_OPTIONS,
     topic: str = SENSOR_TOPIC,
     size_ms: int = MINUTE,
+    start: str | datetime = "earliest",
+    consumer: Mapping[str, str] = NO_SETTINGS,
 ) -> None:
     """Turn a topic of JSON readings into the table `statistics`, per sensor and minute.
 
@@ -117,13 +162,14 @@ def store_minute_stats(
     is computed anew from its distinct accepted readings, so a resend counts once whenever it comes.
     """
     key = ["sensor_id", "window_start_ms"]
-    statistics = FolderTable(spark, f"{output}/statistics")
+    statistics = FolderTable(spark, f"{output}/statistics", expires=True)
     tables = tables_in(spark, output, ["accepted", "quarantine"])
+    hour = by_period("window_start_ms", HOUR)
+    shelves = Shelves(tables["accepted"], f"{checkpoint}/shelves", hour=hour)
 
     def handle(batch: Batch) -> None:
         append_split(batch.rows, "table", tables, batch.token)
-        commit = tables["accepted"].number_of(batch.token)
-        readings = touched_groups(tables["accepted"], commit, key, "window_start_ms")
+        readings = shelves.groups_touched_by(tables["accepted"].number_of(batch.token), key)
         distinct = readings.select("sensor_id", "ts_ms", "temperature").distinct()
         figures = ("n", "avg_temp", "max_temp", "min_temp")
         stats = window_stats(distinct, size_ms).select(*key, *figures)
@@ -133,7 +179,10 @@ def store_minute_stats(
         [(~F.col("is_decoded"), "malformed"), (F.isnull("ts_ms"), "missing_time")],
         violation("sensor_id", "temperature"),
     )
-    checked = payloads.decode_json(_follow(spark, source, topic, checkpoint, options), "ts").select(
+    subscription = Subscription((topic,), start=start_position(start))
+    broker = open_broker(spark, source, consumer)
+    records = broker.stream(subscription, checkpoint, options.max_files)
+    checked = payloads.decode_json(records, "ts").select(
         "partition_no",
         "offset_no",
         "sensor_id",
@@ -149,7 +198,8 @@ def store_minute_stats(
     run_batches(checked, handle, checkpoint, options)
 
 
-def _follow(
-    spark: SparkSession, source: str | Broker, topic: str, checkpoint: str, options: RunOptions
-) -> DataFrame:
-    return open_broker(spark, source).stream(Subscription((topic,)), checkpoint, options.max_files)
+def _forward(messages: DataFrame, target: Broker, checkpoint: str, options: RunOptions) -> None:
+    def handle(batch: Batch) -> None:
+        target.publish(batch.rows, batch.token)
+
+    run_batches(messages, handle, checkpoint, options)

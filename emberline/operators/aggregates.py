@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberline.functions.times import HOUR, period_start
-from emberline.functions.values import COMPARED_DECIMALS, comparable
+from emberline.functions.values import COMPARED_DECIMALS, comparable, named
 from emberline.operators.readings import blank_non_finite, complete, measured
 
 
@@ -97,14 +97,20 @@ def above_average(readings: DataFrame) -> DataFrame:
 
 def last_arrived(readings: DataFrame) -> DataFrame:
     """Per sensor, the non-null temperature and the non-null time that each arrived last."""
+    last = named(latest_temp=_last_arrived("temperature"), latest_ts_ms=_last_arrived("ts_ms"))
+    return blank_non_finite(readings).groupBy("sensor_id").agg(*last)
 
-    def last(name: str) -> Column:
-        return F.max_by(name, F.when(F.isnotnull(name), F.col("seq")))
 
+def latest_records(readings: DataFrame) -> DataFrame:
+    """Per sensor of a table or stream: its newest reading, and what `last_arrived` gives."""
+    newest = F.max(F.struct("ts_ms", "seq", "temperature"))
     return (
         blank_non_finite(readings)
         .groupBy("sensor_id")
-        .agg(last("temperature").alias("latest_temp"), last("ts_ms").alias("latest_ts_ms"))
+        .agg(
+            *(newest[name].alias(f"newest_{name}") for name in ("seq", "ts_ms", "temperature")),
+            *(_last_arrived(name).alias(f"arrived_{name}") for name in ("ts_ms", "temperature")),
+        )
     )
 
 
@@ -125,3 +131,7 @@ def hourly_estimates(
             quantiles[1].alias("p95_temp"),
         )
     )
+
+
+def _last_arrived(name: str) -> Column:
+    return F.max_by(name, F.when(F.isnotnull(name), F.col("seq")))

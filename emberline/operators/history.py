@@ -6,13 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberline.functions.labels import violation
-from emberline.functions.values import first_match, named, optional
+from emberline.functions.times import period_start
+from emberline.functions.values import finite, first_match, named, optional
 from emberline.operators.readings import complete
 from emberline.plans.joins import join_skewed
 from emberline.plans.timeline import Timeline, total
 
 MAX_ID_LENGTH = 50
-MAX_HISTORY_ID = 2**63 - 1
 READING_KEY = ("sensor_id", "ts_ms")
 
 
@@ -33,16 +33,8 @@ def rejection() -> Column:
 
 
 def as_history_rows(readings: DataFrame, last_id: int, number: str = "seq") -> DataFrame:
-    """History rows with unused ids above `last_id`, which rise with the unique column `number`.
-
-    Ids keep the gaps of `number`, which needs no shuffle. Only if they would not fit in 64 bits
-    are the rows counted off one by one.
-    """
-    lowest, greatest = readings.agg(F.min(number), F.max(number)).first()
-    if lowest is not None and last_id + 1 + greatest - lowest > MAX_HISTORY_ID:
-        numbered = Timeline.of(readings, [], [number]).running(_step=total(F.lit(1))).rows
-    else:
-        numbered = readings.withColumn("_step", F.col(number) - (lowest or 0) + 1)
+    """History rows whose ids count on from `last_id`, in the order of the unique `number`."""
+    numbered = Timeline.of(readings, [], [number]).running(_step=total(F.lit(1))).rows
     return numbered.select(
         (F.col("_step") + last_id).alias("history_id"),
         *READING_KEY,
@@ -64,13 +56,43 @@ def as_latest_rows(readings: DataFrame) -> DataFrame:
 
 
 def corrected_rows(history: DataFrame, corrections: DataFrame) -> DataFrame:
-    """The history rows that a correction names, with the temperature of the last one to arrive."""
-    final = (
-        complete(corrections)
-        .groupBy(*READING_KEY)
-        .agg(F.max_by("temperature", "seq").alias("temperature"))
+    """The history rows that a correction names, with the temperature of the last one to arrive.
+
+    That correction's `seq` is added as `correction_seq`.
+    """
+    last = named(temperature=F.max_by("temperature", "seq"), correction_seq=F.max("seq"))
+    final = complete(corrections).groupBy(*READING_KEY).agg(*last)
+    corrected = join_skewed(history.drop("temperature", "correction_seq"), final, READING_KEY)
+    return corrected.select(*dict.fromkeys([*history.columns, "correction_seq"]))
+
+
+def without_doubles(history: DataFrame) -> DataFrame:
+    """Of the rows with the same sensor, time and temperature, the one with the smallest id."""
+    reading = [*READING_KEY, "temperature"]
+    others = F.struct(*[name for name in history.columns if name not in reading])
+    firsts = history.groupBy(*reading).agg(F.min_by(others, "history_id").alias("_row"))
+    return firsts.select(*reading, "_row.*").select(*history.columns)
+
+
+def as_summaries(readings: DataFrame, length_ms: int) -> DataFrame:
+    """Each reading as a summary of itself alone, dated to the start of its period."""
+    value = finite("temperature")
+    return readings.select(
+        "sensor_id",
+        period_start("ts_ms", length_ms).alias("ts_ms"),
+        *named(n=F.lit(1).cast("bigint"), n_values=value.isNotNull().cast("bigint")),
+        *named(avg_temp=value, max_temp=value, min_temp=value),
+    )
+
+
+def merge_summaries(summaries: DataFrame) -> DataFrame:
+    """One summary per sensor and period: `n` readings, of which `n_values` are finite."""
+    total_temp = F.sum(F.col("avg_temp") * F.col("n_values"))
+    return summaries.groupBy(*READING_KEY).agg(
+        *named(n=F.sum("n"), n_values=F.sum("n_values")),
+        F.try_divide(total_temp, F.sum("n_values")).alias("avg_temp"),
+        *named(max_temp=F.max("max_temp"), min_temp=F.min("min_temp")),
     )
-    return join_skewed(history.drop("temperature"), final, READING_KEY).select(*history.columns)
 
 
 def missing_readings(uploads: DataFrame, history: DataFrame) -> DataFrame:

@@ -81,6 +81,24 @@ def with_watermark(
     )
 
 
+def with_watermark_among(
+    some: DataFrame,
+    readings: DataFrame,
+    policy: LatenessPolicy = DEFAULT_POLICY,
+    front_ms: int | None = None,
+) -> DataFrame:
+    """Add `watermark_ms` to a few of the readings, without lining up all the others.
+
+    Only the first arrival of each millisecond can have moved the front, so those stand in for them.
+    """
+    firsts = complete(readings).groupBy(*named(_front_ms="ts_ms")).agg(F.min("seq").alias("seq"))
+    rows = merge(some.withColumn("_turn", F.lit(0)), firsts.withColumn("_turn", F.lit(1)))
+    line = Timeline.of(staged(rows, "fronts"), [], [*ARRIVAL_ORDER, "_turn"])
+    watermark = minus(F.greatest("_reached_ms", F.lit(front_ms)), policy.bound_ms)
+    found = line.running(_reached_ms=highest("_front_ms")).rows.where("_turn = 0")
+    return found.select(*some.columns, watermark.alias("watermark_ms"))
+
+
 def flag_out_of_order(readings: DataFrame, bounds_s: Sequence[int] = (0, 3, 5)) -> DataFrame:
     """Add `behind_<n>s` for each bound, and the watermark of the widest."""
     flags = {f"behind_{bound}s": F.col("behind_ms") > bound * SECOND for bound in bounds_s}

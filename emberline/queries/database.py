@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-import uuid
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.functions.values import first_match, named
+from emberline.functions.values import finite, first_match, named
 from emberline.jobs import database as jobs
 from emberline.operators.readings import merge
 from emberline.plans.scratch import scratch_folder
-from emberline.queries.common import COMPLETE, MEASURED, READINGS, run_stream
+from emberline.queries.common import COMPLETE, MEASURED, READINGS, floor_sql, run_stream
 from emberline.queries.payloads import CSV_INGEST_SQL
 from emberline.sources.feeds import (
     CSV_LINES,
@@ -21,9 +21,10 @@ from emberline.sources.feeds import (
     STORED_LATEST,
 )
 from emberline.sources.tables import FolderTable, read_table
-from emberline.streaming.drills import failing_once
+from emberline.streaming.drills import failing_once, run_in_two_parts
 
 VALUES = ("sensor_id", "ts_ms", "temperature")
+RETENTION_CUTOFF_MS = int(datetime(2020, 12, 25, tzinfo=UTC).timestamp()) * 1_000
 FITS_DATABASE = "length(sensor_id) BETWEEN 1 AND 50 AND temperature BETWEEN -50 AND 100"
 
 
@@ -106,6 +107,56 @@ SELECT history_id, sensor_id, ts_ms, coalesce(corrected, temperature) AS tempera
 FROM stored_history LEFT JOIN final USING (sensor_id, ts_ms)"""
 
 
+def correction_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history after the corrections are streamed into it by a job that stops and resumes."""
+    folder = scratch_folder(spark, "correction_stream")
+    stored, uncorrected = STORED_HISTORY.load(spark, data_dir), F.lit(None).cast("bigint")
+    history = _working_copy(stored.withColumn("correction_seq", uncorrected), f"{folder}/history")
+
+    def job(inbox: str) -> None:
+        jobs.follow_corrections(spark, inbox, history, f"{folder}/checkpoint")
+
+    run_in_two_parts(READING_CORRECTIONS.load(spark, data_dir), "seq", f"{folder}/inbox", job)
+    return history.read()
+
+
+CORRECTION_STREAM_JOB_SQL = """
+WITH final AS (
+    SELECT sensor_id, ts_ms, arg_max(temperature, seq) AS corrected, max(seq) AS correction_seq
+    FROM reading_corrections WHERE isfinite(temperature) GROUP BY ALL
+)
+SELECT history_id, sensor_id, ts_ms, coalesce(corrected, temperature) AS temperature,
+    make_timestamp(epoch_us(h.created_at)) AS created_at, correction_seq
+FROM stored_history h LEFT JOIN final USING (sensor_id, ts_ms)"""
+
+
+def history_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 'raw' history and the 'hourly' statistics, once doubles and old readings are cleared."""
+    folder = scratch_folder(spark, "history_retention")
+    history = _working_copy(STORED_HISTORY.load(spark, data_dir), f"{folder}/history")
+    hourly = FolderTable(spark, f"{folder}/hourly")
+    jobs.condense_history(spark, history, hourly, RETENTION_CUTOFF_MS, f"{folder}/journal")
+    figures = dict.fromkeys(("avg_temp", "max_temp", "min_temp"), finite("temperature"))
+    tiers = merge(
+        history.read().withColumns({"tier": F.lit("raw"), "n": F.lit(1), **figures}),
+        hourly.read().withColumn("tier", F.lit("hourly")),
+    )
+    return tiers.select("tier", "sensor_id", "ts_ms", "history_id", "n", *figures)
+
+
+HISTORY_RETENTION_JOB_SQL = f"""
+WITH readings AS (
+    SELECT sensor_id, ts_ms AS at_ms, min(history_id) AS id,
+        ts_ms >= {RETENTION_CUTOFF_MS} AS is_raw,
+        if(isfinite(temperature), temperature, NULL) AS value
+    FROM stored_history GROUP BY sensor_id, ts_ms, temperature
+)
+SELECT if(is_raw, 'raw', 'hourly') AS tier, sensor_id,
+    if(is_raw, at_ms, {floor_sql(3_600_000, "at_ms")}) AS ts_ms, if(is_raw, id, NULL) AS history_id,
+    count(*) AS n, avg(value) AS avg_temp, max(value) AS max_temp, min(value) AS min_temp
+FROM readings GROUP BY ALL"""
+
+
 def csv_backfill_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings of the uploaded CSV lines that fill gaps in the history."""
     folder = scratch_folder(spark, "csv_backfill")
@@ -135,9 +186,8 @@ FROM {READINGS} WHERE sensor_id IS NOT NULL GROUP BY sensor_id"""
 
 def insert_select_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The declared table into which the stream's readings above 25 degrees were inserted."""
-    name = f"warm_readings_{uuid.uuid4().hex}"
-    run_stream(jobs.insert_warm_readings, spark, SENSOR_READINGS.path_in(data_dir), table_name=name)
-    return spark.table(name)
+    folder, source = scratch_folder(spark, "insert_select"), SENSOR_READINGS.path_in(data_dir)
+    return jobs.insert_warm_readings(spark, source, f"{folder}/output", f"{folder}/checkpoint")
 
 
 INSERT_SELECT_JOB_SQL = f"SELECT sensor_id, temperature FROM {MEASURED} WHERE temperature > 25"

@@ -33,7 +33,7 @@ def decoded_sql(topic: str, time_member: str) -> str:
 def payload_roundtrip_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading as it comes back from a JSON export, with its record and its CSV line."""
     output = run_job(jobs.export_readings, spark, SENSOR_READINGS.path_in(data_dir))
-    readings = jobs.read_json_export(spark, f"{output}/json")
+    readings = jobs.read_json_export(spark, f"{output}/json", f"{output}/index")
     return readings.withColumn("csv_line", csv_line(*jobs.VALUES))
 
 

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emberline.jobs.dashboards import publish_leaderboard
+from emberline.jobs.dashboards import publish_latest_records, publish_leaderboard
 from emberline.operators import ranking
 from emberline.operators.readings import EVENT_ORDER, READING_COLUMNS, blank_non_finite
+from emberline.plans.scratch import scratch_folder
 from emberline.queries.common import COMPLETE, MEASURED, READINGS, floor_sql, run_stream
+from emberline.queries.statistics import LAST_ARRIVED_VALUES_SQL
 from emberline.sources.feeds import SENSOR_META, SENSOR_READINGS
 from emberline.sources.tables import read_table
+from emberline.streaming.drills import run_in_two_parts
 
 
 def sort_limit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,6 +91,24 @@ SELECT sensor_id, seq, ts_ms, temperature FROM {READINGS}
 QUALIFY row_number() OVER (PARTITION BY sensor_id ORDER BY ts_ms DESC NULLS LAST, seq DESC) = 1"""
 
 
+def latest_record_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live table of newest and last-arrived values, from a job that stops and resumes."""
+    folder = scratch_folder(spark, "latest_record")
+
+    def job(inbox: str) -> None:
+        publish_latest_records(spark, inbox, f"{folder}/output", f"{folder}/checkpoint")
+
+    run_in_two_parts(SENSOR_READINGS.load(spark, data_dir), "seq", f"{folder}/inbox", job)
+    return read_table(spark, f"{folder}/output")
+
+
+LATEST_RECORD_JOB_SQL = f"""
+SELECT n.sensor_id, seq AS newest_seq, ts_ms AS newest_ts_ms, temperature AS newest_temperature,
+    latest_ts_ms AS arrived_ts_ms, latest_temp AS arrived_temperature
+FROM ({DEDUP_LATEST_SQL}) n
+JOIN ({LAST_ARRIVED_VALUES_SQL}) a ON n.sensor_id IS NOT DISTINCT FROM a.sensor_id"""
+
+
 def area_heat_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour, the three warmest workshops of each area, from valid and calibrated readings."""
     readings, placements = SENSOR_READINGS.load(spark, data_dir), SENSOR_META.load(spark, data_dir)

@@ -119,6 +119,19 @@ SELECT topic, partition_no, offset_no,
 FROM topic_records WHERE payload IS NOT NULL"""
 
 
+def topic_dispatch_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The routed and the bucketed topics, as filled by a stream that stops halfway and resumes."""
+    folder = scratch_folder(spark, "topic_dispatch")
+    output = FolderBroker(spark, f"{folder}/output")
+
+    def job(inbox: str) -> None:
+        jobs.dispatch_messages(spark, inbox, output, f"{folder}/checkpoint")
+
+    run_in_two_parts(TOPIC_RECORDS.load(spark, data_dir), "offset_no", f"{folder}/inbox", job)
+    bucket = named(bucket_no="out_partition")
+    return output.published().select("topic", *SOURCE, "out_topic", "out_payload", *bucket)
+
+
 def topic_stats_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last published mean, maximum and count of each sensor of the JSON topic."""
     output = run_stream(jobs.feed_sensor_stats, spark, TOPIC_RECORDS.path_in(data_dir))

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import time
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import cached_property
 
@@ -13,7 +14,7 @@ from pyspark.sql import SparkSession
 class Folder:
     """A path with the few file operations that the DataFrame API lacks.
 
-    The only folders that it ever removes are the temporary ones that it has just made itself.
+    The only folders that it ever removes are those that it has made itself in the same run.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -23,6 +24,11 @@ class Folder:
     def child(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The path in full, with its file system, however it was written."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -44,7 +50,7 @@ class Folder:
         paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
         # Fetched as one string, "{path,path}", rather than with several JVM calls for each entry.
         listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
-        prefix = f"{self._files.makeQualified(self._path).toString()}/"
+        prefix = f"{self.uri}/"
         return sorted(entry[:-1] for entry in listing.split(prefix)[1:])
 
     def move_to(self, target: Folder) -> None:
@@ -54,6 +60,12 @@ class Folder:
         if not self._files.rename(self._path, target._path):
             raise OSError(f"could not move {self.path} to {target.path}")
 
+    def date_in_order(self, names: Sequence[str]) -> None:
+        """Make these files a second apart in age, the oldest first, as a stream will take them."""
+        now_s = int(time.time())
+        for age_s, name in enumerate(reversed(names)):
+            self._files.setTimes(self.child(name)._path, 1_000 * (now_s - age_s), -1)
+
     def write_text(self, name: str, text: str) -> None:
         """Add a small file, which appears whole or not at all."""
         draft = self.child(f"_draft-{uuid.uuid4().hex}")
@@ -71,6 +83,13 @@ class Folder:
         finally:
             stream.close()
 
+    def adopt(self, draft: Folder, name: str) -> Callable[[], object]:
+        """Make a new subfolder of a draft, or an empty one, and return a way to remove it again."""
+        child = self.child(name)
+        draft.create()
+        draft.move_to(child)
+        return lambda: self._files.delete(child._path, True)
+
     def child_until_exit(self, prefix: str) -> Folder:
         """A new subfolder, which is removed when the application ends."""
         child = self._new_child(prefix)

@@ -1,9 +1,10 @@
 """Database tables as sources and targets, over JDBC.
 
-Executors insert a write's rows into a staging table, in parallel and in batches. One transaction
-then moves them into the target and records the write's token in a ledger. So neither a retried
-task nor a replayed micro-batch doubles a row, and readers never see half a write. The statements
-are plain SQL, with no vendor's upsert syntax.
+Executors insert a write's rows, each with a number of its own, into a staging table, in parallel
+and in batches. One transaction then moves each number's row into the target and records the write's
+token in a ledger. So equal rows all arrive, neither a retried task nor a replayed micro-batch
+doubles one, and readers never see half a write. The statements are plain SQL, with no vendor's
+upsert syntax.
 """
 
 from __future__ import annotations
@@ -15,10 +16,14 @@ from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from emberline.plans.scratch import staged_briefly
 
 NO_PARTITION = -1
 DERBY_MAX_VARCHAR = 32_672
 LEDGER = "emberline_writes"
+ROW_NUMBER = "emberline_row"
 DEFAULT_OPTIONS = {"batchsize": "1000", "fetchsize": "10000", "numPartitions": "8"}
 
 
@@ -30,10 +35,12 @@ class _Move:
     target: str
     columns: tuple[str, ...]
     key: tuple[str, ...]
+    row_number: str
 
     def insert(self, only_new: bool = False) -> str:
         names = ", ".join(self.columns)
-        staged = f"SELECT DISTINCT {names} FROM {self.stage} s"
+        once_each = f"SELECT DISTINCT {names}, {self.row_number} FROM {self.stage}"
+        staged = f"SELECT {names} FROM ({once_each}) s"
         statement = f"INSERT INTO {self.target} ({names}) {staged}"
         if only_new:
             statement += f" WHERE NOT EXISTS (SELECT 1 FROM {self.target} WHERE {self._same_key()})"
@@ -50,11 +57,7 @@ class _Move:
 
 
 class JdbcTable:
-    """A table that exists in a database. `options` are Spark's JDBC options, credentials included.
-
-    The rows of one write must differ from each other, as rows with an id or a key do: equal rows
-    are taken for the work of a retried task, and count once.
-    """
+    """A table that exists in a database. `options` are Spark's JDBC options, with credentials."""
 
     def __init__(
         self, spark: SparkSession, url: str, name: str, options: Mapping[str, str] | None = None
@@ -96,6 +99,10 @@ class JdbcTable:
         """Update the stored rows with a matching, non-null `key`, and insert the others."""
         self._write(rows, key, token, lambda move: [move.update(), move.insert(only_new=True)])
 
+    def replace(self, rows: DataFrame, token: str | None = None) -> None:
+        """Make `rows` the table's whole content. They may derive from the table itself."""
+        self._write(rows, (), token, lambda move: [f"DELETE FROM {move.target}", move.insert()])
+
     def execute(self, statement: str) -> None:
         """Run one statement, such as the DDL that creates the table."""
         with self._connection() as connection:
@@ -130,8 +137,15 @@ class JdbcTable:
                 target=self.name,
                 columns=tuple(quoted.values()),
                 key=tuple(quoted[name] for name in key),
+                row_number=f"{quote}{ROW_NUMBER}{quote}",
             )
-            with self._staged(connection, rows, move), _transaction(connection):
+            numbered = rows.withColumn(ROW_NUMBER, F.monotonically_increasing_id())
+            with (
+                # Stored first, so that a retried task gives each row the same number again.
+                staged_briefly(numbered, "numbered") as stored,
+                self._staged(connection, stored, move),
+                _transaction(connection),
+            ):
                 _run(connection, f"INSERT INTO {LEDGER} VALUES (?, ?)", *entry)
                 for statement in statements(move):
                     _run(connection, statement)
@@ -141,7 +155,8 @@ class JdbcTable:
         """Hold `rows` in a new table with the target's column types."""
         is_derby = self.url.startswith("jdbc:derby")
         no_rows = "WITH NO DATA" if is_derby else "WHERE 1 = 0"
-        shape = f"SELECT {', '.join(move.columns)} FROM {move.target} {no_rows}"
+        number = f"CAST(0 AS DECIMAL(19)) AS {move.row_number}"
+        shape = f"SELECT {', '.join(move.columns)}, {number} FROM {move.target} {no_rows}"
         _run(connection, f"CREATE TABLE {move.stage} AS {shape}")
         try:
             if is_derby:

@@ -12,7 +12,7 @@ import json
 import math
 import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import Protocol
@@ -39,19 +39,36 @@ class Table(Protocol):
 
     def append(self, rows: DataFrame, token: str | None = None) -> object: ...
 
+    def replace(self, rows: DataFrame, token: str | None = None) -> object: ...
+
     def upsert(self, rows: DataFrame, key: Sequence[str], token: str | None = None) -> object: ...
 
 
-def open_table(spark: SparkSession, location: str | Table) -> Table:
-    """The table at a location: a folder, or a JDBC URL followed by `#` and the table's name."""
+def open_table(
+    spark: SparkSession, location: str | Table, settings: Mapping[str, str] | None = None
+) -> Table:
+    """The table at a location: a folder, or a JDBC URL followed by `#` and the table's name.
+
+    `settings` are Spark's JDBC options, such as `user` and `batchsize`. A folder needs none.
+    """
     if not isinstance(location, str):
         return location
     if location.startswith("jdbc:"):
         url, _, name = location.rpartition("#")
-        return JdbcTable(spark, url, name)
+        return JdbcTable(spark, url, name, settings)
     return FolderTable(spark, location)
 
 
+def load_token(source: DataFrame, load_id: str = "") -> str:
+    """The token of a one-off load: `load_id`, or else one for the source's present files."""
+    if load_id:
+        return load_id
+    described = ("file_path", "file_size", "file_modification_time")
+    files = source.select(*(f"_metadata.{name}" for name in described)).distinct()
+    digest = files.agg(F.zeroifnull(F.bit_xor(F.xxhash64(*described)))).first()[0]
+    return f"files_{digest % 2**64:x}"
+
+
 def read_table(spark: SparkSession, location: str | Table) -> DataFrame:
     return open_table(spark, location).read()
 
@@ -79,12 +96,23 @@ class FolderTable:
     """A table with a subfolder for each write. One that is only appended to is plain Parquet.
 
     Every write does nothing if its token is there already, and returns its commit's number.
+
+    A table that `expires` removes its own earlier writes once they have been superseded twice. By
+    then no batch can be replayed with their tokens, and readers have had a whole version's time.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: Sequence[str] = (),
+        expires: bool = False,
+    ) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
         self.partition_by = tuple(partition_by)
+        self.expires = expires
+        self._removers: dict[Commit, Callable[[], object]] = {}
         self._schema: StructType | None = None
         self._sizes: dict[Commit, int] = {}
         self._greatest: dict[str, tuple[int, int | None]] = {}
@@ -140,7 +168,12 @@ class FolderTable:
 
     def replace(self, rows: DataFrame, token: str | None = None) -> int:
         """Make `rows` the table's whole content."""
-        return self._write(rows, "replace", (), token)
+        number = self._write(rows, "replace", (), token)
+        versions = [commit.number for commit in self._removers if commit.action == "replace"]
+        for commit in list(self._removers) if len(versions) > 1 else []:
+            if commit.number < versions[-2]:
+                self._removers.pop(commit)()
+        return number
 
     def upsert(self, rows: DataFrame, key: Sequence[str], token: str | None = None) -> int:
         """Insert rows, or let them replace those with the same `key`, which is unique in `rows`."""
@@ -214,20 +247,28 @@ class FolderTable:
             )
 
     def _publish(self, files: Folder, action: str, key: tuple[str, ...], token: str) -> int:
-        number = self._next_number()
-        target = self.folder.child(Commit(number, action, key, token).name)
-        if files.exists():
-            files.move_to(target)
-        else:
-            target.create()
-        return number
+        commit = Commit(self._next_number(), action, key, token)
+        remove = self.folder.adopt(files, commit.name)
+        if self.expires:
+            self._removers[commit] = remove
+        return commit.number
 
 
 def append_split(
     rows: DataFrame, by: str, tables: Mapping[str, FolderTable], token: str | None = None
 ) -> None:
     """In one pass, append each row to the table that its value of `by` names."""
-    token = _checked(token)
+    _write_split(rows, by, tables, "append", _checked(token))
+
+
+def replace_split(rows: DataFrame, by: str, tables: Mapping[str, FolderTable]) -> None:
+    """As `append_split`, but the rows become the tables' whole content."""
+    _write_split(rows, by, tables, "replace", _checked(None))
+
+
+def _write_split(
+    rows: DataFrame, by: str, tables: Mapping[str, FolderTable], action: str, token: str
+) -> None:
     waiting = {label: table for label, table in tables.items() if not table.has(token)}
     if not waiting:
         return
@@ -241,7 +282,7 @@ def append_split(
         if any(name.startswith(f"{by}=") for name in strays):
             raise ValueError(f"no table takes the rows with {sorted(strays)}")
         for label, table in waiting.items():
-            table._publish(files.child(f"{by}={label}"), "append", (), token)
+            table._publish(files.child(f"{by}={label}"), action, (), token)
 
 
 def read_split(spark: SparkSession, path: str, by: str, names: Sequence[str]) -> DataFrame:

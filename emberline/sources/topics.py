@@ -81,6 +81,12 @@ class Subscription:
         return round(self.start.timestamp() * 1000)
 
 
+def start_position(start: str | datetime) -> str | datetime:
+    """'earliest', 'latest' or a time, which may be given as ISO 8601 text with its offset."""
+    is_time_as_text = isinstance(start, str) and start not in ("earliest", "latest")
+    return datetime.fromisoformat(start) if is_time_as_text else start
+
+
 class FolderBroker:
     """A folder of Parquet files in place of a cluster: archived records, or published messages."""
 
@@ -156,14 +162,13 @@ class KafkaBroker:
         """Follow the topics. Spark keeps the offsets, and `maxOffsetsPerTrigger` sizes batches."""
         return self._records(self.spark.readStream, subscription).drop(ORIGIN_HEADER)
 
-    def stream_once(self, subscription: Subscription, replay_within: str = "1 hour") -> DataFrame:
-        """Follow topics of forwarded messages, and see each source record once."""
+    def stream_once(self, subscription: Subscription) -> DataFrame:
+        """Follow topics of forwarded messages, and see each source record once, however late.
+
+        The state store keeps every source offset seen, spread evenly over its partitions.
+        """
         records = self._records(self.spark.readStream, subscription)
-        return (
-            records.withWatermark("produced_at", replay_within)
-            .dropDuplicatesWithinWatermark(["topic", ORIGIN_HEADER])
-            .drop(ORIGIN_HEADER)
-        )
+        return records.dropDuplicates(["topic", ORIGIN_HEADER]).drop(ORIGIN_HEADER)
 
     def publish(self, messages: DataFrame, token: str | None = None) -> None:
         columns = named(topic="out_topic", key="out_key", value="out_payload")
@@ -195,10 +200,15 @@ class KafkaBroker:
 Broker = FolderBroker | KafkaBroker
 
 
-def open_broker(spark: SparkSession, location: str | Broker) -> Broker:
-    """The broker at a location: `kafka://host:port[,host:port]`, or else a folder."""
+def open_broker(
+    spark: SparkSession, location: str | Broker, settings: Mapping[str, str] | None = None
+) -> Broker:
+    """The broker at a location: `kafka://host:port[,host:port]`, or else a folder.
+
+    `settings` are options of Spark's Kafka connector. A folder needs none.
+    """
     if not isinstance(location, str):
         return location
     if location.startswith(KAFKA_SCHEME):
-        return KafkaBroker(spark, location.removeprefix(KAFKA_SCHEME))
+        return KafkaBroker(spark, location.removeprefix(KAFKA_SCHEME), options=settings)
     return FolderBroker(spark, location)

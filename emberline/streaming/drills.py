@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emberline.streaming.arrivals import ROWS_PER_FILE, deliver
 from emberline.streaming.runner import RunOptions
 
 
@@ -16,10 +17,10 @@ class PlannedFailure(RuntimeError):
 
 def run_in_two_parts(rows: DataFrame, arrival: str, inbox: str, job: Callable[[str], None]) -> None:
     """Run `job` on the folder `inbox` when the early arrivals are in it, and again when all are."""
-    first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
+    first, last, n_rows = rows.agg(F.min(arrival), F.max(arrival), F.count("*")).first()
     is_early = F.col(arrival) <= ((first + last) // 2 if first is not None else 0)
     for part in (is_early, ~is_early):
-        rows.where(part).write.mode("append").parquet(inbox)
+        deliver(rows.where(part), arrival, inbox, n_files=1 + n_rows // ROWS_PER_FILE)
         job(inbox)
 
 

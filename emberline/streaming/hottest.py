@@ -21,7 +21,7 @@ class HottestSoFar:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.state = FolderTable(spark, path)
+        self.state = FolderTable(spark, path, expires=True)
 
     def continued(self, readings: DataFrame) -> DataFrame:
         """The complete readings with `n_so_far`, `max_so_far` and its time, `max_ts_ms`."""

@@ -1,15 +1,13 @@
-"""How far a job has come, and which part of what it has stored a new batch bears on."""
+"""How far a job has come."""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.sources.folders import Folder
-from emberline.sources.tables import FolderTable, with_keys
 
 
 class Progress:
@@ -43,16 +41,6 @@ def time_span(rows: DataFrame, time: str = "ts_ms") -> tuple[int | None, int | N
     return tuple(rows.agg(F.min(time), F.max(time)).first())
 
 
-def touched_groups(table: FolderTable, commit: int, key: Sequence[str], time: str) -> DataFrame:
-    """All rows of the groups that a commit added to. `time`, a key column, prunes the scan."""
-    rows = table.read()
-    if not commit:
-        return rows
-    new = table.written_in(commit)
-    in_span = F.col(time).between(*map(F.lit, time_span(new, time)))
-    return with_keys(rows.where(in_span), new.select(*key).distinct(), key)
-
-
 def later_of(*times: int | None) -> int | None:
     return max((time for time in times if time is not None), default=None)
 

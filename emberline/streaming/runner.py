@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
+from types import MappingProxyType
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from emberline.plans.scratch import cached, scratch_scope
+from emberline.plans.scratch import scratch_scope, staged
 
 logger = logging.getLogger(__name__)
 
@@ -38,6 +39,7 @@ class RunOptions:
 
 
 DEFAULT_OPTIONS = RunOptions()
+NO_SETTINGS: Mapping[str, str] = MappingProxyType({})
 
 
 @dataclass(frozen=True)
@@ -79,21 +81,18 @@ def run_aggregates(
     handle: Callable[[Batch], None],
     checkpoint: str,
     options: RunOptions = DEFAULT_OPTIONS,
-    mode: str = "update",
 ) -> None:
-    """Hand a streaming aggregate's changed rows, or in 'append' mode its final ones, to `handle`.
+    """Hand a streaming aggregate's changed rows to `handle`.
 
     Spark saves the aggregate's state as a side effect of computing these rows. So they are
     computed in full, and just once, even if `handle` skips a batch that it has written before.
     """
 
     def compute_and_handle(batch: Batch) -> None:
-        with cached(batch.rows) as rows:
-            rows.write.format("noop").mode("append").save()
-            handle(batch)
+        handle(replace(batch, rows=staged(batch.rows, "changes")))
 
     writer = batch_writer(aggregates, compute_and_handle, checkpoint, options)
-    run([writer.outputMode(mode)], options)
+    run([writer.outputMode("update")], options)
 
 
 def run_to_files(

@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 import uuid
+from functools import partial
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrameWriter
 
 from emberline.jobs import database as jobs
 from emberline.jobs.enrichment import enrich_readings
-from emberline.operators.history import as_history_rows
 from emberline.queries.common import run_stream
 from emberline.sources import feeds
 from emberline.sources.jdbc import JdbcTable
 from emberline.sources.tables import open_table, read_table
 from emberline.streaming.drills import failing_once
+from emberline.streaming.runner import RunOptions
 from tests.comparing import assert_rows
 from tests.samples import frame, write_feed
 
@@ -24,6 +26,8 @@ COLUMNS = {
     "latest": f"{READING}, updated_at TIMESTAMP, PRIMARY KEY (sensor_id)",
     "info": """sensor_id VARCHAR(50), sensor_name VARCHAR(50), sensor_location VARCHAR(50),
         install_date VARCHAR(10)""",
+    "hourly": """sensor_id VARCHAR(50), ts_ms BIGINT, n BIGINT, n_values BIGINT, avg_temp DOUBLE,
+        max_temp DOUBLE, min_temp DOUBLE""",
     "stats": """sensor_id VARCHAR(50) PRIMARY KEY, avg_temperature DOUBLE, max_temperature DOUBLE,
         min_temperature DOUBLE, data_count BIGINT, update_time TIMESTAMP""",
 }
@@ -107,9 +111,76 @@ def test_a_stored_table_serves_as_the_dimension(spark, tmp_path, new_table):
     assert_rows(enriched.select("seq", "display_name"), [(1, "Ofen ü"), (2, "unknown")])
 
 
-def test_update_never_inserts_and_a_retried_task_doubles_nothing(spark):
+def test_equal_rows_are_all_imported_but_only_once(spark, tmp_path, new_table):
+    info, rows = new_table("info"), [("a", "oven", None, None)] * 3
+    export = write_feed(feeds.SENSOR_INFO, rows, tmp_path / "export")
+    for _ in range(2):
+        jobs.import_table(spark, export, info)
+    assert_rows(info.read(), rows)
+
+
+def test_streamed_corrections_survive_a_replay_and_resume(spark, tmp_path, history):
+    for rows in ([(1, "a", 1, 50.0), (2, "b", 2, 13.0)], [(3, "a", 1, 60.0), (4, "c", 1, 7.0)]):
+        inbox = write_feed(feeds.READING_CORRECTIONS, rows, tmp_path / "inbox")
+        jobs.follow_corrections(spark, inbox, history, f"{tmp_path}/checkpoint", failing_once())
+    assert_rows(history.read(), [(40, "a", 1, 60, 0), (41, "a", 1, 60, None), (90, "b", 2, 13, 0)])
+
+
+@pytest.mark.parametrize("interrupted", ["upsert", "replace"])
+def test_condensing_is_finished_after_a_failure_and_takes_in_later_arrivals(
+    spark, tmp_path, monkeypatch, new_table, history, interrupted
+):
+    hourly = new_table("hourly")
+    doubles = [(91, "a", 1, 10.0, 0), (92, "b", 2, 12.0, 0)]
+    history.append(frame(spark, feeds.STORED_HISTORY, doubles))
+    condense = partial(jobs.condense_history, spark, history, hourly, 2, f"{tmp_path}/journal")
+    write = getattr(type(history), interrupted)
+
+    def write_and_fail(*arguments):
+        write(*arguments)
+        raise OSError("the connection is lost")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="lost"):
+        patch.setattr(type(history), interrupted, write_and_fail)
+        condense()
+    condense()
+    assert_rows(hourly.read(), [("a", 0, 2, 2, 10.5, 11, 10)])
+
+    history.append(frame(spark, feeds.STORED_HISTORY, [(93, "a", 0, 15.0, 0)]))
+    condense()
+    assert_rows(hourly.read(), [("a", 0, 3, 3, 12, 15, 10)])
+    assert_rows(history.read(), [(90, "b", 2, 12, 0)])
+
+
+def test_each_output_of_warm_readings_is_its_own_table(spark, tmp_path):
+    def insert(inbox, output, checkpoint, **settings):
+        folders = f"{tmp_path}/{output}", f"{tmp_path}/{checkpoint}"
+        return jobs.insert_warm_readings(spark, inbox, *folders, **settings)
+
+    for name in ("one", "two"):
+        inbox = write_feed(feeds.SENSOR_READINGS, [(1, name, 1, 26.0)], tmp_path / name)
+        assert_rows(insert(inbox, f"{name} out", f"{name} state"), [(name, 26)])
+    write_feed(feeds.SENSOR_READINGS, [(2, "more", 1, 27.0)], inbox)
+    assert_rows(insert(inbox, "two out", "two state"), [("two", 26), ("more", 27)])
+
+    for mismatch in [("two out", "new state"), ("new out", "two state")]:
+        with pytest.raises(ValueError, match="belongs with"):
+            insert(inbox, *mismatch)
+    insert(inbox, "named out", "named state", table_name="named")
+    with pytest.raises(ValueError, match="stored elsewhere"):
+        insert(inbox, "other out", "other state", table_name="named")
+
+
+def test_update_never_inserts_and_a_retried_task_doubles_nothing(spark, monkeypatch):
+    write = DataFrameWriter.jdbc
+
+    def write_twice(writer, url, name, mode=None, properties=None):
+        for attempt in (mode, "append"):
+            write(writer, url, name, attempt, properties)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice)
     table = database_table(spark, uuid.uuid4().hex, "history")
-    table.append(frame(spark, feeds.STORED_HISTORY, [(1, "a", 1, 1.0, 0), (2, "a", 1, 2.0, 0)] * 2))
+    table.append(frame(spark, feeds.STORED_HISTORY, [(1, "a", 1, 1.0, 0), (2, "a", 1, 2.0, 0)]))
     table.update(spark.createDataFrame([("a", 1, 9.0), ("z", 1, 9.0)], list(VALUES)), VALUES[:2])
     assert_rows(table.read(), [(1, "a", 1, 9, 0), (2, "a", 1, 9, 0)])
 
@@ -125,7 +196,9 @@ def test_a_refused_write_is_rolled_back_and_can_be_tried_again(spark):
     assert_rows(catalog.select("tablename"), [("LATEST",), ("EMBERLINE_WRITES",)])
 
 
-def test_ids_are_counted_off_when_the_gaps_of_seq_would_overflow(spark):
-    rows = [(seq, "a", time, 1.0) for time, seq in enumerate([-(2**63), 0, 2**63 - 1])]
-    numbered = as_history_rows(frame(spark, feeds.SENSOR_READINGS, rows), last_id=7)
-    assert_rows(numbered.select("history_id", "ts_ms"), [(8, 0), (9, 1), (10, 2)])
+def test_ids_stay_dense_whatever_the_gaps_of_seq(spark, tmp_path, history):
+    rows = [(seq, "z", time, 1.0) for time, seq in enumerate([-(2**63), -9, 0, 2**63 - 1])]
+    inbox = write_feed(feeds.SENSOR_READINGS, rows, tmp_path / "inbox", files=2)
+    jobs.append_history(spark, inbox, history, f"{tmp_path}/state", RunOptions(max_files=1))
+    added = history.read().where("sensor_id = 'z'").select("history_id", "ts_ms")
+    assert_rows(added, [(91, 0), (92, 1), (93, 2), (94, 3)])

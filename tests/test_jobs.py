@@ -9,19 +9,56 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from emberline import cli
-from emberline.jobs import event_time, late_data, monitoring, reports
-from emberline.queries import lateness, running
-from emberline.queries.common import COMPLETE, floor_sql, run_stream
-from emberline.queries.statistics import GROUP_STATS_SQL
+from emberline.jobs import database, event_time, late_data, monitoring, payloads, reports, routing
+from emberline.operators.payloads import decode_json
+from emberline.queries import lateness, readings, running
+from emberline.queries.common import COMPLETE, MEASURED, READINGS, floor_sql, run_stream
+from emberline.sources import feeds
 from emberline.sources.feeds import SENSOR_META, SENSOR_READINGS, USER_BEHAVIOR
 from emberline.sources.tables import read_table
+from emberline.streaming.arrivals import arrange_by_arrival
 from emberline.streaming.revisions import read_results
 from emberline.streaming.runner import RunOptions, run_batches
+from tests.catalogue import QUERIES
 from tests.comparing import assert_rows, assert_same, run_sql
-from tests.samples import write_feed
+from tests.samples import odd_readings, write_feed
 
 TWO_BATCHES = RunOptions(max_files=2, restarts=0)
 
+# The query whose SQL states each report.
+REPORTED = {
+    "temperatures": "project",
+    "sensor_stats": "group_stats",
+    "warm_sensors": "group_having",
+    "fleet_stats": "global_stats",
+    "dashboard": "dashboard_metrics",
+    "above_average": "above_average",
+    "last_arrived": "last_arrived_values",
+    "newest_readings": "dedup_latest",
+    "hottest_overall": "top_n_ranked",
+    "hottest_per_sensor": "top_n_per_key",
+    "hottest_per_area": "top_n_per_area",
+    "warmest_per_minute": "window_top_n",
+    "sliding_windows": "hop_avg",
+    "minute_windows": "tumble_stats",
+    "cumulative_windows": "cumulate",
+    "levels": "classify_level",
+    "cleaned": "clean_readings",
+    "threshold_alerts": "threshold_alerts",
+    "trend": "lag_trend",
+    "rising_triples": "rising_triples",
+    "placed_readings": "join_metadata",
+    "page_traffic": "pv_uv",
+}
+REPORT_SQL = {
+    **{report: QUERIES[name][1] for report, name in REPORTED.items()},
+    "warm_readings": f"FROM {MEASURED} WHERE temperature > 20",
+    "five_second_windows": f"""
+        SELECT sensor_id, {floor_sql(5_000)} AS window_start_ms, avg(temperature) AS avg_temp,
+            count(*) AS n
+        FROM {READINGS} WHERE ts_ms IS NOT NULL GROUP BY ALL""",
+}
+
 
 def test_late_data_outputs_and_their_repair(spark, odd_tables):
     source = SENSOR_READINGS.path_in(odd_tables)
@@ -104,7 +141,69 @@ def test_reports_are_written_and_listed(spark, odd_tables, tmp_path):
 
     assert sorted(row.report for row in listing) == sorted(wanted)
     assert [tuple(row) for row in listing if not row.n_rows] == [("nowhere", 0, "area")]
-    assert_same(read_table(spark, f"{tmp_path}/sensor_stats"), run_sql(GROUP_STATS_SQL, odd_tables))
+    for name in reports.REPORTS:
+        report = read_table(spark, f"{tmp_path}/{name}")
+        expected = run_sql(REPORT_SQL[name].replace("AS data_count", "AS n"), odd_tables)
+        assert_same(report.select(*expected.column_names), expected)
+
+
+@pytest.mark.parametrize(
+    ("job", "n_outputs"),
+    [
+        (monitoring.monitor_sensors, 1),
+        (monitoring.track_running_maxima, 1),
+        (late_data.keep_window_maxima, 1),
+        (routing.route_readings, 1),
+        (database.load_database, 3),
+    ],
+)
+def test_files_out_of_arrival_order_are_refused(spark, tmp_path, job, n_outputs):
+    inbox = write_feed(SENSOR_READINGS, [(7, "a", 2, 2.0), (3, "a", 1, 1.0)], tmp_path / "in", 2)
+    outputs = [f"{tmp_path}/out{number}" for number in range(n_outputs)]
+    with pytest.raises(StreamingQueryException, match="seq 3 came after seq 7"):
+        job(spark, inbox, *outputs, f"{tmp_path}/state", RunOptions(max_files=1, restarts=0))
+
+
+def test_a_stored_table_is_replayed_in_bounded_batches(spark, odd_tables, tmp_path):
+    stored = write_feed(SENSOR_READINGS, odd_readings()[::-1], tmp_path / "stored", files=5)
+    inbox, batches = f"{tmp_path}/inbox", []
+    arrange_by_arrival(spark, stored, inbox, rows_per_file=len(odd_readings()) // 3 + 1)
+    options = RunOptions(max_files=1, restarts=0, after_batch=batches.append)
+    replayed = run_stream(monitoring.track_running_maxima, spark, inbox, options=options)
+    assert batches == [0, 1, 2]
+    expected = run_sql(running.RECOVERABLE_STATS_JOB_SQL, odd_tables)
+    assert_same(read_table(spark, replayed).select(*expected.column_names), expected)
+
+
+@pytest.mark.parametrize(
+    ("job", "feed", "table", "settings"),
+    [
+        (routing.split_by_quality, SENSOR_READINGS, "valid", {}),
+        (routing.split_orders, feeds.ORDER_EVENTS, "paid", {}),
+        (payloads.ingest_csv, feeds.CSV_LINES, "loaded", {"on_error": "drop"}),
+        (payloads.ingest_json, feeds.TOPIC_RECORDS, "quarantined", {"on_error": "quarantine"}),
+    ],
+)
+def test_a_repeated_load_adds_nothing(spark, odd_tables, tmp_path, job, feed, table, settings):
+    sizes = []
+    for _ in range(2):
+        job(spark, feed.path_in(odd_tables), str(tmp_path), **settings)
+        sizes.append(read_table(spark, f"{tmp_path}/{table}").count())
+    assert sizes[0] == sizes[1] > 0
+
+
+def test_exported_lines_pass_through_the_json_decoder(spark, odd_tables, tmp_path):
+    payloads.export_readings(spark, SENSOR_READINGS.path_in(odd_tables), str(tmp_path))
+    decoded = decode_json(spark.read.text(f"{tmp_path}/json").toDF("payload"))
+    expected = run_sql(f"SELECT sensor_id, ts_ms, temperature FROM {READINGS}", odd_tables)
+    assert_same(decoded.where("is_decoded").select(*expected.column_names), expected)
+
+
+def test_every_reading_becomes_a_line_of_text(spark, tmp_path):
+    rows = [(1, "a", 1, 21.5), (2, None, 1, float("nan"))]
+    write_feed(SENSOR_READINGS, rows, SENSOR_READINGS.path_in(tmp_path))
+    lines = readings.format_rows(spark, str(tmp_path))
+    assert_rows(lines, [(1, "a reads 21.5"), (2, "(none) reads (none)")])
 
 
 def test_command_line_runs_a_job_and_shows_one_route(spark, tmp_path, capsys):
@@ -123,3 +222,11 @@ def test_command_line_converts_settings_to_their_types():
     command = "summarise-windows --source a --output b --checkpoint c --hold-ms 5 --max-files 2"
     arguments = cli.build_parser().parse_args(command.split())
     assert (arguments.hold_ms, arguments.max_files, arguments.restarts) == (5, 2, 3)
+
+
+def test_command_line_gathers_connector_settings():
+    command = "dispatch-messages --source a --output b --checkpoint c --start latest"
+    settings = "--consumer maxOffsetsPerTrigger=9 --consumer kafka.client.id=x=y"
+    arguments = cli.build_parser().parse_args([*command.split(), *settings.split()])
+    assert arguments.consumer == {"maxOffsetsPerTrigger": "9", "kafka.client.id": "x=y"}
+    assert (arguments.start, arguments.producer) == ("latest", {})

@@ -86,12 +86,13 @@ def test_resends_are_dropped(streamed, stored):
     assert_same(streamed(watermarked.without_resends).select(*key), stored.select(*key).distinct())
 
 
-def test_a_window_is_ranked_once_and_without_late_readings(spark, tmp_path):
+def test_a_late_reading_revises_its_windows_ranking(spark, tmp_path):
     rows = [(1, "a", 0, 20.0), (2, "b", 9, 21.0), (3, "a", 65_000, 1.0), (4, "a", 65_001, 1.0)]
     rows += [(5, "a", 65_002, 1.0), (6, "late", 5, 99.0)]
     inbox = write_feed(SENSOR_READINGS, rows, tmp_path / "in", files=6)
     output = run_stream(publish_window_rankings, spark, inbox, options=RunOptions(max_files=1))
-    assert_rows(read_table(spark, output), [(60_000, 1, "b", 21.0), (60_000, 2, "a", 20.0)])
+    revised = [(60_000, 1, "late", 99.0), (60_000, 2, "b", 21.0), (60_000, 3, "a", 20.0)]
+    assert_rows(read_table(spark, output), [*revised, (120_000, 1, "a", 1.0)])
 
 
 @pytest.mark.parametrize(("per", "group"), [("sensor", ["sensor_id"]), ("site", [])])

@@ -20,6 +20,10 @@ STREAMING = [
     "timer_alerts_job",
     "pattern_alerts_job",
     "running_state_job",
+    "trend_watch_job",
+    "latest_record_job",
+    "correction_stream_job",
+    "lookup_join",
     "late_data_job",
     "reading_router_job",
     "sensor_monitor_job",

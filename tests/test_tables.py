@@ -11,6 +11,7 @@ from emberline.jobs.routing import InvalidReadings, load_strictly
 from emberline.sources import tables
 from emberline.sources.feeds import SENSOR_READINGS
 from emberline.sources.tables import FolderTable, append_split, tables_in
+from emberline.streaming.shelves import Shelves, by_period
 from tests.comparing import assert_rows
 from tests.samples import write_feed
 
@@ -60,6 +61,23 @@ def test_small_upserts_do_not_rewrite_a_large_table(spark, table, pairs, monkeyp
     assert [commit.action for commit in table.commits()] == ["append", "upsert", "upsert"]
 
 
+def test_an_expiring_table_removes_only_its_own_old_versions(spark, table, pairs):
+    table.replace(pairs(("earlier run", 0)))
+    expiring = FolderTable(spark, table.folder.path, expires=True)
+    for value in range(1, 5):
+        expiring.replace(pairs(("a", value)))
+    assert [commit.number for commit in table.commits()] == [0, 3, 4]
+    assert_rows(table.read(), [("a", 4)])
+
+
+def test_shelves_open_only_the_periods_that_a_commit_touches(spark, tmp_path, table, pairs):
+    shelves = Shelves(table, f"{tmp_path}/shelves", ten=by_period("value", 10))
+    table.append(pairs(("a", 1), ("b", 2), ("a", 55), ("a", 99), ("a", None)))
+    commit = table.append(pairs(("a", 1), ("c", 91)))
+    assert_rows(shelves.beside(table.written_in(commit), commit), [("a", 1), ("b", 2), ("a", 99)])
+    assert_rows(shelves.groups_touched_by(commit, ["value"]), [("a", 1), ("a", 1), ("c", 91)])
+
+
 def test_a_failed_write_leaves_no_trace(spark, table):
     table.append(spark.range(2))
     names = table.folder.names()
@@ -112,5 +130,9 @@ def test_strict_load_takes_all_or_nothing(spark, tmp_path, table):
         load_strictly(spark, bad, table)
     assert not table.exists()
 
-    load_strictly(spark, write_feed(SENSOR_READINGS, good, tmp_path / "good"), table)
-    assert_rows(table.read(), good)
+    source = write_feed(SENSOR_READINGS, good, tmp_path / "good")
+    for _ in range(2):
+        load_strictly(spark, source, table)
+        assert_rows(table.read(), good)
+    load_strictly(spark, source, table, load_id="on-purpose")
+    assert_rows(table.read(), good * 2)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -15,12 +15,14 @@ from pyspark.sql.datasource import (
     WriterCommitMessage,
 )
 
+from emberline.jobs.topics import dispatch_messages
 from emberline.operators import payloads
 from emberline.plans.tasks import ship_with_tasks
+from emberline.queries import topics as queries
 from emberline.sources.feeds import TOPIC_RECORDS
 from emberline.sources.topics import FolderBroker, KafkaBroker, Subscription, open_broker
 from emberline.streaming.runner import RunOptions, run_to_files
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, assert_same, run_sql
 from tests.samples import frame, write_feed
 
 ship_with_tasks(__name__)
@@ -50,18 +52,21 @@ class LogFile(DataSourceReader, SimpleDataSourceStreamReader, DataSourceWriter):
         for offset, message in enumerate(map(json.loads, self.path.read_text().splitlines())):
             key, value = (text and text.encode() for text in (message["key"], message["value"]))
             headers = [(name, bytes(content)) for name, content in message["headers"]]
-            yield key, value, message["topic"], message["partition"], offset, ONE_SECOND, headers
+            # The producers' clocks run back by a day from each record to the next.
+            produced_at = ONE_SECOND + timedelta(days=100 - offset)
+            yield key, value, message["topic"], message["partition"], offset, produced_at, headers
 
     def initialOffset(self):
-        return {"done": False}
+        return {"next": 0}
 
     def read(self, start):
         if isinstance(start, dict):
-            return iter([] if start["done"] else list(self.records())), {"done": True}
+            records = list(self.records())
+            return iter(records[start["next"] :]), {"next": len(records)}
         return self.records()
 
     def readBetweenOffsets(self, start, end):
-        return self.records()
+        return iter(list(self.records())[start["next"] : end["next"]])
 
 
 class KafkaLookalike(DataSource):
@@ -150,3 +155,27 @@ def test_kafka_readers_see_a_republished_message_once(spark, tmp_path, monkeypat
     once = broker.stream_once(Subscription(("out",))).select(*columns)
     written = run_to_files(once, f"{tmp_path}/out", f"{tmp_path}/state", RunOptions(restarts=0))
     assert_rows(written, expected)
+
+    first_time = payloads.marked(frame(spark, TOPIC_RECORDS, [("t", 9, 0, 0, None, "old")]), "out")
+    broker.publish(messages.union(payloads.bucketed(first_time)).coalesce(1))
+    written = run_to_files(once, f"{tmp_path}/out", f"{tmp_path}/state", RunOptions(restarts=0))
+    assert_rows(written, [*expected, ("out", None, "Processed: old")])
+
+
+def test_dispatching_a_stream_equals_routing_and_bucketing_the_table(spark, odd_tables):
+    published = queries.topic_dispatch_job(spark, odd_tables)
+    routed = published.where("bucket_no IS NULL").drop("bucket_no")
+    expected = run_sql(queries.TOPIC_ROUTE_SQL, odd_tables)
+    assert_same(routed.withColumnRenamed("out_payload", "payload"), expected)
+    bucketed = published.where("bucket_no IS NOT NULL").drop("topic")
+    assert_same(bucketed, queries.topic_keyed_write(spark, odd_tables))
+
+
+def test_dispatching_starts_at_a_time_and_resumes_without_republishing(spark, tmp_path):
+    inbox, output = write_feed(TOPIC_RECORDS, RECORDS, tmp_path / "in"), f"{tmp_path}/out"
+    expected = ["start", "behind", "other"]
+    for news in ([], [], ["an error"]):
+        write_feed(TOPIC_RECORDS, [("t", 1, 4, 0, None, payload) for payload in news], inbox)
+        dispatch_messages(spark, inbox, output, f"{tmp_path}/state", start=ONE_SECOND.isoformat())
+        published = FolderBroker(spark, output).published()
+        assert_rows(published.select("out_payload"), zip(expected + news))
