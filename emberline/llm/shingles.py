@@ -7,7 +7,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
-from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -19,7 +18,7 @@ from emberline.llm import arrays, texts
 
 SHINGLES_PER_SHARD = 1_000_000
 # Stands for the owner of a shingle that several texts of one block have.
-NOBODY = 0
+NOBODY = 2**16 - 1
 
 
 def shingle_sets(block: pa.BinaryArray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -63,28 +62,28 @@ def with_set_digests(docs: DataFrame, width: int) -> DataFrame:
 def count_private_shingles(docs: DataFrame, width: int, total_shingles: int) -> DataFrame:
     """By `set_key`, a lower bound `n_private` on the shingles that no other row has.
 
-    This is the one step that moves every shingle of the corpus, so it moves them in parcels, as
-    32-bit fingerprints. A clash of fingerprints can only lower a count. A block sends each shingle
-    once, however many of its texts have it, so a frequent shingle is no burden to its shard.
+    This is the one step that moves every shingle of the corpus, so each block of texts sends one
+    parcel to each shard, with six bytes for a shingle: a 32-bit fingerprint and its owner's number
+    in the block. A clash of fingerprints can only lower a count. A block sends a shingle once,
+    however many of its texts have it, so a frequent shingle is no burden to its shard. The shards
+    return the owners of the private ones, to be counted by block.
     """
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_shards = max(partitions, math.ceil(total_shingles / SHINGLES_PER_SHARD))
-    send = partial(_send_fingerprints, width, n_shards)
 
-    def find_private(parcels: pa.Table) -> pa.Table:
-        is_shared = arrays.occurs_again(_unpack(parcels["fingerprints"], np.uint32))
-        owners = _unpack(parcels["owners"], np.int64)[~is_shared]
-        owners, counts = np.unique(owners[owners != NOBODY], return_counts=True)
-        return pa.table(_pack(owners % n_shards, owners=owners, counts=counts.astype(np.int32)))
+    def send_parcels(blocks: Iterable[pa.BinaryArray]) -> Iterator[pa.RecordBatch]:
+        for block in blocks:
+            for first in range(0, len(block), NOBODY):
+                yield _parcels(block[first : first + NOBODY], width, n_shards)
 
+    returned = "block long, set_keys binary, owners binary"
+    sent = f"{returned}, fingerprints binary, shard long"
     return (
-        texts.summarise(
-            docs, send, "shard long, fingerprints binary, owners binary", texts.LARGE_BLOCK_BYTES
-        )
+        texts.summarise(docs, send_parcels, sent, texts.LARGE_BLOCK_BYTES)
         .groupBy("shard")
-        .applyInArrow(find_private, "shard long, owners binary, counts binary")
-        .groupBy("shard")
-        .applyInArrow(_add_counts, "set_key long, n_private long")
+        .applyInArrow(_keep_private, returned)
+        .groupBy("block")
+        .applyInArrow(_count_by_owner, "set_key long, n_private long")
     )
 
 
@@ -93,33 +92,46 @@ def _digests(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
 
 
-def _send_fingerprints(
-    width: int, n_shards: int, blocks: Iterable[pa.BinaryArray]
-) -> Iterator[pa.RecordBatch]:
-    for block in blocks:
-        hashes, offsets = shingle_sets(block, width)
-        owners = np.repeat(_digests(hashes, offsets)[:, 0], np.diff(offsets))
-        is_common = arrays.occurs_again(hashes)
-        common = np.sort(hashes[is_common])
-        common = common[arrays.run_offsets(common)[:-1]]
-        owners = np.concatenate([owners[~is_common], np.full(len(common), NOBODY)])
-        halves = np.concatenate([hashes[~is_common], common]).view(np.uint32)
-        yield _pack(halves[::2] % n_shards, fingerprints=halves[1::2], owners=owners)
+def _parcels(block: pa.BinaryArray, width: int, n_shards: int) -> pa.RecordBatch:
+    """One row for each shard that gets anything. The first also has the owners' `set_keys`."""
+    hashes, offsets = shingle_sets(block, width)
+    set_keys = _digests(hashes, offsets)[:, 0].tobytes()
+    owners = np.arange(len(block), dtype=np.uint16).repeat(np.diff(offsets))
+    is_common = arrays.occurs_again(hashes)
+    common = np.sort(hashes[is_common])
+    common = common[arrays.run_offsets(common)[:-1]]
+    owners = np.concatenate([owners[~is_common], np.full(len(common), NOBODY, np.uint16)])
+    halves = np.concatenate([hashes[~is_common], common]).view(np.uint32)
+
+    shards = (halves[::2] % n_shards).astype(np.min_scalar_type(n_shards))
+    order = shards.argsort(kind="stable")
+    parcels = arrays.run_offsets(shards[order])
+    n_parcels = len(parcels) - 1
+    return pa.record_batch(
+        {
+            "block": np.frombuffer(xxhash.xxh3_64_digest(set_keys), np.int64).repeat(n_parcels),
+            "set_keys": pa.array([set_keys, *[b""] * n_parcels][:n_parcels], pa.binary()),
+            "owners": arrays.to_binary(owners[order], parcels),
+            "fingerprints": arrays.to_binary(halves[1::2][order], parcels),
+            "shard": shards[order[parcels[:-1]]].astype(np.int64),
+        }
+    )
 
 
-def _add_counts(parcels: pa.Table) -> pa.Table:
-    owners, numbers = np.unique(_unpack(parcels["owners"], np.int64), return_inverse=True)
-    totals = np.bincount(numbers, _unpack(parcels["counts"], np.int32))
-    return pa.table({"set_key": owners, "n_private": totals.astype(np.int64)})
+def _keep_private(parcels: pa.Table) -> pa.Table:
+    is_private = ~arrays.occurs_again(_unpack(parcels["fingerprints"], np.uint32)[0])
+    owners, offsets = _unpack(parcels["owners"], np.uint16)
+    kept = np.flatnonzero(is_private & (owners != NOBODY))
+    owners = arrays.to_binary(owners[kept], kept.searchsorted(offsets))
+    return parcels.select(["block", "set_keys"]).append_column("owners", owners)
 
 
-def _pack(shards: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
-    """One row for each shard, with its elements of each column as bytes, in their order."""
-    order = shards.astype(np.min_scalar_type(shards.max(initial=0))).argsort(kind="stable")
-    offsets = arrays.run_offsets(shards[order])
-    parcels = {name: arrays.to_binary(values[order], offsets) for name, values in columns.items()}
-    return pa.record_batch({"shard": shards[order[offsets[:-1]]].astype(np.int64), **parcels})
+def _count_by_owner(parcels: pa.Table) -> pa.Table:
+    set_keys = _unpack(parcels["set_keys"], np.int64)[0]
+    counts = np.bincount(_unpack(parcels["owners"], np.uint16)[0])[: len(set_keys)]
+    return pa.table({"set_key": set_keys[counts.nonzero()], "n_private": counts[counts > 0]})
 
 
-def _unpack(parcels: pa.ChunkedArray, dtype: type) -> np.ndarray:
-    return np.concatenate([arrays.from_binary(chunk)[0] for chunk in parcels.chunks]).view(dtype)
+def _unpack(parcels: pa.ChunkedArray, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+    data, offsets = arrays.from_binary(parcels.combine_chunks())
+    return data.view(dtype), offsets // np.dtype(dtype).itemsize
