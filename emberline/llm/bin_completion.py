@@ -94,42 +94,58 @@ class _Stock:
         self.steps_left = max_steps
 
     def bins(self, capacity: int, max_waste: int) -> Iterator[Bin]:
-        """The undominated bins around the largest item, fullest first."""
+        """The undominated bins around the largest item: fullest first, then by fewest items."""
         largest = self.sizes[-1]
         room = capacity - largest
         self._take(largest)
         try:
-            if self.counts[room]:
-                # An exact fit dominates every other filling.
-                yield from self._holding(largest, room)
-                return
-            for waste in range(min(max_waste, room) + 1):
-                for filling in self._fillings(room - waste):
-                    if not self._is_dominated(filling, waste):
-                        yield largest, *filling
+            for total in self._totals(room, max_waste):
+                for n_items in self._item_counts(total):
+                    for filling in self._fillings(total, n_items):
+                        if not self._is_dominated(filling, room - total):
+                            yield largest, *filling
+                        if filling == (room,):
+                            # One item that fits exactly dominates every other filling.
+                            return
         finally:
             self._put_back(largest)
 
-    def _holding(self, largest: int, partner: int) -> Iterator[Bin]:
-        self._take(partner)
-        try:
-            yield largest, partner
-        finally:
-            self._put_back(partner)
-
-    def _fillings(self, total: int) -> Iterator[Bin]:
-        """Every choice of items that adds up to `total`, in falling order, large items first."""
+    def _totals(self, room: int, max_waste: int) -> Iterator[int]:
+        """What items in stock can add up to within `max_waste` of the room, greatest first."""
+        # Bit `s` is set once some items add up to `s`. As a rule the room itself soon is.
+        sums, untried = 1, range(room, max(room - max_waste, 0) - 1, -1)
+        for size in self.sizes[: bisect_right(self.sizes, room)][::-1]:
+            for _ in range(min(self.counts[size], room // size)):
+                sums |= (sums << size) & ((2 << room) - 1)
+            if sums >> room and room in untried:
+                untried = untried[1:]
+                yield room
+        yield from (total for total in untried if sums >> total & 1)
+
+    def _item_counts(self, total: int) -> range:
+        """How many items could add up to `total`."""
+        if not total or self.steps_left <= 0:
+            return range(1)
+        return range(-(-total // self.sizes[-1]), total // self.sizes[0] + 1)
+
+    def _fillings(self, total: int, n_items: int) -> Iterator[Bin]:
+        """Every choice of so many items that adds up to `total`, each in rising order.
+
+        Even choices come first. They spare the small items, which later bins need to fit exactly.
+        """
         chosen: list[int] = []
-        limit = total
+        limit, largest = total, self.sizes[-1] if n_items else 0
         try:
             while self.steps_left > 0:
                 self.steps_left -= 1
-                if total == 0:
+                if not (missing := n_items - len(chosen)):
                     yield tuple(chosen)
-                if place := bisect_right(self.sizes, min(limit, total)):
-                    chosen.append(limit := self.sizes[place - 1])
-                    self._take(limit)
-                    total -= limit
+                place = missing and bisect_right(self.sizes, min(limit, total // missing))
+                least = max([*chosen[-1:], total - (missing - 1) * largest])
+                if place and self.sizes[place - 1] >= least:
+                    chosen.append(self.sizes[place - 1])
+                    self._take(chosen[-1])
+                    total = limit = total - chosen[-1]
                 elif chosen:
                     self._put_back(last := chosen.pop())
                     total, limit = total + last, last - 1
