@@ -39,12 +39,16 @@ class JaccardJoin:
     A to Z are lowered. A text of fewer words is one shingle. A null text or one without words has
     an empty set and no links, and so has a row with a null id. Rows that share an id are compared
     one by one and share their links. An empty table gives no rows.
+
+    With `every_pair`, `links` has all similar pairs of different sets, which are quadratic in the
+    size of a group. The groups are the same either way.
     """
 
     width: int = 5
     threshold: float = 0.8
     n_orders: int = 3
     block_weight: int = 1_000_000
+    every_pair: bool = False
 
     def __post_init__(self) -> None:
         if not 0 < self.threshold <= 1 or min(self.width, self.n_orders) < 1:
@@ -63,7 +67,7 @@ class JaccardJoin:
         return staged_outcome(docs.sparkSession, compute, "groups")
 
     def links(self, docs: DataFrame) -> DataFrame:
-        """Pairs of ids `a`, `b` with their `similarity`: enough of them to connect each group."""
+        """Ids `a`, `b` with their `similarity`. A copy is linked only to the first of its set."""
         return staged_outcome(
             docs.sparkSession, lambda: self._links(docs, self._digested(docs)).distinct(), "links"
         )
@@ -131,18 +135,20 @@ class JaccardJoin:
         cells = visits.groupBy("cell").agg(self._blocks_for(F.sum("weight")).alias("n_blocks"))
         large = staged(cells.where("n_blocks > 1"), "cells")
         visits = join_large(visits, large, ["cell"], "left").fillna(1, "n_blocks")
-        block = _block_among("n_blocks")
+        visits, block = visits.withColumn("group", F.col("doc_id")), _block_among("n_blocks")
+        if self.every_pair:
+            return self._join_tiles(visits, block, F.sequence(F.lit(0), F.col("n_blocks") - 1))
         last = F.least(block + 1, F.col("n_blocks") - 1)
         neighbours = F.sequence(F.greatest(block - 1, F.lit(0)), last)
-        links = self._join_tiles(visits.withColumn("group", F.col("doc_id")), block, neighbours)
+        links = self._join_tiles(visits, block, neighbours)
         if large.where("n_blocks > 2").isEmpty():
             return links
         return links.unionByName(self._remaining_links(visits.where("n_blocks > 2"), links))
 
     def _remaining_links(self, visits: DataFrame, found: DataFrame) -> DataFrame:
         """Compare the sets outside each cell's heaviest group with each other and with it."""
-        visits = visits.join(components(found).toDF("doc_id", "group"), "doc_id", "left")
-        visits = staged(visits.withColumn("group", F.coalesce("group", "doc_id")), "visits")
+        visits = visits.join(components(found).toDF("doc_id", "component"), "doc_id", "left")
+        visits = staged(visits.withColumn("group", F.coalesce("component", "group")), "visits")
         groups = visits.groupBy("cell", "group").agg(F.sum("weight").alias("weight"))
         cells = groups.groupBy("cell").agg(
             F.max_by("group", F.struct("weight", "group")).alias("main"),
@@ -167,7 +173,7 @@ class JaccardJoin:
             F.greatest("block", "partner").alias("high"),
             *("block", "doc_id", "group", "n_shingles", "shingles", "frequencies"),
         )
-        join = partial(join_tiles, threshold=self._fraction, n_orders=self.n_orders)
+        join = partial(join_tiles, self._fraction, self.n_orders, self.every_pair)
         schema = "a long, b long, similarity double"
         return staged(map_groups(tiles, ["cell", "low", "high"], join, schema), "links")
 

@@ -25,7 +25,7 @@ LINK_SCHEMA = pa.schema({"a": pa.int64(), "b": pa.int64(), "similarity": pa.floa
 
 
 def join_tiles(
-    sets: pa.RecordBatch, tiles: np.ndarray, threshold: Fraction, n_orders: int
+    threshold: Fraction, n_orders: int, every_pair: bool, sets: pa.RecordBatch, tiles: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
     """The links of each tile: within its block if `low` equals `high`, else between the two."""
     ids, sizes, groups, blocks = (
@@ -47,7 +47,7 @@ def join_tiles(
             frequencies[held],
             offsets[first : end + 1] - offsets[first],
         )
-        for x, y, similarity in tile.links(threshold, n_orders):
+        for x, y, similarity in tile.links(threshold, n_orders, every_pair):
             a, b = sorted((ids[first + x], ids[first + y]))
             links.append({"a": a, "b": b, "similarity": similarity})
     yield pa.RecordBatch.from_pylist(links, LINK_SCHEMA)
@@ -76,8 +76,10 @@ class Tile:
     frequencies: np.ndarray
     offsets: np.ndarray
 
-    def links(self, threshold: Fraction, n_orders: int) -> Iterator[tuple[int, int, float]]:
-        """Verified pairs, by position, with their similarity: just enough to connect all pairs."""
+    def links(
+        self, threshold: Fraction, n_orders: int, every_pair: bool = False
+    ) -> Iterator[tuple[int, int, float]]:
+        """Similar pairs by position, with their similarity: all, or those that join two groups."""
         sizes, contents = self.sizes.tolist(), self._bitmaps()
         indexes = [_earlier_holders(self._prefixes(seed, threshold)) for seed in range(n_orders)]
         same_side, groups = _members(self.sides), _Groups(self.groups)
@@ -92,8 +94,9 @@ class Tile:
                 union = sizes[x] + sizes[y] - overlap
                 if overlap * threshold.denominator >= union * threshold.numerator:
                     yield x, y, overlap / union
-                    groups.merge(x, y)
-                    candidates &= ~groups.members(x)
+                    if not every_pair:
+                        groups.merge(x, y)
+                        candidates &= ~groups.members(x)
 
     def _prefixes(self, seed: int, threshold: Fraction) -> list[list[int]]:
         """Each set's prefix in the order by octave of frequency, and then by a seeded hash."""

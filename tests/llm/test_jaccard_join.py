@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 from fractions import Fraction
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -44,6 +45,19 @@ def test_groups_equal_those_of_all_pairs(spark, width, threshold, block_weight):
         assert found[doc_id].n_shingles == len(brute_force.shingles(text, width))
 
 
+def test_every_pair_of_different_sets_is_listed_on_request(spark):
+    texts, firsts, expected = near_copies(), {}, []
+    for doc_id, text in enumerate(texts):
+        own = frozenset(brute_force.shingles(text, 5))
+        if own and firsts.setdefault(own, doc_id) != doc_id:
+            expected.append((firsts[own], doc_id, 1.0))
+    for one, other in combinations(firsts, 2):
+        if 5 * len(one & other) >= 4 * len(one | other):
+            expected.append((firsts[one], firsts[other], len(one & other) / len(one | other)))
+    links = JaccardJoin(block_weight=20_000, every_pair=True).links(documents(spark, texts))
+    assert sorted(map(tuple, links.collect())) == sorted(expected)
+
+
 def test_a_pair_exactly_at_the_threshold_links(spark):
     texts = [" ".join(f"{side}{i}" for i in range(n)) for side, n in zip("aabb", (9, 10, 8, 9))]
     links = JaccardJoin(width=1, threshold=0.9).links(documents(spark, texts))
