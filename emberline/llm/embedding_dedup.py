@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberline.llm import arrays, vectors
-from emberline.llm.frames import join_large, map_groups
+from emberline.llm.frames import draw_at_most, join_large, map_groups
 from emberline.llm.graphs import components
 from emberline.plans.scratch import staged
 
@@ -91,8 +91,8 @@ class NeighbourDescent:
         lists = nodes.sparkSession.createDataFrame([], f"{EDGE_SCHEMA}, since int").limit(0)
         if not n_nodes:
             return lists, lists.select("node", "neighbour"), 1.0
-        probes = nodes.orderBy("node").limit(self.audited_vectors).toArrow()
-        centre = vectors.unit_vectors(probes["embedding"].combine_chunks(), width).mean(axis=0)
+        probes = draw_at_most(nodes, self.audited_vectors, "node").toArrow()
+        centre = vectors.unit_vectors(probes["embedding"].combine_chunks(), width).sum(axis=0)
         truth = staged(self._true_degrees(nodes, probes, width), "audit")
         n_bits = max(0, math.ceil(math.log2(n_nodes / self.bucket_size)))
 

@@ -77,10 +77,17 @@ class Lexicon:
     @classmethod
     def gather(cls, counts: DataFrame, n_listed: int, n_modelled: int) -> Lexicon:
         """From stored `count_tokens`: `n_listed` tokens, `n_modelled` of them with own ids."""
-        head = counts.orderBy(F.desc("n"), "key").limit(max(n_listed, n_modelled)).toArrow()
+        octave = F.floor(F.log2(F.col("n") + 0.5))
+        totals = counts.groupBy("class", octave).agg(F.sum("n"), F.count("*")).toArrow()
+        present, octaves, occurrences, distinct = (column.to_numpy() for column in totals.columns)
+
+        # Only the octaves of counts that reach into the head are ranked.
+        n_head = max(n_listed, n_modelled)
+        n_from_octave = np.bincount(octaves, distinct)[::-1].cumsum()[::-1]
+        ranked = counts.where(F.col("n") >= 2 ** int((n_from_octave[1:] >= n_head).sum()))
+        head = ranked.orderBy(F.desc("n"), "key").limit(n_head).toArrow()
         keys, classes, n = (head[name].to_numpy() for name in ("key", "class", "n"))
-        totals = counts.groupBy("class").agg(F.sum("n"), F.count("*")).toArrow()
-        present, occurrences, distinct = (column.to_numpy() for column in totals.columns)
+
         in_classes = np.bincount(present, occurrences, N_CLASSES)
         in_classes -= np.bincount(classes[:n_modelled], n[:n_modelled], N_CLASSES)
         unmodelled = np.bincount(present, distinct, N_CLASSES)
