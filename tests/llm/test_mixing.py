@@ -8,7 +8,7 @@ import pytest
 
 from emberline.llm import mixing
 from tests.llm import brute_force
-from tests.llm.corpora import table
+from tests.llm.corpora import ODD_TEXTS, by_id, documents, table
 
 # By code point, the last two are in the opposite order to that of UTF-16.
 SOURCE_ROWS = {"": 40, "B": 3, "a": 900, "a b": 200, "z": 25, "～": 150, "😀": 300, None: 90}
@@ -52,6 +52,12 @@ def test_each_source_gets_its_target_to_within_a_document(docs, weights, rows_pe
         assert abs(sum(row.taken for row in rows) - expected[source]) <= largest
 
 
+def test_size_is_the_number_of_words(spark):
+    measured = by_id(mixing.measure_documents(documents(spark, ODD_TEXTS)))
+    for doc_id, text in enumerate(ODD_TEXTS):
+        assert measured[doc_id]["size"] == len(brute_force.words(text))
+
+
 def test_plan_depends_on_the_seed_but_not_on_the_partitioning(docs, weights):
     def plan(rows, seed):
         return Counter(mixing.plan_mix(rows, weights, seed=seed).collect())
