@@ -9,7 +9,7 @@
 
 A large cell is cut into blocks, and a task gets a tile of two blocks. Neighbouring blocks go first,
 which connects a large group of near copies in linear time. The other tiles follow, except between
-blocks that are then known to be one group. No pair is listed unless it is verified and needed.
+blocks that are one group by then, or that can't link. Only verified pairs are ever listed.
 """
 
 from __future__ import annotations
@@ -146,20 +146,38 @@ class JaccardJoin:
         return links.unionByName(self._remaining_links(visits.where("n_blocks > 2"), links))
 
     def _remaining_links(self, visits: DataFrame, found: DataFrame) -> DataFrame:
-        """Compare the sets outside each cell's heaviest group with each other and with it."""
+        """Compare whatever else could link in the large cells.
+
+        A cell's sets are dealt to blocks by kind. Its heaviest group is the 'main' kind, which has
+        no need of more links inside. A 'frayed' set has so many shingles of its own that another
+        frayed one can't be similar enough. Only the 'loose' rest has to meet its own kind.
+        """
         visits = visits.join(components(found).toDF("doc_id", "component"), "doc_id", "left")
         visits = staged(visits.withColumn("group", F.coalesce("component", "group")), "visits")
         groups = visits.groupBy("cell", "group").agg(F.sum("weight").alias("weight"))
-        cells = groups.groupBy("cell").agg(
-            F.max_by("group", F.struct("weight", "group")).alias("main"),
-            self._blocks_for(F.max("weight")).alias("n_main"),
-            self._blocks_for(F.sum("weight") - F.max("weight")).alias("n_loose"),
-        )
-        visits = join_large(visits, staged(cells.where("n_loose > 0"), "cells"), ["cell"])
-        is_main, n_loose = F.col("group") == F.col("main"), F.col("n_loose")
-        block = F.when(is_main, n_loose + _block_among("n_main")).otherwise(_block_among("n_loose"))
-        n_partners = n_loose + F.when(is_main, 0).otherwise(F.col("n_main"))
-        return self._join_tiles(visits, block, F.sequence(F.lit(0), n_partners - 1))
+        heaviest = F.max_by("group", F.struct("weight", "group")).alias("heaviest")
+        visits = join_large(visits, staged(groups.groupBy("cell").agg(heaviest), "cells"), ["cell"])
+
+        # The smaller of two similar sets has 2t / (1 + t) of its shingles in common with the other.
+        least, most = self._fraction.as_integer_ratio()
+        n_shared = F.size("shingles").cast("long")
+        is_frayed = (least + most) * n_shared < 2 * least * F.col("n_shingles")
+        is_main = F.col("group") == F.col("heaviest")
+        kinds = {"loose": ~is_main & ~is_frayed, "main": is_main, "frayed": ~is_main & is_frayed}
+        n_blocks = [
+            self._blocks_for(F.sum(F.col("weight") * is_kind.cast("int"))).alias(kind)
+            for kind, is_kind in kinds.items()
+        ]
+        cells = staged(visits.groupBy("cell").agg(*n_blocks), "cells")
+        visits = join_large(visits, cells, ["cell"])
+
+        loose, main, frayed = map(F.col, kinds)
+        first = F.when(is_main, loose).when(is_frayed, loose + main).otherwise(0)
+        n_own = F.when(is_main, main).when(is_frayed, frayed).otherwise(loose)
+        every_block = F.sequence(F.lit(0), loose + main + frayed - 1)
+        other_kinds = F.array_except(every_block, F.sequence(first, first + n_own - 1))
+        partners = F.when(kinds["loose"], every_block).otherwise(other_kinds)
+        return self._join_tiles(visits, first + _block_among(n_own), partners)
 
     def _blocks_for(self, weight: Column) -> Column:
         return F.ceil(weight / self.block_weight)
@@ -182,5 +200,5 @@ def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text")
 
 
-def _block_among(n_blocks: str) -> Column:
+def _block_among(n_blocks: Column | str) -> Column:
     return F.pmod(F.xxhash64("doc_id", "cell"), n_blocks)
