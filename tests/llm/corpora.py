@@ -32,9 +32,9 @@ ODD_TEXTS = [
     "two  WORDS\n",
     "  padded   both\tends \n",
     "É é Ünï ß İ ǅ ﬁ",
-    "no break em　wide   \u0085  \nx \x1c \x1f y",
-    "漢字かな交じり文 😀👩‍👩‍👧 é",
-    "nul\x00inside \x00 \x7f�",
+    "no\u00a0break\u2003em\u3000wide \u00a0 \u0085 \u2028\nx \x1c \x1f y",
+    "漢字かな交じり文 😀👩\u200d👩\u200d👧 e\u0301",
+    "nul\x00inside \x00 \x7f\ufffd",
     "<s> </s> <unk> <0x0A> <|endoftext|> a<|endoftext|>b  <|endoftext|>\n\n",
     "▁marks▁▁ and ▁ spaces" + " " * 40 + "x",
     "it's they'll I'm 'quoted' 1234567 3.14 #*$%&|<> ==== ....",

@@ -15,8 +15,8 @@ from emberline.llm.token_counts import WholeTokens, with_token_counts
 from emberline.llm.tokenizer_files import read_tokenizer
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose
 
-WIDE_SPACES = "\x85\xa0 ᠎      　"
-FRAGMENTS = [*" \n\t\r▁'sé1.", *WIDE_SPACES, "  ", "the", "'ll", "<|endoftext|>", "<s>", "😀"]
+WIDE_SPACES = "\x85\xa0\u1680\u180e\u2000\u200a\u2028\u2029\u202f\u205f\u3000"
+FRAGMENTS = [*" \n\t\r▁'sé1.,", *WIDE_SPACES, "  ", "the", "'ll", "<|endoftext|>", "<s>", "😀"]
 TRICKY_TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join))
 
 
