@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 from emberline.plans import timeline as t
 from emberline.plans.components import connected_components
 from emberline.plans.joins import BROADCAST_BYTES_SETTING, fits_broadcast, join_skewed
-from emberline.plans.scratch import scratch_folder, staged, staged_briefly
+from emberline.plans.scratch import (
+    SHUFFLE_CLEANUP_SETTING,
+    scratch_folder,
+    staged,
+    staged_briefly,
+    staged_outcome,
+)
 from emberline.plans.slicing import (
     MIN_SLICE_ROWS_SETTING,
     SLICE,
@@ -136,6 +142,19 @@ def test_brief_staging_leaves_nothing_behind(spark):
     assert not file.exists()
 
 
+def test_an_outcome_outlives_the_steps_that_led_to_it(spark):
+    step_files = []
+
+    def compute():
+        step = staged(spark.range(6), "step")
+        step_files.extend(step.inputFiles())
+        return step.groupBy(F.expr("id % 2 AS parity")).count()
+
+    assert sorted(staged_outcome(spark, compute, "outcome").collect()) == [(0, 3), (1, 3)]
+    assert not any(Folder(spark, file).exists() for file in step_files)
+    assert spark.conf.get(SHUFFLE_CLEANUP_SETTING) == "false"
+
+
 def test_a_cluster_must_name_a_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(type(spark.conf), "get", lambda *_: None)
     monkeypatch.setattr(SparkContext, "getCheckpointDir", lambda _: None)
