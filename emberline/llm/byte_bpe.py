@@ -1,14 +1,15 @@
 """Token ids from a byte-level BPE tokenizer, merging each distinct word of a block only once.
 
 Such a tokenizer first splits text by a pattern under which no part runs from a visible character
-into white space, and which never looks back. A text can therefore be cut before any white space
-that follows a visible character, and its ids are those of the chunks, one after the other.
+into white space, or from a letter into a full stop or comma, and which never looks back. A text can
+therefore be cut at such places, and its ids are those of the chunks, one after the other.
 """
 
 from __future__ import annotations
 
 import json
 import os
+import re
 from itertools import chain
 
 import numpy as np
@@ -34,8 +35,8 @@ def check_definition(definition: bytes) -> None:
         "be plain BPE": not any(
             map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
         ),
-        "keep added tokens clear of white space": not any(
-            token["lstrip"] or token["rstrip"] or any(map(str.isspace, token["content"]))
+        "keep added tokens clear of spaces, stops and commas": not any(
+            token["lstrip"] or token["rstrip"] or re.search(r"[\s.,]", token["content"])
             for token in parts["added_tokens"]
         ),
     }
@@ -62,27 +63,34 @@ class ChunkEncoder:
     def encode(self, block: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and each text's offset among them."""
         data, text_offsets = arrays.from_binary(block)
-        cuts = _cuts(data, text_offsets)
+        is_cut = _can_cut(data)
+        is_cut[text_offsets] = True
+        cuts = np.flatnonzero(is_cut)
         chunks = arrays.to_binary(data, cuts).dictionary_encode()
         ids, offsets = arrays.from_lists(self._encode_each(chunks.dictionary).take(chunks.indices))
         return ids, offsets[cuts.searchsorted(text_offsets)]
 
     def _encode_each(self, chunks: pa.BinaryArray) -> pa.ListArray:
-        def encode_some(first: int) -> list[int]:
-            words = list(map(bytes.decode, texts.as_bytes(chunks[first : first + CHUNKS_PER_CALL])))
-            options = {"is_pretokenized": True, "add_special_tokens": False}
-            return self._tokenizer.encode_batch_fast([words], **options)[0].ids
-
-        calls = map(encode_some, range(0, len(chunks), CHUNKS_PER_CALL))
+        """Chunks are encoded end to end wherever they could be cut apart again, which is faster."""
+        data, offsets = arrays.from_binary(chunks)
+        stays_apart = ~_can_cut(data)[offsets]
+        stays_apart[::CHUNKS_PER_CALL] = True
+        calls = (
+            self._tokenizer.encode_batch_fast([joined.decode()], add_special_tokens=False)[0].ids
+            for joined in texts.as_bytes(arrays.to_binary(data, offsets[stays_apart]))
+        )
         ids = np.fromiter(chain.from_iterable(calls), np.int32)
         token_offsets = arrays.offsets_of(self._token_bytes[ids])
-        return arrays.to_lists(ids, token_offsets.searchsorted(arrays.from_binary(chunks)[1]))
+        return arrays.to_lists(ids, token_offsets.searchsorted(offsets))
 
 
-def _cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    spaces = np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n"))) + 2
+def _can_cut(data: np.ndarray) -> np.ndarray:
+    """For each place up to the end of the bytes, whether a chunk may start there."""
+    can_cut, rest = np.zeros(len(data) + 1, bool), data[2:]
+    spaces = np.flatnonzero((rest == ord(" ")) | (rest == ord("\n"))) + 2
     last, last_but_one = data[spaces - 1], data[spaces - 2]
     may_be_wide_space = (last >= 0x80) & np.isin(last_but_one, WIDE_SPACE_MARKS)
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces[(last > ord(" ")) & ~may_be_wide_space]] = is_cut[text_offsets] = True
-    return np.flatnonzero(is_cut)
+    can_cut[spaces] = (last > ord(" ")) & ~may_be_wide_space
+    stops = np.flatnonzero((rest == ord(".")) | (rest == ord(","))) + 2
+    can_cut[stops] = (data[stops - 1] | 0x20) - ord("a") < 26
+    return can_cut
