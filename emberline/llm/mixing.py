@@ -20,6 +20,9 @@ from emberline.llm.frames import spare_name
 from emberline.llm.texts import WORD_PATTERN
 from emberline.plans.scratch import staged
 
+# A cell has about a thousandth of the corpus, within these bounds on its rows.
+CELLS_PER_CORPUS = 1_024
+MIN_ROWS_PER_CELL = 100
 ROWS_PER_CELL = 100_000
 SIZE_CLASSES_PER_DOUBLING = 16
 # Expected copies are summed as decimals, so that no rounding depends on the order of additions.
@@ -94,7 +97,8 @@ def sample_systematically(
     sources = targets.select(
         source_key, "source_size", "target", expected.alias("expected"), offset.alias("offset")
     )
-    n_cells = F.ceil(F.count("*") / rows_per_cell).alias("n_cells")
+    fair_share = max(measured.count() // CELLS_PER_CORPUS, MIN_ROWS_PER_CELL)
+    n_cells = F.ceil(F.count("*") / min(fair_share, rows_per_cell)).alias("n_cells")
     large_classes = rows.groupBy("key", "size_class").agg(n_cells).where("n_cells > 1")
     rows = rows.join(staged(large_classes, "classes"), ["key", "size_class"], "left")
     rows = rows.withColumn("cell", F.zeroifnull(F.pmod("draw", "n_cells")))
