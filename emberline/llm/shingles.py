@@ -77,9 +77,10 @@ def count_private_shingles(docs: DataFrame, width: int, total_shingles: int) ->
                 yield _parcels(block[first : first + NOBODY], width, n_shards)
 
     returned = "block long, set_keys binary, owners binary"
-    sent = f"{returned}, fingerprints binary, shard long"
+    sent = f"{returned}, fingerprints binary, shard int"
     return (
         texts.summarise(docs, send_parcels, sent, texts.LARGE_BLOCK_BYTES)
+        .repartitionById(n_shards, "shard")
         .groupBy("shard")
         .applyInArrow(_keep_private, returned)
         .groupBy("block")
@@ -113,7 +114,7 @@ def _parcels(block: pa.BinaryArray, width: int, n_shards: int) -> pa.RecordBatch
             "set_keys": pa.array([set_keys, *[b""] * n_parcels][:n_parcels], pa.binary()),
             "owners": arrays.to_binary(owners[order], parcels),
             "fingerprints": arrays.to_binary(halves[1::2][order], parcels),
-            "shard": shards[order[parcels[:-1]]].astype(np.int64),
+            "shard": shards[order[parcels[:-1]]].astype(np.int32),
         }
     )
 

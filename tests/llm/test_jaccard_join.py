@@ -81,6 +81,7 @@ def test_private_shingles_are_those_of_one_row_alone(spark):
     docs, sets = documents(spark, texts), [brute_force.shingles(text, 3) for text in texts]
     holders = Counter(shingle for found in sets for shingle in found)
     private = shingles.count_private_shingles(docs, 3, holders.total())
+    assert private._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
     found = by_id(shingles.with_set_digests(docs, 3).join(private, "set_key", "left").fillna(0))
     for doc_id, own in enumerate(sets):
         assert found[doc_id].n_private == sum(holders[shingle] == 1 for shingle in own)
