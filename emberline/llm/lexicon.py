@@ -23,6 +23,7 @@ N_CLASSES = 512
 CLASS_BYTES = 3
 # Added to every count, and given to one unseen token.
 SMOOTHING = 0.1
+COUNTING_BLOCK_BYTES = 1 << 23
 
 
 @dataclass(frozen=True)
@@ -56,7 +57,7 @@ def count_tokens(docs: DataFrame) -> DataFrame:
             yield pa.record_batch({"key": tokens.keys, "class": tokens.classes, "n": counts})
 
     schema = "key long, class int, n long"
-    partial = texts.summarise(docs, count_in_blocks, schema, texts.LARGE_BLOCK_BYTES)
+    partial = texts.summarise(docs, count_in_blocks, schema, COUNTING_BLOCK_BYTES)
     return partial.groupBy("key", "class").agg(F.sum("n").alias("n"))
 
 
