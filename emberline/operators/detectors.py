@@ -111,7 +111,8 @@ def spike_episodes(
         previous_temperature double, end_temperature double"""
     adjacent = {"_previous": before("temperature"), "_next_ms": after("ts_ms")}
     search = SpikeSearch(jump, patience_ms, recover_to == "baseline")
-    rule = Rule(search.follow, episode_fields, READING_FIELDS, adjacent, may_be_in_episode)
+    functions = search.follow, search.outlasting, search.deadline
+    rule = Rule(*functions, episode_fields, READING_FIELDS, adjacent, may_be_in_episode)
     closings = scan(sensor_timeline(readings), rule)
     recovered, deadline = F.isnotnull("end_temperature"), plus("spike_ms", patience_ms)
     return closings.select("sensor_id", "ts_ms", "closed.*").select(

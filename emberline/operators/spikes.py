@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,32 +33,61 @@ class SpikeSearch:
         next_times: np.ma.MaskedArray,
     ) -> tuple[Episode | None, dict[int, Episode]]:
         """The episode that stays open after these readings, and those that close, by row."""
-        jumps = np.flatnonzero(~previous.mask & (temperatures - previous.data > self.jump))
+        jumps = self._jumps(temperatures, previous)
         closed, opening, closing = {}, -1, -1
         while episode or (later := jumps.searchsorted(closing + 1)) < len(jumps):
             if not episode:
                 opening = jumps[later]
-                columns = seqs, times, temperatures, previous.data
-                episode = (*(column[opening].item() for column in columns), None)
+                episode = _opened_at(opening, seqs, times, temperatures, previous.data)
             closing, ending = self._end(episode, opening, temperatures, next_times)
             if closing is None:
                 break
             closed[closing], episode = (*episode[:-1], ending), None
         return episode, closed
 
+    def outlasting(
+        self,
+        episodes: Sequence[Episode],
+        seqs: np.ndarray,
+        times: np.ndarray,
+        temperatures: np.ndarray,
+        previous: np.ma.MaskedArray,
+        next_times: np.ma.MaskedArray,
+    ) -> Iterator[Episode]:
+        """Of these episodes and of one for each jump here, those that the readings leave open."""
+        jumps = self._jumps(temperatures, previous)
+        recent = jumps[times[jumps] >= int(next_times.data[-1]) - self.patience_ms]
+        for episode in episodes:
+            if self._end(episode, -1, temperatures, next_times)[0] is None:
+                yield episode
+        for opening in recent:
+            episode = _opened_at(opening, seqs, times, temperatures, previous.data)
+            if self._end(episode, opening, temperatures, next_times)[0] is None:
+                yield episode
+
+    def deadline(self, episode: Episode) -> int:
+        return episode[1] + self.patience_ms
+
+    def _jumps(self, temperatures: np.ndarray, previous: np.ma.MaskedArray) -> np.ndarray:
+        return np.flatnonzero(~previous.mask & (temperatures - previous.data > self.jump))
+
     def _end(
         self, episode: Episode, opening: int, values: np.ndarray, next_times: np.ma.MaskedArray
     ) -> tuple[int | None, float | None]:
         """The row that closes an episode, if it is here, and its value if it is a recovery."""
-        _, spike_ms, spike, baseline, _ = episode
+        _, _, spike, baseline, _ = episode
         level = baseline if self.recovers_to_baseline else spike
         rows = slice(max(opening, 0), opening + FIRST_SEARCH_ROWS)
         while rows.start < len(values):
             recovers = np.abs(values[rows] - level) < self.jump / 2
             recovers[0] &= rows.start != opening
-            runs_out = next_times.mask[rows] | (next_times.data[rows] > spike_ms + self.patience_ms)
+            runs_out = next_times.mask[rows] | (next_times.data[rows] > self.deadline(episode))
             first = int((recovers | runs_out).argmax())
             if recovers[first] or runs_out[first]:
                 return rows.start + first, values[rows][first].item() if recovers[first] else None
             rows = slice(rows.stop, rows.stop + 2 * (rows.stop - rows.start))
         return None, None
+
+
+def _opened_at(row: int, *columns: np.ndarray) -> Episode:
+    return (*(column[row].item() for column in columns), None)

@@ -78,6 +78,11 @@ class Slicing:
     def has_hot_keys(self) -> bool:
         return bool(self.positions)
 
+    @property
+    def n_hot_slices(self) -> int:
+        """How many slices the hot keys are cut into, at most."""
+        return sum(-(-len(samples) // self.per_slice) for samples in self.positions.values())
+
     def for_cold_keys(self) -> Slicing:
         """The slicing for what remains of the input once the hot keys are taken out."""
         return replace(self, positions={})

@@ -7,7 +7,7 @@ import random
 import pytest
 
 from emberline.operators import detectors
-from emberline.plans import timers
+from emberline.plans import scan, timers
 from emberline.sources.feeds import SENSOR_READINGS
 from tests import brute_force
 from tests.comparing import assert_rows
@@ -93,6 +93,31 @@ def test_episodes_that_outlast_several_slices(spark):
     assert_rows(found, brute_force.spike_episodes(rows))
 
 
+@pytest.fixture
+def python_passes(spark, monkeypatch):
+    """A list that grows with each pass of rows through Python."""
+    kind, passes = type(spark.range(0)), []
+    original = kind.mapInArrow
+    monkeypatch.setattr(kind, "mapInArrow", lambda *given: passes.append(1) or original(*given))
+    return passes
+
+
+@pytest.mark.parametrize("spacing_ms", [0, 700, 7_000])
+def test_an_unbroken_chain_of_episodes_takes_three_passes(spark, python_passes, spacing_ms):
+    rows = [(n, "s", spacing_ms * n, 6.0 * n) for n in range(600)]
+    found = detectors.spike_episodes(frame(spark, SENSOR_READINGS, rows))
+    assert_rows(found, brute_force.spike_episodes(rows))
+    assert len(python_passes) == 3
+
+
+def test_entries_that_the_lists_have_no_room_for_are_worked_out(spark, monkeypatch, python_passes):
+    monkeypatch.setattr(scan, "MAX_ENTRIES_PER_SLICE", 1)
+    rows = [(n, "ab"[n % 2], 7_000 * n, 6.0 * n) for n in range(60)]
+    found = detectors.spike_episodes(frame(spark, SENSOR_READINGS, rows))
+    assert_rows(found, brute_force.spike_episodes(rows))
+    assert len(python_passes) > 3
+
+
 def test_unknown_recovery_level_is_refused(spark):
     with pytest.raises(ValueError, match="recover_to"):
         detectors.spike_episodes(series(spark, []), recover_to="zero")
