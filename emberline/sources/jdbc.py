@@ -9,6 +9,7 @@ upsert syntax.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
@@ -22,6 +23,8 @@ from emberline.plans.scratch import staged_briefly
 
 NO_PARTITION = -1
 DERBY_MAX_VARCHAR = 32_672
+# The codes of CHAR, VARCHAR, NCHAR and NVARCHAR in java.sql.Types. Longer texts cannot be sorted.
+SORTABLE_TEXT_TYPES = (1, 12, -15, -9)
 LEDGER = "emberline_writes"
 ROW_NUMBER = "emberline_row"
 DEFAULT_OPTIONS = {"batchsize": "1000", "fetchsize": "10000", "numPartitions": "8"}
@@ -74,13 +77,18 @@ class JdbcTable:
     def read(self) -> DataFrame:
         """The rows, with lower-case column names.
 
-        Tasks share the reading by `partitionColumn`, or else by the table's first integer column.
+        Tasks share the reading by `partitionColumn`, or else by ranges of the table's first integer
+        column, or else by ranges of its first text column.
         """
         rows = self._load()
         integers = [name for name, kind in rows.dtypes if kind in ("int", "bigint")]
-        if integers and "partitionColumn" not in self.options:
+        is_shared = "partitionColumn" in self.options
+        if integers and not is_shared:
             low, high = (str(self._extreme(end, integers[0]) or 0) for end in ("MIN", "MAX"))
             rows = self._load(partitionColumn=integers[0], lowerBound=low, upperBound=high)
+        elif not is_shared and (ranges := self._text_ranges()):
+            reader = self.spark.read
+            rows = reader.jdbc(self.url, self.name, predicates=ranges, properties=self.options)
         return rows.toDF(*[name.lower() for name in rows.columns])
 
     def greatest(self, column: str) -> int | None:
@@ -118,6 +126,23 @@ class JdbcTable:
             value = result.getLong(1)
             return None if result.wasNull() else value
 
+    def _text_ranges(self) -> list[str]:
+        """Conditions that share the rows out at the quantiles of the first text column, if any."""
+        n_parts = int(self.options["numPartitions"])
+        has_limit = self.url.startswith(("jdbc:mysql", "jdbc:mariadb", "jdbc:sqlite"))
+        nth = "LIMIT 1 OFFSET {}" if has_limit else "OFFSET {} ROWS FETCH FIRST 1 ROWS ONLY"
+        with self._connection() as connection:
+            if not (column := _first_text_column(connection, self.name)):
+                return []
+            known = f"FROM {self.name} WHERE {column} IS NOT NULL"
+            n_rows = int(_text_of(connection, f"SELECT COUNT(*) {known}"))
+            offsets = sorted({n_rows * part // n_parts for part in range(n_parts)} - {0})
+            in_order = f"SELECT {column} {known} ORDER BY {column}"
+            quantiles = [_text_of(connection, f"{in_order} {nth.format(n)}") for n in offsets]
+        # A quantile is cut short at the first character that a database might want escaped.
+        cuts = dict.fromkeys(re.match(r"[\w .:/-]*", text, re.ASCII)[0] for text in quantiles)
+        return _ranges(column, [f"'{cut}'" for cut in cuts if cut])
+
     def _write(
         self,
         rows: DataFrame,
@@ -215,6 +240,32 @@ def _run(connection, sql: str, *parameters: str) -> bool:
         return statement.execute() and statement.getResultSet().next()
 
 
+def _text_of(connection, sql: str) -> str:
+    """A query's first value as text, which is empty if there is none."""
+    with closing(connection.createStatement()) as statement:
+        result = statement.executeQuery(sql)
+        return result.getString(1) if result.next() else ""
+
+
+def _first_text_column(connection, name: str) -> str | None:
+    quote = connection.getMetaData().getIdentifierQuoteString()
+    with closing(connection.createStatement()) as statement:
+        columns = statement.executeQuery(f"SELECT * FROM {name} WHERE 1 = 0").getMetaData()
+        for position in range(1, columns.getColumnCount() + 1):
+            if columns.getColumnType(position) in SORTABLE_TEXT_TYPES:
+                return f"{quote}{columns.getColumnLabel(position)}{quote}"
+    return None
+
+
+def _ranges(column: str, cuts: Sequence[str]) -> list[str]:
+    """Each row meets just one of these conditions, however the database orders the cuts."""
+    if not cuts:
+        return []
+    past = [f"{column} >= {cut}" for cut in cuts]
+    below = [" AND ".join([*past[:n], f"{column} < {cut}"]) for n, cut in enumerate(cuts)]
+    return [*below, f"({' AND '.join(past)} OR {column} IS NULL)"]
+
+
 def _has_table(connection, name: str) -> bool:
     try:
         _run(connection, f"SELECT 1 FROM {name} WHERE 1 = 0")

@@ -102,6 +102,27 @@ def test_statistics_are_upserted_as_the_stream_advances(spark, tmp_path, new_tab
     assert updated["a"] > updated["b"]
 
 
+@pytest.mark.parametrize(
+    ("ids", "n_tasks"),
+    [
+        ([*(f"sensor_{n}" for n in range(80)), None, "", "ü", "sensor_1"], 8),
+        ([f"{n}'s \\ %" for n in range(8)], 8),
+        ([None, "'", "'"], 1),
+        ([], 1),
+    ],
+)
+def test_a_table_of_texts_is_read_whole_by_several_tasks(spark, ids, n_tasks):
+    info = database_table(spark, uuid.uuid4().hex, "info")
+    rows = [(sensor, "oven", None, None) for sensor in ids]
+    info.append(frame(spark, feeds.SENSOR_INFO, rows))
+    stored = info.read()
+    assert_rows(stored, rows)
+    assert stored.where("sensor_name = 'other'").isEmpty()
+    shares = stored.rdd.glom().map(len).collect()
+    assert len(shares) == n_tasks
+    assert max(shares) <= len(rows) // n_tasks + 2
+
+
 def test_a_stored_table_serves_as_the_dimension(spark, tmp_path, new_table):
     info = new_table("info")
     export = write_feed(feeds.SENSOR_INFO, [("a", "Ofen ü", "hall 2", None)], tmp_path / "export")
