@@ -9,7 +9,9 @@ results are exact for any choice of cuts.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -21,6 +23,8 @@ LENT = "_lent"
 
 MIN_SLICE_ROWS_SETTING = "spark.emberline.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 1_000
+TASK_ROWS_SETTING = "spark.emberline.taskRows"
+DEFAULT_TASK_ROWS = 100_000
 
 SLICES_PER_PARTITION = 8
 # These two bound the sample at about a million fixed-width rows, whatever the size of the input.
@@ -31,6 +35,24 @@ SAMPLE_SEED = 1
 # kilobytes to it, and a huge scan has enough tasks to break Spark's limit on the size of results.
 MAX_ROWS_SAMPLED_DIRECTLY = 1_000_000_000
 
+_is_unsliced = ContextVar("is_unsliced", default=False)
+
+
+def fits_one_task(rows: DataFrame) -> bool:
+    """Count the rows, and say whether sharing them out would take longer than working them off."""
+    limit = int(rows.sparkSession.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+    return limit > 0 and rows.count() <= limit
+
+
+@contextmanager
+def unsliced() -> Iterator[None]:
+    """Look for no hot keys in a `with` block, whose whole input is known to fit one task."""
+    token = _is_unsliced.set(True)
+    try:
+        yield
+    finally:
+        _is_unsliced.reset(token)
+
 
 def key_hash(keys: Sequence[str]) -> Column:
     """The 64-bit hash by which a hot key is known, so that long keys don't swell the sample."""
@@ -153,7 +175,7 @@ def _sample(rows: DataFrame, where: Column, columns: Sequence[Column]) -> tuple[
     spark = rows.sparkSession
     smallest = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
     # Counting before filtering lets Parquet answer without reading any column.
-    total = rows.count()
+    total = 0 if _is_unsliced.get() else rows.count()
     slice_rows = max(smallest, total // _slice_budget(spark))
     per_slice = min(SAMPLES_PER_SLICE, slice_rows)
     if total < 2 * slice_rows:

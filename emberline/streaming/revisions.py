@@ -11,6 +11,8 @@ the stream's history:
 * A key with an event older than that goes back to the last condensed state before it, and reads
   only its own shelves of the stored events, for the days since. `hold_ms` thus trades one cost
   against another, and has no bearing on the results.
+* Where the rows at hand are counted and fit one task, the same operators run without a sample or
+  a shuffle, which would take most of such a batch's time.
 
 Timers and windows are written as soon as they are foreseeable, and `read_results` shows each once
 the stream's clock reaches it. That is how a key that sends nothing more still gets its alert.
@@ -19,6 +21,7 @@ the stream's clock reaches it. That is how a key that sends nothing more still g
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 
@@ -30,6 +33,7 @@ from emberline.functions.values import named
 from emberline.operators.readings import merge
 from emberline.plans.joins import fits_broadcast, join_skewed
 from emberline.plans.scratch import staged
+from emberline.plans.slicing import fits_one_task, unsliced
 from emberline.plans.tasks import side_by_side
 from emberline.sources.tables import FolderTable, append_split, tables_in
 from emberline.streaming.clock import StreamClock, batch_times
@@ -183,16 +187,20 @@ class Reviser:
             past = condensed.written_in(condensed.number_of(revision.token) - 1)
             past = revision.reopening.applied_to(past, condensed) if revision.reopening else past
             rows = merge(past, rows.where(F.col("ts_ms") >= revision.horizon_ms))
+        is_small = revision.touched is not None and fits_one_task(rows)
+        rows = rows.coalesce(1) if is_small else rows
 
         def restate() -> None:
-            self._publish(analysis, _restated_results(analysis, rows, revision.touched), revision)
+            results = _restated_results(analysis, rows, revision.touched, is_small)
+            self._publish(analysis, results, revision)
 
         def condense() -> None:
             if (horizon := revision.next_horizon_ms) is not None:
                 behind = rows.where(F.col("ts_ms") < horizon)
                 condensed.replace(analysis.condense(behind, horizon), revision.token)
 
-        side_by_side(self.spark, [restate, condense])
+        with unsliced() if is_small else nullcontext():
+            side_by_side(self.spark, [restate, condense])
 
     def _publish(self, analysis: Analysis, results: DataFrame, revision: _Revision) -> None:
         tables, token = tables_in(self.spark, self.output, analysis.outputs), revision.token
@@ -258,13 +266,16 @@ def _standing_rows(spark: SparkSession, output: str, name: str, progress: dict)
     return limited.where("until_ms IS NULL OR decided_ms < until_ms").select(*rows.columns)
 
 
-def _restated_results(analysis: Analysis, rows: DataFrame, touched: _KeySet | None) -> DataFrame:
+def _restated_results(
+    analysis: Analysis, rows: DataFrame, touched: _KeySet | None, is_small: bool
+) -> DataFrame:
     if touched is None:
         return analysis.results(rows)
     needed = touched.attach_to(rows)
     if isinstance(analysis.condense, Reach):
         needed = analysis.condense(needed, F.col("from_ms"))
-    results = touched.attach_to(analysis.results(staged(needed.drop("from_ms"), "needed")))
+    needed = needed.drop("from_ms")
+    results = touched.attach_to(analysis.results(needed if is_small else staged(needed, "needed")))
     return results.where("decided_ms >= from_ms").drop("from_ms")
 
 

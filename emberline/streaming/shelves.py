@@ -8,17 +8,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberline.functions.times import period_number
-from emberline.sources.tables import FolderTable, with_keys
+from emberline.plans.slicing import fits_one_task
+from emberline.sources.tables import Commit, FolderTable, with_keys
 
 PERIOD_SHELVES = 1_024
 KEY_SHELVES = 16
+MAX_LOOSE_COMMITS = 16
+SHELVED_UNTIL = "until-"
 
 
 class Shelves:
     """A copy of an append-only `table`, in a partition for each value of the `labels`.
 
     Every label takes a bounded number of values. The copy is brought up to date just before it is
-    needed, so a stream of a single batch needs none.
+    needed, so a stream of a single batch needs none. The last few commits stay *loose* while they
+    fit one task, and are then shelved together, which spares the shelves many tiny files.
     """
 
     def __init__(self, table: FolderTable, path: str, **labels: Column) -> None:
@@ -26,22 +30,30 @@ class Shelves:
         self.labels = labels
         self.copy = FolderTable(table.spark, path, list(labels))
 
-    def stock(self, until: int) -> None:
-        """Copy those of the table's commits before `until` that are still missing."""
-        for commit in range(len(self.copy.commits()), until):
-            rows = self.table.written_in(commit).withColumns(self.labels)
-            self.copy.append(rows.hint("rebalance", *self.labels))
+    def stock(self, until: int) -> list[int]:
+        """Shelve the loose commits before `until` if it pays, and say where each copy ends."""
+        ends = [_end_of(commit) for commit in self.copy.commits()]
+        since = max(ends, default=0)
+        if since < until:
+            loose = self.table.read(since, until)
+            if until - since > MAX_LOOSE_COMMITS or not fits_one_task(loose):
+                rows = loose.withColumns(self.labels).hint("rebalance", *self.labels)
+                self.copy.append(rows, f"{SHELVED_UNTIL}{until}")
+                ends.append(until)
+        return ends
 
     def beside(self, rows: DataFrame, until: int) -> DataFrame:
         """From the commits before `until`, the partitions in which `rows` would be shelved."""
         if not until:
             return self.table.read(until=0)
-        self.stock(until)
+        ends = [end for end in self.stock(until) if end <= until]
+        stored = self.table.read(max(ends, default=0), until).withColumns(self.labels)
+        if ends:
+            stored = stored.unionByName(self.copy.read(until=len(ends)))
         wanted = rows.agg(*map(F.collect_set, self.labels.values())).first()
-        shelved = self.copy.read(until=until)
         for name, values in zip(self.labels, wanted, strict=True):
-            shelved = shelved.where(F.col(name).isin(values))
-        return shelved.drop(*self.labels)
+            stored = stored.where(F.col(name).isin(values))
+        return stored.drop(*self.labels)
 
     def groups_touched_by(self, commit: int, key: Sequence[str]) -> DataFrame:
         """All rows of the groups that a commit added to. `key` must determine the labels."""
@@ -60,3 +72,10 @@ def by_period(time: str, length_ms: int) -> Column:
 
 def by_key(key: str, n_shelves: int = KEY_SHELVES) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(n_shelves))
+
+
+def _end_of(copy: Commit) -> int:
+    """The table's first commit after those in this copy. One that names none holds a single one."""
+    if copy.token.startswith(SHELVED_UNTIL):
+        return int(copy.token.removeprefix(SHELVED_UNTIL))
+    return copy.number + 1

@@ -7,17 +7,18 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from emberline.plans.slicing import MIN_SLICE_ROWS_SETTING
+from emberline.plans.slicing import MIN_SLICE_ROWS_SETTING, TASK_ROWS_SETTING
 from emberline.session import build_session
 from tests import samples
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """A session that slices even tiny hot keys, in a time zone far from UTC."""
+    """A session that shares out even tiny hot keys and batches, in a time zone far from UTC."""
     home = tmp_path_factory.mktemp("spark")
     settings = {
         MIN_SLICE_ROWS_SETTING: "6",
+        TASK_ROWS_SETTING: "0",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.sql.warehouse.dir": str(home / "warehouse"),
         "spark.ui.showConsoleProgress": "false",

@@ -9,18 +9,22 @@ from __future__ import annotations
 import pytest
 from pyspark.sql.streaming import DataStreamWriter
 
+from emberline.plans.slicing import DEFAULT_TASK_ROWS, TASK_ROWS_SETTING
 from emberline.sources.feeds import Feed
 from emberline.sources.tables import FolderTable
 from tests.catalogue import QUERIES, checked_ahead
 from tests.comparing import assert_same, run_sql
-from tests.samples import feeds_with_broken_clocks, write_feed
+from tests.samples import feeds_with_broken_clocks, setting, write_feed
 
-STREAMING = [
+EVENT_TIME = [
     "window_summary_job",
     "timer_alerts_job",
     "pattern_alerts_job",
     "running_state_job",
     "trend_watch_job",
+]
+STREAMING = [
+    *EVENT_TIME,
     "latest_record_job",
     "correction_stream_job",
     "lookup_join",
@@ -85,12 +89,17 @@ def crashes():
 
 
 @pytest.fixture(scope="module")
-def under_stress(request, spark, odd_tables, crashes):
+def against_sql(spark, odd_tables, crashes):
     def check(name):
         query, sql = QUERIES[name]
         assert_same(query(spark, odd_tables), run_sql(sql, odd_tables))
 
-    with checked_ahead(request, check) as checks:
+    return check
+
+
+@pytest.fixture(scope="module")
+def under_stress(request, against_sql):
+    with checked_ahead(request, against_sql) as checks:
         yield checks
 
 
@@ -110,3 +119,17 @@ def test_batch_cuts_change_nothing_for_broken_clocks_either(spark, tmp_path, cra
             write_feed(feed, rows, feed.path_in(folder), files)
         results.append(QUERIES[job][0](spark, folder))
     assert_same(*results)
+
+
+@pytest.fixture(scope="module")
+def in_single_tasks(request, spark, against_sql):
+    with (
+        setting(spark, TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)),
+        checked_ahead(request, against_sql) as checks,
+    ):
+        yield checks
+
+
+@pytest.mark.parametrize("name", [*EVENT_TIME, "join_metadata", "hot_items_stream"])
+def test_the_plans_for_small_batches_change_nothing(in_single_tasks, name):
+    in_single_tasks[name].result()

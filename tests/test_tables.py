@@ -8,12 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from emberline.jobs.routing import InvalidReadings, load_strictly
+from emberline.plans.slicing import TASK_ROWS_SETTING
 from emberline.sources import tables
 from emberline.sources.feeds import SENSOR_READINGS
 from emberline.sources.tables import FolderTable, append_split, tables_in
 from emberline.streaming.shelves import Shelves, by_period
 from tests.comparing import assert_rows
-from tests.samples import write_feed
+from tests.samples import setting, write_feed
 
 
 @pytest.fixture
@@ -78,6 +79,17 @@ def test_shelves_open_only_the_periods_that_a_commit_touches(spark, tmp_path, ta
     assert_rows(shelves.groups_touched_by(commit, ["value"]), [("a", 1), ("a", 1), ("c", 91)])
 
 
+def test_small_commits_are_shelved_together_and_found_meanwhile(spark, tmp_path, table, pairs):
+    shelves = Shelves(table, f"{tmp_path}/shelves", ten=by_period("value", 10))
+    wanted = pairs(("any", 0))
+    with setting(spark, TASK_ROWS_SETTING, "4"):
+        for value, n_copies in enumerate([0, 0, 1, 1]):
+            until = table.append(pairs(("a", value), ("a", 50))) + 1
+            assert_rows(shelves.beside(wanted, until), [("a", n) for n in range(until)])
+            assert len(shelves.copy.commits()) == n_copies
+        assert_rows(shelves.beside(wanted, 2), [("a", 0), ("a", 1)])
+
+
 def test_a_failed_write_leaves_no_trace(spark, table):
     table.append(spark.range(2))
     names = table.folder.names()
