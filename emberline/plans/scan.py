@@ -113,7 +113,8 @@ def _entry_states(rows: DataFrame, walker: _Walker, rule: Rule) -> dict[SliceId,
         asked, handed_on = {}, {}
         for slice_id, start, opened in reports(hot, walker.openings):
             earlier = handed_on.pop(slice_id, [])
-            alive = [each for each in earlier if rule.deadline(each) >= start][: walker.max_states]
+            alive = [each for each in earlier if rule.deadline(each) >= start]
+            alive = _likeliest(alive, walker.max_states)
             asked[slice_id] = [None, *alive]
             handed_on[_following(slice_id)] = alive + opened
 
@@ -126,6 +127,11 @@ def _entry_states(rows: DataFrame, walker: _Walker, rule: Rule) -> dict[SliceId,
         return entries
 
 
+def _likeliest(states: list[State], n: int) -> list[State]:
+    """At most `n` states: the oldest, in case nothing closes, and otherwise the newest."""
+    return states if len(states) <= n else states[: n // 2] + states[n // 2 - n :]
+
+
 def _composed(
     exits: Mapping[SliceId, Mapping[State, State]],
 ) -> tuple[dict[SliceId, State], dict[SliceId, list[State]]]:
