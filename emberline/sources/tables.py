@@ -151,13 +151,12 @@ class FolderTable:
 
     def number_of(self, token: str) -> int:
         """The number of the commit with this token, or the number that it would get."""
-        numbers = [commit.number for commit in self.commits() if commit.token == token]
-        return numbers[0] if numbers else self._next_number()
+        return self._look_up(token)[0]
 
     def greatest(self, column: str) -> int | None:
         """The greatest value of a key column. Asked again, it reads only the commits since."""
         since, known = self._greatest.get(column, (0, None))
-        until = self._next_number()
+        until = _number_after(self.commits())
         newest = F.greatest(F.max(column), F.lit(known))
         self._greatest[column] = until, self.read(since, until).agg(newest).first()[0]
         return self._greatest[column][1]
@@ -207,8 +206,11 @@ class FolderTable:
         self._sizes = {c: self._sizes.get(c) or self.folder.child(c.name).size() for c in live}
         return 2 * sum(self._sizes[commit] for commit in upserts) >= sum(self._sizes.values())
 
-    def _next_number(self) -> int:
-        return max((commit.number + 1 for commit in self.commits()), default=0)
+    def _look_up(self, token: str) -> tuple[int, bool]:
+        """From one listing, a token's number and whether its commit is there already."""
+        commits = self.commits()
+        numbers = [commit.number for commit in commits if commit.token == token]
+        return (numbers[0], True) if numbers else (_number_after(commits), False)
 
     def _live(self) -> list[Commit]:
         commits = self.commits()
@@ -225,13 +227,15 @@ class FolderTable:
 
     def _write(self, rows: DataFrame, action: str, key: tuple[str, ...], token: str | None) -> int:
         token = _checked(token)
-        if self.has(token):
-            return self.number_of(token)
+        number, is_written = self._look_up(token)
+        if is_written:
+            return number
         self._declare(rows.schema)
         with self.folder.temporary_child("_staging") as staging:
             files = staging.child("rows")
             _write_parquet(rows, files, self.partition_by)
-            return self._publish(files, action, key, token)
+            self._publish(files, Commit(number, action, key, token))
+        return number
 
     def _declare(self, schema: StructType) -> None:
         """Record the table's schema at its first write, and hold later writes to it."""
@@ -246,12 +250,10 @@ class FolderTable:
                 f"not {schema.simpleString()}"
             )
 
-    def _publish(self, files: Folder, action: str, key: tuple[str, ...], token: str) -> int:
-        commit = Commit(self._next_number(), action, key, token)
+    def _publish(self, files: Folder, commit: Commit) -> None:
         remove = self.folder.adopt(files, commit.name)
         if self.expires:
             self._removers[commit] = remove
-        return commit.number
 
 
 def append_split(
@@ -269,7 +271,9 @@ def replace_split(rows: DataFrame, by: str, tables: Mapping[str, FolderTable]) -
 def _write_split(
     rows: DataFrame, by: str, tables: Mapping[str, FolderTable], action: str, token: str
 ) -> None:
-    waiting = {label: table for label, table in tables.items() if not table.has(token)}
+    found = {label: table._look_up(token) for label, table in tables.items()}
+    numbers = {label: number for label, (number, is_written) in found.items() if not is_written}
+    waiting = {label: tables[label] for label in numbers}
     if not waiting:
         return
     for table in waiting.values():
@@ -282,7 +286,7 @@ def _write_split(
         if any(name.startswith(f"{by}=") for name in strays):
             raise ValueError(f"no table takes the rows with {sorted(strays)}")
         for label, table in waiting.items():
-            table._publish(files.child(f"{by}={label}"), action, (), token)
+            table._publish(files.child(f"{by}={label}"), Commit(numbers[label], action, (), token))
 
 
 def read_split(spark: SparkSession, path: str, by: str, names: Sequence[str]) -> DataFrame:
@@ -314,6 +318,10 @@ def _key_join(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str)
     return rows.join(keys, [F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in key], how)
 
 
+def _number_after(commits: Sequence[Commit]) -> int:
+    return max((commit.number + 1 for commit in commits), default=0)
+
+
 def _write_parquet(rows: DataFrame, target: Folder, partition_by: Sequence[str]) -> None:
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
     writer.parquet(target.path, partitionBy=list(partition_by))

@@ -62,12 +62,11 @@ def crashes():
     foreach_batch = DataStreamWriter.foreachBatch
     crashed_at = []
 
-    def publish_and_crash(table, files, action, key, token):
-        number = publish(table, files, action, key, token)
-        if "-" in token and not token.endswith("-0"):
+    def publish_and_crash(table, files, commit):
+        publish(table, files, commit)
+        if "-" in commit.token and not commit.token.endswith("-0"):
             crashed_at.append(table.folder.path)
             raise Crash
-        return number
 
     def with_retries(writer, handle):
         def deliver(rows, number):

@@ -11,6 +11,7 @@ from emberline.jobs.routing import InvalidReadings, load_strictly
 from emberline.plans.slicing import TASK_ROWS_SETTING
 from emberline.sources import tables
 from emberline.sources.feeds import SENSOR_READINGS
+from emberline.sources.folders import Folder
 from emberline.sources.tables import FolderTable, append_split, tables_in
 from emberline.streaming.shelves import Shelves, by_period
 from tests.comparing import assert_rows
@@ -38,6 +39,14 @@ def test_a_token_is_written_once(spark, table, pairs):
     assert_rows(spark.read.parquet(table.folder.path).drop("commit"), [("a", 1)] * 2)
 
 
+def test_a_write_lists_the_table_once(table, pairs, monkeypatch):
+    table.append(pairs(("a", 1)))
+    listed, names = [], Folder.names
+    monkeypatch.setattr(Folder, "names", lambda folder: listed.append(folder.path) or names(folder))
+    assert [table.append(pairs(("a", 2)), "second") for _ in range(2)] == [1, 1]
+    assert listed == [table.folder.path] * 2
+
+
 def test_upserts_replace_by_key_and_null_is_a_key(table, pairs):
     table.append(pairs(("a", 1), ("b", 1), (None, 1)))
     table.upsert(pairs(("a", 2), ("c", 2), (None, 2)), ["key"])
