@@ -68,11 +68,10 @@ def load_database(
     )
 
     def handle(batch: Batch) -> None:
-        with cached(batch.rows) as checked:
-            valid = checked.where("reason IS NULL")
-            _append_to_history(history, valid, batch.token)
-            latest.upsert(rules.as_latest_rows(valid), ["sensor_id"], batch.token)
-            quarantine.append(checked.where("reason IS NOT NULL"), batch.token)
+        valid = batch.rows.where("reason IS NULL")
+        _append_to_history(history, valid, batch.token)
+        latest.upsert(rules.as_latest_rows(valid), ["sensor_id"], batch.token)
+        quarantine.append(batch.rows.where("reason IS NOT NULL"), batch.token)
 
     stream = SENSOR_READINGS.stream(spark, source, options.max_files)
     judged = stream.withColumn("reason", rules.rejection())

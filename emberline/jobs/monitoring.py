@@ -6,7 +6,6 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from emberline.operators.readings import complete
-from emberline.plans.scratch import cached
 from emberline.plans.tasks import side_by_side
 from emberline.sources.feeds import SENSOR_READINGS
 from emberline.sources.tables import FolderTable, tables_in
@@ -33,14 +32,14 @@ def monitor_sensors(
 
     def handle(batch: Batch) -> None:
         is_warm = F.col("temperature") > warm_above
-        with cached(complete(batch.rows)) as readings:
-            hottest = records.continued(readings).withColumn("is_warm", is_warm)
-            writes = [
-                lambda: tables["readings"].append(readings, batch.token),
-                lambda: tables["warm"].append(readings.where(is_warm), batch.token),
-                lambda: records.write(hottest, tables["hottest"], batch.token),
-            ]
-            side_by_side(spark, writes)
+        readings = complete(batch.rows)
+        hottest = records.continued(readings).withColumn("is_warm", is_warm)
+        writes = [
+            lambda: tables["readings"].append(readings, batch.token),
+            lambda: tables["warm"].append(readings.where(is_warm), batch.token),
+            lambda: records.write(hottest, tables["hottest"], batch.token),
+        ]
+        side_by_side(spark, writes)
 
     stream = SENSOR_READINGS.stream(spark, source, options.max_files)
     run_in_arrival_order(stream, handle, checkpoint, options)
@@ -62,8 +61,8 @@ def track_running_maxima(
     records = HottestSoFar(spark, f"{checkpoint}/hottest")
 
     def handle(batch: Batch) -> None:
-        with cached(complete(batch.rows)) as readings:
-            records.write(records.continued(readings), table, batch.token)
+        readings = complete(batch.rows)
+        records.write(records.continued(readings), table, batch.token)
 
     stream = SENSOR_READINGS.stream(spark, source, options.max_files)
     run_in_arrival_order(stream, handle, checkpoint, options)

@@ -8,7 +8,7 @@ from emberline.functions.times import HOUR
 from emberline.operators import quality
 from emberline.operators.orders import order_outcomes
 from emberline.operators.readings import READING_COLUMNS, with_routes
-from emberline.plans.scratch import cached, staged
+from emberline.plans.scratch import staged
 from emberline.sources.feeds import ORDER_EVENTS, SENSOR_READINGS
 from emberline.sources.tables import (
     Table,
@@ -56,10 +56,9 @@ def route_readings(
     def handle(batch: Batch) -> None:
         # A replayed batch may be in the table already, and must not meet itself there.
         own = tables["valid"].number_of(batch.token)
-        with cached(batch.rows) as readings:
-            earlier = accepted.beside(readings, own).select(*READING_COLUMNS) if own else None
-            judged = quality.with_verdict(readings, earlier)
-            append_split(with_routes(judged), "verdict", tables, batch.token)
+        earlier = accepted.beside(batch.rows, own).select(*READING_COLUMNS) if own else None
+        judged = quality.with_verdict(batch.rows, earlier)
+        append_split(with_routes(judged), "verdict", tables, batch.token)
 
     stream = SENSOR_READINGS.stream(spark, source, options.max_files)
     run_in_arrival_order(stream, handle, checkpoint, options)
