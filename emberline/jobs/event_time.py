@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from emberline.operators.lateness import annotate_times
 from emberline.operators.readings import complete, is_placed, merge
-from emberline.plans.scratch import cached
+from emberline.plans.slicing import in_one_task_if_small
 from emberline.sources.feeds import LOGIN_ATTEMPTS, ORDER_EVENTS, SENSOR_READINGS
 from emberline.streaming import analyses
 from emberline.streaming.revisions import (
@@ -129,8 +129,9 @@ def raise_timer_alerts(
     reviser = Reviser(spark, output, "sensor_id", DETECTORS, hold_ms)
 
     def handle(batch: Batch) -> None:
-        with cached(batch.rows) as readings:
-            reviser.advance(annotate_times(readings, reviser.front_ms()), batch.token)
+        with in_one_task_if_small(batch.rows) as (readings, _):
+            annotated = annotate_times(readings, reviser.front_ms())
+        reviser.advance(annotated, batch.token)
 
     stream = SENSOR_READINGS.stream(spark, source, options.max_files)
     run_batches(stream, handle, checkpoint, options)

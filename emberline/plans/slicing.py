@@ -45,11 +45,15 @@ def fits_one_task(rows: DataFrame) -> bool:
 
 
 @contextmanager
-def unsliced() -> Iterator[None]:
-    """Look for no hot keys in a `with` block, whose whole input is known to fit one task."""
-    token = _is_unsliced.set(True)
+def in_one_task_if_small(rows: DataFrame) -> Iterator[tuple[DataFrame, bool]]:
+    """The whole input of a `with` block, and whether it fits one task.
+
+    If it does, it is a single partition, and the block looks for no hot keys.
+    """
+    is_small = fits_one_task(rows)
+    token = _is_unsliced.set(is_small)
     try:
-        yield
+        yield rows.coalesce(1) if is_small else rows, is_small
     finally:
         _is_unsliced.reset(token)
 

@@ -11,6 +11,10 @@ A running timer is known by the step that fired before it, as that names the nex
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +31,40 @@ def fired_timers(events: DataFrame, key: str, value: str, duration_ms: int) -> D
     `events` have `ts_ms`, `run` with the `seq` and `ts_ms` of their run's first event, and
     `next_seq` and `next_ms` of the key's next event, if any. An event outside the run cancels.
     """
+    rules = _timer_rules(duration_ms)
+    step = F.struct("ts_ms", "next_ms", "next_seq", value)
+    blocks = (
+        events.where(rules.is_step)
+        .groupBy(key, "run", rules.block.alias("block"))
+        .agg(F.sort_array(F.collect_list(step)).alias("steps"))
+    )
+    blocks = staged(blocks, "timers")
+    entries = blocks.where(rules.is_outlasted).groupBy(key, "run").agg(*rules.handovers)
+    entries = entries.select(key, "run", F.inline(rules.entries))
+    chains = blocks.join(entries, [key, "run", "block"], "left")
+    fired = chains.select(key, rules.chain.alias("chain")).select(key, F.inline(rules.firings))
+    return fired.select(
+        key, *named(start_seq="timer.next_seq", start_ms="timer.next_ms"), f"last.{value}"
+    )
+
+
+@dataclass(frozen=True)
+class _TimerRules:
+    """The expressions of `fired_timers`, in the order in which it applies them."""
+
+    is_step: Column
+    block: Column
+    is_outlasted: Column
+    handovers: Sequence[Column]
+    entries: Column
+    chain: Column
+    firings: Column
+
+
+@cache
+def _timer_rules(duration_ms: int) -> _TimerRules:
+    """Built once, as that takes thousands of calls to the JVM and every micro-batch needs them."""
+    steps, last_step = F.col("steps"), F.element_at("steps", -1)
 
     def block_at(time: Column | str) -> Column:
         return period_number(elapsed("run.ts_ms", time), TIMERS_PER_BLOCK * duration_ms)
@@ -47,45 +85,32 @@ def fired_timers(events: DataFrame, key: str, value: str, duration_ms: int) -> D
     def with_exit(head: Column) -> Column:
         return head.withField("exit", F.element_at(chain_from(head), -1))
 
-    step = F.struct("ts_ms", "next_ms", "next_seq", value)
+    def handed_on(entries: Column, handover: Column) -> Column:
+        timer = F.element_at(entries, -1)["timer"]
+        timer = F.coalesce(first_to_fire(handover["exits"], timer)["exit"], timer)
+        return F.array_append(entries, F.struct(*named(block=handover["block"], timer=timer)))
+
     is_too_early = F.col("next_ms") <= F.greatest("ts_ms", plus("run.ts_ms", duration_ms))
-    blocks = (
-        events.where(~is_too_early.eqNullSafe(True))
-        .groupBy(key, "run", block_at("ts_ms").alias("block"))
-        .agg(F.sort_array(F.collect_list(step)).alias("steps"))
-    )
-    blocks = staged(blocks, "timers")
-    steps, last_step = F.col("steps"), F.element_at("steps", -1)
     first_timer = (
         steps[0]
         .withField("ts_ms", F.lit(None).cast("bigint"))
         .withField("next_ms", F.col("run.ts_ms"))
         .withField("next_seq", F.col("run.seq"))
     )
-
     heads = F.filter(steps, lambda head: head["ts_ms"] <= plus(steps[0]["ts_ms"], duration_ms))
-    exits = F.transform(heads, with_exit)
-    handover = F.struct(*named(block=block_at(last_step["next_ms"]), exits=exits))
-
-    def handed_on(entries: Column, handover: Column) -> Column:
-        timer = F.element_at(entries, -1)["timer"]
-        timer = F.coalesce(first_to_fire(handover["exits"], timer)["exit"], timer)
-        return F.array_append(entries, F.struct(*named(block=handover["block"], timer=timer)))
-
+    next_block = block_at(last_step["next_ms"])
+    handover = F.struct(*named(block=next_block, exits=F.transform(heads, with_exit)))
     first_entry = F.struct(*named(block=F.lit(None).cast("bigint"), timer="first"))
-    entries = (
-        blocks.where(block_at(last_step["next_ms"]) > F.col("block"))
-        .groupBy(key, "run")
-        .agg(*named(tables=F.sort_array(F.collect_list(handover)), first=F.first(first_timer)))
-        .select(key, "run", F.inline(F.aggregate("tables", F.array(first_entry), handed_on)))
-    )
-    chains = blocks.join(entries, [key, "run", "block"], "left").select(
-        key, chain_from(F.coalesce("timer", first_timer)).alias("chain")
-    )
     n_fired = F.size("chain") - 1
     pairs = named(timer=F.slice("chain", 1, n_fired), last=F.slice("chain", 2, n_fired))
-    return chains.select(key, F.inline(F.arrays_zip(*pairs))).select(
-        key, *named(start_seq="timer.next_seq", start_ms="timer.next_ms"), f"last.{value}"
+    return _TimerRules(
+        is_step=~is_too_early.eqNullSafe(True),
+        block=block_at("ts_ms"),
+        is_outlasted=next_block > F.col("block"),
+        handovers=named(tables=F.sort_array(F.collect_list(handover)), first=F.first(first_timer)),
+        entries=F.aggregate("tables", F.array(first_entry), handed_on),
+        chain=chain_from(F.coalesce("timer", first_timer)),
+        firings=F.arrays_zip(*pairs),
     )
 
 

@@ -21,7 +21,6 @@ the stream's clock reaches it. That is how a key that sends nothing more still g
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from contextlib import nullcontext
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 
@@ -33,7 +32,7 @@ from emberline.functions.values import named
 from emberline.operators.readings import merge
 from emberline.plans.joins import fits_broadcast, join_skewed
 from emberline.plans.scratch import staged
-from emberline.plans.slicing import fits_one_task, unsliced
+from emberline.plans.slicing import in_one_task_if_small
 from emberline.plans.tasks import side_by_side
 from emberline.sources.tables import FolderTable, append_split, tables_in
 from emberline.streaming.clock import StreamClock, batch_times
@@ -132,16 +131,16 @@ class Reviser:
         before = self.progress.before(number)
         last_clock, horizon = StreamClock.from_record(before), before.get("horizon_ms")
         new = self.events.written_in(number)
-        earliest, latest_times = batch_times(new, self.key)
+        (earliest, latest_times), touched = side_by_side(
+            self.spark,
+            [partial(batch_times, new, self.key), partial(self._record_keys, new, number, token)],
+        )
         recent = before.get("recent", []) + [(number, latest) for latest in latest_times[-1:]]
         revision = _Revision(number, token, last_clock.advanced(latest_times), recent, horizon)
         if not number:
             return revision
 
-        span = named(from_ms=F.min("ts_ms"), revision=F.lit(number))
-        commit = self.restated.append(new.groupBy(self.key).agg(*span), token)
-        spans = self.restated.written_in(commit)
-        revision.touched = _KeySet.of(spans, self.key)
+        revision.touched = touched
         # A replay must keep to the horizon of the first attempt, even if `hold_ms` has changed.
         chosen = self.horizons.record(number, ms=self._next_horizon(horizon, revision.clock))
         revision.next_horizon_ms = chosen["ms"]
@@ -152,6 +151,14 @@ class Reviser:
             revision.next_horizon_ms = later_of(horizon, revision.next_horizon_ms)
         return revision
 
+    def _record_keys(self, new: DataFrame, number: int, token: str) -> _KeySet | None:
+        """Store from when a batch restates each of its keys. The first has nothing to restate."""
+        if not number:
+            return None
+        span = named(from_ms=F.min("ts_ms"), revision=F.lit(number))
+        commit = self.restated.append(new.groupBy(self.key).agg(*span), token)
+        return _KeySet.of(self.restated.written_in(commit), self.key)
+
     def _next_horizon(self, last: int | None, clock: StreamClock) -> int | None:
         """Where to condense up to, if at all. It rewrites every key, so it goes in large steps."""
         if clock.now_ms is None:
@@ -187,20 +194,18 @@ class Reviser:
             past = condensed.written_in(condensed.number_of(revision.token) - 1)
             past = revision.reopening.applied_to(past, condensed) if revision.reopening else past
             rows = merge(past, rows.where(F.col("ts_ms") >= revision.horizon_ms))
-        is_small = revision.touched is not None and fits_one_task(rows)
-        rows = rows.coalesce(1) if is_small else rows
 
-        def restate() -> None:
+        def restate(rows: DataFrame, is_small: bool) -> None:
             results = _restated_results(analysis, rows, revision.touched, is_small)
             self._publish(analysis, results, revision)
 
-        def condense() -> None:
+        def condense(rows: DataFrame) -> None:
             if (horizon := revision.next_horizon_ms) is not None:
                 behind = rows.where(F.col("ts_ms") < horizon)
                 condensed.replace(analysis.condense(behind, horizon), revision.token)
 
-        with unsliced() if is_small else nullcontext():
-            side_by_side(self.spark, [restate, condense])
+        with in_one_task_if_small(rows) as (rows, is_small):
+            side_by_side(self.spark, [partial(restate, rows, is_small), partial(condense, rows)])
 
     def _publish(self, analysis: Analysis, results: DataFrame, revision: _Revision) -> None:
         tables, token = tables_in(self.spark, self.output, analysis.outputs), revision.token
