@@ -91,11 +91,13 @@ COMMANDS = (
 )
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="emberline", description="Run one of the jobs.")
+def build_parser(
+    jobs: Sequence[Callable] = COMMANDS, program: str = "emberline"
+) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description="Run one of the jobs.")
     parser.add_argument("--master", help="a Spark master such as local[8]; not under spark-submit")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for job in COMMANDS:
+    for job in jobs:
         description = inspect.getdoc(job)
         command = commands.add_parser(
             _dashed(job.__name__), help=description.splitlines()[0], description=description
@@ -117,8 +119,8 @@ def run_command(spark: SparkSession, arguments: argparse.Namespace) -> None:
         result.show(truncate=60)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = build_parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
+    arguments = (parser or build_parser()).parse_args(argv)
     with build_session(f"emberline-{arguments.job.__name__}", arguments.master) as spark:
         run_command(spark, arguments)
 

@@ -40,17 +40,21 @@ def staged(rows: DataFrame, label: str) -> DataFrame:
 
 
 def staged_outcome(spark: SparkSession, compute: Callable[[], DataFrame], label: str) -> DataFrame:
-    """Stage the result of a computation of many steps, and keep nothing else of it on disk.
-
-    Each step's shuffle files go as soon as the step ends, and what the steps stage goes at the end.
-    """
+    """Stage the result of a computation of many steps, and keep nothing else of it on disk."""
     folder = scratch_folder(spark, label)
+    with leaving_no_files(spark):
+        return _stored(compute(), folder)
+
+
+@contextmanager
+def leaving_no_files(spark: SparkSession) -> Iterator[None]:
+    """Each step's shuffle files go as soon as it ends, and what the steps stage goes at the end."""
     with ExitStack() as stack:
         previous = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
         stack.callback(spark.conf.set, SHUFFLE_CLEANUP_SETTING, previous)
         spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
         stack.enter_context(scratch_scope())
-        return _stored(compute(), folder)
+        yield
 
 
 @contextmanager
