@@ -10,6 +10,9 @@
 A large cell is cut into blocks, and a task gets a tile of two blocks. Neighbouring blocks go first,
 which connects a large group of near copies in linear time. The other tiles follow, except between
 blocks that are one group by then, or that can't link. Only verified pairs are ever listed.
+
+Links can also be counted, without listing any. That takes every tile, and a pair counts in the one
+cell to which its rarest common shingle belongs.
 """
 
 from __future__ import annotations
@@ -24,12 +27,14 @@ from pyspark.sql import functions as F
 from emberline.llm import shingles
 from emberline.llm.frames import join_large, map_groups
 from emberline.llm.graphs import components
-from emberline.llm.prefix_filters import join_tiles, shared_prefix_length
+from emberline.llm.prefix_filters import count_in_tiles, join_tiles, shared_prefix_length
 from emberline.plans.scratch import staged, staged_outcome
 
 MAX_THRESHOLD_DENOMINATOR = 10_000
 # A set weighs its shared shingles and this much more, which also bounds the sets in a block.
 SET_WEIGHT = 1_000
+DIGEST = ("set_key", "set_check", "n_shingles")
+TILE = ("cell", "low", "high")
 
 
 @dataclass(frozen=True)
@@ -54,22 +59,30 @@ class JaccardJoin:
         if not 0 < self.threshold <= 1 or min(self.width, self.n_orders) < 1:
             raise ValueError("the threshold must be in (0, 1], and width and n_orders at least 1")
 
-    def groups(self, docs: DataFrame) -> DataFrame:
-        """Each row's `doc_id`, `n_shingles` and `component_id`, the least id that links lead to."""
+    def groups(self, docs: DataFrame, count_links: bool = False) -> DataFrame:
+        """Each row's `doc_id`, `n_shingles` and `component_id`, the least id that links lead to.
+
+        `count_links` adds `n_links`, the exact number of other rows that are similar to a row,
+        copies included. That takes time quadratic in the different sets of a group.
+        """
 
         def compute() -> DataFrame:
-            sets = self._digested(docs)
-            labels = components(self._links(docs, sets)).toDF("doc_id", "component")
-            return join_large(sets, labels, ["doc_id"], "left").select(
-                "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
-            )
+            sets, distinct, visits = self._prepared(docs)
+            labels = components(self._links(sets, distinct, visits)).toDF("doc_id", "component")
+            columns = ["doc_id", "n_shingles", F.nvl("component", "doc_id").alias("component_id")]
+            if count_links:
+                counts = self._count_links(distinct, visits)
+                sets = staged(join_large(sets, counts, DIGEST, "left"), "sets")
+                n_links = F.zeroifnull(F.when(F.isnotnull("doc_id"), F.col("n_links")))
+                columns.append(n_links.alias("n_links"))
+            return join_large(sets, labels, ["doc_id"], "left").select(*columns)
 
         return staged_outcome(docs.sparkSession, compute, "groups")
 
     def links(self, docs: DataFrame) -> DataFrame:
         """Ids `a`, `b` with their `similarity`. A copy is linked only to the first of its set."""
         return staged_outcome(
-            docs.sparkSession, lambda: self._links(docs, self._digested(docs)).distinct(), "links"
+            docs.sparkSession, lambda: self._links(*self._prepared(docs)).distinct(), "links"
         )
 
     def drop_duplicates(self, docs: DataFrame) -> DataFrame:
@@ -86,28 +99,48 @@ class JaccardJoin:
         numerator = shared_prefix_length(F.col("n_shingles"), n_shared.cast("long"), self._fraction)
         return F.floor(numerator / self._fraction.denominator).cast("int")
 
-    def _digested(self, docs: DataFrame) -> DataFrame:
-        return staged(shingles.with_set_digests(_texts(docs), self.width).drop("text"), "sets")
+    def _prepared(self, docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """Each row's digest, the distinct sets with their `first` id and `copies`, and visits."""
+        sets = staged(shingles.with_set_digests(_texts(docs), self.width).drop("text"), "sets")
+        holders = F.min("doc_id").alias("first"), F.count("*").alias("copies")
+        distinct = staged(_linkable(sets).groupBy(*DIGEST).agg(*holders), "distinct")
 
-    def _links(self, docs: DataFrame, sets: DataFrame) -> DataFrame:
-        sets = sets.where("n_shingles > 0 AND doc_id IS NOT NULL")
-        digest = ["set_key", "set_check", "n_shingles"]
-        distinct = staged(sets.groupBy(digest).agg(F.min("doc_id").alias("first")), "distinct")
-        copies = join_large(sets, distinct, digest).where("doc_id != first")
-        copies = copies.selectExpr("first AS a", "doc_id AS b", "1D AS similarity")
-
-        total = sets.agg(F.zeroifnull(F.sum("n_shingles"))).first()[0]
+        total = _linkable(sets).agg(F.zeroifnull(F.sum("n_shingles"))).first()[0]
         private = shingles.count_private_shingles(docs, self.width, total)
         n_shared = F.col("n_shingles") - F.zeroifnull("n_private")
         may_link = self._prefix_length(n_shared) > 0
         suspects = distinct.join(private, "set_key", "left").where(may_link)
         suspects = staged(suspects.select(F.col("first").alias("doc_id")), "suspects")
 
-        visits = self._visits(_texts(docs).join(suspects, "doc_id", "left_semi"))
-        return copies.unionByName(self._links_in_cells(visits))
+        return sets, distinct, self._visits(_texts(docs).join(suspects, "doc_id", "left_semi"))
+
+    def _links(self, sets: DataFrame, distinct: DataFrame, visits: DataFrame) -> DataFrame:
+        copies = join_large(_linkable(sets), distinct, DIGEST).where("doc_id != first")
+        copies = copies.selectExpr("first AS a", "doc_id AS b", "1D AS similarity")
+        return copies.unionByName(self._links_in_cells(visits.drop("set_key", "cells")))
+
+    def _count_links(self, distinct: DataFrame, visits: DataFrame) -> DataFrame:
+        """By digest, the `n_links` of each row that has this set."""
+        distinct, identity = distinct.withColumnRenamed("first", "doc_id"), ["doc_id", "set_key"]
+        visits = self._with_n_blocks(visits)[0].join(distinct.select(*identity, "copies"), identity)
+
+        def belongs_here(_: Column, place: Column) -> Column:
+            return F.get("cells", place).eqNullSafe(F.col("cell"))
+
+        visits = visits.withColumn("is_own", F.transform("shingles", belongs_here))
+        carried = ("set_key", "copies", "is_own")
+        tiles = _tiles(visits, _block_among("n_blocks"), _every_block(), *carried)
+        count = partial(count_in_tiles, self._fraction, self.n_orders)
+        found = map_groups(tiles, TILE, count, "doc_id long, set_key long, n long")
+        totals = found.groupBy(identity).agg(F.sum("n").alias("n"))
+        n_links = (F.col("copies") - 1 + F.zeroifnull("n")).alias("n_links")
+        return distinct.join(totals, identity, "left").select(*DIGEST, n_links).where("n_links > 0")
 
     def _visits(self, docs: DataFrame) -> DataFrame:
-        """One row for each set and `cell` that it visits, with the shingles that it shares."""
+        """One row for each set and `cell` that it visits.
+
+        It has the `shingles` that the set shares, rarest first, and the `cells` of its prefix.
+        """
         holdings = shingles.with_shingles(docs, self.width).select(
             "doc_id", "set_key", F.size("shingles").cast("long").alias("n_shingles"), "shingles"
         )
@@ -122,22 +155,28 @@ class JaccardJoin:
         length = F.greatest(self._prefix_length(F.size("shared")), F.lit(0))
         visits = sets.select(
             "doc_id",
+            "set_key",
             "n_shingles",
             F.col("shared.shingle").alias("shingles"),
             F.col("shared.frequency").alias("frequencies"),
             (F.size("shared") + SET_WEIGHT).alias("weight"),
-            F.array_distinct(F.slice("shared.cell", 1, length)).alias("cells"),
+            F.slice("shared.cell", 1, length).alias("cells"),
         )
         visits = staged(visits.where("size(cells) > 0"), "visits")
-        return visits.withColumn("cell", F.explode("cells")).drop("cells")
+        return visits.withColumn("cell", F.explode(F.array_distinct("cells")))
 
-    def _links_in_cells(self, visits: DataFrame) -> DataFrame:
+    def _with_n_blocks(self, visits: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The visits with their cell's `n_blocks` and a `group` each, and the cells of several."""
         cells = visits.groupBy("cell").agg(self._blocks_for(F.sum("weight")).alias("n_blocks"))
         large = staged(cells.where("n_blocks > 1"), "cells")
         visits = join_large(visits, large, ["cell"], "left").fillna(1, "n_blocks")
-        visits, block = visits.withColumn("group", F.col("doc_id")), _block_among("n_blocks")
+        return visits.withColumn("group", F.col("doc_id")), large
+
+    def _links_in_cells(self, visits: DataFrame) -> DataFrame:
+        visits, large = self._with_n_blocks(visits)
+        block = _block_among("n_blocks")
         if self.every_pair:
-            return self._join_tiles(visits, block, F.sequence(F.lit(0), F.col("n_blocks") - 1))
+            return self._join_tiles(visits, block, _every_block())
         last = F.least(block + 1, F.col("n_blocks") - 1)
         neighbours = F.sequence(F.greatest(block - 1, F.lit(0)), last)
         links = self._join_tiles(visits, block, neighbours)
@@ -183,22 +222,33 @@ class JaccardJoin:
         return F.ceil(weight / self.block_weight)
 
     def _join_tiles(self, visits: DataFrame, block: Column, partners: Column) -> DataFrame:
-        """Send each set to a tile for each of the `partners` of its `block`, and join the tiles."""
-        sent = visits.withColumn("block", block).withColumn("partner", F.explode(partners))
-        tiles = sent.select(
-            "cell",
-            F.least("block", "partner").alias("low"),
-            F.greatest("block", "partner").alias("high"),
-            *("block", "doc_id", "group", "n_shingles", "shingles", "frequencies"),
-        )
         join = partial(join_tiles, self._fraction, self.n_orders, self.every_pair)
         schema = "a long, b long, similarity double"
-        return staged(map_groups(tiles, ["cell", "low", "high"], join, schema), "links")
+        return staged(map_groups(_tiles(visits, block, partners), TILE, join, schema), "links")
+
+
+def _tiles(visits: DataFrame, block: Column, partners: Column, *carried: str) -> DataFrame:
+    """Send each set to a tile for each of the `partners` of its `block`."""
+    sent = visits.withColumn("block", block).withColumn("partner", F.explode(partners))
+    return sent.select(
+        "cell",
+        F.least("block", "partner").alias("low"),
+        F.greatest("block", "partner").alias("high"),
+        *("block", "doc_id", "group", "n_shingles", "shingles", "frequencies", *carried),
+    )
+
+
+def _linkable(sets: DataFrame) -> DataFrame:
+    return sets.where("n_shingles > 0 AND doc_id IS NOT NULL")
 
 
 def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text")
 
 
+def _every_block() -> Column:
+    return F.sequence(F.lit(0), F.col("n_blocks") - 1)
+
+
 def _block_among(n_blocks: Column | str) -> Column:
     return F.pmod(F.xxhash64("doc_id", "cell"), n_blocks)

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fractions import Fraction
 from itertools import pairwise
 
@@ -28,13 +28,32 @@ def join_tiles(
     threshold: Fraction, n_orders: int, every_pair: bool, sets: pa.RecordBatch, tiles: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
     """The links of each tile: within its block if `low` equals `high`, else between the two."""
-    ids, sizes, groups, blocks = (
-        sets[name].to_numpy() for name in ("doc_id", "n_shingles", "group", "block")
-    )
+    ids, links = sets["doc_id"].to_numpy(), []
+    for rows, _, tile in _split(sets, tiles):
+        for x, y, similarity in tile.links(threshold, n_orders, every_pair):
+            a, b = sorted((ids[rows.start + x], ids[rows.start + y]))
+            links.append({"a": a, "b": b, "similarity": similarity})
+    yield pa.RecordBatch.from_pylist(links, LINK_SCHEMA)
+
+
+def count_in_tiles(
+    threshold: Fraction, n_orders: int, sets: pa.RecordBatch, tiles: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """As `join_tiles`, but each set's `doc_id` and `set_key` with `n`, its `Tile.degrees`."""
+    copies, is_own = sets["copies"].to_numpy(), arrays.from_lists(sets["is_own"])[0]
+    degrees = np.zeros(len(sets), np.int64)
+    for rows, held, tile in _split(sets, tiles):
+        degrees[rows] = tile.degrees(threshold, n_orders, copies[rows].tolist(), is_own[held])
+    counted = sets.select(["doc_id", "set_key"]).append_column("n", pa.array(degrees))
+    yield counted.filter(degrees > 0)
+
+
+def _split(sets: pa.RecordBatch, tiles: np.ndarray) -> Iterator[tuple[slice, slice, Tile]]:
+    """Each tile of several sets, after the places of its rows and of their shingles."""
+    sizes, groups, blocks = (sets[name].to_numpy() for name in ("n_shingles", "group", "block"))
     is_diagonal = sets["low"].to_numpy() == sets["high"].to_numpy()
     shingles, offsets = arrays.from_lists(sets["shingles"])
     frequencies, _ = arrays.from_lists(sets["frequencies"])
-    links = []
     for first, end in pairwise(tiles.tolist()):
         if end - first == 1:
             continue
@@ -47,10 +66,7 @@ def join_tiles(
             frequencies[held],
             offsets[first : end + 1] - offsets[first],
         )
-        for x, y, similarity in tile.links(threshold, n_orders, every_pair):
-            a, b = sorted((ids[first + x], ids[first + y]))
-            links.append({"a": a, "b": b, "similarity": similarity})
-    yield pa.RecordBatch.from_pylist(links, LINK_SCHEMA)
+        yield rows, held, tile
 
 
 def shared_prefix_length(size, n_shared, threshold: Fraction):
@@ -80,7 +96,7 @@ class Tile:
         self, threshold: Fraction, n_orders: int, every_pair: bool = False
     ) -> Iterator[tuple[int, int, float]]:
         """Similar pairs by position, with their similarity: all, or those that join two groups."""
-        sizes, contents = self.sizes.tolist(), self._bitmaps()
+        sizes, contents = self.sizes.tolist(), _bitmaps(self.shingles, self.offsets)
         indexes = [_earlier_holders(self._prefixes(seed, threshold)) for seed in range(n_orders)]
         same_side, groups = _members(self.sides), _Groups(self.groups)
         for x, (side, *holders) in enumerate(zip(self.sides.tolist(), *indexes)):
@@ -98,6 +114,27 @@ class Tile:
                         groups.merge(x, y)
                         candidates &= ~groups.members(x)
 
+    def degrees(
+        self, threshold: Fraction, n_orders: int, copies: list[int], is_own: np.ndarray
+    ) -> list[int]:
+        """For each set, the `copies` of the similar ones whose rarest common shingle `is_own`.
+
+        That shingle is in both prefixes, so exactly one of the cells where a pair meets counts it.
+        """
+        rarest_first = np.lexsort((self.shingles, self.frequencies))
+        ranks = np.empty_like(rarest_first)
+        ranks[rarest_first] = arrays.owners_of(arrays.run_offsets(self.shingles[rarest_first]))
+        ranks = np.append(ranks, ranks[is_own])
+        *contents, own = _bitmaps(ranks, np.append(self.offsets, len(ranks)))
+
+        degrees, apart = [0] * len(copies), replace(self, groups=np.arange(len(copies)))
+        for x, y, _ in apart.links(threshold, n_orders, every_pair=True):
+            common = contents[x] & contents[y]
+            if (common & own).bit_length() == common.bit_length():
+                degrees[x] += copies[y]
+                degrees[y] += copies[x]
+        return degrees
+
     def _prefixes(self, seed: int, threshold: Fraction) -> list[list[int]]:
         """Each set's prefix in the order by octave of frequency, and then by a seeded hash."""
         octaves = np.frexp(self.frequencies)[1].astype(np.uint64)
@@ -109,14 +146,16 @@ class Tile:
             for (start, end), length in zip(pairwise(self.offsets.tolist()), lengths)
         ]
 
-    def _bitmaps(self) -> list[int]:
-        distinct, bits = np.unique(self.shingles, return_inverse=True)
-        bitmaps = []
-        for start, end in pairwise(self.offsets.tolist()):
-            present = np.zeros(len(distinct), bool)
-            present[bits[start:end]] = True
-            bitmaps.append(int.from_bytes(np.packbits(present)))
-        return bitmaps
+
+def _bitmaps(values: np.ndarray, offsets: np.ndarray) -> list[int]:
+    """Each segment as a set, in which smaller values have higher bits."""
+    distinct, bits = np.unique(values, return_inverse=True)
+    bitmaps = []
+    for start, end in pairwise(offsets.tolist()):
+        present = np.zeros(len(distinct), bool)
+        present[bits[start:end]] = True
+        bitmaps.append(int.from_bytes(np.packbits(present)))
+    return bitmaps
 
 
 class _Groups:

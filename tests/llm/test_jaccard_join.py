@@ -58,6 +58,24 @@ def test_every_pair_of_different_sets_is_listed_on_request(spark):
     assert sorted(map(tuple, links.collect())) == sorted(expected)
 
 
+@pytest.mark.parametrize("block_weight", [20_000, 10**6])
+def test_links_are_counted_once_each_copies_included(spark, block_weight):
+    rows = list(enumerate(near_copies()))
+    rows += [rows[0], (1, prose(1, 150)), (1, edited(prose(1, 150), 1, 999)), (None, prose(1, 150))]
+    sets = [set() if doc_id is None else brute_force.shingles(text, 5) for doc_id, text in rows]
+    expected = [
+        (doc_id, sum(5 * len(own & other) >= 4 * len(own | other) > 0 for other in sets) - any(own))
+        for (doc_id, _), own in zip(rows, sets, strict=True)
+    ]
+    docs = table(spark, ({"doc_id": doc_id, "text": text} for doc_id, text in rows))
+    found = JaccardJoin(block_weight=block_weight).groups(docs, count_links=True).collect()
+    assert Counter((row.doc_id, row.n_links) for row in found) == Counter(expected)
+
+
+def test_no_documents_have_no_links_to_count(spark):
+    assert JaccardJoin().groups(documents(spark, []), count_links=True).collect() == []
+
+
 def test_a_pair_exactly_at_the_threshold_links(spark):
     texts = [" ".join(f"{side}{i}" for i in range(n)) for side, n in zip("aabb", (9, 10, 8, 9))]
     links = JaccardJoin(width=1, threshold=0.9).links(documents(spark, texts))
