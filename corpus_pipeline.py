@@ -16,6 +16,7 @@ from emberline.llm import mixing, packing, quality_rules
 from emberline.llm.jaccard_join import JaccardJoin
 from emberline.llm.queries import SOURCE_WEIGHTS, load
 from emberline.llm.repeats import RepeatRemoval
+from emberline.llm.stages import run_stages
 from emberline.plans.scratch import staged_outcome
 
 # Fifty words are longer than this in any ordinary prose, while stock phrases are shorter.
@@ -74,3 +75,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = staged_outcome(spark, partial(stage, spark, docs, sf_dir), name)
     return docs
+
+
+def run_into(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """As `run`, but every stage's result stays in `output`, and a rerun skips those finished."""
+    steps = [(name, partial(stage, spark, sf_dir=sf_dir)) for name, stage in STAGES]
+    return run_stages(load(spark, sf_dir), steps, output)

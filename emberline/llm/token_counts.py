@@ -68,6 +68,11 @@ class WholeTokens:
         whole = [piece.encode() for piece, ids in zip(pieces, encoded) if len(ids) == 1]
         return cls(model, text_prefix, pa.array(whole, pa.binary()), can_cut.ravel())
 
+    def with_counts(self, docs: DataFrame) -> DataFrame:
+        """As `with_token_counts`, by a proof that may have been made and saved beforehand."""
+        fields = "n_bytes long, n_tokens long"
+        return texts.annotate(docs, self.start_counting, fields, texts.LARGE_BLOCK_BYTES)
+
     def start_counting(self) -> texts.Analysis:
         return partial(self._count, SentencePieceProcessor(model_proto=self.model))
 
@@ -108,9 +113,7 @@ def with_token_counts(docs: DataFrame, model_path: str | None = None) -> DataFra
     The count is the length of what SentencePiece's `encode` gives for the whole text: no begin
     or end token, and strings such as `<s>` are ordinary text. Null and empty texts count 0.
     """
-    proof = WholeTokens.prove(read_tokenizer(model_path, DEFAULT_MODEL))
-    fields = "n_bytes long, n_tokens long"
-    return texts.annotate(docs, proof.start_counting, fields, texts.LARGE_BLOCK_BYTES)
+    return WholeTokens.prove(read_tokenizer(model_path, DEFAULT_MODEL)).with_counts(docs)
 
 
 def _checked_text_prefix(model: bytes) -> bytes:
