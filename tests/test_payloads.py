@@ -11,12 +11,13 @@ import pytest
 
 from emberline.jobs import payloads as jobs
 from emberline.operators import payloads
+from emberline.plans.tasks import SORT_ROWS_SETTING
 from emberline.queries.payloads import payload_roundtrip_job
 from emberline.queries.topics import topic_keyed_write
 from emberline.sources.feeds import CSV_LINES, SENSOR_READINGS, TOPIC_RECORDS
 from emberline.sources.tables import FolderTable
 from tests.comparing import assert_rows, assert_same, run_sql
-from tests.samples import frame, write_feed
+from tests.samples import frame, setting, write_feed
 
 GOOD_JSON = {
     '{"sensorId":"a","timestamp":1,"temperature":2.5}': ("a", 1, 2.5),
@@ -113,6 +114,38 @@ def test_export_comes_back_unchanged(spark, tmp_path):
             assert result.csv_line == f"{sensor},{time},{cents or '0.00'}"
 
 
+def exported(spark, folder, rows):
+    jobs.export_readings(spark, write_feed(SENSOR_READINGS, rows, folder / "in", 3), str(folder))
+    return jobs.read_json_export(spark, f"{folder}/json", f"{folder}/index")
+
+
+def test_an_export_has_a_small_index_and_its_lines_are_shuffled_once(spark, tmp_path):
+    rows = [(2**40 + 7 * n, f"s{n % 50}", n, 20.5) for n in range(20_000)]
+    readings = exported(spark, tmp_path, rows)
+    assert sum(file.stat().st_size for file in tmp_path.glob("index/part-*")) < 5 * len(rows)
+    assert readings._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
+
+
+def test_repeated_and_long_lines_keep_their_seq_across_many_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "MAX_FILE_ID_BYTES", 2_000)
+    rows = [(-n, "x" * 100 if 40 < n < 90 else "s", n // 25, 1.5) for n in range(300)]
+    with setting(spark, SORT_ROWS_SETTING, "20"):
+        assert_rows(exported(spark, tmp_path, rows).drop("json_text"), rows)
+    assert max(file.read_text().count("x") for file in tmp_path.glob("json/part-*")) <= 2_000
+    assert spark.conf.get(jobs.SPLITS_SETTING, None) is None
+
+
+@pytest.mark.parametrize("kept", [slice(None, None, -1), slice(-1), slice(0)])
+def test_an_export_with_moved_or_lost_lines_is_refused(spark, tmp_path, kept):
+    exported(spark, tmp_path, [(n, "s", n, 1.5) for n in range(30)])
+    (tmp_path / "changed").mkdir()
+    for number, file in enumerate(sorted(tmp_path.glob("json/part-*"))):
+        lines = file.read_text().splitlines(keepends=True)
+        (tmp_path / "changed" / file.name).write_text("".join(lines if number else lines[kept]))
+    with pytest.raises(Exception, match="does not match its index"):
+        jobs.read_json_export(spark, f"{tmp_path}/changed", f"{tmp_path}/index").collect()
+
+
 def test_error_policies_for_csv(spark, tmp_path):
     source = write_feed(CSV_LINES, [(1, "s,1,2"), (2, "s,x,2")], tmp_path / "lines")
     with pytest.raises(Exception, match="bad_timestamp in line 2"):
