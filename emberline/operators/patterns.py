@@ -17,6 +17,7 @@ from emberline.functions.values import named
 from emberline.operators.readings import EVENT_ORDER, is_complete, is_placed, sensor_timeline
 from emberline.plans.joins import join_skewed
 from emberline.plans.scratch import staged
+from emberline.plans.tasks import dealt, sort_tasks
 from emberline.plans.timeline import Timeline, after, before, count_of, highest, nearest
 
 # So many readings have their stretches listed together, against one copy of the possible ends.
@@ -169,16 +170,21 @@ def hot_stretches(
     Stretches inside longer ones count too, unlike in `maximal_hot_runs`. Runs are cut into cells
     as long as the limit, so a stretch ends in its own cell or the next, and every two readings of
     a cell make one. The work is therefore in proportion to the output. A dense cell's starts are
-    dealt into shares, which different tasks pair with the ends.
+    dealt into shares, which different tasks pair with the ends. A task sorts the pairs that it
+    makes, so the number of tasks follows the pairs rather than the far fewer readings.
     """
     own_cell = period_number("ts_ms", within_ms)
     earliest_start = F.greatest(minus("ts_ms", within_ms), "_run.ts_ms")
     cell = ["_run", "_cell"]
     hot = staged(_hot_readings(readings, threshold, gap_ms=within_ms), "hot-readings")
-    n_shares = F.ceil(F.count("*") / STARTS_PER_SHARE).alias("_n_shares")
-    dense = hot.groupBy("_run", own_cell.alias("_cell")).agg(n_shares).where("_n_shares > 1")
+    sizes = staged(hot.groupBy("_run", own_cell.alias("_cell")).count(), "cells")
+    # Within a cell and with the next, n readings make about n * n pairs at most.
+    n_pairs = sizes.agg(F.zeroifnull(F.sum(F.col("count") * F.col("count")))).first()[0]
+    n_tasks = sort_tasks(readings.sparkSession, n_pairs)
+    n_shares = F.ceil(F.col("count") / STARTS_PER_SHARE).alias("_n_shares")
+    dense = sizes.select(*cell, n_shares).where("_n_shares > 1")
     cells = F.explode(F.sequence(period_number(earliest_start, within_ms), own_cell))
-    placed = join_skewed(hot.withColumn("_cell", cells), staged(dense, "cells"), cell, "left")
+    placed = join_skewed(hot.withColumn("_cell", cells), dense, cell, "left")
     placed = placed.fillna(1, "_n_shares")
 
     reading = F.struct(*EVENT_ORDER, "temperature")
@@ -188,10 +194,12 @@ def hot_stretches(
     every_share = F.explode(F.sequence(F.lit(0), F.col("_n_shares") - 1))
     ends = placed.select(*cell, *named(_share=every_share, _last=reading))
     is_stretch = F.expr("_first <= _last") & (elapsed("_first.ts_ms", "_last.ts_ms") < within_ms)
+    share = [*cell, "_share"]
+    starts, ends = dealt(starts, n_tasks, share), dealt(ends, n_tasks, share)
     # A broadcast would leave the pairing of a dense cell to the tasks that happen to read it.
-    pairs = ends.join(starts.hint("merge"), [*cell, "_share"]).where(is_stretch)
+    pairs = ends.join(starts.hint("merge"), share).where(is_stretch)
     from_start = (
-        Window.partitionBy(*cell, "_share", "_first.seq")
+        Window.partitionBy(*share, "_first.seq")
         .orderBy("_last.ts_ms", "_last.seq")
         .rowsBetween(Window.unboundedPreceding, 0)
     )

@@ -7,7 +7,8 @@ slice instead (see `slicing`), and repairs the cuts in two ways:
 * `running` and `upcoming` fold each slice on its own, and add what the slices before it amount
   to. That carry has one row per slice of a hot key, so it is always small enough to broadcast.
 
-Steps on one timeline share a single shuffle. Without hot keys they are plain window functions.
+Steps on one timeline share a single shuffle, whose tasks grow in number with the input and not in
+size. Without hot keys they are plain window functions.
 """
 
 from __future__ import annotations
@@ -140,7 +141,8 @@ class Timeline:
             after=max(near.ahead for near in wanted.values()),
         )
         window = self.slice_window()
-        found = widened.withColumns({name: near.over(window) for name, near in wanted.items()})
+        values = {name: near.over(window) for name, near in wanted.items()}
+        found = self.slicing.deal(widened).withColumns(values)
         return replace(self, frame=found.where(f"{LENT} = 0").drop(LENT), hot_rows=None)
 
     def running(self, *, inclusive: bool = True, **folds: Fold) -> Timeline:

@@ -22,6 +22,7 @@ from emberline.operators import (
     running,
     windows,
 )
+from emberline.plans.tasks import SORT_ROWS_SETTING
 from emberline.sources.feeds import LOGIN_ATTEMPTS, ORDER_EVENTS, SENSOR_META, SENSOR_READINGS
 from tests import brute_force
 from tests.comparing import assert_rows, assert_same
@@ -234,6 +235,15 @@ def test_one_dense_minute_is_shared_among_tasks_whatever_its_values(spark):
     assert max(stretches) < sum(stretches) / 2
 
 
+def test_many_stretches_make_more_tasks_rather_than_larger_ones(spark):
+    readings = series(spark, [(second, 26.0 + second % 7) for second in range(3_000)])
+    with setting(spark, SORT_ROWS_SETTING, "1000"):
+        stretches = patterns.hot_stretches(readings)
+    tasks = stretches.groupBy(F.spark_partition_id()).agg(F.count("mean_temperature")).collect()
+    assert max(n_rows for _, n_rows in tasks) < 3_000
+    assert_same(stretches, patterns.hot_stretches(readings))
+
+
 def test_only_the_timely_high_pairs_with_the_low(spark):
     pairs = patterns.high_then_low(series(spark, [(0, 31), (5, 32), (10, 20), (30, 14)]))
     assert_rows(pairs.select("high_ms", "low_ms"), [(5_000, 30_000)])
