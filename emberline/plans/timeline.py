@@ -169,7 +169,8 @@ class Timeline:
         sliced = self._mapped(self._sliced)
         last_row = Window.currentRow if inclusive else -1
         so_far = self.slice_window(forwards).rowsBetween(Window.unboundedPreceding, last_row)
-        local = sliced.with_columns(
+        # Spark plans this shuffle away for rows that an earlier step has dealt already.
+        local = sliced._mapped(self.slicing.deal).with_columns(
             **{name: fold.aggregate(fold.value).over(so_far) for name, fold in folds.items()}
         )
         if not self.slicing.has_hot_keys:

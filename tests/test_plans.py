@@ -26,6 +26,7 @@ from emberline.plans.slicing import (
     SLICES_PER_PARTITION,
     hot_key_shares,
 )
+from emberline.plans.tasks import SORT_ROWS_SETTING
 from emberline.plans.timeline import Timeline
 from emberline.sources.folders import Folder
 from tests import brute_force
@@ -96,6 +97,32 @@ def test_steps_of_a_timeline_share_one_shuffle(spark, skewed):
     assert rows._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
 
 
+@pytest.mark.parametrize("n_rows", [3_000, 6_000])
+def test_a_chain_of_folds_gets_more_tasks_rather_than_larger_ones(spark, skewed, n_rows):
+    rows = skewed.where(F.col("seq") < n_rows)
+    with setting(spark, SORT_ROWS_SETTING, "200"):
+        line = Timeline.of(rows, ["key"], ["time", "seq"]).with_hot_rows_stored()
+    line = line.running(a=t.total("seq")).running(b=t.total("a"))
+    for folded in (line.rows, line.hot_rows):
+        tasks = folded.groupBy(F.spark_partition_id()).agg(F.count("b")).collect()
+        assert max(size for _, size in tasks) < 500
+
+    forwards = Window.partitionBy("key").orderBy("time", "seq")
+    plain = rows.withColumn("a", F.sum("seq").over(forwards))
+    assert_same(line.rows, plain.withColumn("b", F.sum("a").over(forwards)))
+
+
+@pytest.mark.parametrize("slice_rows", ["6", "1000000"])
+def test_a_large_timeline_is_shuffled_only_once(spark, skewed, slice_rows):
+    with setting(spark, SORT_ROWS_SETTING, "200"):
+        with setting(spark, MIN_SLICE_ROWS_SETTING, slice_rows):
+            line = Timeline.of(skewed, ["key"], ["time", "seq"])
+    rows = line.neighbours(a=t.before("seq")).running(b=t.total("a")).rows
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    without_carries = plan.partition("BroadcastExchange")[0]
+    assert without_carries.count("Exchange") == 1
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_plain_join(spark, skewed, how):
     table = spark.createDataFrame([("hot", 1), ("hot", 2), ("cold_1", 3), (None, 4)], ["key", "v"])
