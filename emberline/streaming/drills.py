@@ -7,7 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberline.streaming.arrivals import ROWS_PER_FILE, deliver
+from emberline.plans.tasks import sort_tasks
+from emberline.streaming.arrivals import deliver
 from emberline.streaming.runner import RunOptions
 
 
@@ -19,8 +20,9 @@ def run_in_two_parts(rows: DataFrame, arrival: str, inbox: str, job: Callable[[s
     """Run `job` on the folder `inbox` when the early arrivals are in it, and again when all are."""
     first, last, n_rows = rows.agg(F.min(arrival), F.max(arrival), F.count("*")).first()
     is_early = F.col(arrival) <= ((first + last) // 2 if first is not None else 0)
+    n_files = sort_tasks(rows.sparkSession, n_rows) or 1
     for part in (is_early, ~is_early):
-        deliver(rows.where(part), arrival, inbox, n_files=1 + n_rows // ROWS_PER_FILE)
+        deliver(rows.where(part), arrival, inbox, n_files)
         job(inbox)
 
 

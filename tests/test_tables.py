@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import json
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import functions as F
 
 from emberline.jobs.routing import InvalidReadings, load_strictly
 from emberline.plans.slicing import TASK_ROWS_SETTING
+from emberline.plans.tasks import with_settings
 from emberline.sources import tables
 from emberline.sources.feeds import SENSOR_READINGS
 from emberline.sources.folders import Folder
@@ -157,3 +159,22 @@ def test_strict_load_takes_all_or_nothing(spark, tmp_path, table):
         assert_rows(table.read(), good)
     load_strictly(spark, source, table, load_id="on-purpose")
     assert_rows(table.read(), good * 2)
+
+
+def test_a_task_may_write_to_more_subfolders_than_it_keeps_open(spark, tmp_path):
+    rows = spark.range(500, numPartitions=1)
+    rows = rows.withColumn("part", F.col("id") % (2 * tables.MAX_OPEN_FILES))
+    table = FolderTable(spark, f"{tmp_path}/table", ["part"])
+    table.append(rows)
+    assert_rows(table.read(), map(tuple, rows.collect()))
+
+
+def test_overlapping_writes_leave_the_session_as_it_was(spark):
+    name = tables.OPEN_FILES_SETTING
+    with setting(spark, name, "2"):
+        with ExitStack() as first, ExitStack() as second:
+            first.enter_context(with_settings(spark, {name: "9"}))
+            second.enter_context(with_settings(spark, {name: "9"}))
+            first.close()
+            assert spark.conf.get(name) == "9"
+        assert spark.conf.get(name) == "2"

@@ -6,6 +6,7 @@ import json
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.datasource import (
     DataSource,
@@ -17,13 +18,14 @@ from pyspark.sql.datasource import (
 
 from emberline.jobs.topics import dispatch_messages
 from emberline.operators import payloads
-from emberline.plans.tasks import ship_with_tasks
+from emberline.plans.tasks import SORT_ROWS_SETTING, ship_with_tasks
 from emberline.queries import topics as queries
 from emberline.sources.feeds import TOPIC_RECORDS
 from emberline.sources.topics import FolderBroker, KafkaBroker, Subscription, open_broker
+from emberline.streaming.drills import run_in_two_parts
 from emberline.streaming.runner import RunOptions, run_to_files
 from tests.comparing import assert_rows, assert_same, run_sql
-from tests.samples import frame, write_feed
+from tests.samples import frame, setting, write_feed
 
 ship_with_tasks(__name__)
 
@@ -179,3 +181,29 @@ def test_dispatching_starts_at_a_time_and_resumes_without_republishing(spark, tm
         dispatch_messages(spark, inbox, output, f"{tmp_path}/state", start=ONE_SECOND.isoformat())
         published = FolderBroker(spark, output).published()
         assert_rows(published.select("out_payload"), zip(expected + news))
+
+
+def test_messages_are_published_in_buckets_without_being_sorted(spark, tmp_path):
+    records = frame(spark, TOPIC_RECORDS, [("t", 0, i, 0, None, str(i)) for i in range(200)])
+    broker = FolderBroker(spark, f"{tmp_path}/out")
+    broker.publish(payloads.bucketed(payloads.marked(records, "out")).coalesce(1))
+
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    write = spark._jsparkSession.sharedState().statusStore().executionsList().last()
+    assert "WriteFiles" in write.physicalPlanDescription()
+    assert "Sort" not in write.physicalPlanDescription()
+    assert len(list(tmp_path.glob("out/*/out_topic=out/out_partition=*/*.parquet"))) == 10
+    assert_rows(broker.published().select("offset_no"), zip(range(200)))
+
+
+def test_a_large_backlog_is_delivered_by_many_tasks(spark, tmp_path):
+    records = frame(spark, TOPIC_RECORDS, [("t", 0, i, 0, None, "text") for i in range(1_000)])
+    inbox, output = tmp_path / "in", FolderBroker(spark, f"{tmp_path}/out")
+
+    def job(source: str) -> None:
+        dispatch_messages(spark, source, output, f"{tmp_path}/state")
+
+    with setting(spark, SORT_ROWS_SETTING, "100"):
+        run_in_two_parts(records, "offset_no", str(inbox), job)
+    assert max(pq.read_metadata(file).num_rows for file in inbox.glob("part-*")) <= 100
+    assert_rows(output.published().select("offset_no"), zip(range(1_000)))
