@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from emberline.plans.joins import join_skewed
 from emberline.plans.scratch import staged
-from emberline.plans.tasks import ship_with_tasks
+from emberline.plans.tasks import ship_with_tasks, sort_tasks
 
 ship_with_tasks(__name__)
 
@@ -68,8 +68,12 @@ def with_lookup(
     answers = staged(keys.mapInArrow(answer, schema), "answers").withColumn(
         into, F.when(F.col("lookup_status") == "ok", F.col(into)).otherwise(fallback)
     )
-    enriched = join_skewed(keyed, answers, ["_key"]).drop("_key")
-    return enriched.orderBy(*order_by) if order_by else enriched
+    n_tasks = sort_tasks(rows.sparkSession, rows.count())
+    enriched = join_skewed(keyed, answers, ["_key"], n_tasks=n_tasks).drop("_key")
+    if not order_by:
+        return enriched
+    ranges = enriched.repartitionByRange(n_tasks, *order_by) if n_tasks else enriched
+    return ranges.orderBy(*order_by)
 
 
 class _Caller:

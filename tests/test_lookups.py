@@ -5,6 +5,7 @@ from __future__ import annotations
 import asyncio
 import time
 import uuid
+from collections import Counter
 from functools import partial
 from pathlib import Path
 
@@ -14,8 +15,9 @@ from pyspark.sql import functions as F
 
 from emberline.jobs.enrichment import enrich_readings, join_sensor_info, look_up_readings
 from emberline.operators.remote import with_lookup
+from emberline.plans.joins import BROADCAST_BYTES_SETTING
 from emberline.plans.scratch import scratch_folder
-from emberline.plans.tasks import ship_with_tasks
+from emberline.plans.tasks import SORT_ROWS_SETTING, ship_with_tasks
 from emberline.queries.common import run_stream
 from emberline.queries.enrichment import ZoneFromId
 from emberline.sources.feeds import SENSOR_INFO, SENSOR_READINGS
@@ -79,6 +81,25 @@ def test_calls_are_bounded_timed_and_made_once_per_key(spark, tmp_path, service)
     assert max(peaks) == 4
 
 
+@pytest.mark.parametrize(
+    ("order_by", "broadcast_bytes", "n_hot"),
+    [(["seq"], "1000000", 1_000), (["seq"], "0", 1_000), ([], "0", 1_000), ([], "0", 0)],
+)
+def test_many_rows_make_more_tasks_rather_than_larger_ones(spark, order_by, broadcast_bytes, n_hot):
+    rows = spark.range(3_000).selectExpr("id * 7 % 3000 AS seq")
+    rows = rows.withColumn("key", F.expr(f"if(seq < {n_hot}, 'hot', string(seq))"))
+    with (
+        setting(spark, SORT_ROWS_SETTING, "100"),
+        setting(spark, BROADCAST_BYTES_SETTING, broadcast_bytes),
+    ):
+        found = with_lookup(rows, "key", ZoneFromId, "zone", order_by=order_by)
+    found = found.select("seq", "zone", F.spark_partition_id().alias("task")).collect()
+
+    assert max(Counter(row.task for row in found).values()) < 250
+    zones = [(row.seq, row.zone) for row in (found if order_by else sorted(found))]
+    assert zones == [(seq, "t" if seq < n_hot else str(seq % 10)) for seq in range(3_000)]
+
+
 class SlowAtFirst(BlockingService):
     def _begin(self, key):
         super()._begin(key)
