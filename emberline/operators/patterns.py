@@ -17,7 +17,7 @@ from emberline.functions.values import named
 from emberline.operators.readings import EVENT_ORDER, is_complete, is_placed, sensor_timeline
 from emberline.plans.joins import join_skewed
 from emberline.plans.scratch import staged
-from emberline.plans.tasks import dealt, sort_tasks
+from emberline.plans.tasks import dealt, scanning_in, sort_tasks
 from emberline.plans.timeline import Timeline, after, before, count_of, highest, nearest
 
 # So many readings have their stretches listed together, against one copy of the possible ends.
@@ -171,20 +171,28 @@ def hot_stretches(
     as long as the limit, so a stretch ends in its own cell or the next, and every two readings of
     a cell make one. The work is therefore in proportion to the output. A dense cell's starts are
     dealt into shares, which different tasks pair with the ends. A task sorts the pairs that it
-    makes, so the number of tasks follows the pairs rather than the far fewer readings.
+    makes, so the number of tasks follows the pairs rather than the far fewer readings. Likewise,
+    the tasks that copy the ends for every share follow the number of copies.
     """
+    spark, line = readings.sparkSession, sensor_timeline(readings)
     own_cell = period_number("ts_ms", within_ms)
     earliest_start = F.greatest(minus("ts_ms", within_ms), "_run.ts_ms")
     cell = ["_run", "_cell"]
-    hot = staged(_hot_readings(readings, threshold, gap_ms=within_ms), "hot-readings")
-    sizes = staged(hot.groupBy("_run", own_cell.alias("_cell")).count(), "cells")
-    # Within a cell and with the next, n readings make about n * n pairs at most.
-    n_pairs = sizes.agg(F.zeroifnull(F.sum(F.col("count") * F.col("count")))).first()[0]
-    n_tasks = sort_tasks(readings.sparkSession, n_pairs)
-    n_shares = F.ceil(F.col("count") / STARTS_PER_SHARE).alias("_n_shares")
-    dense = sizes.select(*cell, n_shares).where("_n_shares > 1")
+    with scanning_in(spark, line.slicing.n_tasks):
+        hot = staged(_hot_readings(line, threshold, gap_ms=within_ms), "hot-readings")
+    hot = hot.withColumn("_cell", own_cell)
+    sizes, size = staged(hot.groupBy(cell).count(), "cells"), F.col("count")
+    n_shares = F.ceil(size / STARTS_PER_SHARE)
+    # Within a cell and with the next, n readings make about n * n pairs, and 2 * n ends a share.
+    n_pairs, n_ends = size * size, 2 * size * n_shares
+    loads = sizes.agg(F.sum(n_pairs), F.sum(n_ends), F.max(n_ends)).first()
+    n_tasks, n_copying_tasks, n_for_densest = (sort_tasks(spark, load or 0) for load in loads)
+    dense = sizes.select(*cell, n_shares.alias("_n_shares")).where("_n_shares > 1")
+    # Cells travel whole, which compresses better, unless the copies of one would overfill a task.
+    hot = dealt(hot, n_copying_tasks, ["seq"] if n_for_densest else cell)
     cells = F.explode(F.sequence(period_number(earliest_start, within_ms), own_cell))
-    placed = join_skewed(hot.withColumn("_cell", cells), dense, cell, "left")
+    reached = hot.withColumn("_cell", cells)
+    placed = join_skewed(reached, dense, cell, "left", n_tasks=n_copying_tasks)
     placed = placed.fillna(1, "_n_shares")
 
     reading = F.struct(*EVENT_ORDER, "temperature")
@@ -223,7 +231,7 @@ def maximal_hot_runs(
 ) -> DataFrame:
     """The maximal stretches of adjacent readings above the threshold with no gap over `gap_ms`."""
     return (
-        _hot_readings(readings, threshold, gap_ms)
+        _hot_readings(sensor_timeline(readings), threshold, gap_ms)
         .groupBy(F.col("_run.seq").alias("first_seq"), "sensor_id")
         .agg(
             *named(
@@ -235,14 +243,10 @@ def maximal_hot_runs(
     )
 
 
-def _hot_readings(readings: DataFrame, threshold: float, gap_ms: int) -> DataFrame:
+def _hot_readings(line: Timeline, threshold: float, gap_ms: int) -> DataFrame:
     """The readings above the threshold. `_run` has the `seq` and `ts_ms` of their run's first."""
     is_hot = F.col("temperature") > threshold
     continues = elapsed("_previous_hot_ms", "ts_ms") <= gap_ms
     opening = F.when(is_hot & ~continues.eqNullSafe(True), F.struct("seq", "ts_ms"))
-    line = (
-        sensor_timeline(readings)
-        .neighbours(_previous_hot_ms=before(F.when(is_hot, F.col("ts_ms"))))
-        .running(_run=nearest(opening))
-    )
-    return line.rows.where(is_hot).drop("_previous_hot_ms")
+    line = line.neighbours(_previous_hot_ms=before(F.when(is_hot, F.col("ts_ms"))))
+    return line.running(_run=nearest(opening)).rows.where(is_hot).drop("_previous_hot_ms")

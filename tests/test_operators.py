@@ -22,11 +22,11 @@ from emberline.operators import (
     running,
     windows,
 )
-from emberline.plans.tasks import SORT_ROWS_SETTING
+from emberline.plans.tasks import SCAN_TASKS_SETTING, SORT_ROWS_SETTING, dealt
 from emberline.sources.feeds import LOGIN_ATTEMPTS, ORDER_EVENTS, SENSOR_META, SENSOR_READINGS
 from tests import brute_force
 from tests.comparing import assert_rows, assert_same
-from tests.samples import frame, odd_readings, series, setting
+from tests.samples import frame, odd_readings, series, setting, write_feed
 
 
 def values(spark, *temperatures):
@@ -244,6 +244,35 @@ def test_many_stretches_make_more_tasks_rather_than_larger_ones(spark):
     assert_same(stretches, patterns.hot_stretches(readings))
 
 
+@pytest.mark.parametrize("n_readings", [600, 1_200])
+def test_a_denser_burst_is_copied_by_more_tasks_not_larger_ones(spark, monkeypatch, n_readings):
+    sent_by_one_task = []
+
+    def counted(rows, n_tasks, keys):
+        tasks = rows.groupBy(F.spark_partition_id()).count().collect()
+        sent_by_one_task.extend(n_rows for _, n_rows in tasks)
+        return dealt(rows, n_tasks, keys)
+
+    monkeypatch.setattr(patterns, "dealt", counted)
+    with setting(spark, SORT_ROWS_SETTING, "1000"), setting(spark, SCAN_TASKS_SETTING, "2"):
+        patterns.hot_stretches(series(spark, [(n / 100, 26.0) for n in range(n_readings)]))
+    assert max(sent_by_one_task) < 1_500
+
+
+def test_readings_for_stretches_are_read_by_more_tasks_not_larger_ones(spark, tmp_path):
+    rows = [(seq, f"sensor_{seq}", 0, 26.0) for seq in range(3_200)]
+    folder = write_feed(SENSOR_READINGS, rows, tmp_path / "readings", files=32)
+    # Each reading's temperature tells which task has read it.
+    marked = F.col("temperature") + F.spark_partition_id()
+    readings = SENSOR_READINGS.read(spark, folder).withColumn("temperature", marked)
+    with setting(spark, SORT_ROWS_SETTING, "100"), setting(spark, SCAN_TASKS_SETTING, "2"):
+        stretches = patterns.hot_stretches(readings)
+        assert spark.conf.get(SCAN_TASKS_SETTING) == "2"
+    read_by_one_task = [n for _, n in stretches.groupBy("first_temperature").count().collect()]
+    assert sum(read_by_one_task) == 3_200
+    assert max(read_by_one_task) <= 200
+
+
 def test_only_the_timely_high_pairs_with_the_low(spark):
     pairs = patterns.high_then_low(series(spark, [(0, 31), (5, 32), (10, 20), (30, 14)]))
     assert_rows(pairs.select("high_ms", "low_ms"), [(5_000, 30_000)])
